@@ -19,6 +19,10 @@ from factorloom.sources.scratch import materialize
 _BLOCK = "_block"
 
 
+def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
 def forward_fill(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -26,7 +30,7 @@ def forward_fill(
 
     This is the plain window, for groups with a known bound such as one row per date.
     """
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _so_far(keys, order)
     return df.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
 
 
@@ -38,10 +42,10 @@ class Groups(ABC):
         """Announce that the following steps all group by ``keys``, so they can share a shuffle."""
 
     @abstractmethod
-    def number(
-        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    def accumulate(
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
     ) -> DataFrame:
-        """Add the column ``name``, which counts each group's rows from 1 in ascending order."""
+        """Add the column ``name``, the group's total of ``value`` up to and including each row."""
 
     @abstractmethod
     def fill(
@@ -53,6 +57,12 @@ class Groups(ABC):
     def attach(self, df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
         """Add each group's aggregates to its rows. Each must be a bare aggregate function."""
 
+    def number(
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    ) -> DataFrame:
+        """Add the column ``name``, which counts each group's rows from 1 in ascending order."""
+        return self.accumulate(df, keys, order, F.lit(1), name)
+
     def rank(self, df: DataFrame, keys: Sequence[str], value: str, tie_break: str) -> DataFrame:
         """Add ``position`` in ascending ``value``, ties by ``tie_break``, and the group's ``n``."""
         numbered = self.number(df, keys, [value, tie_break], "position")
@@ -72,11 +82,10 @@ class WholeGroups(Groups):
     def cluster(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         return df.repartition(*keys)
 
-    def number(
-        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    def accumulate(
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
     ) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return df.withColumn(name, position.cast("bigint"))
+        return df.withColumn(name, F.sum(value).over(_so_far(keys, order)))
 
     def fill(
         self, df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
@@ -98,16 +107,15 @@ class SplitGroups(Groups):
     def cluster(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         return df
 
-    def number(
-        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    def accumulate(
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
     ) -> DataFrame:
         block = [*keys, _BLOCK]
         rows = self._in_blocks(df, keys, order)
-        sizes = rows.groupBy(*block).agg(F.count("*").alias("_rows"))
-        offsets = sizes.select(*block, F.sum("_rows").over(self._earlier(keys)).alias("_offset"))
-        within = F.row_number().over(Window.partitionBy(*block).orderBy(*order))
-        position = F.coalesce("_offset", F.lit(0)) + within
-        return rows.join(offsets, block).select(*df.columns, position.alias(name))
+        totals = rows.groupBy(*block).agg(F.sum(value).alias("_total"))
+        offsets = totals.select(*block, F.sum("_total").over(self._earlier(keys)).alias("_offset"))
+        total = F.coalesce("_offset", F.lit(0)) + F.sum(value).over(_so_far(block, order))
+        return rows.join(offsets, block).select(*df.columns, total.alias(name))
 
     def fill(
         self, df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
