@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 
@@ -83,3 +83,13 @@ class PanelConfig:
     @property
     def output_years(self) -> range:
         return range(self.first_output_year, self.last_year + 1)
+
+    @property
+    def longest_reach(self) -> int:
+        """The most slots that any window looks back."""
+        return max(self.short_frame.reach, self.long_frame.reach, self.lagged_frame.reach)
+
+    @property
+    def fingerprint(self) -> str:
+        """The settings that affect results, as text. Stored panels use it to refuse a mixture."""
+        return repr(replace(self, max_group_rows=0))

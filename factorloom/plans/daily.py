@@ -81,15 +81,19 @@ def same_day_terms(config: PanelConfig) -> dict[str, Column]:
     return formulas.valuation_terms() | liquidity
 
 
-def panel_rows(trades: DataFrame, day_values: DataFrame, config: PanelConfig) -> DataFrame:
-    """Give every trade row, repeats included, its stock-day's values and its own ratios.
+def shared_values(day_values: DataFrame, config: PanelConfig) -> DataFrame:
+    """The panel columns that all versions of a stock-day have in common."""
+    own = VALUATION if config.corrected else [*VALUATION, *LIQUIDITY]
+    shared = [name for name in DERIVED if name not in own]
+    return day_values.select(F.year("trade_date").alias("year"), *STOCK_DAY, *shared)
+
+
+def panel_rows(trades: DataFrame, shared: DataFrame, config: PanelConfig) -> DataFrame:
+    """Give every trade row, repeats included, its stock-day's ``shared`` values and its own ratios.
 
     The date in the join key spreads a busy stock over all tasks, and adaptive execution splits a
     single overfull day. The year leads the key so that the joined rows are already in the order in
     which the panel is stored.
     """
-    own = same_day_terms(config)
-    shared = [name for name in DERIVED if name not in own]
-    values = day_values.select(F.year("trade_date").alias("year"), *STOCK_DAY, *shared)
-    joined = trades.join(values, ["year", *STOCK_DAY], "left")
-    return joined.withColumns(own).select(*trades.columns, *DERIVED)
+    joined = trades.join(shared, ["year", *STOCK_DAY], "left")
+    return joined.withColumns(same_day_terms(config)).select(*trades.columns, *DERIVED)

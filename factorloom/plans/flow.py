@@ -128,7 +128,8 @@ class PanelFlow:
     @cached_property
     def panel(self) -> DataFrame:
         """The panel: every trade row of the output years with all characteristics."""
-        return daily.panel_rows(self._without_warm_up(self.trades), self.day_values, self.config)
+        shared = daily.shared_values(self.day_values, self.config)
+        return daily.panel_rows(self._without_warm_up(self.trades), shared, self.config)
 
     @cached_property
     def latest_panel(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,10 @@ class Table:
             )
         )
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without any rows."""
+        return self.readable(spark.createDataFrame([], self.source_schema)).limit(0)
+
 
 def _amounts(**names: str) -> tuple[Field, ...]:
     return tuple(Field(code, name, "double") for code, name in names.items())

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from factorloom.sources.schemas import STOCK_DAY
+from factorloom.sources.market_data import MarketData
+from factorloom.sources.schemas import STOCK_DAY, Table
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -18,6 +21,14 @@ def read_back(written: DataFrame, path: str) -> DataFrame:
     return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)
 
 
+def write_tables(data: MarketData, tables: Iterable[Table], folder: str) -> None:
+    """Store tables in the layout that ``MarketData.from_tables`` reads."""
+    for table in tables:
+        vendor_names = {field.name: field.source for field in table.fields}
+        rows = data[table].withColumnsRenamed(vendor_names)
+        replace_table(rows, f"{folder}/{table.name}.parquet")
+
+
 def panel_writer(panel: DataFrame, keep_other_years: bool = False) -> DataFrameWriter:
     """A writer for one folder per year, each file sorted by stock and date."""
     return (
