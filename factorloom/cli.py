@@ -17,6 +17,7 @@ from factorloom.jobs.build import build_panel
 from factorloom.jobs.refresh import StoredPanel
 from factorloom.models import queries as model_queries
 from factorloom.plans import queries as plan_queries
+from factorloom.plans import series
 from factorloom.plans.flow import PanelFlow
 from factorloom.quality import queries as quality_queries
 from factorloom.research import queries as research_queries
@@ -62,7 +63,7 @@ def query_functions(*modules: ModuleType) -> dict[str, Query]:
 
 def named_queries() -> dict[str, Query]:
     """Every query that runs over a folder of typed tables."""
-    modules = plan_queries, job_queries, quality_queries, research_queries, model_queries
+    modules = plan_queries, series, job_queries, quality_queries, research_queries, model_queries
     return query_functions(*modules)
 
 

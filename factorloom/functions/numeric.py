@@ -45,6 +45,13 @@ def snap_zero(value: Column, tolerance: float = NOISE) -> Column:
     return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)
 
 
+def to_decimals(value: Column, decimals: int) -> Column:
+    """The nearest number with so many decimals, without the decimal text that ``round`` builds."""
+    scale = 10.0**decimals
+    units = (value * scale + F.signum(value) / 2).cast("bigint")
+    return F.when(F.abs(value) < 2**52 / scale, units / scale).otherwise(value)
+
+
 def clip(value: Column, low: Column | float, high: Column | float) -> Column:
     """Limit a value to a range. Null stays null, which ``least`` and ``greatest`` don't ensure."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

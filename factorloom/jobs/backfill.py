@@ -12,7 +12,7 @@ from factorloom.config import PanelConfig
 from factorloom.plans.daily import panel_rows, shared_values
 from factorloom.plans.flow import PanelFlow
 from factorloom.sources.files import Folder
-from factorloom.sources.scratch import new_folder
+from factorloom.sources.scratch import local_frame, new_folder
 from factorloom.sources.sinks import panel_writer, read_back
 
 
@@ -83,5 +83,5 @@ class Backfill:
                 F.sum("volatility").alias("volatility_sum"),
             )
         )
-        years = self._spark.createDataFrame(runs, "year int, run_no int")
+        years = local_frame(self._spark, runs, "year int, run_no int")
         return years.join(totals, "year", "left").fillna(0, subset=list(counts))

@@ -31,7 +31,7 @@ from factorloom.sources.schemas import (
     STOCK,
     STOCK_DAY,
 )
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import join_side
 from factorloom.sources.store import Snapshot, TableStore, Update
 
 _ARCHIVED = (*REPORT_TABLES, MARKET_CALENDAR)
@@ -54,9 +54,7 @@ class StoredPanel:
         if before.has_applied(delivery_id):
             return
         with self._store.update(delivery_id) as update:
-            settings = self._config.fingerprint
-            if update.manifest.setdefault("settings", settings) != settings:
-                raise ValueError("the stored panel was built with other settings")
+            update.require("config", self._config.fingerprint)
             flow = self._archive(before, update, delivery)
             reports = update.replace("reports", flow.effective_reports)
             if "panel" in before:
@@ -91,7 +89,7 @@ class StoredPanel:
         old_slots, new_slots = _slot_dates(before.read("axis")), _slot_dates(axis)
         shifted_on = _first_new_slot(old_slots, new_slots)
         lookback = _longest_span(new_slots, config.longest_reach)
-        stale = materialize(_first_stale_days(new_trades, before.read("reports"), reports))
+        stale = join_side(_first_stale_days(new_trades, before.read("reports"), reports))
         stale_from = F.least("stale_from", F.lit(shifted_on).cast("date"))
         first_day = stale.agg(F.min(stale_from)).first()[0]
         if first_day is None:
@@ -115,8 +113,7 @@ class StoredPanel:
     def _panel_rows(
         self, rows: DataFrame, history: DataFrame, reports: DataFrame, axis: DataFrame
     ) -> DataFrame:
-        days = daily.with_report_values(trades.to_stock_days(history), reports, self._config)
-        days = daily.with_rolling_values(days, axis, self._config)
+        days = daily.with_all_values(trades.to_stock_days(history), reports, axis, self._config)
         return daily.panel_rows(rows, daily.shared_values(days, self._config), self._config)
 
 

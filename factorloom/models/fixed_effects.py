@@ -8,28 +8,18 @@ solved for directly, since there are only as many of them as the sample has mont
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_number
 from factorloom.operators.vectors import ship_by_value, sum_vectors, to_vectors
+from factorloom.sources.scratch import local_frame
 
 ship_by_value(__name__)
 
 # Below this sum of squares the effects alone reproduce the score, and no slope can be told.
 _ABSORBED = 1e-9
 
-_SCHEMA = pa.schema(
-    {
-        "characteristic": pa.string(),
-        "n_rows": pa.int64(),
-        "n_stocks": pa.int64(),
-        "n_months": pa.int64(),
-        "slope": pa.float64(),
-    }
-)
-
 
 def two_way_slopes(standardized: DataFrame, years: range) -> DataFrame:
     """Per characteristic, the slope of next month's return on its rank score, in one pass."""
@@ -41,8 +31,9 @@ def two_way_slopes(standardized: DataFrame, years: range) -> DataFrame:
         ["rank_score", "next_ret"],
     )
     sums = sum_vectors(histories, "characteristic", n_months, _within_stock_sums)
-    rows = [{"characteristic": name, **_solve(flat, n_months)} for name, flat in sums.items()]
-    return standardized.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))
+    rows = [(name, *_solve(flat, n_months)) for name, flat in sums.items()]
+    schema = "characteristic string, n_rows bigint, n_stocks bigint, n_months bigint, slope double"
+    return local_frame(standardized.sparkSession, rows, schema)
 
 
 def _within_stock_sums(_: str, scores: np.ndarray, returns: np.ndarray) -> np.ndarray:
@@ -57,7 +48,8 @@ def _within_stock_sums(_: str, scores: np.ndarray, returns: np.ndarray) -> np.nd
     return np.concatenate([[len(scores)], per_month, products.ravel()])
 
 
-def _solve(flat: np.ndarray, n_months: int) -> dict[str, object]:
+def _solve(flat: np.ndarray, n_months: int) -> tuple[int, int, int, float | None]:
+    """The numbers of rows, stocks and months, and the slope once month effects are removed too."""
     (n_stocks,), per_month, products = np.split(flat, [1, 1 + n_months])
     products = products.reshape(n_months + 2, n_months + 2)
     # Scaled by month size, the eigenvalues lie between 0 and 1, with one zero for every set of
@@ -67,9 +59,5 @@ def _solve(flat: np.ndarray, n_months: int) -> dict[str, object]:
     estimable = strengths > 1e-11
     mixed = directions[:, estimable].T @ (products[:-2, -2:] * scale[:, None])
     left = products[-2:, -2:] - mixed.T @ (mixed / strengths[estimable, None])
-    return {
-        "n_rows": int(per_month.sum()),
-        "n_stocks": int(n_stocks),
-        "n_months": np.count_nonzero(per_month),
-        "slope": left[0, 1] / left[0, 0] if left[0, 0] >= _ABSORBED else None,
-    }
+    slope = left[0, 1] / left[0, 0] if left[0, 0] >= _ABSORBED else None
+    return int(per_month.sum()), int(n_stocks), np.count_nonzero(per_month), slope

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from factorloom.operators.vectors import cells_of, map_vectors, ship_by_value, s
 from factorloom.plans.daily import CHARACTERISTICS
 from factorloom.research.monthly import STOCK_MONTH
 from factorloom.sources.schemas import REPORT_KEY
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import local_frame, materialize
 
 ship_by_value(__name__)
 
@@ -46,11 +45,11 @@ def walk_forward(features: DataFrame, penalty: float = 0.01) -> DataFrame:
     for year, products in sorted(by_year.items()):
         n_train = int(earlier[0, 0])
         if n_train >= MIN_TRAINING_ROWS:
-            models.append({"year": year, "n_train": n_train, "model": ridge(earlier, penalty)})
+            models.append((year, n_train, ridge(earlier, penalty)))
         earlier += products
 
-    schema = pa.schema({"year": pa.int32(), "n_train": pa.int64(), "model": pa.list_(pa.float64())})
-    yearly = features.sparkSession.createDataFrame(pa.Table.from_pylist(models, schema))
+    schema = "year int, n_train bigint, model array<double>"
+    yearly = local_frame(features.sparkSession, models, schema)
     forecast = sum(F.col("model")[i] * term for i, term in enumerate(terms[:-1]))
     return rows.join(F.broadcast(yearly), "year").select(
         *STOCK_MONTH, "n_train", forecast.alias("forecast"), "next_ret"

@@ -10,12 +10,11 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.models.stock_years import yearly_vectors
 from factorloom.operators.vectors import DAYS_IN_YEAR, map_vectors, ship_by_value, sum_vectors
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import local_frame, materialize
 
 ship_by_value(__name__)
 
@@ -101,12 +100,11 @@ def _solve(gram: np.ndarray, moment: np.ndarray) -> np.ndarray:
 
 
 def _factor_table(spark: SparkSession, factors: YearlyFactors) -> DataFrame:
-    names = [f"factor_{i + 1}" for i in range(N_FACTORS)]
     rows = [
-        {"trade_date": date(year, 1, 1) + timedelta(days=day), **dict(zip(names, values))}
+        (date(year, 1, 1) + timedelta(days=day), *values)
         for year, days in sorted(factors.items())
         for day, values in enumerate(days)
         if not np.isnan(values[0])
     ]
-    schema = pa.schema({"trade_date": pa.date32(), **dict.fromkeys(names, pa.float64())})
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+    columns = ["trade_date date", *(f"factor_{i + 1} double" for i in range(N_FACTORS))]
+    return local_frame(spark, rows, ", ".join(columns))

@@ -11,6 +11,7 @@ from factorloom.models.robust_beta import huber_betas
 from factorloom.models.stock_years import return_peers
 from factorloom.plans.daily import CHARACTERISTICS
 from factorloom.research.flow import ResearchFlow
+from factorloom.research.market import daily_returns
 from factorloom.research.scores import rank_features
 from factorloom.sources.scratch import materialize, new_folder
 from factorloom.sources.sinks import replace_table
@@ -35,7 +36,7 @@ def robust_market_beta(spark: SparkSession, folder: str) -> DataFrame:
 
 def latent_return_factors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Loadings on three statistical factors per year; their values go to ``<output>/factors``."""
-    stocks, factors = latent_factors(ResearchFlow.open(spark, folder).returns)
+    stocks, factors = latent_factors(daily_returns(ResearchFlow.open(spark, folder).stock_days))
     replace_table(factors, f"{output or new_folder(spark, 'latent')}/factors")
     return stocks
 

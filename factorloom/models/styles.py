@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +10,10 @@ from factorloom.operators.clustering import k_means
 from factorloom.operators.regression import cross_products
 from factorloom.plans.daily import CHARACTERISTICS
 from factorloom.research.monthly import STOCK_MONTH
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import local_frame, materialize
 
 STYLE_FEATURES = ["size", "ep", "roe", "volatility", "turnover"]
 
-_COMPONENT_SCHEMA = pa.schema(
-    {
-        "component": pa.int32(),
-        "characteristic": pa.string(),
-        "loading": pa.float64(),
-        "variance_share": pa.float64(),
-    }
-)
-
 
 def principal_components(features: DataFrame, n_components: int = 3) -> DataFrame:
     """The loadings of the leading components of the pooled features; no rows if nothing varies.
@@ -43,8 +33,8 @@ def principal_components(features: DataFrame, n_components: int = 3) -> DataFram
             vector, share = vectors[:, -number], variances[-number] / scatter.trace()
             loadings = vector * np.sign(vector[np.abs(vector).argmax()])
             rows += [(number, name, value, share) for name, value in zip(CHARACTERISTICS, loadings)]
-    records = [dict(zip(_COMPONENT_SCHEMA.names, row)) for row in rows]
-    return features.sparkSession.createDataFrame(pa.Table.from_pylist(records, _COMPONENT_SCHEMA))
+    schema = "component int, characteristic string, loading double, variance_share double"
+    return local_frame(features.sparkSession, rows, schema)
 
 
 def cluster_styles(features: DataFrame, n_styles: int = 6) -> DataFrame:

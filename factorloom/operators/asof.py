@@ -1,4 +1,4 @@
-"""As-of joins, written as equi-joins and unions so that none becomes a nested loop."""
+"""As-of joins, written as equi-joins so that none becomes a nested loop."""
 
 from __future__ import annotations
 
@@ -27,21 +27,6 @@ def with_next_day(df: DataFrame, days: DataFrame, after: str, name: str) -> Data
     return df.withColumn("_eve", eve).join(F.broadcast(lookup), "_eve", "left").drop("_eve")
 
 
-def carry_asof(
-    rows: DataFrame, events: DataFrame, entity: Sequence[str], day: str, event_day: str
-) -> DataFrame:
-    """Give each row, column by column, the latest non-null value of the events up to its day.
-
-    Both sides must be unique per entity and date, which bounds a partition by the calendar.
-    """
-    values = [name for name in events.columns if name not in entity]
-    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        events.withColumns({day: F.col(event_day), "_is_row": F.lit(False)}),
-        allowMissingColumns=True,
-    )
-    return forward_fill(timeline, entity, [day, "_is_row"], values).where("_is_row").drop("_is_row")
-
-
 def monthly_intervals(
     events: DataFrame, entity: Sequence[str], event_day: str, first: date, last: date
 ) -> DataFrame:
@@ -59,13 +44,19 @@ def monthly_intervals(
     return intervals.where(F.col("_from") <= F.col("_to")).withColumn("_month", F.explode(months))
 
 
+def intervals_for(rows: DataFrame, intervals: DataFrame, day: str) -> DataFrame:
+    """The intervals of the months that ``rows`` fall into, so a small batch shuffles only those."""
+    months = [month for (month,) in rows.select(month_number(day)).distinct().collect()]
+    return intervals.where(F.col("_month").isin(months))
+
+
 def join_intervals(
     rows: DataFrame, intervals: DataFrame, entity: Sequence[str], day: str
 ) -> DataFrame:
-    """The result of ``carry_asof`` without a window on ``rows``, which may repeat or be a stream.
+    """Give each row, column by column, the latest non-null value of the events up to its ``day``.
 
-    The month in the join key spreads a busy entity over many tasks, and leaves each row only its
-    own month's intervals to test.
+    No window runs over ``rows``, so they may repeat freely. The month in the join key
+    spreads a busy entity over many tasks and leaves each row only a few intervals to test.
     """
     renamed = intervals.withColumnsRenamed({key: f"_{key}" for key in entity})
     matches = [

@@ -10,12 +10,19 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
+from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from factorloom.operators.reshape import join_all, to_long, to_wide, union_all
 from factorloom.sources.scratch import materialize
 
+Outer = Literal["left", "full"]
+
 _BLOCK = "_block"
 
 
@@ -35,11 +42,11 @@ def forward_fill(
 
 
 class Groups(ABC):
-    """Numbering, filling and summarizing within groups."""
+    """Joining, numbering, filling, summarizing and ranking by group."""
 
     @abstractmethod
-    def cluster(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Announce that the following steps all group by ``keys``, so they can share a shuffle."""
+    def join(self, frames: Sequence[DataFrame], keys: Sequence[str], how: Outer) -> DataFrame:
+        """Outer-join frames from left to right. Any of them may repeat a key, which multiplies."""
 
     @abstractmethod
     def accumulate(
@@ -63,24 +70,32 @@ class Groups(ABC):
         """Add the column ``name``, which counts each group's rows from 1 in ascending order."""
         return self.accumulate(df, keys, order, F.lit(1), name)
 
+    @abstractmethod
     def rank(self, df: DataFrame, keys: Sequence[str], value: str, tie_break: str) -> DataFrame:
         """Add ``position`` in ascending ``value``, ties by ``tie_break``, and the group's ``n``."""
-        numbered = self.number(df, keys, [value, tie_break], "position")
-        return self.attach(numbered, keys, n=F.count("*"))
 
+    @abstractmethod
     def mean_rank(
         self, df: DataFrame, keys: Sequence[str], value: str, tie_break: str
     ) -> DataFrame:
-        """Add the columns of ``rank``, and ``mean_rank``, the mean position of equal values."""
-        ranked = self.rank(df, keys, value, tie_break)
-        return self.attach(ranked, [*keys, value], mean_rank=F.avg("position"))
+        """Like ``rank``, plus the ``mean_rank`` that equal values share; they lie in any order."""
+
+    @abstractmethod
+    def rank_shares(
+        self, df: DataFrame, key: str, columns: Sequence[str], tie_break: str, spare: int = 0
+    ) -> DataFrame:
+        """Replace each of ``columns`` by its mean rank over ``n + spare``.
+
+        ``n`` counts the column's non-null values in the group, and nulls stay null. ``tie_break``
+        must be unique within a group.
+        """
 
 
 class WholeGroups(Groups):
     """Plain windows: consecutive steps share one shuffle and usually one sort."""
 
-    def cluster(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return df.repartition(*keys)
+    def join(self, frames: Sequence[DataFrame], keys: Sequence[str], how: Outer) -> DataFrame:
+        return join_all(frames, keys, how)
 
     def accumulate(
         self, df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
@@ -96,6 +111,39 @@ class WholeGroups(Groups):
         group = Window.partitionBy(*keys)
         return df.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
+    def rank(self, df: DataFrame, keys: Sequence[str], value: str, tie_break: str) -> DataFrame:
+        return df.withColumns(self._positions(Window.partitionBy(*keys).orderBy(value, tie_break)))
+
+    def mean_rank(
+        self, df: DataFrame, keys: Sequence[str], value: str, tie_break: str
+    ) -> DataFrame:
+        ascending = Window.partitionBy(*keys).orderBy(value)
+        first, last = F.rank().over(ascending), F.count("*").over(ascending)
+        return df.withColumns({**self._positions(ascending), "mean_rank": (first + last) / 2})
+
+    def rank_shares(
+        self, df: DataFrame, key: str, columns: Sequence[str], tie_break: str, spare: int = 0
+    ) -> DataFrame:
+        # Windows would sort all rows once per column, which takes ten times as long.
+        def rank_group(group: pa.Table) -> pa.Table:
+            for name in columns:
+                values = group[name].to_numpy()
+                missing = np.isnan(values)
+                ordered = np.sort(values[~missing])
+                below, through = (ordered.searchsorted(values, side) for side in ("left", "right"))
+                shares = (below + through + 1) / 2 / max(len(ordered) + spare, 1)
+                place = group.schema.get_field_index(name)
+                group = group.set_column(place, name, pa.array(shares, mask=missing))
+            return group
+
+        return df.groupBy(key).applyInArrow(rank_group, df.schema.toNullable())
+
+    @staticmethod
+    def _positions(ordered: WindowSpec) -> dict[str, Column]:
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        position = F.row_number().over(ordered).cast("bigint")
+        return {"position": position, "n": F.count("*").over(whole)}
+
 
 class SplitGroups(Groups):
     """Cuts groups into consecutive blocks, so that no task ever holds a whole group.
@@ -104,8 +152,19 @@ class SplitGroups(Groups):
     ones contained.
     """
 
-    def cluster(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return df
+    def join(self, frames: Sequence[DataFrame], keys: Sequence[str], how: Outer) -> DataFrame:
+        # Adaptive execution can split a hot key on either side of an inner join, but not of an
+        # outer one, so the unmatched rows are added separately.
+        def unmatched(side: DataFrame, other: DataFrame) -> DataFrame:
+            return side.join(materialize(other.select(*keys).distinct()), list(keys), "left_anti")
+
+        def step(left: DataFrame, right: DataFrame) -> DataFrame:
+            parts = [left.join(right, list(keys)), unmatched(left, right)]
+            if how == "full":
+                parts.append(unmatched(right, left))
+            return materialize(union_all(parts))
+
+        return reduce(step, frames)
 
     def accumulate(
         self, df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
@@ -139,6 +198,27 @@ class SplitGroups(Groups):
         summary = materialize(rows.groupBy(*keys).agg(*named))
         return rows.join(summary, list(keys), "left").select(*df.columns, *aggregates)
 
+    def rank(self, df: DataFrame, keys: Sequence[str], value: str, tie_break: str) -> DataFrame:
+        numbered = self.number(df, keys, [value, tie_break], "position")
+        return self.attach(numbered, keys, n=F.count("*"))
+
+    def mean_rank(
+        self, df: DataFrame, keys: Sequence[str], value: str, tie_break: str
+    ) -> DataFrame:
+        ranked = self.rank(df, keys, value, tie_break)
+        return self.attach(ranked, [*keys, value], mean_rank=F.avg("position"))
+
+    def rank_shares(
+        self, df: DataFrame, key: str, columns: Sequence[str], tie_break: str, spare: int = 0
+    ) -> DataFrame:
+        ids = [name for name in df.columns if name not in columns]
+        long = to_long(df, ids, columns, "name", "value").withColumn("known", F.isnotnull("value"))
+        share = F.when(F.col("known"), F.col("mean_rank") / (F.col("n") + spare))
+        ranked = self.mean_rank(long, [key, "name", "known"], "value", tie_break)
+        labels = {name: name for name in columns}
+        wide = to_wide(ranked.withColumn("share", share), ids, "name", "share", labels)
+        return wide.select(*df.columns)
+
     @staticmethod
     def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         # The ranges come from a sample, so they are stored: a retried task must see the same ones.

@@ -5,17 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.numeric import finite
 from factorloom.operators.groups import Groups, groups_for
-from factorloom.operators.reshape import to_long
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import join_side
 
-# A sketch misplaces a value by at most 1 / _ACCURACY of the rows, well within _MARGIN.
-_ACCURACY = 1_000
-_MARGIN = 3 / _ACCURACY
-_MAX_BROADCAST_ROWS = 100_000
+_BRACKET_SKETCH_SIZE = 2_048
+# The share of the rows on either side of the median that a bracket spans: five times the error.
+_BRACKET_MARGIN = 0.007
+_MAX_BROADCAST_BRACKETS = 100_000
 
 
 def with_percentiles(
@@ -33,54 +33,48 @@ def with_percentiles(
     return groups.attach(ranked, keys, **neighbours).withColumns(percentiles).drop(*neighbours)
 
 
-def sketch_percentiles(
-    wide: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    label: str,
-    levels: Sequence[float],
-    accuracy: int,
-) -> DataFrame:
-    """Per group and column with values: their exact count ``n`` and the array ``estimates``.
+def sketch_percentiles(value: str, levels: Sequence[float], sketch_size: int) -> Column:
+    """Aggregate: an array of estimated percentiles; null if there are no values.
 
-    Each estimate is one of the values, at most ``n / accuracy`` positions from the true one.
+    Each estimate is one of the values. It is exact up to ``sketch_size`` values; beyond that its
+    rank is off by less than ``3 / sketch_size`` of the rows with 99 percent confidence. The KLL
+    sketch is several times faster than ``percentile_approx``, which buffers boxed values.
     """
-    sketches = [
-        F.struct(
-            F.count(name).alias("n"),
-            F.percentile_approx(name, list(levels), accuracy).alias("estimates"),
-        ).alias(name)
-        for name in columns
-    ]
-    long = to_long(wide.groupBy(*keys).agg(*sketches), keys, columns, label, "sketch")
-    return long.select(*keys, label, "sketch.*").where(F.col("n") > 0)
+    sketch = F.kll_sketch_agg_double(value, sketch_size)
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(list(levels))))
 
 
 def exact_medians(
     wide: DataFrame, keys: Sequence[str], columns: Sequence[str], label: str, max_group_rows: int
 ) -> DataFrame:
-    """Per group and column with values, their exact ``median``. Reads ``wide`` twice.
+    """Per group and column with values, all finite, their exact ``median``. Reads ``wide`` twice.
 
-    A sketch first brackets the median. The second pass only counts what lies below the bracket, so
-    that just the values inside it, under one percent, are shuffled and sorted.
+    A sketch first brackets the median. The second pass only counts what lies outside the bracket,
+    so that just the values inside it, under two percent, are shuffled and sorted.
     """
-    group = [*keys, label]
-    levels = [0.5 - _MARGIN, 0.5 + _MARGIN]
-    brackets = materialize(sketch_percentiles(wide, keys, columns, label, levels, _ACCURACY))
-    n_brackets, largest = brackets.agg(F.count("*"), F.max("n")).first()
-    if n_brackets <= _MAX_BROADCAST_ROWS:
-        brackets = F.broadcast(brackets)
+    levels = [0.5 - _BRACKET_MARGIN, 0.5 + _BRACKET_MARGIN]
+    bounds = F.array(*(sketch_percentiles(name, levels, _BRACKET_SKETCH_SIZE) for name in columns))
+    sketched = wide.groupBy(*keys).agg(F.count("*").alias("rows"), bounds.alias("bounds"))
+    brackets = join_side(sketched, _MAX_BROADCAST_BRACKETS // len(columns))
+    largest = brackets.agg(F.max("rows")).first()[0] or 0
 
-    value, low, high = F.col("value"), F.col("estimates")[0], F.col("estimates")[1]
+    group, value, bracket = [*keys, "i"], F.col("value"), F.col("bounds")[F.col("i")]
+    outside = F.when(value < bracket[0], -math.inf).when(value > bracket[1], math.inf)
     tallies = (
-        to_long(wide, keys, columns, label, "value")
-        .join(brackets, group)
-        .where(value <= high)
-        .groupBy(*group, "n", F.when(value < low, -math.inf).otherwise(value).alias("value"))
+        wide.join(brackets, list(keys))
+        .select(*keys, "bounds", F.posexplode(F.array(*columns)).alias("i", "value"))
+        .where(value.isNotNull())
+        .groupBy(*group, outside.otherwise(value).alias("value"))
         .count()
     )
-    groups = groups_for((largest or 0) * 3 * _MARGIN, max_group_rows)
+    groups = groups_for(largest * 3 * _BRACKET_MARGIN, max_group_rows)
     counted = groups.accumulate(tallies, group, ["value"], F.col("count"), "position")
     lower = F.min(F.when(2 * F.col("position") >= F.col("n"), value))
     upper = F.min(F.when(2 * F.col("position") > F.col("n"), value))
-    return counted.groupBy(*group).agg(((lower + upper) / 2).alias("median"))
+    median = F.coalesce(finite((lower + upper) / 2), F.raise_error("a median left its bracket"))
+    return (
+        groups.attach(counted, group, n=F.sum("count"))
+        .groupBy(*group)
+        .agg(median.alias("median"))
+        .select(*keys, F.lit(list(columns))[F.col("i")].alias(label), "median")
+    )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from factorloom.config import PanelConfig
 from factorloom.functions import formulas
 from factorloom.functions.numeric import snap_zero
-from factorloom.operators.asof import carry_asof
 from factorloom.operators.axis import with_slots
 from factorloom.operators.groups import forward_fill
+from factorloom.operators.reshape import union_all
 from factorloom.operators.rolling import Rolling
 from factorloom.plans.reports import CARRIED, REPORT_DATES
 from factorloom.sources.schemas import STOCK, STOCK_DAY
@@ -31,12 +31,32 @@ def with_report_values(days: DataFrame, reports: DataFrame, config: PanelConfig)
     lies in the report's fiscal year; the report's dates show on that one day. The corrected mode is
     a true as-of join and shows the dates on every day.
     """
-    values = reports.select(*STOCK, *REPORT_DATES, *CARRIED)
+    return _carry_reports(_with_arrivals(days, reports, config), config)
+
+
+def with_all_values(
+    days: DataFrame, reports: DataFrame, axis: DataFrame, config: PanelConfig
+) -> DataFrame:
+    """Add both report and rolling values, in one shuffle and with rows kept narrow until last."""
+    arrivals = _with_arrivals(days, reports, config)
+    return _carry_reports(with_rolling_values(arrivals, axis, config), config)
+
+
+def _with_arrivals(days: DataFrame, reports: DataFrame, config: PanelConfig) -> DataFrame:
+    """Place each report on its effective date, as one struct that is null on all other rows."""
+    traded = days.withColumn("traded", F.lit(True))
+    report = F.struct(*REPORT_DATES, *CARRIED).alias("report")
+    arrival = [*STOCK, F.col("effective_date").alias("trade_date"), report]
     if config.corrected:
-        return carry_asof(days, values, STOCK, "trade_date", "effective_date")
-    same_year = values.where(F.year("effective_date") == F.year("period_end"))
-    arrivals = same_year.withColumn("trade_date", F.col("effective_date"))
-    return forward_fill(days.join(arrivals, STOCK_DAY, "left"), STOCK, ["trade_date"], CARRIED)
+        return union_all([traded, reports.select(*arrival, F.lit(False).alias("traded"))])
+    same_year = reports.where(F.year("effective_date") == F.year("period_end"))
+    return traded.join(same_year.select(*arrival), STOCK_DAY, "left")
+
+
+def _carry_reports(arrivals: DataFrame, config: PanelConfig) -> DataFrame:
+    carried = [*REPORT_DATES, *CARRIED] if config.corrected else CARRIED
+    rows = forward_fill(arrivals.select("*", "report.*"), STOCK, ["trade_date", "traded"], carried)
+    return rows.where("traded").drop("traded", "report")
 
 
 def with_rolling_values(days: DataFrame, axis: DataFrame, config: PanelConfig) -> DataFrame:

@@ -51,8 +51,9 @@ class PanelFlow:
 
     @cached_property
     def histories(self) -> Groups:
-        """How to work through a stock's statement rows, given the most that any stock has."""
-        longest = statements.longest_history(self.amount_tables)
+        """How to work through a stock's statement rows, given how often any report is repeated."""
+        quarters = 4 * (self.config.last_period.year - self.config.first_period.year + 1)
+        longest = quarters * statements.most_variants(self.amount_tables)
         return groups_for(longest, self.config.max_group_rows)
 
     @cached_property
@@ -122,8 +123,11 @@ class PanelFlow:
     @cached_property
     def day_values(self) -> DataFrame:
         """The stock-days of the output years with both report and rolling values."""
-        days = daily.with_rolling_values(self.report_values, self.trade_axis, self.config)
-        return self._without_warm_up(days)
+        return self._without_warm_up(
+            daily.with_all_values(
+                self.stock_days, self.effective_reports, self.trade_axis, self.config
+            )
+        )
 
     @cached_property
     def panel(self) -> DataFrame:

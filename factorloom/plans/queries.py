@@ -174,6 +174,11 @@ def rolling_liquidity(spark: SparkSession, folder: str) -> DataFrame:
     return days.select(*STOCK_DAY, "turnover", "abnormal_turnover", "illiquidity")
 
 
-def panel_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+def daily_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The panel straight from typed tables, without storing it."""
     return PanelFlow.open(spark, folder).panel
+
+
+def daily_panel_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrected mode's panel straight from typed tables, without storing it."""
+    return PanelFlow.open(spark, folder, CORRECTED).panel

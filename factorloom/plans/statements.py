@@ -16,7 +16,7 @@ from factorloom.functions.numeric import zero_to_null
 from factorloom.operators.axis import slot_lag
 from factorloom.operators.dedupe import keep_last
 from factorloom.operators.groups import Groups
-from factorloom.operators.reshape import join_all, union_all
+from factorloom.operators.reshape import union_all
 from factorloom.sources.market_data import MarketData
 from factorloom.sources.schemas import AMOUNT_TABLES, AMOUNTS, REPORT_KEY, STATEMENTS, STOCK
 
@@ -52,23 +52,23 @@ def amount_tables(data: MarketData) -> list[DataFrame]:
     return frames
 
 
-def longest_history(tables: Sequence[DataFrame]) -> float:
-    """The most variants that any one stock has over all periods, counted from the keys alone."""
+def most_variants(tables: Sequence[DataFrame]) -> float:
+    """The most variants that any one report has, counted from the keys alone."""
     keys = union_all(df.select(*REPORT_KEY, F.lit(i).alias("table")) for i, df in enumerate(tables))
-    rows = keys.groupBy(*REPORT_KEY, "table").count().repartition(*STOCK)
-    variants = rows.groupBy(*REPORT_KEY).agg(F.product("count").alias("n"))
-    histories = variants.groupBy(*STOCK).agg(F.sum("n").alias("n"))
-    return histories.agg(F.max("n")).first()[0] or 0
+    variants = " * ".join(f"greatest(count_if(table = {i}), 1d)" for i in range(len(tables)))
+    reports = keys.groupBy(*REPORT_KEY).agg(F.expr(variants).alias("n"))
+    largest = reports.orderBy(F.desc("n")).first()
+    return largest.n if largest else 0
 
 
 def merge(tables: Sequence[DataFrame], groups: Groups) -> DataFrame:
     """All variants of every stock and period found in any of the tables."""
-    return _number_variants(join_all(tables, REPORT_KEY, "full"), groups)
+    return _number_variants(groups.join(tables, REPORT_KEY, "full"), groups)
 
 
 def assemble(reports: DataFrame, tables: Sequence[DataFrame], groups: Groups) -> DataFrame:
     """All variants of the announced ``reports``; one without statements gets null amounts."""
-    return _number_variants(join_all([reports, *tables], REPORT_KEY, "left"), groups)
+    return _number_variants(groups.join([reports, *tables], REPORT_KEY, "left"), groups)
 
 
 def _number_variants(joined: DataFrame, groups: Groups) -> DataFrame:

@@ -13,8 +13,8 @@ from factorloom.sources.schemas import STOCK_DAY
 from factorloom.sources.scratch import materialize
 
 BREAKPOINTS = {"p01": 0.01, "p30": 0.3, "p50": 0.5, "p70": 0.7, "p99": 0.99}
-# Estimates are off by at most 0.04 percent of the rows.
-_BREAKPOINT_ACCURACY = 2_500
+# A sketch of this size misplaces a percentile by less than 0.04 percent of the rows.
+_BREAKPOINT_SKETCH_SIZE = 8_192
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
@@ -57,16 +57,21 @@ def profile_characteristics(panel: DataFrame, max_group_rows: int) -> DataFrame:
 
 def estimate_breakpoints(panel: DataFrame) -> DataFrame:
     """Per year and characteristic, the percentiles used to clip and sort, from a single pass."""
-    sketches = sketch_percentiles(
-        _finite_only(panel),
-        ["year"],
-        CHARACTERISTICS,
-        "characteristic",
-        list(BREAKPOINTS.values()),
-        _BREAKPOINT_ACCURACY,
+    levels = list(BREAKPOINTS.values())
+    summaries = [
+        F.struct(
+            F.count(name).alias("n_values"),
+            sketch_percentiles(name, levels, _BREAKPOINT_SKETCH_SIZE).alias("estimates"),
+        ).alias(name)
+        for name in CHARACTERISTICS
+    ]
+    years = _finite_only(panel).groupBy("year").agg(*summaries)
+    estimates = [F.col("summary.estimates")[i].alias(name) for i, name in enumerate(BREAKPOINTS)]
+    return (
+        to_long(years, ["year"], CHARACTERISTICS, "characteristic", "summary")
+        .select("year", "characteristic", "summary.n_values", *estimates)
+        .where(F.col("n_values") > 0)
     )
-    estimates = [F.col("estimates")[i].alias(name) for i, name in enumerate(BREAKPOINTS)]
-    return sketches.select("year", "characteristic", F.col("n").alias("n_values"), *estimates)
 
 
 def _finite_only(panel: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from factorloom.sources.schemas import (
     STOCK_DAY,
     Table,
 )
+from factorloom.sources.scratch import join_side
 from factorloom.sources.sinks import replace_table
 
 # By how many currency units a balance sheet may fail to add up.
@@ -29,13 +30,9 @@ BALANCE_TOLERANCE = 1.0
 
 @dataclass(frozen=True)
 class Check:
-    """Rules over the ``examined`` rows of one table.
-
-    Each row of ``rows`` stands for ``copies`` examined rows. Each rule gives how many of them fail.
-    """
+    """Rules over ``rows`` of a table. A rule gives whether a row fails, or how many copies do."""
 
     table: Table
-    examined: DataFrame
     rows: DataFrame
     rules: Mapping[str, Column]
 
@@ -51,68 +48,75 @@ class Check:
             F.lit(self.table.name).alias("table_name"), "rule", "n_rows", record.alias("record")
         )
 
-    def n_checked(self) -> DataFrame:
-        """One row per rule with the number of rows examined."""
-        total = self.examined.agg(F.count("*").alias("n_checked"))
-        return total.select(F.explode(F.lit(list(self.rules))).alias("rule"), "n_checked")
-
 
 def validate(flow: PanelFlow, output: str) -> DataFrame:
     """Write the failing rows to ``<output>/failures`` and return the counts per rule."""
-    checks = [_check_trades(flow), _check_announcements(flow), _check_balance_sheets(flow)]
+    examined = {
+        DAILY_TRADES: flow.data[DAILY_TRADES],
+        ANNOUNCEMENTS: flow.data[ANNOUNCEMENTS],
+        BALANCE_SHEETS: consolidated(flow.data[BALANCE_SHEETS]),
+    }
+    checks = [
+        _check_trade_values(examined[DAILY_TRADES], flow.calendar),
+        _check_trade_repeats(examined[DAILY_TRADES]),
+        _check_announcements(examined[ANNOUNCEMENTS]),
+        _check_balance_sheets(examined[BALANCE_SHEETS], flow.announced),
+    ]
     failures = replace_table(union_all(check.failures() for check in checks), f"{output}/failures")
     failed = failures.groupBy("rule").agg(F.sum("n_rows").alias("n_failed"))
-    checked = union_all(check.n_checked() for check in checks)
-    return checked.join(failed, "rule", "left").fillna(0, subset=["n_failed"])
 
+    totals = []
+    for table, rows in examined.items():
+        rules = F.lit([rule for check in checks if check.table == table for rule in check.rules])
+        total = rows.agg(F.count("*").alias("n_checked"))
+        totals.append(total.select(F.explode(rules).alias("rule"), "n_checked"))
+    return union_all(totals).join(failed, "rule", "left").fillna(0, subset=["n_failed"])
 
-def _all_copies(condition: Column) -> Column:
-    return F.when(condition, F.col("copies"))
 
-
-def _check_trades(flow: PanelFlow) -> Check:
-    trades = flow.data[DAILY_TRADES]
-    versions = trades.groupBy(*DAILY_TRADES.columns).agg(F.count("*").alias("copies"))
-    revised_days = (
-        trades.groupBy(*STOCK_DAY)
-        .agg(F.min("received_at").alias("oldest"), F.max("received_at").alias("newest"))
-        .where(F.col("oldest") < F.col("newest"))
-    )
-    rows = with_open_flag(versions.join(revised_days, STOCK_DAY, "left"), flow.calendar)
-    superseded = F.col("received_at") < F.col("newest")
+def _check_trade_values(trades: DataFrame, calendar: DataFrame) -> Check:
     unpriced = positive(F.col("close")).isNull() | positive(F.col("total_cap_k")).isNull()
     rules = {
-        "trade_closed_day": _all_copies(~F.col("is_open")),
-        "trade_repeated": _all_copies(superseded).otherwise(F.col("copies") - 1),
-        "trade_bad_price": _all_copies(unpriced),
-        "trade_no_return": _all_copies(F.isnull("ret")),
+        "trade_closed_day": ~F.col("is_open"),
+        "trade_bad_price": unpriced,
+        "trade_no_return": F.isnull("ret"),
     }
-    return Check(DAILY_TRADES, trades, rows, rules)
+    return Check(DAILY_TRADES, with_open_flag(trades, calendar), rules)
+
+
+def _check_trade_repeats(trades: DataFrame) -> Check:
+    """Every row of a stock-day fails except one copy of its newest version."""
+    repeated_days = join_side(
+        trades.groupBy(*STOCK_DAY)
+        .agg(F.count("*").alias("n"), F.max("received_at").alias("newest"))
+        .where(F.col("n") > 1)
+    )
+    versions = (
+        trades.join(repeated_days, STOCK_DAY)
+        .groupBy(*DAILY_TRADES.columns, "newest")
+        .agg(F.count("*").alias("copies"))
+    )
+    surplus = F.col("copies") - (F.col("received_at") == F.col("newest")).cast("int")
+    return Check(DAILY_TRADES, versions, {"trade_repeated": surplus})
 
 
-def _check_announcements(flow: PanelFlow) -> Check:
-    announcements = flow.data[ANNOUNCEMENTS]
+def _check_announcements(announcements: DataFrame) -> Check:
     first = announcements.groupBy(*REPORT_KEY).agg(F.min("seq").alias("seq"))
-    counted = first.select("seq", F.lit(True).alias("counts"))
-    rows = announcements.join(counted, "seq", "left").withColumn("copies", F.lit(1))
+    rows = announcements.join(first.select("seq", F.lit(True).alias("counts")), "seq", "left")
     rules = {
-        "announcement_repeated": _all_copies(F.isnull("counts")),
-        "announcement_undated": _all_copies(F.isnull("reported_date")),
-        "announcement_early": _all_copies(F.col("reported_date") < F.col("period_end")),
+        "announcement_repeated": F.isnull("counts"),
+        "announcement_undated": F.isnull("reported_date"),
+        "announcement_early": F.col("reported_date") < F.col("period_end"),
     }
-    return Check(ANNOUNCEMENTS, announcements, rows, rules)
+    return Check(ANNOUNCEMENTS, rows, rules)
 
 
-def _check_balance_sheets(flow: PanelFlow) -> Check:
-    sheets = consolidated(flow.data[BALANCE_SHEETS])
-    announced = flow.announced.select(*REPORT_KEY, F.lit(True).alias("announced"))
-    rows = sheets.join(announced, REPORT_KEY, "left").withColumn("copies", F.lit(1))
+def _check_balance_sheets(sheets: DataFrame, announced: DataFrame) -> Check:
+    known = announced.select(*REPORT_KEY, F.lit(True).alias("announced"))
     assets, liabilities = F.col("total_assets"), F.col("total_liabilities")
-    no_total = zero_to_null(assets).isNull() | zero_to_null(liabilities).isNull()
     gap = F.abs(assets - (liabilities + F.col("total_equity")))
     rules = {
-        "balance_no_total": _all_copies(no_total),
-        "balance_unbalanced": _all_copies(gap > BALANCE_TOLERANCE),
-        "balance_unannounced": _all_copies(F.isnull("announced")),
+        "balance_no_total": zero_to_null(assets).isNull() | zero_to_null(liabilities).isNull(),
+        "balance_unbalanced": gap > BALANCE_TOLERANCE,
+        "balance_unannounced": F.isnull("announced"),
     }
-    return Check(BALANCE_SHEETS, sheets, rows, rules)
+    return Check(BALANCE_SHEETS, sheets.join(known, REPORT_KEY, "left"), rules)

@@ -9,6 +9,7 @@ from factorloom.functions.numeric import weighted_mean
 from factorloom.operators.dedupe import last_values
 from factorloom.operators.groups import Groups
 from factorloom.research.monthly import STOCK_MONTH, with_month
+from factorloom.sources.schemas import STOCK_DAY
 
 FACTORS = ["mkt", "smb", "vmg"]
 # The low and the high group each hold this percentage of the stocks.
@@ -44,7 +45,7 @@ def month_end_turnover(rolling_values: DataFrame) -> DataFrame:
 def portfolio_returns(members: DataFrame, returns: DataFrame) -> DataFrame:
     """Each portfolio's daily return in the month after forming, weighted by size at forming."""
     held = members.withColumn("month_start", F.add_months("month_start", 1))
-    days = with_month(returns.where(F.isnotnull("ret"))).join(held, STOCK_MONTH)
+    days = with_month(returns.select(*STOCK_DAY, "ret").dropna()).join(held, STOCK_MONTH)
     return days.groupBy("trade_date", "size_group", "signal_group").agg(
         F.count("*").alias("n_stocks"),
         F.sum("size").alias("size"),

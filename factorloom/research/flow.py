@@ -7,11 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.numeric import snap_zero
 from factorloom.operators.groups import Groups, groups_for
 from factorloom.plans.flow import PanelFlow
 from factorloom.research import factors, market, monthly, portfolios, scores
-from factorloom.sources.schemas import DAILY_TRADES, STOCK_DAY
+from factorloom.sources.schemas import DAILY_TRADES
 from factorloom.sources.scratch import materialize
 
 
@@ -26,12 +25,8 @@ class ResearchFlow(PanelFlow):
 
     @cached_property
     def returns(self) -> DataFrame:
-        """Each stock-day's mean return and tradable value."""
-        return self.stock_days.select(
-            *STOCK_DAY,
-            snap_zero(F.col("day_ret")).alias("ret"),
-            F.col("day_float_cap_k").alias("float_cap_k"),
-        )
+        """The daily returns, for the queries that both summarize them and measure against that."""
+        return materialize(market.daily_returns(self.stock_days))
 
     @cached_property
     def market(self) -> DataFrame:
@@ -46,7 +41,7 @@ class ResearchFlow(PanelFlow):
     @cached_property
     def universe(self) -> DataFrame:
         """Every stock and month, marked as investable or not."""
-        return monthly.mark_investable(self.stock_days, self.calendar, self.cross_sections)
+        return monthly.mark_investable(self.returns, self.calendar, self.cross_sections)
 
     @cached_property
     def values(self) -> DataFrame:

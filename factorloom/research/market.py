@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.config import Frame, PanelConfig
+from factorloom.functions import formulas
 from factorloom.functions.numeric import positive, snap_zero, weighted_mean
 from factorloom.operators.rolling import Rolling
 from factorloom.plans.calendar import with_effective_date
@@ -18,6 +19,16 @@ from factorloom.sources.schemas import REPORT_KEY, STOCK, STOCK_DAY
 EVENT_DAYS = 20
 
 
+def daily_returns(stock_days: DataFrame) -> DataFrame:
+    """Each stock-day's mean ``ret`` and ``float_cap_k``, and the ``size`` of its newest version."""
+    return stock_days.select(
+        *STOCK_DAY,
+        snap_zero(F.col("day_ret")).alias("ret"),
+        F.col("day_float_cap_k").alias("float_cap_k"),
+        formulas.size().alias("size"),
+    )
+
+
 def market_series(returns: DataFrame) -> DataFrame:
     """Per date, the equal-weighted return and the one weighted by earlier tradable value.
 
@@ -77,32 +88,37 @@ def event_returns(
 ) -> DataFrame:
     """Per dated report, the stock's return above the market's before, on and after it took effect.
 
-    Each event lists its own days, which turns the range lookup into an equi-join.
+    The calendar is cut into blocks as long as an event's window. A window touches at most two of
+    them, which turns the range lookup into an equi-join.
     """
-    day_numbers = calendar.select("trade_date", "day_no")
-    event_days = (
+
+    def block(day_no: Column) -> Column:
+        return F.floor(day_no / (2 * EVENT_DAYS + 1))
+
+    def total(span: Column) -> Column:
+        return snap_zero(F.sum(F.when(span, F.col("abnormal"))))
+
+    day_numbers, event_no = calendar.select("trade_date", "day_no"), F.col("event_no")
+    touched = F.sequence(block(event_no - EVENT_DAYS), block(event_no + EVENT_DAYS))
+    events = (
         with_effective_date(announced, calendar, "reported_date")
         .where(F.col("effective_date").between(config.first_trade_date, config.last_date))
         .join(F.broadcast(day_numbers.toDF("effective_date", "event_no")), "effective_date")
-        .withColumn("offset", F.explode(F.sequence(F.lit(-EVENT_DAYS), F.lit(EVENT_DAYS))))
-        .withColumn("day_no", F.col("event_no") + F.col("offset"))
+        .withColumn("block", F.explode(touched))
     )
     benchmark = F.broadcast(market.join(F.broadcast(day_numbers), "trade_date"))
-    abnormal = returns.join(benchmark, "trade_date").select(
-        *STOCK, "day_no", (F.col("ret") - F.col("equal_ret")).alias("abnormal")
+    days = returns.join(benchmark, "trade_date").withColumns(
+        {"block": block(F.col("day_no")), "abnormal": F.col("ret") - F.col("equal_ret")}
     )
-
-    def total(span: Column) -> Column:
-        return snap_zero(F.sum(F.when(span, F.col("abnormal"))))
-
-    offset = F.col("offset")
+    offset = F.col("day_no") - event_no
+    counted = F.when(F.abs(offset) <= EVENT_DAYS, F.col("abnormal"))
     return (
-        event_days.join(abnormal, [*STOCK, "day_no"], "left")
+        events.join(days, [*STOCK, "block"], "left")
         .groupBy(*REPORT_KEY, "effective_date")
         .agg(
-            F.count("abnormal").cast("int").alias("n_days"),
-            total(offset < 0).alias("car_before"),
+            F.count(counted).cast("int").alias("n_days"),
+            total(offset.between(-EVENT_DAYS, -1)).alias("car_before"),
             total(offset == 0).alias("car_event"),
-            total(offset > 0).alias("car_after"),
+            total(offset.between(1, EVENT_DAYS)).alias("car_after"),
         )
     )

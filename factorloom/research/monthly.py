@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions import formulas
 from factorloom.functions.dates import month_start
-from factorloom.functions.numeric import clip, compound, finite, snap_zero
+from factorloom.functions.numeric import compound, finite, snap_zero, to_decimals
 from factorloom.operators.dedupe import last_values
 from factorloom.operators.groups import Groups
 from factorloom.plans.daily import CHARACTERISTICS, ROLLING
@@ -28,8 +27,8 @@ EXCLUDED_PERCENT = 30
 
 def rankable(panel: DataFrame) -> DataFrame:
     """Prepare the characteristics for ranking: infinities become null and equal values tie."""
-    values = {name: finite(F.col(name)) for name in CHARACTERISTICS}
-    return panel.withColumns(values | {name: F.round(values[name], _DECIMALS) for name in _INEXACT})
+    usable = panel.withColumns({name: finite(F.col(name)) for name in CHARACTERISTICS})
+    return usable.withColumns({name: to_decimals(F.col(name), _DECIMALS) for name in _INEXACT})
 
 
 def next_month_value(value: str, entity: Sequence[str]) -> Column:
@@ -65,9 +64,9 @@ def to_month_ends(latest_panel: DataFrame) -> DataFrame:
     return rankable(months).withColumn("next_ret", next_month_value("ret", STOCK)).drop("ret")
 
 
-def mark_investable(stock_days: DataFrame, calendar: DataFrame, groups: Groups) -> DataFrame:
+def mark_investable(returns: DataFrame, calendar: DataFrame, groups: Groups) -> DataFrame:
     """Per stock and month, whether it trades regularly and is not among the smallest that do."""
-    months = _trading_activity(stock_days, calendar)
+    months = _trading_activity(returns, calendar)
     eligible = F.coalesce(F.col("size") > 0, F.lit(False))
     for span, needed in REGULAR_TRADING.items():
         eligible &= F.col(f"days_{span}") >= needed
@@ -81,34 +80,28 @@ def mark_investable(stock_days: DataFrame, calendar: DataFrame, groups: Groups)
     )
 
 
-def _trading_activity(stock_days: DataFrame, calendar: DataFrame) -> DataFrame:
+def _trading_activity(returns: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per stock and month, its last size and on how many of the latest trading days it traded.
 
     A month's days are packed into a bit mask, bit 0 being its last trading day. The window that
     looks back a year then runs over a dozen monthly rows instead of hundreds of daily ones.
     """
     end_no = F.max("day_no").over(Window.partitionBy("month_start"))
-    days = with_month(calendar).withColumn("end_no", end_no)
     months = (
-        stock_days.join(F.broadcast(days), "trade_date")
+        returns.join(F.broadcast(with_month(calendar).withColumn("end_no", end_no)), "trade_date")
         .groupBy(*STOCK_MONTH, "end_no")
         .agg(
-            F.max_by(formulas.size(), "trade_date").alias("size"),
-            F.bit_or(_bit(F.col("end_no") - F.col("day_no"))).alias("mask"),
+            *last_values(["size"], "trade_date"),
+            F.expr("bit_or(shiftleft(1L, end_no - day_no))").alias("mask"),
         )
     )
-    lookback = Window.partitionBy(*STOCK).orderBy("end_no").rangeBetween(-max(REGULAR_TRADING), 0)
-    recent = months.withColumn("recent", F.collect_list(F.struct("end_no", "mask")).over(lookback))
 
     def days_traded(span: int) -> Column:
-        def add_month(total: Column, month: Column) -> Column:
-            within_span = clip(span - (F.col("end_no") - month["end_no"]), 0, 31)
-            return total + F.bit_count(month["mask"].bitwiseAND(_bit(within_span) - 1))
-
-        return F.aggregate("recent", F.lit(0), add_month).alias(f"days_{span}")
-
-    return recent.select(*STOCK_MONTH, "size", *map(days_traded, REGULAR_TRADING))
-
-
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+        touched = Window.partitionBy(*STOCK).orderBy("end_no").rangeBetween(1 - span, 0)
+        # Only the oldest month that the span touches can have days outside it.
+        days_inside = F.least(span - F.col("end_no") + F.first("end_no").over(touched), F.lit(31))
+        too_old = F.call_function("shiftright", F.first("mask").over(touched), days_inside)
+        total = F.sum(F.bit_count("mask")).over(touched) - F.bit_count(too_old)
+        return total.cast("int").alias(f"days_{span}")
+
+    return months.select(*STOCK_MONTH, "size", *map(days_traded, REGULAR_TRADING))

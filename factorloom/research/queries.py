@@ -17,7 +17,7 @@ def monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The equal-weighted and value-weighted return of the whole market on every trading day."""
-    return ResearchFlow.open(spark, folder).market
+    return market.market_series(market.daily_returns(ResearchFlow.open(spark, folder).stock_days))
 
 
 def month_end_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,9 @@ def month_end_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def investable_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's investable stocks: regularly traded and not among the smallest 30 percent."""
-    return ResearchFlow.open(spark, folder).universe
+    flow = ResearchFlow.open(spark, folder)
+    returns = market.daily_returns(flow.stock_days)
+    return monthly.mark_investable(returns, flow.calendar, flow.cross_sections)
 
 
 def standardized_characteristics(spark: SparkSession, folder: str) -> DataFrame:

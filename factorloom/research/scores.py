@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import clip, correlation, snap_zero
@@ -29,10 +29,6 @@ def characteristic_values(month_ends: DataFrame) -> DataFrame:
     return long.where(F.isnotnull("raw_value"))
 
 
-def _rank_score() -> Column:
-    return F.col("mean_rank") / (F.col("n") + 1) - 0.5
-
-
 def standardize(values: DataFrame, groups: Groups) -> DataFrame:
     """Add the value ``clipped`` at the outer percentiles, its ``z_score`` and a ``rank_score``."""
     ranked = groups.mean_rank(values, CROSS_SECTION, "raw_value", "stock_id")
@@ -41,39 +37,24 @@ def standardize(values: DataFrame, groups: Groups) -> DataFrame:
     clipped = bounded.withColumn("clipped", clip(F.col("raw_value"), low, high))
     rows = groups.attach(clipped, CROSS_SECTION, mean=F.avg("clipped"), sd=F.stddev_samp("clipped"))
     z_score = F.when(low < high, snap_zero(F.try_divide(F.col("clipped") - F.col("mean"), "sd")))
+    rank_score = F.col("mean_rank") / (F.col("n") + 1) - 0.5
     return rows.select(
-        *values.columns, "clipped", z_score.alias("z_score"), _rank_score().alias("rank_score")
+        *values.columns, "clipped", z_score.alias("z_score"), rank_score.alias("rank_score")
     )
 
 
-def _rank_columns(
-    wide: DataFrame,
-    groups: Groups,
-    ids: Sequence[str],
-    day: str,
-    columns: dict[str, str],
-    score: Column,
-) -> DataFrame:
-    """Replace characteristics by a ``score`` of their mean rank per ``day``, keeping all rows."""
-    long = to_long(groups.cluster(wide, [day]), ids, list(columns.values()), "column", "value")
-    marked = long.withColumn("known", F.isnotnull("value"))
-    ranked = groups.mean_rank(marked, [day, "column", "known"], "value", "stock_id")
-    scored = ranked.withColumn("score", F.when(F.col("known"), score))
-    return to_wide(scored, ids, "column", "score", columns)
-
-
 def percentile_ranks(latest_panel: DataFrame, groups: Groups) -> DataFrame:
     """Per stock-day and characteristic, its rank as a share of the stocks that have a value."""
-    columns = {f"{name}_rank": name for name in CHARACTERISTICS}
-    share = F.col("mean_rank") / F.col("n")
-    return _rank_columns(rankable(latest_panel), groups, STOCK_DAY, "trade_date", columns, share)
+    values = rankable(latest_panel).select(*STOCK_DAY, *CHARACTERISTICS)
+    shares = groups.rank_shares(values, "trade_date", CHARACTERISTICS, "stock_id")
+    return shares.withColumnsRenamed({name: f"{name}_rank" for name in CHARACTERISTICS})
 
 
 def rank_features(month_ends: DataFrame, groups: Groups, names: Sequence[str]) -> DataFrame:
     """Per stock and month, ``next_ret`` and the named rank scores; a missing one is a neutral 0."""
-    ids, columns = [*STOCK_MONTH, "next_ret"], {name: name for name in names}
-    scores = _rank_columns(month_ends, groups, ids, "month_start", columns, _rank_score())
-    return scores.fillna(0.0, subset=list(names))
+    values = month_ends.select(*STOCK_MONTH, "next_ret", *names)
+    shares = groups.rank_shares(values, "month_start", names, "stock_id", spare=1)
+    return shares.withColumns({name: F.coalesce(F.col(name) - 0.5, F.lit(0.0)) for name in names})
 
 
 def neutralize_size(standardized: DataFrame, groups: Groups) -> DataFrame:

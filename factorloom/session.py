@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even if that costs the following step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One run of the panel generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression is slow for plans of this width.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.sources.scratch import local_frame
+
 
 @dataclass(frozen=True)
 class Field:
@@ -53,7 +55,7 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without any rows."""
-        return self.readable(spark.createDataFrame([], self.source_schema)).limit(0)
+        return self.readable(local_frame(spark, [], self.source_schema))
 
 
 def _amounts(**names: str) -> tuple[Field, ...]:

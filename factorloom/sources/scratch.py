@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,3 +38,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame now and cut its lineage, for a result that is read more than once."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def join_side(df: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Materialize a narrow frame that is usually small, and broadcast it only if it really is.
+
+    A larger one is joined by shuffle, where adaptive execution splits the other side's hot keys.
+    """
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as fitted coefficients, as a frame that needs no Python workers."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout), schema)

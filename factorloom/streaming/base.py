@@ -92,7 +92,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream().writeStream.outputMode(self.output_mode).trigger(**trigger)
         with _defaults(self._spark, STATE_SETTINGS):
-            return writer.foreachBatch(self._on_batch).start(checkpointLocation=self._progress)
+            return writer.foreachBatch(self.process).start(checkpointLocation=self._progress)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived and return the result."""
@@ -103,7 +103,8 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
         return self.present(self._store.current())
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Absorb one batch as a single update, unless that has already happened."""
         if self._store.current().has_applied("stream", batch_id):
             # The rows are stored, but Spark's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()

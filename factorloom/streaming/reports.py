@@ -40,21 +40,36 @@ class LatestReport(StreamJob):
 
 
 class ReportMatching(StreamJob):
-    """Pairs dated announcements with consolidated income statements, whichever arrives first."""
+    """Pairs dated announcements with consolidated income statements, whichever arrives first.
+
+    Adaptive execution cannot split a key that has state. The rows of each report are therefore laid
+    over a ``spread`` by ``spread`` grid: an announcement fills one row of it and a statement one
+    column, so every pair meets exactly once. A job must keep the ``spread`` it started with.
+    """
 
     feeds = (ANNOUNCEMENTS, INCOME_STATEMENTS)
+    spread = 4
 
     def stream(self) -> DataFrame:
         dated = self.flow.data[ANNOUNCEMENTS].where(F.isnotnull("reported_date"))
-        announcements = dated.withColumnRenamed("seq", "announcement_seq")
-        statements = consolidated(self.flow.data[INCOME_STATEMENTS]).select(
-            *REPORT_KEY, F.col("seq").alias("statement_seq"), "net_profit"
-        )
-        return announcements.join(statements, REPORT_KEY).select(
+        income = consolidated(self.flow.data[INCOME_STATEMENTS])
+        announcements = self._on_grid(dated, "announcement_seq", "reported_date", "row", "column")
+        statements = self._on_grid(income, "statement_seq", "net_profit", "column", "row")
+        return announcements.join(statements, [*REPORT_KEY, "row", "column"]).select(
             "announcement_seq", "statement_seq", *REPORT_KEY, "reported_date", "net_profit"
         )
 
+    def _on_grid(self, feed: DataFrame, seq: str, value: str, own: str, every: str) -> DataFrame:
+        return feed.select(
+            *REPORT_KEY,
+            F.col("seq").alias(seq),
+            value,
+            F.pmod(F.hash("seq"), F.lit(self.spread)).alias(own),
+            F.explode(F.lit(list(range(self.spread)))).alias(every),
+        )
+
     def absorb(self, update: Update, batch: DataFrame) -> None:
+        update.require("spread", str(self.spread))
         update.append("pairs", batch)
 
     def present(self, tables: Snapshot) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions import formulas
 from factorloom.functions.dates import hour_start
 from factorloom.functions.numeric import snap_zero
-from factorloom.jobs.upserts import merge_latest_trades
-from factorloom.operators.asof import join_intervals, monthly_intervals
+from factorloom.jobs.upserts import BY_YEAR, merge_latest_trades, trade_partition
+from factorloom.operators.asof import intervals_for, join_intervals, monthly_intervals
 from factorloom.plans import trades
 from factorloom.plans.calendar import with_open_flag
 from factorloom.plans.flow import PanelFlow
@@ -36,29 +38,55 @@ class TradeJob(StreamJob):
         return trades.tidy(self.flow.data[DAILY_TRADES], self.calendar, self.flow.config)
 
 
+def unseen_versions(
+    stored: Snapshot, tables: Sequence[str], batch: DataFrame
+) -> tuple[DataFrame, Column]:
+    """One copy of each version in ``batch`` that the tables lack, and the partition to add it to.
+
+    Deduplicating in the stream would keep every key ever seen as state. Copies share their time of
+    delivery, so partitions are named after the times they span and only overlapping ones are read.
+    On a live feed that is usually none.
+    """
+    moments = batch.agg(F.min("received_at"), F.max("received_at")).first()
+    first, last = (f"{moment or datetime.max:%Y%m%dT%H%M%S}".zfill(15) for moment in moments)
+    versions = batch.distinct()
+    for table in tables:
+        spans = {name: name.split("-") for name in stored.partitions(table)}
+        near = [name for name, (start, end) in spans.items() if start <= last and first <= end]
+        if near:
+            versions = versions.join(stored.read(table, near), TRADE_VERSION, "left_anti")
+    return versions.select(*batch.columns), F.lit(f"{first}-{last}")
+
+
 class TradeIngest(TradeJob):
     """Stores each version of a stock-day once, and quarantines rows that the panel cannot use."""
 
     def stream(self) -> DataFrame:
-        versions = self.flow.data[DAILY_TRADES].dropDuplicates(TRADE_VERSION)
         status = (
             F.when(~trades.in_sample(self.flow.config), "out_of_sample")
             .when(F.col("is_open"), "accepted")
             .otherwise("closed_day")
         )
-        return with_open_flag(versions, self.calendar).withColumn("status", status).drop("is_open")
+        flagged = with_open_flag(self.flow.data[DAILY_TRADES], self.calendar)
+        return flagged.withColumn("status", status).drop("is_open")
 
     def absorb(self, update: Update, batch: DataFrame) -> None:
+        versions, partition = unseen_versions(update, ["accepted", "quarantine"], batch)
         accepted = F.col("status") == "accepted"
-        update.append("accepted", batch.where(accepted))
-        update.append("quarantine", batch.where(~accepted))
+        update.append("accepted", versions.where(accepted), partition)
+        update.append("quarantine", versions.where(~accepted), partition)
 
     def present(self, tables: Snapshot) -> DataFrame:
         return tables.read("accepted").unionByName(tables.read("quarantine"))
 
 
 class MarketTotals(TradeJob):
-    """Daily totals and breadth of the market, in which a revision replaces its earlier version."""
+    """Daily totals and breadth of the market, in which a revision replaces its earlier version.
+
+    A batch rewrites the newest versions and the totals of each ``span`` of days that it touches.
+    """
+
+    span = BY_YEAR
 
     def stream(self) -> DataFrame:
         values = ["ret", "traded_value", formulas.total_cap().alias("total_cap")]
@@ -66,7 +94,7 @@ class MarketTotals(TradeJob):
 
     def absorb(self, update: Update, batch: DataFrame) -> None:
         totals = (
-            merge_latest_trades(update, batch)
+            merge_latest_trades(update, batch, self.span)
             .groupBy("trade_date")
             .agg(
                 F.count("*").alias("n_stocks"),
@@ -76,7 +104,7 @@ class MarketTotals(TradeJob):
                 F.sum("total_cap").alias("total_cap"),
             )
         )
-        update.replace("totals", totals, F.year("trade_date"))
+        update.replace("totals", totals, trade_partition(self.span))
 
     def present(self, tables: Snapshot) -> DataFrame:
         return tables.read("totals")
@@ -164,14 +192,14 @@ class ValuationRatios(TradeJob):
         return materialize(monthly_intervals(events, STOCK, "effective_date", *span))
 
     def stream(self) -> DataFrame:
-        versions = self.usable_trades().select(*TRADE_VERSION, "float_cap_k", "total_cap_k")
-        fresh = versions.dropDuplicates(TRADE_VERSION)
-        matched = join_intervals(fresh, self._reports_in_force, STOCK, "trade_date")
-        ratios = formulas.valuation_terms()
-        return matched.withColumns(ratios).select(*TRADE_VERSION, "period_end", *ratios)
+        return self.usable_trades().select(*TRADE_VERSION, "float_cap_k", "total_cap_k")
 
     def absorb(self, update: Update, batch: DataFrame) -> None:
-        update.append("ratios", batch)
+        versions, partition = unseen_versions(update, ["ratios"], batch)
+        intervals = intervals_for(batch, self._reports_in_force, "trade_date")
+        ratios = formulas.valuation_terms()
+        rows = join_intervals(versions, intervals, STOCK, "trade_date").withColumns(ratios)
+        update.append("ratios", rows.select(*TRADE_VERSION, "period_end", *ratios), partition)
 
     def present(self, tables: Snapshot) -> DataFrame:
         return tables.read("ratios")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -63,3 +64,14 @@ def assert_same_rows(
             f"actual:   {actual.select(shown).take(wrong[:3]).to_pylist()}\n"
             f"expected: {expected.select(shown).take(wrong[:3]).to_pylist()}"
         )
+
+
+def assert_same_records(actual: pa.Table, records: list[tuple], rtol: float = 1e-7) -> None:
+    """Compare with rows computed in Python, which must not be empty."""
+    assert records
+    rows = [dict(zip(actual.schema.names, record, strict=True)) for record in records]
+    assert_same_rows(actual, pa.Table.from_pylist(rows, actual.schema), rtol, atol=1e-10)
+
+
+def years_of(days: pd.Series) -> pd.Series:
+    return pd.to_datetime(days).dt.year
