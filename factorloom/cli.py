@@ -69,13 +69,13 @@ def named_queries() -> dict[str, Query]:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the panel from raw exports into OUTPUT/panel."""
-    panel = build_panel(spark, args.input, args.output, _config(args), dict(args.location))
+    panel = build_panel(spark, args.input, args.output, args.config, dict(args.location))
     print(f"{panel.count()} rows in {args.output}/panel")
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Like build, but a stopped run resumes with the unfinished years."""
-    flow = PanelFlow(read_exports(spark, args.input, dict(args.location)), _config(args))
+    flow = PanelFlow(read_exports(spark, args.input, dict(args.location)), args.config)
     backfill = Backfill(spark, args.output)
     backfill.run(flow)
     backfill.summary().orderBy("year").show(len(flow.config.output_years))
@@ -84,8 +84,9 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a delivery of raw exports into the panel stored under OUTPUT."""
     tables = [TABLES[name] for name in args.tables]
-    panel = StoredPanel(spark, args.output, _config(args))
-    panel.apply(args.delivery, read_exports(spark, args.input, dict(args.location), tables))
+    panel = StoredPanel(spark, args.output, args.config)
+    delivery = read_exports(spark, args.input, dict(args.location), tables, panel.last_seq())
+    panel.apply(args.delivery, delivery)
     print(f"{panel.read().count()} rows after delivery {args.delivery}")
 
 
@@ -108,7 +109,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = STREAMS[args.name]
     inboxes = {table: f"{args.inbox}/{table.name}" for table in job.feeds}
     data = with_feeds(spark, MarketData.from_tables(spark, args.input), inboxes)
-    job(spark, data, args.output, _config(args)).start(args.every).awaitTermination()
+    job(spark, data, args.output, args.config).start(args.every).awaitTermination()
 
 
 def _config(args: argparse.Namespace) -> PanelConfig:
@@ -170,9 +171,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    else:
-        args.run(build_session(), args)
+        return
+    try:
+        args.config = _config(args)
+    except ValueError as error:
+        parser.error(str(error))
+    args.run(build_session(), args)

@@ -44,3 +44,13 @@ def hour_start(moment: Column | str) -> Column:
     day = F.to_date(moment)
     zero = F.lit(0)
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.hour(moment), zero, zero)
+
+
+def from_nanoseconds(count: Column) -> Column:
+    """Nanoseconds since 1970 as a timestamp without time zone.
+
+    A count within the first day gives null, as it is far more likely some other kind of number.
+    """
+    microseconds = F.call_function("div", count, F.lit(1_000))
+    moment = F.timestamp_add("MICROSECOND", microseconds, F.lit("1970").cast("timestamp_ntz"))
+    return F.when(F.abs(microseconds) >= 86_400 * 10**6, moment)

@@ -23,6 +23,7 @@ from factorloom.operators.reshape import union_all
 from factorloom.plans import daily, trades
 from factorloom.plans.calendar import with_open_flag
 from factorloom.plans.flow import PanelFlow
+from factorloom.session import run_together
 from factorloom.sources.market_data import MarketData
 from factorloom.sources.schemas import (
     DAILY_TRADES,
@@ -32,7 +33,7 @@ from factorloom.sources.schemas import (
     STOCK_DAY,
 )
 from factorloom.sources.scratch import join_side
-from factorloom.sources.store import Snapshot, TableStore, Update
+from factorloom.sources.store import Snapshot, TableStore
 
 _ARCHIVED = (*REPORT_TABLES, MARKET_CALENDAR)
 
@@ -41,6 +42,7 @@ class StoredPanel:
     """A panel under ``root``, with the warm-up years, reports and axis that updating it needs."""
 
     def __init__(self, spark: SparkSession, root: str, config: PanelConfig = PanelConfig()) -> None:
+        self._spark = spark
         self._store = TableStore(spark, root)
         self._config = config
 
@@ -48,6 +50,12 @@ class StoredPanel:
         """The rows of the output years."""
         return self._store.current().read("panel", self._config.output_years)
 
+    def last_seq(self) -> int:
+        """The highest ``seq`` of any report row so far; a later restatement needs a higher one."""
+        stored = self._store.current()
+        highest = stored.read("archive").agg(F.max("seq")).first()[0] if "archive" in stored else 0
+        return highest or 0
+
     def apply(self, delivery_id: str, delivery: MarketData) -> None:
         """Merge the new rows of a delivery. One that was already applied changes nothing."""
         before = self._store.current()
@@ -55,31 +63,36 @@ class StoredPanel:
             return
         with self._store.update(delivery_id) as update:
             update.require("config", self._config.fingerprint)
-            flow = self._archive(before, update, delivery)
-            reports = update.replace("reports", flow.effective_reports)
+            side_rows = [delivery[t].withColumn("table", F.lit(t.name)) for t in _ARCHIVED]
+            archive_grew = update.append("archive", union_all(side_rows), F.col("table"))
+            flow = self._flow(update, delivery[DAILY_TRADES])
+
+            tables = {"parked": self._on_closed_days(flow), "axis": flow.trade_axis}
+            if "axis" in before:
+                tables["axis"] = _extended(before.read("axis"), flow.trade_axis)
+            # One odd period can move every stock's lags, so the quarterly flow runs in full.
+            if archive_grew or "reports" not in before:
+                tables["reports"] = flow.effective_reports
+            run_together(self._spark, lambda name: update.replace(name, tables[name]), list(tables))
+
+            reports, axis = update.read("reports"), update.read("axis")
             if "panel" in before:
-                axis = update.replace("axis", _extended(before.read("axis"), flow.trade_axis))
                 rows = self._refreshed_years(before, flow.trades, reports, axis)
             else:
-                axis = update.replace("axis", flow.trade_axis)
                 rows = self._panel_rows(flow.trades, flow.trades, reports, axis)
             update.replace("panel", rows.sortWithinPartitions("year", *STOCK_DAY), F.col("year"))
 
-    def _archive(self, before: Snapshot, update: Update, delivery: MarketData) -> PanelFlow:
-        """The flow over all reports so far, but only the trades that the panel does not have yet.
-
-        One odd period can move every stock's lags, so the small quarterly flow always runs in full.
-        Trades on closed days are parked, in case a later calendar opens their day.
-        """
-        new_rows = union_all(delivery[t].withColumn("table", F.lit(t.name)) for t in _ARCHIVED)
-        update.append("archive", new_rows, F.col("table"))
-        tables = {t: update.read("archive", [t.name]).select(*t.columns) for t in _ARCHIVED}
-        parked = [before.read("parked")] if "parked" in before else []
-        offered = tables[DAILY_TRADES] = union_all([*parked, delivery[DAILY_TRADES]])
-        flow = PanelFlow(MarketData(tables.__getitem__), self._config)
-        flagged = with_open_flag(offered.where(trades.in_sample(self._config)), flow.calendar)
-        update.replace("parked", flagged.where(~F.col("is_open")).drop("is_open"))
-        return flow
+    def _flow(self, stored: Snapshot, new_trades: DataFrame) -> PanelFlow:
+        """The flow over all reports so far, but only the trades that the panel still lacks."""
+        tables = {t: stored.read("archive", [t.name]).select(*t.columns) for t in _ARCHIVED}
+        parked = [stored.read("parked")] if "parked" in stored else []
+        tables[DAILY_TRADES] = union_all([*parked, new_trades])
+        return PanelFlow(MarketData(tables.__getitem__), self._config)
+
+    def _on_closed_days(self, flow: PanelFlow) -> DataFrame:
+        """The trades to park until a later calendar, perhaps, opens their day."""
+        offered = flow.data[DAILY_TRADES].where(trades.in_sample(self._config))
+        return with_open_flag(offered, flow.calendar).where(~F.col("is_open")).drop("is_open")
 
     def _refreshed_years(
         self, before: Snapshot, new_trades: DataFrame, reports: DataFrame, axis: DataFrame

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.config import PanelConfig
 from factorloom.plans.flow import PanelFlow
+from factorloom.session import settings_applied
 from factorloom.sources.market_data import MarketData
 from factorloom.sources.schemas import Table
 from factorloom.sources.store import Snapshot, TableStore, Update
 
-# Without a watermark state only grows, so it is kept on disk instead of on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _STOCK_BUCKETS = 8
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stock_bucket() -> Column:
@@ -91,8 +85,7 @@ class StreamJob(ABC):
         """Poll the feeds at an interval such as '1 minute'; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream().writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(self._spark, STATE_SETTINGS):
-            return writer.foreachBatch(self.process).start(checkpointLocation=self._progress)
+        return writer.foreachBatch(self.process).start(checkpointLocation=self._progress)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived and return the result."""
@@ -105,26 +98,34 @@ class StreamJob(ABC):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Absorb one batch as a single update, unless that has already happened."""
-        if self._store.current().has_applied("stream", batch_id):
-            # The rows are stored, but Spark's own state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        batch.persist()
-        try:
+        if not self._store.current().has_applied("stream", batch_id):
             with self._store.update("stream", batch_id) as update:
                 self.absorb(update, batch)
-        finally:
-            batch.unpersist()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+class StatefulJob(StreamJob):
+    """A job whose stream aggregates or joins, and so keeps state in Spark."""
+
+    def state_settings(self) -> dict[str, str]:
+        """The settings that the stream starts with. The first start fixes them for good."""
+        store = "spark.sql.streaming.stateStore"
+        return {
+            # Without a watermark state only grows, so it is kept on disk instead of on the heap.
+            f"{store}.providerClass": _ROCKSDB_PROVIDER,
+            f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+            # Every partition is a database that each batch commits, and none can be merged away.
+            "spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism),
+        }
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        # A stream copies the session's settings as it starts.
+        with settings_applied(self._spark, self.state_settings()):
+            return super().start(every)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Computing a batch advances the state: do it exactly once, also for a repeated batch.
+        batch.persist().count()
+        try:
+            super().process(batch, batch_id)
+        finally:
+            batch.unpersist()

@@ -9,10 +9,10 @@ from factorloom.functions.dates import filing_deadline
 from factorloom.plans.statements import consolidated
 from factorloom.sources.schemas import ANNOUNCEMENTS, INCOME_STATEMENTS, REPORT_KEY, STOCK
 from factorloom.sources.store import Snapshot, Update
-from factorloom.streaming.base import StreamJob, stock_bucket
+from factorloom.streaming.base import StatefulJob, stock_bucket
 
 
-class LatestReport(StreamJob):
+class LatestReport(StatefulJob):
     """Each stock's newest announced report. An older period that comes late never displaces it."""
 
     feeds = (ANNOUNCEMENTS,)
@@ -39,7 +39,7 @@ class LatestReport(StreamJob):
         return rows.groupBy(*STOCK).agg(*(F.max(c).alias(c) for c in ("newest", "n_periods")))
 
 
-class ReportMatching(StreamJob):
+class ReportMatching(StatefulJob):
     """Pairs dated announcements with consolidated income statements, whichever arrives first.
 
     Adaptive execution cannot split a key that has state. The rows of each report are therefore laid

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from factorloom import MarketData, PanelConfig, PanelFlow
 from factorloom.cli import Query
 from factorloom.research.flow import ResearchFlow
-from factorloom.session import build_session
+from factorloom.session import build_session, settings_applied
 from tests import made_up
 from tests.compare import Expected
 
@@ -76,7 +76,5 @@ def market(request: pytest.FixtureRequest) -> Market:
 @pytest.fixture
 def unmerged_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles in several partitions, so that groups really are cut into blocks."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -5,11 +5,14 @@ from datetime import date
 import pandas as pd
 import pytest
 
+from factorloom import PanelConfig
 from factorloom.cli import main, named_queries
+from factorloom.jobs.refresh import StoredPanel
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
 from tests import made_up
 
 DAYS = made_up.weekdays("2030-01-01", "2030-06-28")
+TRADES = [made_up.trade(1, day) for day in DAYS]
 SAMPLE = ["--last-period", "2030-12-31", "--first-output-year", "2030", "--last-year", "2030"]
 RENAMED = ["--location", "market_calendar=日历.csv"]
 
@@ -18,7 +21,7 @@ RENAMED = ["--location", "market_calendar=日历.csv"]
 def run(spark, tmp_path):
     rows = made_up.reports({"period_end": date(2029, 12, 31), "total_equity": 4.0})
     rows[MARKET_CALENDAR] = made_up.calendar(DAYS)
-    rows[DAILY_TRADES] = [made_up.trade(1, day) for day in DAYS]
+    rows[DAILY_TRADES] = TRADES
     made_up.write_exports(tmp_path / "exports", rows)
     (tmp_path / "exports" / "market_calendar.csv").rename(tmp_path / "exports" / "日历.csv")
 
@@ -36,10 +39,17 @@ def test_the_mode_and_the_sample_are_options(run, tmp_path, command):
     assert panel.dropna(subset="roe").trade_date.min() == date(2030, 5, 1)
 
 
-def test_a_delivery_may_hold_only_some_tables(run, capsys):
-    contents = ["--tables", "daily_trades", "market_calendar"]
-    run("refresh", "exports", "out", "--delivery", "one", *SAMPLE, *RENAMED, *contents)
-    assert f"{len(DAYS)} rows" in capsys.readouterr().out
+def test_a_later_delivery_of_one_table_restates_a_report(spark, run, tmp_path):
+    period = {"period_end": date(2030, 3, 31)}
+    rows = made_up.reports(period, period)
+    rows |= {MARKET_CALENDAR: made_up.calendar(DAYS), DAILY_TRADES: TRADES}
+    made_up.write_exports(tmp_path / "one", rows)
+    made_up.write_exports(tmp_path / "two", made_up.reports({**period, "net_profit": 7.0}))
+    run("refresh", "one", "out", "--delivery", "one", *SAMPLE)
+    run("refresh", "two", "out", "--delivery", "two", *SAMPLE, "--tables", "income_statements")
+    panel = StoredPanel(spark, str(tmp_path / "out"), PanelConfig(last_year=2030)).read().collect()
+    assert len(panel) == len(DAYS)
+    assert {row.recurring_profit for row in panel} == {None, 7}
 
 
 def test_loaded_tables_feed_queries_and_streams(run, tmp_path):

@@ -46,7 +46,7 @@ def test_marks_for_missing_numbers_become_null(read):
 def test_line_order_survives_split_and_multiple_files(spark, tmp_path):
     for part in (0, 1):
         lines = [f"{part * 3_000 + i},2020-03-31,1" for i in range(3_000)]
-        (tmp_path / f"part {part}.csv").write_text("\n".join(["Stkcd,Accper,F020101", *lines]))
+        (tmp_path / f"第 {part} 份.csv").write_text("\n".join(["Stkcd,Accper,F020101", *lines]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
     rows = read_csv(session, str(tmp_path), DISCLOSED_INDICATORS).toArrow().sort_by("seq")
@@ -98,6 +98,17 @@ def test_trade_files_are_typed_and_their_other_columns_pass_through(spark, tmp_p
     assert row.received_at == datetime(2020, 1, 2)
 
 
+def test_trade_files_as_pandas_writes_them(spark, tmp_path):
+    times = pa.array([datetime(2017, 10, 15), datetime(2020, 1, 3, 9, 1, 2, 3)], pa.timestamp("ns"))
+    keys = dict(Stkcd=[7.0, 8.0], Trddt=times, received_at=times)
+    write_parquet(tmp_path / "t.pq", Trdsta=[2.0, None], **keys, **PRICES)
+    columns = "stock_id", "trade_date", "received_at", "trade_status"
+    assert read_trades(spark, str(tmp_path)).select(*columns).collect() == [
+        (7, date(2017, 10, 15), times[0].as_py(), 2),
+        (8, date(2020, 1, 3), times[1].as_py(), None),
+    ]
+
+
 @pytest.mark.parametrize("codes", [[7, None], ["7", "x"]])
 def test_a_bad_code_is_an_error_even_in_a_trade_outside_the_sample(spark, tmp_path, codes):
     write_parquet(tmp_path / "t.pq", Stkcd=codes, Trddt=["2020-01-02", "1999-01-01"], **PRICES)

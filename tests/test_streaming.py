@@ -1,14 +1,17 @@
 """Streams reach the batch result whatever the batch boundaries, stops and repeats."""
 
 import os
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from factorloom.cli import STREAMS
-from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
+from factorloom.session import settings_applied
+from factorloom.sources.schemas import ANNOUNCEMENTS, DAILY_TRADES, MARKET_CALENDAR
 from factorloom.streaming.base import with_feeds
+from factorloom.streaming.reports import LatestReport
 from factorloom.streaming.trades import TradeIngest
 from tests import made_up
 from tests.compare import assert_same_rows
@@ -45,6 +48,17 @@ def test_a_stream_that_is_stopped_just_after_storing_a_batch(spark, odd, tmp_pat
     assert_same_rows(result.toArrow(), odd.expected[name])
 
 
+def test_state_is_partitioned_by_cores_and_the_session_keeps_its_settings(spark, tmp_path):
+    rows = [{"stock_id": 1, "period_end": date(2020, 3, 31)}]
+    deliver(made_up.vendor_table(ANNOUNCEMENTS, rows), tmp_path / "inbox", "only")
+    data = with_feeds(spark, made_up.market_data(spark, {}), {ANNOUNCEMENTS: f"{tmp_path}/inbox"})
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert LatestReport(spark, data, str(tmp_path)).catch_up().count() == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    stores = list(tmp_path.glob("progress/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def test_ingest_finds_a_copy_behind_later_and_empty_deliveries(spark, tmp_path):
     days = made_up.weekdays("2020-01-01", "2020-01-03")
     static = made_up.market_data(spark, {MARKET_CALENDAR: made_up.calendar(days[:2])})
