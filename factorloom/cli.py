@@ -10,7 +10,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.config import PanelConfig
+from factorloom.config import DEFAULT, PanelConfig
 from factorloom.jobs import queries as job_queries
 from factorloom.jobs.backfill import Backfill
 from factorloom.jobs.build import build_panel
@@ -25,7 +25,7 @@ from factorloom.session import build_session
 from factorloom.sources.exports import read_exports
 from factorloom.sources.market_data import MarketData
 from factorloom.sources.schemas import PANEL_INPUTS
-from factorloom.sources.sinks import replace_table, write_tables
+from factorloom.sources.sinks import create_table, write_tables
 from factorloom.streaming import reports, trades
 from factorloom.streaming.base import with_feeds
 
@@ -99,8 +99,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over typed tables into OUTPUT/NAME."""
     query = named_queries()[args.name]
-    extra = {"output": args.output} if "output" in inspect.signature(query).parameters else {}
-    result = replace_table(query(spark, args.input, **extra), f"{args.output}/{args.name}")
+    offered = {"config": args.config, "output": args.output}
+    options = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
+    result = create_table(query(spark, args.input, **options), f"{args.output}/{args.name}")
     print(f"{result.count()} rows in {args.output}/{args.name}")
 
 
@@ -127,7 +128,7 @@ def _location(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     sample = argparse.ArgumentParser(add_help=False)
     for name, kind in _SAMPLE_OPTIONS.items():
-        default = getattr(PanelConfig(), name)
+        default = getattr(DEFAULT, name)
         sample.add_argument(f"--{name.replace('_', '-')}", type=kind, help=f"default {default}")
     mode = argparse.ArgumentParser(add_help=False)
     mode.add_argument("--corrected", action="store_true", help="use the corrected mode")
@@ -161,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         "--tables", nargs="+", choices=TABLES, default=list(TABLES), help="what it contains"
     )
     command(_load, exports)
-    command(_query).add_argument("name", choices=named_queries(), metavar="NAME")
+    command(_query, mode, sample).add_argument("name", choices=named_queries(), metavar="NAME")
     stream = command(_stream, sample)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the feeds' files arrive")

@@ -68,6 +68,10 @@ class PanelConfig:
         if self.first_period > self.last_period:
             raise ValueError("expected first_period <= last_period")
 
+    def in_mode(self, corrected: bool) -> PanelConfig:
+        """The same settings in the given mode."""
+        return replace(self, corrected=corrected)
+
     @property
     def first_trade_date(self) -> date:
         return date(self.first_trade_year, 1, 1)
@@ -93,3 +97,6 @@ class PanelConfig:
     def fingerprint(self) -> str:
         """The settings that affect results, as text. Stored panels use it to refuse a mixture."""
         return repr(replace(self, max_group_rows=0))
+
+
+DEFAULT = PanelConfig()

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from factorloom.sources import downloads
 from factorloom.sources.downloads import EVIDENCE, LINE
 from factorloom.sources.scratch import materialize
-from factorloom.sources.sinks import replace_table
+from factorloom.sources.sinks import create_table
 
 
 def ingest_income(files: DataFrame, output: str) -> DataFrame:
     """Write ``<output>/income`` and ``<output>/income_quarantine``; return every line's verdict."""
     lines = materialize(downloads.parse_income(files))
     usable = F.isnull("problem")
-    replace_table(lines.where(usable).drop("problem", *EVIDENCE), f"{output}/income")
+    create_table(lines.where(usable).drop("problem", *EVIDENCE), f"{output}/income")
     rejected = lines.where(~usable).select(*LINE, *EVIDENCE, "problem")
-    replace_table(rejected, f"{output}/income_quarantine")
+    create_table(rejected, f"{output}/income_quarantine")
     return lines.drop(*EVIDENCE)
 
 
@@ -26,7 +26,7 @@ def ingest_announcements(files: DataFrame, output: str) -> DataFrame:
     parsed = materialize(downloads.parse_announcements(files))
     lines, status = downloads.with_announcement_status(parsed), F.col("status")
     kept = lines.where(status == "kept").drop("status", *EVIDENCE)
-    replace_table(kept, f"{output}/announcements")
+    create_table(kept, f"{output}/announcements")
     rejected = parsed.where(~F.col("readable")).select(*LINE, *EVIDENCE)
-    replace_table(rejected, f"{output}/announcements_quarantine")
+    create_table(rejected, f"{output}/announcements_quarantine")
     return lines.drop(*EVIDENCE)

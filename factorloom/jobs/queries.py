@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.config import DEFAULT, PanelConfig
 from factorloom.jobs import ingest, upserts
 from factorloom.plans.announcements import validity_intervals
 from factorloom.plans.flow import PanelFlow
@@ -42,9 +43,9 @@ def merge_income_updates(spark: SparkSession, folder: str, output: str | None =
 
 
 def report_validity_intervals(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT, output: str | None = None
 ) -> DataFrame:
     """A history table of the days on which each report was its stock's newest public one."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config)
     path = f"{output or new_folder(spark, 'history')}/report_intervals"
     return replace_table(validity_intervals(flow.announced, flow.calendar), path)

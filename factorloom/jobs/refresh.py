@@ -17,7 +17,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.config import PanelConfig
+from factorloom.config import DEFAULT, PanelConfig
 from factorloom.operators.axis import slot_axis
 from factorloom.operators.reshape import union_all
 from factorloom.plans import daily, trades
@@ -41,7 +41,7 @@ _ARCHIVED = (*REPORT_TABLES, MARKET_CALENDAR)
 class StoredPanel:
     """A panel under ``root``, with the warm-up years, reports and axis that updating it needs."""
 
-    def __init__(self, spark: SparkSession, root: str, config: PanelConfig = PanelConfig()) -> None:
+    def __init__(self, spark: SparkSession, root: str, config: PanelConfig = DEFAULT) -> None:
         self._spark = spark
         self._store = TableStore(spark, root)
         self._config = config

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.config import DEFAULT, PanelConfig
 from factorloom.models import forecasts, styles
 from factorloom.models.fixed_effects import two_way_slopes
 from factorloom.models.latent_factors import latent_factors
@@ -14,59 +15,76 @@ from factorloom.research.flow import ResearchFlow
 from factorloom.research.market import daily_returns
 from factorloom.research.scores import rank_features
 from factorloom.sources.scratch import materialize, new_folder
-from factorloom.sources.sinks import replace_table
+from factorloom.sources.sinks import create_table
 
 
-def _features(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    flow = ResearchFlow.open(spark, folder)
+def _features(spark: SparkSession, folder: str, config: PanelConfig, names: list[str]) -> DataFrame:
+    flow = ResearchFlow.open(spark, folder, config)
     return rank_features(flow.month_ends, flow.cross_sections, names)
 
 
-def approx_return_peers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_return_peers(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """For every stock and year, the five stocks that move most like it."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return return_peers(flow.returns, flow.market)
 
 
-def robust_market_beta(spark: SparkSession, folder: str) -> DataFrame:
+def robust_market_beta(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Every stock's yearly market beta, with little weight on bad ticks and limit moves."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return huber_betas(flow.returns, flow.market)
 
 
-def latent_return_factors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def latent_return_factors(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT, output: str | None = None
+) -> DataFrame:
     """Loadings on three statistical factors per year; their values go to ``<output>/factors``."""
-    stocks, factors = latent_factors(daily_returns(ResearchFlow.open(spark, folder).stock_days))
-    replace_table(factors, f"{output or new_folder(spark, 'latent')}/factors")
+    flow = ResearchFlow.open(spark, folder, config)
+    stocks, factors = latent_factors(daily_returns(flow.stock_days))
+    create_table(factors, f"{output or new_folder(spark, 'latent')}/factors")
     return stocks
 
 
-def fixed_effects_slopes(spark: SparkSession, folder: str) -> DataFrame:
+def fixed_effects_slopes(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """How each characteristic predicts returns once stock and month effects are absorbed."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return two_way_slopes(flow.standardized, flow.config.output_years)
 
 
-def characteristic_components(spark: SparkSession, folder: str) -> DataFrame:
+def characteristic_components(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """The three leading principal components of the characteristics."""
-    return styles.principal_components(_features(spark, folder, CHARACTERISTICS))
+    return styles.principal_components(_features(spark, folder, config, CHARACTERISTICS))
 
 
-def style_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def style_clusters(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Six styles of stock-months by size, earnings yield, profitability, risk and turnover."""
-    return styles.cluster_styles(_features(spark, folder, styles.STYLE_FEATURES))
+    return styles.cluster_styles(_features(spark, folder, config, styles.STYLE_FEATURES))
 
 
-def walk_forward_return_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def walk_forward_return_forecast(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Next month's returns from a linear model that is refitted each year on earlier data only."""
-    return forecasts.walk_forward(materialize(_features(spark, folder, CHARACTERISTICS)))
+    features = _features(spark, folder, config, CHARACTERISTICS)
+    return forecasts.walk_forward(materialize(features))
 
 
-def nonlinear_return_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def nonlinear_return_forecast(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Next month's returns from a model with curvature and interactions, scored on later months."""
-    return forecasts.quadratic_forecast(materialize(_features(spark, folder, CHARACTERISTICS)))
+    features = _features(spark, folder, config, CHARACTERISTICS)
+    return forecasts.quadratic_forecast(materialize(features))
 
 
-def loss_probability(spark: SparkSession, folder: str) -> DataFrame:
+def loss_probability(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """How likely each company is to report a recurring loss one year later."""
-    return forecasts.loss_chances(ResearchFlow.open(spark, folder).factors)
+    return forecasts.loss_chances(ResearchFlow.open(spark, folder, config).factors)

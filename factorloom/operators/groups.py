@@ -124,7 +124,7 @@ class WholeGroups(Groups):
     def rank_shares(
         self, df: DataFrame, key: str, columns: Sequence[str], tie_break: str, spare: int = 0
     ) -> DataFrame:
-        # Windows would sort all rows once per column, which takes ten times as long.
+        # Windows would sort all rows once per column, which takes several times as long.
         def rank_group(group: pa.Table) -> pa.Table:
             for name in columns:
                 values = group[name].to_numpy()
@@ -185,7 +185,8 @@ class SplitGroups(Groups):
         closing = rows.groupBy(*block).agg(
             *(F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in columns)
         )
-        inherited = [F.last(c, ignorenulls=True).over(self._earlier(keys)).alias(c) for c in columns]
+        earlier = self._earlier(keys)
+        inherited = [F.last(c, ignorenulls=True).over(earlier).alias(c) for c in columns]
         opening = closing.select(*block, F.struct(*inherited).alias("_opening"))
         within = forward_fill(rows.join(opening, block), block, order, columns)
         filled = within.withColumns({c: F.coalesce(c, f"_opening.{c}") for c in columns})

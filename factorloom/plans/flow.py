@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.config import PanelConfig
+from factorloom.config import DEFAULT, PanelConfig
 from factorloom.operators.groups import Groups, groups_for
 from factorloom.plans import daily, reports, statements, trades
 from factorloom.plans.announcements import date_reports
@@ -25,12 +25,12 @@ class PanelFlow:
     Asking for a step builds only what that step depends on.
     """
 
-    def __init__(self, data: MarketData, config: PanelConfig = PanelConfig()) -> None:
+    def __init__(self, data: MarketData, config: PanelConfig = DEFAULT) -> None:
         self.data = data
         self.config = config
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, config: PanelConfig = PanelConfig()) -> Self:
+    def open(cls, spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> Self:
         """The flow over a folder of typed Parquet tables."""
         return cls(MarketData.from_tables(spark, folder), config)
 

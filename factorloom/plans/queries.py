@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.config import PanelConfig
+from factorloom.config import DEFAULT, PanelConfig
 from factorloom.functions import formulas
 from factorloom.plans import daily, matrices, statements, trades
 from factorloom.plans.calendar import with_effective_date
@@ -23,81 +23,94 @@ from factorloom.sources.schemas import (
     TRADE_VERSION,
 )
 
-CORRECTED = PanelConfig(corrected=True)
 DEFAULT_MATRIX_STOCKS = 100
 
 
-def trading_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def trading_calendar(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """The numbered trading days, with how many markets are open on each."""
-    return PanelFlow.open(spark, folder).calendar
+    return PanelFlow.open(spark, folder, config).calendar
 
 
-def announcement_dates(spark: SparkSession, folder: str) -> DataFrame:
+def announcement_dates(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """One publication date per announced report, falling back on the legal deadline."""
-    return PanelFlow.open(spark, folder).announced
+    return PanelFlow.open(spark, folder, config).announced
 
 
-def next_trading_day(spark: SparkSession, folder: str) -> DataFrame:
+def next_trading_day(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Every announcement row with the first trading day after it and the wait until then."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config)
     dated = with_effective_date(flow.data[ANNOUNCEMENTS], flow.calendar, "reported_date")
     return dated.withColumn("wait_days", F.datediff("effective_date", "reported_date"))
 
 
-def merged_statements(spark: SparkSession, folder: str) -> DataFrame:
+def merged_statements(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """The consolidated statements and the indicators side by side, announced or not."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config)
     merged = statements.merge(flow.amount_tables, flow.histories)
     return merged.select(*REPORT_KEY, "variant", *AMOUNTS)
 
 
-def assemble_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
+def assemble_fundamentals(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """The announced reports of the sample period with their amounts as reported."""
-    assembled = with_fiscal_parts(PanelFlow.open(spark, folder).assembled)
+    assembled = with_fiscal_parts(PanelFlow.open(spark, folder, config).assembled)
     return assembled.select(*REPORT_KEY, "variant", "reported_date", "year", "month", *AMOUNTS)
 
 
-def impute_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
+def impute_fundamentals(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """The reports that are complete once gaps are filled from the stock's earlier reports."""
-    return PanelFlow.open(spark, folder).imputed.select(*REPORT_KEY, "variant", *AMOUNTS)
+    return PanelFlow.open(spark, folder, config).imputed.select(*REPORT_KEY, "variant", *AMOUNTS)
 
 
-def fundamental_lags(spark: SparkSession, folder: str) -> DataFrame:
+def fundamental_lags(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Each report's previous and year-ago amounts, on the period axis that all stocks share."""
-    return PanelFlow.open(spark, folder).periods.select(*REPORT_KEY, *LAGS)
+    return PanelFlow.open(spark, folder, config).periods.select(*REPORT_KEY, *LAGS)
 
 
-def resolve_report_order(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_report_order(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """The reports that count when some are published out of order or on the same day."""
-    published = PanelFlow.open(spark, folder).published
+    published = PanelFlow.open(spark, folder, config.in_mode(corrected=False)).published
     return published.select(*REPORT_KEY, "variant", "announce_date", "previous_date")
 
 
-def accrual_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def accrual_breakdown(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Each report's accruals beside the balance sheet changes they are made of."""
     terms = formulas.accrual_terms()
-    return PanelFlow.open(spark, folder).published.withColumns(terms).select(*REPORT_KEY, *terms)
+    flow = PanelFlow.open(spark, folder, config)
+    return flow.published.withColumns(terms).select(*REPORT_KEY, *terms)
 
 
-def operating_asset_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def operating_asset_breakdown(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Each report's net operating assets beside the assets and liabilities they are made of."""
     terms = formulas.operating_terms()
-    return PanelFlow.open(spark, folder).published.withColumns(terms).select(*REPORT_KEY, *terms)
+    flow = PanelFlow.open(spark, folder, config)
+    return flow.published.withColumns(terms).select(*REPORT_KEY, *terms)
 
 
-def quarterly_factors(spark: SparkSession, folder: str) -> DataFrame:
+def quarterly_factors(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Profitability, investment, accruals and net operating assets per published report."""
-    return PanelFlow.open(spark, folder).factors
+    return PanelFlow.open(spark, folder, config).factors
 
 
-def quarterly_factors_corrected(spark: SparkSession, folder: str) -> DataFrame:
+def quarterly_factors_corrected(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """The quarterly factors, each from only what was public when its report came out."""
-    return PanelFlow.open(spark, folder, CORRECTED).factors
+    return PanelFlow.open(spark, folder, config.in_mode(corrected=True)).factors
 
 
-def effective_reports(spark: SparkSession, folder: str) -> DataFrame:
+def effective_reports(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """The quarterly factors with the first trading day on which the market could act on them."""
-    return PanelFlow.open(spark, folder).effective_reports
+    return PanelFlow.open(spark, folder, config).effective_reports
 
 
 def trailing_year_profit(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,80 +118,95 @@ def trailing_year_profit(spark: SparkSession, folder: str) -> DataFrame:
     return statements.trailing_profits(MarketData.from_tables(spark, folder)[INCOME_STATEMENTS])
 
 
-def tidy_trades(spark: SparkSession, folder: str) -> DataFrame:
+def tidy_trades(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """The trade rows of the sample years that fall on trading days."""
-    return PanelFlow.open(spark, folder).trades
+    return PanelFlow.open(spark, folder, config).trades
 
 
-def stock_day_means(spark: SparkSession, folder: str) -> DataFrame:
+def stock_day_means(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """The versions of each stock-day averaged into one row, with how far they disagree."""
-    return trades.average_versions(PanelFlow.open(spark, folder).trades)
+    return trades.average_versions(PanelFlow.open(spark, folder, config).trades)
 
 
-def suspension_spells(spark: SparkSession, folder: str) -> DataFrame:
+def suspension_spells(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """The stretches of trading days on which a listed stock did not trade."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config)
     return trades.suspensions(flow.stock_days, flow.calendar)
 
 
-def dense_return_grid(spark: SparkSession, folder: str) -> DataFrame:
+def dense_return_grid(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Daily returns over the complete stock by date grid, with the empty cells spelled out."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config)
     return matrices.return_grid(flow.stock_days, flow.trade_axis)
 
 
 def stock_return_matrix(
-    spark: SparkSession, folder: str, stock_ids: Sequence[int] | None = None
+    spark: SparkSession,
+    folder: str,
+    config: PanelConfig = DEFAULT,
+    stock_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """A date by stock matrix of returns; without a request, of the hundred most traded stocks."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config)
     if stock_ids is None:
         stock_ids = matrices.most_traded(flow.trades, DEFAULT_MATRIX_STOCKS)
     return matrices.stock_matrix(flow.trades, flow.trade_axis, stock_ids).orderBy("trade_date")
 
 
-def market_return_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def market_return_matrix(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """A date by market matrix of equal-weighted returns."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config)
     return matrices.market_matrix(flow.trades, flow.config.markets)
 
 
-def point_in_time_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
+def point_in_time_fundamentals(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Every stock-day with the values carried forward from the reports matched so far."""
-    return PanelFlow.open(spark, folder).report_values.select(*STOCK_DAY, *REPORT_DATES, *CARRIED)
+    flow = PanelFlow.open(spark, folder, config.in_mode(corrected=False))
+    return flow.report_values.select(*STOCK_DAY, *REPORT_DATES, *CARRIED)
 
 
-def asof_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
+def asof_fundamentals(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Every stock-day with the newest public report values, annual reports included."""
-    days = PanelFlow.open(spark, folder, CORRECTED).report_values
+    days = PanelFlow.open(spark, folder, config.in_mode(corrected=True)).report_values
     return days.select(*STOCK_DAY, *REPORT_DATES, *CARRIED)
 
 
-def same_day_characteristics(spark: SparkSession, folder: str) -> DataFrame:
+def same_day_characteristics(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Size, valuation ratios, illiquidity and turnover of each version of a stock-day."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config.in_mode(corrected=False))
     values = flow.report_values.select(*STOCK_DAY, *CARRIED)
     versions = flow.trades.dropDuplicates(TRADE_VERSION).join(values, STOCK_DAY, "left")
     terms = daily.same_day_terms(flow.config)
     return versions.withColumns(terms).select(*TRADE_VERSION, *terms)
 
 
-def rolling_return_characteristics(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_return_characteristics(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Trailing volatility, largest return, lagged mean return and reversal per stock-day."""
-    return PanelFlow.open(spark, folder).rolling_values.select(*STOCK_DAY, *daily.ROLLING)
+    flow = PanelFlow.open(spark, folder, config.in_mode(corrected=False))
+    return flow.rolling_values.select(*STOCK_DAY, *daily.ROLLING)
 
 
-def rolling_liquidity(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_liquidity(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Yearly average turnover, abnormal turnover and monthly average illiquidity per stock-day."""
-    days = PanelFlow.open(spark, folder, CORRECTED).rolling_values
+    days = PanelFlow.open(spark, folder, config.in_mode(corrected=True)).rolling_values
     return days.select(*STOCK_DAY, "turnover", "abnormal_turnover", "illiquidity")
 
 
-def daily_panel(spark: SparkSession, folder: str) -> DataFrame:
+def daily_panel(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """The panel straight from typed tables, without storing it."""
-    return PanelFlow.open(spark, folder).panel
+    return PanelFlow.open(spark, folder, config).panel
 
 
-def daily_panel_corrected(spark: SparkSession, folder: str) -> DataFrame:
+def daily_panel_corrected(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """The corrected mode's panel straight from typed tables, without storing it."""
-    return PanelFlow.open(spark, folder, CORRECTED).panel
+    return PanelFlow.open(spark, folder, config.in_mode(corrected=True)).panel

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.config import DEFAULT, PanelConfig
 from factorloom.operators.axis import slot_lag, with_slots
 from factorloom.operators.dedupe import keep_first, keep_last
 from factorloom.operators.groups import forward_fill
@@ -53,28 +54,30 @@ def first_known_dates(spark: SparkSession, folder: str) -> DataFrame:
     return keep_first(announcements.where(F.isnotnull("reported_date")), REPORT_KEY, "seq")
 
 
-def previous_report_dates(spark: SparkSession, folder: str) -> DataFrame:
+def previous_report_dates(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Each complete report's date beside the previous period's, and whether it came out first."""
-    periods = PanelFlow.open(spark, folder).periods
+    periods = PanelFlow.open(spark, folder, config).periods
     return periods.select(*REPORT_KEY, "announce_date", "previous_date", "out_of_order")
 
 
-def newest_trades(spark: SparkSession, folder: str) -> DataFrame:
+def newest_trades(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """The newest version of every usable stock-day, in order of stock and date."""
-    trades = PanelFlow.open(spark, folder).trades
+    trades = PanelFlow.open(spark, folder, config).trades
     return keep_last(trades, STOCK_DAY, "received_at").orderBy(*STOCK_DAY)
 
 
-def last_known_prices(spark: SparkSession, folder: str) -> DataFrame:
+def last_known_prices(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Price and market values per stock-day, with gaps filled from the stock's earlier days."""
     prices = ["close", "float_cap_k", "total_cap_k"]
-    days = PanelFlow.open(spark, folder).stock_days.select(*STOCK_DAY, *prices)
+    days = PanelFlow.open(spark, folder, config).stock_days.select(*STOCK_DAY, *prices)
     return forward_fill(days, STOCK, ["trade_date"], prices)
 
 
-def adjacent_returns(spark: SparkSession, folder: str) -> DataFrame:
+def adjacent_returns(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Each stock-day's return between those of the market's previous and next session."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config)
     return with_slots(flow.stock_days, flow.trade_axis, "trade_date").select(
         *STOCK_DAY,
         slot_lag("day_ret", STOCK, "ret_slot", 1).alias("previous_ret"),
@@ -83,7 +86,7 @@ def adjacent_returns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def long_panel(spark: SparkSession, folder: str) -> DataFrame:
+def long_panel(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """One row per stock-day and characteristic, from the day's newest version, nulls included."""
-    latest = PanelFlow.open(spark, folder).latest_panel
+    latest = PanelFlow.open(spark, folder, config).latest_panel
     return to_long(latest, STOCK_DAY, CHARACTERISTICS, "characteristic", "value")

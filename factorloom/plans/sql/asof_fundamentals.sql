@@ -2,7 +2,8 @@
 -- uses: stock_day_means, quarterly_factors_corrected, trading_calendar
 WITH effective AS (
     SELECT f.*, c.trade_date AS effective_date
-    FROM quarterly_factors_corrected f ASOF JOIN trading_calendar c ON f.announce_date < c.trade_date
+    FROM quarterly_factors_corrected f
+    ASOF JOIN trading_calendar c ON f.announce_date < c.trade_date
     QUALIFY period_end = max(period_end) OVER (PARTITION BY stock_id, c.trade_date)
 ), carried AS (
     SELECT stock_id, period_end, announce_date, month, effective_date,

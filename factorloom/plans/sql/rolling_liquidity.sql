@@ -25,7 +25,8 @@ WITH days AS (
     SELECT stock_id, trade_date,
            CASE WHEN count(impact) OVER w >= 15 THEN avg(impact) OVER w END AS illiquidity
     FROM grid WHERE n_impacts > 0
-    WINDOW w AS (PARTITION BY stock_id ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+    WINDOW along AS (PARTITION BY stock_id ORDER BY trade_date),
+           w AS (along ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
 )
 SELECT stock_id, trade_date, usual AS turnover, lately / nullif(usual, 0) AS abnormal_turnover,
        illiquidity

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.config import PanelConfig
+from factorloom.config import DEFAULT, PanelConfig
 from factorloom.plans.daily import with_report_values
 from factorloom.plans.flow import PanelFlow
 from factorloom.plans.reports import CARRIED
@@ -15,15 +15,19 @@ from factorloom.sources.schemas import DAILY_TRADES, STOCK_DAY
 from factorloom.sources.scratch import new_folder
 
 
-def validate_inputs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def validate_inputs(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT, output: str | None = None
+) -> DataFrame:
     """Count the doubtful input rows per rule, and list them in ``<output>/failures``."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config)
     return validation.validate(flow, output or new_folder(spark, "validation"))
 
 
-def filing_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+def filing_delay_profile(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """How long companies take to publish each period, and how often they miss the deadline."""
-    return filings.filing_delays(PanelFlow.open(spark, folder).announced)
+    return filings.filing_delays(PanelFlow.open(spark, folder, config).announced)
 
 
 def correction_lag_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,40 +35,50 @@ def correction_lag_check(spark: SparkSession, folder: str) -> DataFrame:
     return filings.correction_lags(MarketData.from_tables(spark, folder))
 
 
-def report_fate_audit(spark: SparkSession, folder: str) -> DataFrame:
+def report_fate_audit(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Whether each announced report reaches the daily rows and, if not, which rule lost it."""
-    return reports.report_fates(PanelFlow.open(spark, folder))
+    return reports.report_fates(PanelFlow.open(spark, folder, config.in_mode(corrected=False)))
 
 
-def imputation_summary(spark: SparkSession, folder: str) -> DataFrame:
+def imputation_summary(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """How much of each amount is reported, imputed, still missing or dropped, by fiscal year."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config)
     return reports.imputation_counts(flow.assembled, flow.imputed)
 
 
-def fundamental_staleness(spark: SparkSession, folder: str) -> DataFrame:
+def fundamental_staleness(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """How old the reports behind the daily values are, month by month."""
-    return reports.staleness(PanelFlow.open(spark, folder).report_values)
+    return reports.staleness(PanelFlow.open(spark, folder, config).report_values)
 
 
-def asof_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+def asof_correction_impact(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """How many daily report values the corrected mode adds, removes or changes, by year."""
-    default = PanelFlow.open(spark, folder)
-    corrected = PanelFlow(default.data, PanelConfig(corrected=True))
+    default = PanelFlow.open(spark, folder, config.in_mode(corrected=False))
+    corrected = PanelFlow(default.data, config.in_mode(corrected=True))
     days = default.report_values.select(*STOCK_DAY, F.struct(*CARRIED).alias("before"))
     paired = with_report_values(days, corrected.effective_reports, corrected.config)
     return reports.value_changes(paired)
 
 
-def characteristic_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def characteristic_coverage(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Missing values, infinities and the distribution of every characteristic, by year."""
-    flow = PanelFlow.open(spark, folder)
+    flow = PanelFlow.open(spark, folder, config)
     return coverage.profile_characteristics(flow.panel, flow.config.max_group_rows)
 
 
-def approx_characteristic_breakpoints(spark: SparkSession, folder: str) -> DataFrame:
+def approx_characteristic_breakpoints(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Estimated yearly percentiles of every characteristic over the full daily panel."""
-    return coverage.estimate_breakpoints(PanelFlow.open(spark, folder).panel)
+    return coverage.estimate_breakpoints(PanelFlow.open(spark, folder, config).panel)
 
 
 def approx_trade_coverage(spark: SparkSession, folder: str) -> DataFrame:

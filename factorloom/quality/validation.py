@@ -22,7 +22,7 @@ from factorloom.sources.schemas import (
     Table,
 )
 from factorloom.sources.scratch import join_side
-from factorloom.sources.sinks import replace_table
+from factorloom.sources.sinks import create_table
 
 # By how many currency units a balance sheet may fail to add up.
 BALANCE_TOLERANCE = 1.0
@@ -62,7 +62,7 @@ def validate(flow: PanelFlow, output: str) -> DataFrame:
         _check_announcements(examined[ANNOUNCEMENTS]),
         _check_balance_sheets(examined[BALANCE_SHEETS], flow.announced),
     ]
-    failures = replace_table(union_all(check.failures() for check in checks), f"{output}/failures")
+    failures = create_table(union_all(check.failures() for check in checks), f"{output}/failures")
     failed = failures.groupBy("rule").agg(F.sum("n_rows").alias("n_failed"))
 
     totals = []

@@ -4,148 +4,189 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.config import PanelConfig
+from factorloom.config import DEFAULT, PanelConfig
 from factorloom.operators.trimming import trim_outliers
 from factorloom.research import factors, market, monthly, portfolios, pricing, scores
 from factorloom.research.flow import ResearchFlow
 
 
-def monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_returns(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Daily returns compounded into one per stock and calendar month."""
-    return monthly.compound_months(ResearchFlow.open(spark, folder).stock_days)
+    return monthly.compound_months(ResearchFlow.open(spark, folder, config).stock_days)
 
 
-def market_returns(spark: SparkSession, folder: str) -> DataFrame:
+def market_returns(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """The equal-weighted and value-weighted return of the whole market on every trading day."""
-    return market.market_series(market.daily_returns(ResearchFlow.open(spark, folder).stock_days))
+    flow = ResearchFlow.open(spark, folder, config)
+    return market.market_series(market.daily_returns(flow.stock_days))
 
 
-def month_end_panel(spark: SparkSession, folder: str) -> DataFrame:
+def month_end_panel(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Month-end characteristics beside the following month's return."""
-    return ResearchFlow.open(spark, folder).month_ends
+    return ResearchFlow.open(spark, folder, config).month_ends
 
 
-def investable_universe(spark: SparkSession, folder: str) -> DataFrame:
+def investable_universe(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Each month's investable stocks: regularly traded and not among the smallest 30 percent."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     returns = market.daily_returns(flow.stock_days)
     return monthly.mark_investable(returns, flow.calendar, flow.cross_sections)
 
 
-def standardized_characteristics(spark: SparkSession, folder: str) -> DataFrame:
+def standardized_characteristics(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Every month-end characteristic as a clipped value, a z-score and a rank score."""
-    return ResearchFlow.open(spark, folder).standardized.drop("size", "next_ret")
+    return ResearchFlow.open(spark, folder, config).standardized.drop("size", "next_ret")
 
 
-def daily_percentile_ranks(spark: SparkSession, folder: str) -> DataFrame:
+def daily_percentile_ranks(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Every stock's rank among all stocks on each trading day, for all characteristics."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return scores.percentile_ranks(flow.latest_panel, flow.cross_sections)
 
 
-def size_neutral_characteristics(spark: SparkSession, folder: str) -> DataFrame:
+def size_neutral_characteristics(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """The other characteristics with the effect of company size removed, month by month."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return scores.neutralize_size(flow.standardized, flow.cross_sections)
 
 
-def iterative_outlier_trim(spark: SparkSession, folder: str) -> DataFrame:
+def iterative_outlier_trim(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Each month's outlier-free range of every characteristic."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return trim_outliers(
         flow.values, flow.cross_sections, scores.CROSS_SECTION, "raw_value", "stock_id"
     )
 
 
-def rank_information_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+def rank_information_coefficients(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """How well each characteristic ranks the next month's returns, month by month."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return scores.information_coefficients(flow.values, flow.cross_sections)
 
 
-def characteristic_correlations(spark: SparkSession, folder: str) -> DataFrame:
+def characteristic_correlations(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Which characteristics overlap, by their average correlation across stocks."""
-    return scores.mean_correlations(ResearchFlow.open(spark, folder).standardized)
+    return scores.mean_correlations(ResearchFlow.open(spark, folder, config).standardized)
 
 
-def daily_value_screen(spark: SparkSession, folder: str) -> DataFrame:
+def daily_value_screen(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Each trading day's ten traded stocks with the highest earnings yield."""
-    return portfolios.value_screen(ResearchFlow.open(spark, folder).latest_panel)
+    return portfolios.value_screen(ResearchFlow.open(spark, folder, config).latest_panel)
 
 
-def quintile_portfolio_returns(spark: SparkSession, folder: str) -> DataFrame:
+def quintile_portfolio_returns(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """What five portfolios sorted on each characteristic earn in the following month."""
-    return portfolios.quintile_returns(ResearchFlow.open(spark, folder).quintiles)
+    return portfolios.quintile_returns(ResearchFlow.open(spark, folder, config).quintiles)
 
 
-def quintile_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def quintile_transitions(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """How stocks move between each characteristic's quintiles from one month to the next."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return portfolios.transitions(flow.quintiles, flow.config.last_date)
 
 
-def long_short_summary(spark: SparkSession, folder: str) -> DataFrame:
+def long_short_summary(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """The return of each characteristic's top quintile against its bottom quintile."""
-    return portfolios.summarize_spreads(ResearchFlow.open(spark, folder).spreads)
+    return portfolios.summarize_spreads(ResearchFlow.open(spark, folder, config).spreads)
 
 
-def bootstrap_spread_intervals(spark: SparkSession, folder: str) -> DataFrame:
+def bootstrap_spread_intervals(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """A resampled 95 percent confidence interval for each mean long-short return."""
-    spreads = ResearchFlow.open(spark, folder).spreads
+    spreads = ResearchFlow.open(spark, folder, config).spreads
     return portfolios.bootstrap_intervals(portfolios.size_weighted(spreads))
 
 
-def size_ep_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+def size_ep_portfolios(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Each month's investable stocks in six portfolios by size and earnings yield."""
-    members = ResearchFlow.open(spark, folder).value_portfolios
+    members = ResearchFlow.open(spark, folder, config).value_portfolios
     return members.withColumnRenamed("signal_group", "ep_group")
 
 
-def three_factor_returns(spark: SparkSession, folder: str) -> DataFrame:
+def three_factor_returns(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """The daily market, small-minus-big and value-minus-growth factor returns."""
-    return ResearchFlow.open(spark, folder).factor_returns
+    return ResearchFlow.open(spark, folder, config).factor_returns
 
 
-def turnover_factor_returns(spark: SparkSession, folder: str) -> DataFrame:
+def turnover_factor_returns(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """The daily return of stocks with unusually low against unusually high turnover."""
-    flow = ResearchFlow.open(spark, folder, PanelConfig(corrected=True))
+    flow = ResearchFlow.open(spark, folder, config.in_mode(corrected=True))
     turnover = factors.month_end_turnover(flow.rolling_values)
     stocks = flow.universe.where("investable").join(turnover, monthly.STOCK_MONTH)
     members = factors.double_sort(stocks, flow.cross_sections, "abnormal_turnover")
     return factors.turnover_factor(factors.portfolio_returns(members, flow.returns))
 
 
-def long_short_alphas(spark: SparkSession, folder: str) -> DataFrame:
+def long_short_alphas(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Which characteristics earn returns that the three factors don't explain."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return pricing.alphas(portfolios.size_weighted(flow.spreads), flow.factor_returns)
 
 
-def cross_section_regressions(spark: SparkSession, folder: str) -> DataFrame:
+def cross_section_regressions(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """What size, earnings yield, book-to-market and reversal earn together, month by month."""
-    return pricing.joint_monthly_slopes(ResearchFlow.open(spark, folder).standardized)
+    return pricing.joint_monthly_slopes(ResearchFlow.open(spark, folder, config).standardized)
 
 
-def characteristic_premia(spark: SparkSession, folder: str) -> DataFrame:
+def characteristic_premia(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Each characteristic's average monthly premium, allowing for serial correlation."""
-    return pricing.premia(ResearchFlow.open(spark, folder).standardized)
+    return pricing.premia(ResearchFlow.open(spark, folder, config).standardized)
 
 
-def stock_factor_loadings(spark: SparkSession, folder: str) -> DataFrame:
+def stock_factor_loadings(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Every stock's yearly exposure to the three factors and its remaining volatility."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return pricing.yearly_loadings(flow.returns, flow.factor_returns)
 
 
-def rolling_market_beta(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_market_beta(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Every stock's sensitivity to the market over the preceding 250 trading days."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return market.rolling_betas(flow.returns, flow.market, flow.config.long_frame)
 
 
-def announcement_event_returns(spark: SparkSession, folder: str) -> DataFrame:
+def announcement_event_returns(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
     """Each stock's return against the market before, on and after the day a report takes effect."""
-    flow = ResearchFlow.open(spark, folder)
+    flow = ResearchFlow.open(spark, folder, config)
     return market.event_returns(
         flow.announced, flow.returns, flow.market, flow.calendar, flow.config
     )

@@ -10,6 +10,12 @@ from factorloom.sources.market_data import MarketData
 from factorloom.sources.schemas import STOCK_DAY, Table
 
 
+def create_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a new table and return the stored rows. Fails if ``path`` is already taken."""
+    df.write.parquet(path)
+    return read_back(df, path)
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table in place of its earlier version and return the stored rows."""
     df.write.mode("overwrite").parquet(path)
@@ -26,7 +32,7 @@ def write_tables(data: MarketData, tables: Iterable[Table], folder: str) -> None
     for table in tables:
         vendor_names = {field.name: field.source for field in table.fields}
         rows = data[table].withColumnsRenamed(vendor_names)
-        replace_table(rows, f"{folder}/{table.name}.parquet")
+        create_table(rows, f"{folder}/{table.name}.parquet")
 
 
 def panel_writer(panel: DataFrame, keep_other_years: bool = False) -> DataFrameWriter:

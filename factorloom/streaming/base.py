@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from factorloom.config import PanelConfig
+from factorloom.config import DEFAULT, PanelConfig
 from factorloom.plans.flow import PanelFlow
 from factorloom.session import settings_applied
 from factorloom.sources.market_data import MarketData
@@ -62,7 +62,7 @@ class StreamJob(ABC):
         spark: SparkSession,
         data: MarketData,
         folder: str,
-        config: PanelConfig = PanelConfig(),
+        config: PanelConfig = DEFAULT,
     ) -> None:
         self.flow = PanelFlow(data, config)
         self._spark = spark

@@ -196,7 +196,7 @@ _DOWNLOADS = [
     ("income", "Stkcd,Accper,Typrep,B002000000\r\n"),
     (
         "income",
-        '﻿"B002000000","ShortName","Typrep","Accper","Stkcd"\r\n'
+        '\ufeff"B002000000","ShortName","Typrep","Accper","Stkcd"\r\n'
         "单位,单位,单位,单位,单位\r\n"
         '"1.5E+07","Fir, ""N""","A","2022-06-30 00:00:00","000003"\r\n'
         "\r\n"

@@ -26,7 +26,7 @@ def run(spark, tmp_path):
     (tmp_path / "exports" / "market_calendar.csv").rename(tmp_path / "exports" / "日历.csv")
 
     def command(name, source, target, *options):
-        main([name, "--input", str(tmp_path / source), "--output", str(tmp_path / target), *options])
+        main([name, f"--input={tmp_path / source}", f"--output={tmp_path / target}", *options])
 
     return command
 

@@ -20,7 +20,7 @@ FACTORS = ["mkt", "smb", "vmg"]
 
 
 def fits(rows, keys, target, features, min_rows):
-    """Per group with a unique fit: key, size, coefficients, squared residuals and design matrix."""
+    """Per group with a unique fit: key, rows, coefficients, squared residuals and design matrix."""
     for key, group in rows.dropna(subset=[target, *features]).groupby(keys):
         design = np.column_stack([np.ones(len(group)), group[features]])
         if len(group) >= min_rows and np.linalg.matrix_rank(design) == design.shape[1]:
@@ -48,9 +48,9 @@ def test_long_short_alphas(market):
     earned = spreads.set_index(pd.PeriodIndex(spreads.month_start, freq="M") + 1)
     rows = earned.join(months.prod(min_count=1) - 1)
     expected = []
-    for name, group, slopes, squares, design in fits(rows, ["characteristic"], "spread", FACTORS, 6):
+    for key, group, slopes, squares, design in fits(rows, ["characteristic"], "spread", FACTORS, 6):
         error = np.sqrt(squares / (len(group) - 4) * np.linalg.inv(design.T @ design)[0, 0])
-        expected.append((*name, len(group), slopes[0], slopes[0] / error, *slopes[1:]))
+        expected.append((*key, len(group), slopes[0], slopes[0] / error, *slopes[1:]))
     assert_same_records(market.run(research.long_short_alphas), expected)
 
 
@@ -110,7 +110,8 @@ def test_bootstrap_intervals_are_close_to_those_of_many_more_resamples(market):
     for row in result.to_pylist():
         history = histories[row["characteristic"]]
         means = np.random.default_rng(4).choice(history, (50_000, len(history))).mean(axis=1)
-        assert (row["n_months"], row["mean_spread"]) == (len(history), pytest.approx(history.mean()))
+        assert row["n_months"] == len(history)
+        assert row["mean_spread"] == pytest.approx(history.mean())
         interval = pytest.approx(np.quantile(means, [0.025, 0.975]), abs=0.15 * history.sem())
         assert [row["ci_low"], row["ci_high"]] == interval
 

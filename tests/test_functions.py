@@ -71,12 +71,13 @@ def test_dates(check):
 
 def test_amounts(check):
     readable = {"-1.5E+03": -1500, "+.5": 0.5, "3.": 3}
-    unreadable = dict.fromkeys(["1,000", " 1", "NaN", "Infinity", "1e999", "1d", "0x1p3", ".", "e5"])
-    check(parsing.parse_amount, "string", readable | unreadable)
+    unreadable = ["1,000", " 1", "NaN", "Infinity", "1e999", "1d", "0x1p3", ".", "e5"]
+    check(parsing.parse_amount, "string", readable | dict.fromkeys(unreadable))
 
 
 def test_csv_fields(check):
-    cases = {'a,"b,""c""",,"", d': ["a", 'b,"c"', None, None, " d"], ",": [None, None], '""""': ['"']}
+    cases = {'a,"b,""c""",,"", d': ["a", 'b,"c"', None, None, " d"]}
+    cases |= {",": [None, None], '""""': ['"']}
     check(lambda line: F.transform(parsing.csv_fields(line), parsing.unquote), "string", cases)
 
 
@@ -89,7 +90,7 @@ def test_quarterly_formulas(spark):
     flows = dict(cash_begin=8, cash_end=11, depreciation=2, amortization=1)
     funding = dict(monetary_funds=11, trading_assets=4, short_term_debt=10, long_term_debt=11)
     taxes = dict(taxes_payable=2, taxes_payable_lag1=1)
-    result = evaluate(spark, terms, **earnings, **assets, **now, **before, **flows, **funding, **taxes)
+    result = evaluate(spark, terms, **(earnings | assets | now | before | flows | funding | taxes))
     expected = dict(roe=0.2, investment=0.2, accrual=3, accrual_component=6 / 220, noa=0.6)
     assert {name: result[name] for name in expected} == pytest.approx(expected)
 

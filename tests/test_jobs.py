@@ -121,7 +121,7 @@ def test_merging_the_same_income_updates_again_changes_nothing(odd, tmp_path):
     first, second = odd.run(merge), odd.run(merge)
     assert set(first["action"].to_pylist()) == {"inserted", "updated", "unchanged"}
     assert set(second["action"].to_pylist()) == {"unchanged"}
-    assert_same_rows(*(rows.drop_columns(["previous_profit", "action"]) for rows in (first, second)))
+    assert_same_rows(*(run.drop_columns(["previous_profit", "action"]) for run in (first, second)))
 
 
 def test_every_income_line_is_either_stored_or_quarantined(odd, tmp_path):
@@ -147,7 +147,8 @@ def test_kept_announcements_are_stored_and_rejected_ones_quarantined(odd, tmp_pa
 def test_validation_lists_the_rows_that_it_counts(odd, tmp_path):
     counts = odd.run(partial(validate_inputs, output=str(tmp_path))).to_pandas()
     failures = pd.read_parquet(tmp_path / "failures")
-    assert failures.groupby("rule").n_rows.sum().to_dict() == dict(zip(counts.rule, counts.n_failed))
+    listed = failures.groupby("rule").n_rows.sum()
+    assert listed.to_dict() == dict(zip(counts.rule, counts.n_failed))
     undated = failures[failures.rule == "announcement_undated"]
     assert set(undated.table_name) == {"announcements"}
     assert {json.loads(record)["reported_date"] for record in undated.record} == {None}

@@ -60,9 +60,11 @@ def test_fixed_effects_equal_a_regression_on_all_dummies(market):
 
 
 def test_a_score_that_the_effects_absorb_has_no_slope(spark):
-    rows = [("x", s, date(2020, m, 1), s / 7 + m / 3, s * m) for s in (1, 2, 3) for m in (1, 2, s + 2)]
-    schema = "characteristic string, stock_id int, month_start date, rank_score double, next_ret double"
-    (row,) = two_way_slopes(local_frame(spark, rows, schema), range(2020, 2021)).collect()
+    cells = [(stock, month) for stock in (1, 2, 3) for month in (1, 2, stock + 2)]
+    rows = [(s, date(2020, m, 1), s / 7 + m / 3, s * m) for s, m in cells]
+    schema = "stock_id int, month_start date, rank_score double, next_ret double"
+    scores = local_frame(spark, rows, schema).withColumn("characteristic", F.lit("x"))
+    (row,) = two_way_slopes(scores, range(2020, 2021)).collect()
     assert tuple(row) == ("x", 9, 3, 5, None)
 
 
@@ -121,7 +123,7 @@ def test_nonlinear_forecast_finds_an_interaction_without_seeing_test_labels(spar
     assert held_out.forecast.corr(held_out.next_ret) > 0.95
     assert result["forecast"][0] == result["forecast"][-1]
 
-    relabelled = features.withColumn("next_ret", F.expr("if(year(month_start) < 2023, next_ret, 9)"))
+    relabelled = features.withColumn("next_ret", F.expr("if(month_start < '2023', next_ret, 9)"))
     again = forecasts.quadratic_forecast(relabelled).toArrow()
     assert_same_rows(again.drop_columns("next_ret"), result.drop_columns("next_ret"))
 
@@ -268,5 +270,5 @@ def test_peers_of_a_large_market_are_nearly_all_found(spark, structure):
     assert (found.id != found.peer_id).all()
     unit = values / np.linalg.norm(values, axis=1, keepdims=True)
     np.testing.assert_allclose(found.similarity, (unit[found.id] * unit[found.peer_id]).sum(axis=1))
-    close = {(a, b) for a, _, b, similarity in true_peers(pd.DataFrame(values)) if similarity >= 0.3}
+    close = {(a, b) for a, _, b, cosine in true_peers(pd.DataFrame(values)) if cosine >= 0.3}
     assert len(close & set(zip(found.id, found.peer_id))) >= 0.93 * len(close)

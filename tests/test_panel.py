@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom import Frame, MarketData, PanelConfig, PanelFlow
-from factorloom.plans import queries, statements
+from factorloom.operators.reshape import union_all
+from factorloom.plans import daily, queries, statements
 from factorloom.research import factors, monthly, scores
 from factorloom.research.flow import ResearchFlow
+from factorloom.session import settings_applied
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
+from factorloom.sources.scratch import materialize
 from tests import made_up
 from tests.compare import assert_same_rows
 
@@ -53,7 +56,7 @@ def test_a_row_dropped_in_one_imputation_step_gives_nothing_to_the_next(flow_of)
         report(SEPTEMBER, total_assets=None, total_liabilities=7),
     )
     columns = "period_end", "total_assets", "total_liabilities", "depreciation", "total_equity"
-    assert list(map(tuple, flow.imputed.select(*columns).collect())) == [(SEPTEMBER, 10, 7, 0, None)]
+    assert flow.imputed.select(*columns).collect() == [(SEPTEMBER, 10, 7, 0, None)]
 
 
 def test_a_lag_averages_the_variants_of_its_period(flow_of):
@@ -155,7 +158,8 @@ def test_splitting_wide_cross_sections_changes_nothing(odd, unmerged_partitions)
 
 
 def test_the_return_matrix_is_the_dense_grid_turned_wide(odd):
-    grid = odd.frame("dense_return_grid").pivot(index="trade_date", columns="stock_id", values="ret")
+    cells = odd.frame("dense_return_grid")
+    grid = cells.pivot(index="trade_date", columns="stock_id", values="ret")
     for request, stocks in [(None, grid.columns), ([9, 2, 9, 404], [9, 2, 404])]:
         matrix = odd.run(partial(queries.stock_return_matrix, stock_ids=request)).to_pandas()
         expected = grid.reindex(columns=stocks).add_prefix("stock_").reset_index()
@@ -181,6 +185,27 @@ def test_rolling_values_read_three_columns_and_share_one_window(odd, capsys):
     assert len(re.findall(r"Arguments: \[.*windowspecdefinition\(stock_id", plan)) == 1
 
 
+def test_one_overfull_stock_day_is_joined_by_several_tasks(spark, odd, unmerged_partitions):
+    """Spark's size limits for a skewed partition are scaled down along with the data."""
+    flow = odd.flow()
+    copies = flow.trades.withColumns(
+        {"stock_id": F.lit(2), "trade_date": F.lit(date(2023, 3, 1)), "year": F.lit(2023)}
+    )
+    trades = materialize(union_all([flow.trades, flow.trades, copies]).repartition(16))
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+    }
+    with settings_applied(spark, limits):
+        shared = daily.shared_values(flow.day_values, flow.config)
+        panel = daily.panel_rows(trades, shared, flow.config)
+        tasks = panel.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
+    assert len(tasks) == trades.count()
+    assert tasks.value_counts(normalize=True).max() < 0.1
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError):
         Frame(size=20, skip=1, min_obs=21)

@@ -161,7 +161,9 @@ def test_the_second_of_two_simultaneous_updates_is_refused(spark, tmp_path):
 def session_like(master, settings):
     chosen = []
     context = SimpleNamespace(
-        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+        master=master,
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: next(iter(chosen), None),
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
