@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STARTS = 8
+_MAX_CELLS = 200_000
 _MAX_STEPS = 200
 # Refinement ends once no more than this share of the points would change cluster.
 _SETTLED = 0.01
@@ -30,6 +31,8 @@ def k_means(
     non-empty clusters unless fewer distinct points exist, and they fit at least as well as ``k``
     equally wide bands of the first coordinate.
     """
+    if k ** len(coordinates) > _MAX_CELLS:
+        raise ValueError(f"{k} bands in {len(coordinates)} coordinates exceed {_MAX_CELLS} cells")
     point = F.array(*coordinates)
     centres = _starting_centres(points, coordinates, k, low, high)
     centres, means, sizes = _refine(points, coordinates, centres)

@@ -52,13 +52,13 @@ def amount_tables(data: MarketData) -> list[DataFrame]:
     return frames
 
 
-def most_variants(tables: Sequence[DataFrame]) -> float:
-    """The most variants that any one report has, counted from the keys alone."""
+def longest_history(tables: Sequence[DataFrame]) -> float:
+    """The most variants that any one stock has over all periods, counted from the keys alone."""
     keys = union_all(df.select(*REPORT_KEY, F.lit(i).alias("table")) for i, df in enumerate(tables))
     variants = " * ".join(f"greatest(count_if(table = {i}), 1d)" for i in range(len(tables)))
     reports = keys.groupBy(*REPORT_KEY).agg(F.expr(variants).alias("n"))
-    largest = reports.orderBy(F.desc("n")).first()
-    return largest.n if largest else 0
+    longest = reports.groupBy(*STOCK).agg(F.sum("n").alias("n")).orderBy(F.desc("n")).first()
+    return longest.n if longest else 0
 
 
 def merge(tables: Sequence[DataFrame], groups: Groups) -> DataFrame:

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even if that costs the following step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are narrow and windows are costly, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The large joins match trades with values made from them, so such a filter drops nothing.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # One run of the panel generates more classes than the default cache of 100 holds.

@@ -14,6 +14,7 @@ from factorloom.plans.flow import PanelFlow
 from factorloom.session import settings_applied
 from factorloom.sources.market_data import MarketData
 from factorloom.sources.schemas import Table
+from factorloom.sources.scratch import local_frame
 from factorloom.sources.store import Snapshot, TableStore, Update
 
 _STOCK_BUCKETS = 8
@@ -88,8 +89,11 @@ class StreamJob(ABC):
         return writer.foreachBatch(self.process).start(checkpointLocation=self._progress)
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived and return the result."""
+        """Process everything that has arrived and return the result, empty if nothing has."""
         self.start().awaitTermination()
+        if not self._store.current().has_applied("stream"):
+            with self._store.update() as update:
+                self.absorb(update, local_frame(self._spark, [], self.stream().schema.toDDL()))
         return self.result()
 
     def result(self) -> DataFrame:

@@ -41,12 +41,12 @@ def report(period_end, reported_date=None, **amounts):
     return {"period_end": period_end, "reported_date": reported_date, **amounts}
 
 
-def daily(df, column):
+def by_day(df, column):
     return dict(df.select("trade_date", column).collect())
 
 
 def first_day_with(df, column):
-    return min((day for day, value in daily(df, column).items() if value is not None), default=None)
+    return min(day for day, value in by_day(df, column).items() if value is not None)
 
 
 def test_a_row_dropped_in_one_imputation_step_gives_nothing_to_the_next(flow_of):
@@ -96,7 +96,7 @@ def test_annual_and_missed_reports_arrive_only_in_the_corrected_mode(flow_of, co
         trades=[made_up.trade(1, day) for day in DAYS if day != date(2020, 4, 28)],
         config=PanelConfig(corrected=corrected),
     )
-    profit = daily(flow.report_values, "recurring_profit")
+    profit = by_day(flow.report_values, "recurring_profit")
     seen = [profit[date(2020, *day)] for day in [(3, 19), (3, 20), (4, 27), (4, 29)]]
     assert seen == ([None, 4, 4, 5] if corrected else [None] * 4)
 
@@ -104,7 +104,7 @@ def test_annual_and_missed_reports_arrive_only_in_the_corrected_mode(flow_of, co
 def test_missing_equity_keeps_the_old_roe_and_zero_equity_replaces_it(flow_of):
     equity = {MARCH: 50, JUNE: None, SEPTEMBER: 0}
     flow = flow_of(*(report(day, net_profit=10, total_equity=e) for day, e in equity.items()))
-    roe = daily(flow.report_values, "roe")
+    roe = by_day(flow.report_values, "roe")
     assert [roe[date(2020, month, 15)] for month in (5, 9, 12)] == [0.2, 0.2, math.inf]
 
 
@@ -112,14 +112,14 @@ def test_rolling_values_start_once_enough_earlier_days_exist(flow_of):
     days = flow_of().rolling_values
     assert first_day_with(days, "volatility") == DAYS[15]
     assert first_day_with(days, "abnormal_turnover") == DAYS[139]
-    reversal = daily(days, "reversal")
+    reversal = by_day(days, "reversal")
     assert (reversal[DAYS[15]], reversal[DAYS[20]]) == pytest.approx((1.01**15, 1.01**20))
-    assert daily(days, "volatility")[DAYS[15]] == 0
+    assert by_day(days, "volatility")[DAYS[15]] == 0
 
 
 def test_a_days_return_never_enters_its_own_rolling_values(flow_of):
     trades = [made_up.trade(1, day, ret=0.5 if day == DAYS[200] else 0.01) for day in DAYS]
-    largest = daily(flow_of(trades=trades).rolling_values, "volatility_max")
+    largest = by_day(flow_of(trades=trades).rolling_values, "volatility_max")
     assert [largest[DAYS[i]] for i in (200, 201, 220, 221)] == [0.01, 0.5, 0.5, 0.01]
 
 
@@ -142,7 +142,7 @@ def test_an_empty_market_gives_an_empty_panel(spark, odd):
 
 def test_splitting_long_histories_changes_nothing(odd, unmerged_partitions):
     flow = PanelFlow(odd.data, PanelConfig(corrected=True, max_group_rows=100))
-    assert statements.most_variants(flow.amount_tables) > 100
+    assert statements.longest_history(flow.amount_tables) > 100
     assert_same_rows(flow.factors.toArrow(), odd.expected["quarterly_factors_corrected"])
 
 

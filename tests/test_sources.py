@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from factorloom.sources.exports import ExportError, read_csv, read_trades, scan_tree
 from factorloom.sources.schemas import ANNOUNCEMENTS, DISCLOSED_INDICATORS
-from factorloom.sources.scratch import shared_folder
+from factorloom.sources.scratch import materialize, shared_folder
 from factorloom.sources.store import TableStore
 
 
@@ -83,8 +83,8 @@ def test_a_tree_is_stacked_by_name_from_files_with_the_right_endings(spark, tmp_
     write_parquet(tmp_path / "top.pq", a=[1], b=[2])
     write_parquet(tmp_path / "x=1" / "deep" / "turned.parquet", c=[5], b=[4], a=[3])
     write_parquet(tmp_path / "top.pq.bak", a=[9], b=[9])
-    rows = scan_tree(spark, str(tmp_path), [".pq", ".parquet"]).select("a", "b", "c")
-    assert sorted(rows.collect()) == [(1, 2, None), (3, 4, 5)]
+    (rows,) = scan_tree(spark, str(tmp_path), [".pq", ".parquet"])
+    assert sorted(rows.select("a", "b", "c").collect()) == [(1, 2, None), (3, 4, 5)]
 
 
 PRICES = {name: [1, 1] for name in ("Clsprc", "Dnvaltrd", "Dsmvosd", "Dsmvtll", "Dretwd")}
@@ -109,6 +109,14 @@ def test_trade_files_as_pandas_writes_them(spark, tmp_path):
     ]
 
 
+def test_trade_files_may_disagree_on_types(spark, tmp_path):
+    day = date(2020, 1, 2)
+    write_parquet(tmp_path / "旧 [1]" / "a.pq", Stkcd=["01", "02"], Trddt=[str(day)] * 2, **PRICES)
+    write_parquet(tmp_path / "b.pq", Stkcd=[3, 4], Trddt=[day] * 2, **PRICES)
+    rows = read_trades(spark, str(tmp_path)).select("stock_id", "trade_date")
+    assert sorted(rows.collect()) == [(stock, day) for stock in (1, 2, 3, 4)]
+
+
 @pytest.mark.parametrize("codes", [[7, None], ["7", "x"]])
 def test_a_bad_code_is_an_error_even_in_a_trade_outside_the_sample(spark, tmp_path, codes):
     write_parquet(tmp_path / "t.pq", Stkcd=codes, Trddt=["2020-01-02", "1999-01-01"], **PRICES)
@@ -158,6 +166,13 @@ def test_the_second_of_two_simultaneous_updates_is_refused(spark, tmp_path):
     assert store.current().has_applied("quick") and not store.current().has_applied("slow")
 
 
+def test_materialized_rows_lie_in_the_shared_folder(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    stored = materialize(spark.range(3))
+    assert set(folder.iterdir()) - before and ids(stored) == [0, 1, 2]
+
+
 def session_like(master, settings):
     chosen = []
     context = SimpleNamespace(

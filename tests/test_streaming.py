@@ -48,6 +48,15 @@ def test_a_stream_that_is_stopped_just_after_storing_a_batch(spark, odd, tmp_pat
     assert_same_rows(result.toArrow(), odd.expected[name])
 
 
+@pytest.mark.parametrize("name", ["trade_ingest", "rolling_characteristics", "latest_report"])
+def test_an_empty_inbox_gives_an_empty_result(spark, odd, tmp_path, name):
+    job, inbox = STREAMS[name], tmp_path / "inbox"
+    inbox.mkdir()
+    data = with_feeds(spark, odd.data, dict.fromkeys(job.feeds, str(inbox)))
+    result = job(spark, data, str(tmp_path / "job")).catch_up()
+    assert_same_rows(result.toArrow(), odd.expected[name].slice(0, 0))
+
+
 def test_state_is_partitioned_by_cores_and_the_session_keeps_its_settings(spark, tmp_path):
     rows = [{"stock_id": 1, "period_end": date(2020, 3, 31)}]
     deliver(made_up.vendor_table(ANNOUNCEMENTS, rows), tmp_path / "inbox", "only")
