@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.sources.scratch import materialize
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats and padding absent columns with null."""
@@ -51,7 +53,7 @@ def densify(
     Each filled cell brings along the empty ones before it, and an entity's last cell also those
     after it. The grid is thus produced in place and is never shuffled.
     """
-    slots = axis.where(F.col(slot).isNotNull()).select(day, slot)
+    slots = materialize(axis.where(F.col(slot).isNotNull()).select(day, slot))
     filled = cells.where(F.col(value).isNotNull()).join(F.broadcast(slots), day)
     along = Window.partitionBy(entity).orderBy(slot)
     last_slot = slots.select(F.max(slot)).scalar()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from factorloom.operators.groups import Groups
 from factorloom.plans.announcements import drop_overtaken
-from factorloom.plans.reports import LAGS, collapse_variants, with_lags
+from factorloom.plans.reports import LAGS, collapse_variants, period_axis, with_lags
 from factorloom.plans.statements import NEVER_ZERO, REQUIRED, impute
 from factorloom.sources.schemas import REPORT_KEY, STOCK
 
@@ -27,8 +27,12 @@ _VIEW = ["stock_id", "viewer"]
 _LONGEST_LAG = max(n for _, n in LAGS.values())
 
 
-def reports_as_published(variants: DataFrame, axis: DataFrame, groups: Groups) -> DataFrame:
-    """Amounts and lags of every report that was its stock's newest when it came out."""
+def reports_as_published(variants: DataFrame, groups: Groups) -> DataFrame:
+    """Amounts and lags of every report that was its stock's newest when it came out.
+
+    Lags count the same slots as in the default mode. ``variants`` is read three times.
+    """
+    axis = period_axis(impute(variants, groups))
     dated = variants.where(F.isnotnull("announce_date"))
     seen = impute(dated.join(_views(dated), REPORT_KEY), groups, _VIEW)
     lagged = with_lags(collapse_variants(seen, _VIEW), axis, _VIEW)

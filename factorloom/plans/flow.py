@@ -49,30 +49,38 @@ class PanelFlow:
         """The usable rows of the four statements and the indicators."""
         return statements.amount_tables(self.data)
 
+    @cached_property
+    def longest_history(self) -> float:
+        """The most variants that any one stock has."""
+        return statements.longest_history(self.amount_tables)
+
     @cached_property
     def histories(self) -> Groups:
-        """How to work through a stock's statement rows, given the most that any stock has."""
-        longest = statements.longest_history(self.amount_tables)
-        return groups_for(longest, self.config.max_group_rows)
+        """How to work through a stock's statement rows."""
+        return groups_for(self.longest_history, self.config.max_group_rows)
 
     @cached_property
     def assembled(self) -> DataFrame:
-        """The variants of the sample's announced reports, as reported."""
-        in_sample = F.col("period_end").between(self.config.first_period, self.config.last_period)
-        spine = self.announced.where(in_sample)
-        variants = statements.assemble(spine, self.amount_tables, self.histories)
-        # The corrected mode reads these rows three times, the default mode once.
-        return materialize(variants) if self.config.corrected else variants
+        """All variants of the sample's announced reports, as reported."""
+        return self._assemble(self.amount_tables)
 
     @cached_property
     def imputed(self) -> DataFrame:
         """The variants that are complete once missing amounts are imputed."""
         return statements.impute(self.assembled, self.histories)
 
+    @cached_property
+    def essential_variants(self) -> DataFrame:
+        """What the factors need of ``assembled``: a condensed form of it, if repeats abound."""
+        if self.longest_history <= self.config.max_group_rows:
+            return self.assembled
+        return self._assemble(statements.condense(self.amount_tables, self.histories))
+
     @cached_property
     def periods(self) -> DataFrame:
         """One row per stock and period, with lags and the verdict on its publication order."""
-        periods = materialize(reports.collapse_variants(self.imputed))
+        imputed = statements.impute(self.essential_variants, self.histories)
+        periods = materialize(reports.collapse_variants(imputed))
         lagged = reports.with_lags(periods, reports.period_axis(periods))
         return reports.mark_publication_order(lagged)
 
@@ -80,8 +88,7 @@ class PanelFlow:
     def published(self) -> DataFrame:
         """Amounts and lags of the reports that count."""
         if self.config.corrected:
-            axis = reports.period_axis(self.imputed)
-            return reports_as_published(self.assembled, axis, self.histories)
+            return reports_as_published(materialize(self.essential_variants), self.histories)
         return self.periods.where("counts")
 
     @cached_property
@@ -139,5 +146,9 @@ class PanelFlow:
         """The characteristics of each stock-day's newest version. This spares the panel's join."""
         return self.day_values.withColumns(daily.same_day_terms(self.config))
 
+    def _assemble(self, tables: list[DataFrame]) -> DataFrame:
+        in_sample = F.col("period_end").between(self.config.first_period, self.config.last_period)
+        return statements.assemble(self.announced.where(in_sample), tables, self.histories)
+
     def _without_warm_up(self, df: DataFrame) -> DataFrame:
         return df.where(F.col("trade_date") >= self.config.first_output_date)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions import formulas
+from factorloom.functions.numeric import weighted_mean
 from factorloom.operators.axis import slot_axis, slot_lag, with_slots
 from factorloom.operators.dedupe import keep_last, last_values
 from factorloom.plans.calendar import with_effective_date
@@ -47,7 +48,7 @@ def collapse_variants(imputed: DataFrame, history: Sequence[str] = tuple(STOCK))
     lagged = dict.fromkeys(amount for amount, _ in LAGS.values())
     return imputed.groupBy(*history, "period_end").agg(
         *last_values(["variant", "announce_date", *AMOUNTS], "variant"),
-        *(F.avg(amount).alias(f"mean_{amount}") for amount in lagged),
+        *(weighted_mean(F.col(name), F.col("weight")).alias(f"mean_{name}") for name in lagged),
     )
 
 

@@ -6,6 +6,7 @@ A table may repeat a stock and period. Every combination of one row from each ta
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,18 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import month_number
 from factorloom.functions.numeric import zero_to_null
 from factorloom.operators.axis import slot_lag
-from factorloom.operators.dedupe import keep_last
+from factorloom.operators.dedupe import keep_last, last_values
 from factorloom.operators.groups import Groups
 from factorloom.operators.reshape import union_all
 from factorloom.sources.market_data import MarketData
-from factorloom.sources.schemas import AMOUNT_TABLES, AMOUNTS, REPORT_KEY, STATEMENTS, STOCK
+from factorloom.sources.schemas import (
+    AMOUNT_TABLES,
+    AMOUNTS,
+    BALANCE_SHEETS,
+    REPORT_KEY,
+    STATEMENTS,
+    STOCK,
+)
 
 CONSOLIDATED = "A"
 
@@ -36,6 +44,7 @@ REQUIRED = [name for step in REQUIRED_STEPS for name in step]
 ZERO_IF_MISSING = [name for name in AMOUNTS if name not in (*REQUIRED, "total_equity")]
 
 _EXPORT_ORDER = [f"{table.name}_seq" for table in AMOUNT_TABLES]
+_WEIGHTS = [f"{table.name}_weight" for table in AMOUNT_TABLES]
 
 
 def consolidated(statement: DataFrame) -> DataFrame:
@@ -61,6 +70,28 @@ def longest_history(tables: Sequence[DataFrame]) -> float:
     return longest.n if longest else 0
 
 
+def condense(tables: Sequence[DataFrame], groups: Groups) -> list[DataFrame]:
+    """Shrink repeated rows so that variants stop multiplying, without changing any factor.
+
+    Only balance sheet amounts are averaged over variants. Of another table's repeats, all that
+    matters is the last value and how many rows pass before each required amount is known. These
+    stretches become at most three rows, weighted by their length.
+    """
+    condensed = []
+    for table, rows, position, weight in zip(AMOUNT_TABLES, tables, _EXPORT_ORDER, _WEIGHTS):
+        required = [name for name in REQUIRED if name in table.amounts]
+        if table != BALANCE_SHEETS:
+            if required:
+                rows = groups.fill(_without_zeros(rows), REPORT_KEY, [position], required)
+            rows = (
+                rows.groupBy(*REPORT_KEY, *map(F.isnull, required))
+                .agg(*last_values([position, *table.amounts], position), F.count("*").alias(weight))
+                .select(*rows.columns, weight)
+            )
+        condensed.append(rows)
+    return condensed
+
+
 def merge(tables: Sequence[DataFrame], groups: Groups) -> DataFrame:
     """All variants of every stock and period found in any of the tables."""
     return _number_variants(groups.join(tables, REPORT_KEY, "full"), groups)
@@ -72,8 +103,16 @@ def assemble(reports: DataFrame, tables: Sequence[DataFrame], groups: Groups) ->
 
 
 def _number_variants(joined: DataFrame, groups: Groups) -> DataFrame:
+    """Add ``variant``, and ``weight``, the number of variants that the row stands for."""
     numbered = groups.number(joined, REPORT_KEY, _EXPORT_ORDER, "variant")
-    return numbered.withColumn("variant", F.col("variant").cast("int")).drop(*_EXPORT_ORDER)
+    one = F.lit(1.0)
+    weight = math.prod((F.coalesce(c, one) for c in _WEIGHTS if c in joined.columns), start=one)
+    added = numbered.withColumns({"variant": F.col("variant").cast("int"), "weight": weight})
+    return added.drop(*_EXPORT_ORDER, *_WEIGHTS)
+
+
+def _without_zeros(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({c: zero_to_null(F.col(c)) for c in NEVER_ZERO if c in rows.columns})
 
 
 def impute(variants: DataFrame, groups: Groups, history: Sequence[str] = tuple(STOCK)) -> DataFrame:
@@ -82,7 +121,7 @@ def impute(variants: DataFrame, groups: Groups, history: Sequence[str] = tuple(S
     A row that still lacks a required amount is dropped at that step and gives nothing to the later
     steps.
     """
-    rows = variants.withColumns({name: zero_to_null(F.col(name)) for name in NEVER_ZERO})
+    rows = _without_zeros(variants)
     for step in REQUIRED_STEPS:
         rows = groups.fill(rows, history, ["period_end", "variant"], step).dropna(subset=step)
     return rows.fillna(0.0, subset=ZERO_IF_MISSING)

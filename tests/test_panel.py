@@ -1,6 +1,7 @@
 """The panel's rules on hand-worked cases, its laws, and the shape of its plan."""
 
 import math
+import random
 import re
 from datetime import date
 from functools import partial
@@ -10,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom import Frame, MarketData, PanelConfig, PanelFlow
+from factorloom.operators.groups import WholeGroups
 from factorloom.operators.reshape import union_all
 from factorloom.plans import daily, queries, statements
+from factorloom.plans.reports import collapse_variants
 from factorloom.research import factors, monthly, scores
 from factorloom.research.flow import ResearchFlow
 from factorloom.session import settings_applied
-from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
+from factorloom.sources.schemas import AMOUNT_TABLES, ANNOUNCEMENTS, DAILY_TRADES, MARKET_CALENDAR
 from factorloom.sources.scratch import materialize
 from tests import made_up
 from tests.compare import assert_same_rows
@@ -142,10 +145,37 @@ def test_an_empty_market_gives_an_empty_panel(spark, odd):
 
 def test_splitting_long_histories_changes_nothing(odd, unmerged_partitions):
     flow = PanelFlow(odd.data, PanelConfig(corrected=True, max_group_rows=100))
-    assert statements.longest_history(flow.amount_tables) > 100
+    assert flow.longest_history > 100
     assert_same_rows(flow.factors.toArrow(), odd.expected["quarterly_factors_corrected"])
 
 
+def test_condensing_repeats_keeps_last_values_and_means(spark):
+    rng, groups = random.Random(9), WholeGroups()
+    keys = [{"stock_id": s, "period_end": p} for s in range(300) for p in (MARCH, JUNE, SEPTEMBER)]
+    rows = {
+        table: [
+            key | {name: rng.choice([None, 0.0, rng.random()]) for name in table.amounts}
+            for key in keys
+            for _ in range(rng.randrange(5))
+        ]
+        for table in AMOUNT_TABLES
+    }
+    flow = PanelFlow(made_up.market_data(spark, rows | {ANNOUNCEMENTS: keys}))
+    results = []
+    for tables in (statements.condense(flow.amount_tables, groups), flow.amount_tables):
+        imputed = statements.impute(statements.assemble(flow.announced, tables, groups), groups)
+        results.append(collapse_variants(imputed).drop("variant").toArrow())
+    assert_same_rows(*results)
+
+
+def test_a_report_repeated_in_every_table_is_not_multiplied_out(flow_of):
+    """A thousand rows in each of five tables would make 10**15 variants."""
+    repeats = [report(MARCH, total_assets=n, net_profit=n) for n in range(1, 1_001)]
+    periods = flow_of(*repeats, report(JUNE, net_profit=None)).periods
+    rows = periods.select("period_end", "net_profit", "total_assets_lag1").collect()
+    assert sorted(rows) == [(MARCH, 1_000, None), (JUNE, 1_000, 500.5)]
+
+
 def test_splitting_wide_cross_sections_changes_nothing(odd, unmerged_partitions):
     flow, split = odd.flow(), ResearchFlow(odd.data, PanelConfig(max_group_rows=5)).cross_sections
     standardized = scores.standardize(flow.values, split).drop("size", "next_ret")
