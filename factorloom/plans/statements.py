@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.dates import month_number
 from factorloom.functions.numeric import zero_to_null
 from factorloom.operators.axis import slot_lag
-from factorloom.operators.dedupe import keep_last, last_values
+from factorloom.operators.dedupe import keep_last
 from factorloom.operators.groups import Groups
 from factorloom.operators.reshape import union_all
 from factorloom.sources.market_data import MarketData
@@ -73,23 +73,25 @@ def longest_history(tables: Sequence[DataFrame]) -> float:
 def condense(tables: Sequence[DataFrame], groups: Groups) -> list[DataFrame]:
     """Shrink repeated rows so that variants stop multiplying, without changing any factor.
 
-    Only balance sheet amounts are averaged over variants. Of another table's repeats, all that
-    matters is the last value and how many rows pass before each required amount is known. These
-    stretches become at most three rows, weighted by their length.
+    Only balance sheet amounts are averaged over variants. In another table, all that matters is the
+    last value and the row at which each required amount first appears. The stretches before and
+    after such a row become one row each, weighted by their length.
     """
-    condensed = []
-    for table, rows, position, weight in zip(AMOUNT_TABLES, tables, _EXPORT_ORDER, _WEIGHTS):
-        required = [name for name in REQUIRED if name in table.amounts]
-        if table != BALANCE_SHEETS:
-            if required:
-                rows = groups.fill(_without_zeros(rows), REPORT_KEY, [position], required)
-            rows = (
-                rows.groupBy(*REPORT_KEY, *map(F.isnull, required))
-                .agg(*last_values([position, *table.amounts], position), F.count("*").alias(weight))
-                .select(*rows.columns, weight)
-            )
-        condensed.append(rows)
-    return condensed
+    return [
+        rows if table == BALANCE_SHEETS else _stretches(rows, table.amounts, seq, weight, groups)
+        for table, rows, seq, weight in zip(AMOUNT_TABLES, tables, _EXPORT_ORDER, _WEIGHTS)
+    ]
+
+
+def _stretches(
+    rows: DataFrame, amounts: list[str], seq: str, weight: str, groups: Groups
+) -> DataFrame:
+    known_at = {c: F.when(F.isnotnull(c), F.col(seq)) for c in amounts if c in REQUIRED}
+    firsts = {f"first_{name}": F.min(position) for name, position in known_at.items()}
+    marked = groups.attach(_without_zeros(rows), REPORT_KEY, **firsts) if firsts else rows
+    last = [F.max_by(name, known_at.get(name, seq)).alias(name) for name in (seq, *amounts)]
+    stretches = marked.groupBy(*REPORT_KEY, *(F.sign(F.col(seq) - F.col(c)) for c in firsts))
+    return stretches.agg(*last, F.count("*").alias(weight)).select(*rows.columns, weight)
 
 
 def merge(tables: Sequence[DataFrame], groups: Groups) -> DataFrame:
