@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
@@ -184,7 +183,7 @@ class ValuationRatios(TradeJob):
 
     @cached_property
     def _reports_in_force(self) -> DataFrame:
-        config = replace(self.flow.config, corrected=True)
+        config = self.flow.config.in_mode(corrected=True)
         values = ["period_end", "recurring_profit", "book_equity", "cash_end", "cash_begin"]
         reports = PanelFlow(self.flow.data, config).effective_reports
         events = reports.select(*STOCK, "effective_date", *values)

@@ -17,6 +17,7 @@ from factorloom.jobs.backfill import Backfill
 from factorloom.jobs.build import build_panel
 from factorloom.jobs.refresh import StoredPanel
 from factorloom.quality.queries import validate_inputs
+from factorloom.sources.exports import ExportError
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
 from factorloom.sources.sinks import read_back
 from factorloom.sources.store import TableStore
@@ -38,7 +39,7 @@ def test_build_stores_sorted_files_in_place_of_the_earlier_panel(spark, odd, tmp
     # A made-up line with a corrupt stock code, in a period and report type that the job skips.
     with open(exports / "income_statements.csv", "a") as export:
         export.write("x1,1990-12-31,B,0,,1\n")
-    with pytest.raises(PySparkException, match="cannot read 'x1'"):
+    with pytest.raises(ExportError, match="cannot read 'x1'"):
         build_panel(spark, str(exports), str(output))
     assert sorted(output.rglob("*.parquet")) == files
 

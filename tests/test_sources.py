@@ -8,7 +8,6 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from factorloom.sources.exports import ExportError, read_csv, read_trades, scan_tree
@@ -70,7 +69,7 @@ def test_a_missing_required_column_is_an_error(read):
     ],
 )
 def test_an_unreadable_value_is_an_error(read, line, column):
-    with pytest.raises(PySparkException, match=f"cannot read .* as {column}"):
+    with pytest.raises(ExportError, match=f"cannot read .* as {column}"):
         read(DISCLOSED_INDICATORS, f"Stkcd,Accper,F020101\n{line}\n")
 
 
@@ -117,10 +116,16 @@ def test_trade_files_may_disagree_on_types(spark, tmp_path):
     assert sorted(rows.collect()) == [(stock, day) for stock in (1, 2, 3, 4)]
 
 
+def test_date_filters_reach_the_trade_files(spark, tmp_path, capsys):
+    write_parquet(tmp_path / "t.pq", Stkcd=[3, 4], Trddt=[date(2020, 1, 2)] * 2, **PRICES)
+    read_trades(spark, str(tmp_path)).where("trade_date > '2021-01-01'").explain("formatted")
+    assert "GreaterThan(Trddt,2021-01-01)" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("codes", [[7, None], ["7", "x"]])
 def test_a_bad_code_is_an_error_even_in_a_trade_outside_the_sample(spark, tmp_path, codes):
     write_parquet(tmp_path / "t.pq", Stkcd=codes, Trddt=["2020-01-02", "1999-01-01"], **PRICES)
-    with pytest.raises(PySparkException, match="stkcd"):
+    with pytest.raises(ExportError, match="stkcd"):
         read_trades(spark, str(tmp_path))
 
 
