@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import ModuleType
@@ -22,7 +23,7 @@ from factorloom.plans.flow import PanelFlow
 from factorloom.quality import queries as quality_queries
 from factorloom.research import queries as research_queries
 from factorloom.session import build_session
-from factorloom.sources.exports import read_exports
+from factorloom.sources.exports import ExportError, read_exports
 from factorloom.sources.market_data import MarketData
 from factorloom.sources.schemas import PANEL_INPUTS
 from factorloom.sources.sinks import create_table, write_tables
@@ -107,10 +108,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the feeds under INBOX/<table>, with INPUT holding the static typed tables."""
-    job = STREAMS[args.name]
-    inboxes = {table: f"{args.inbox}/{table.name}" for table in job.feeds}
+    kind = STREAMS[args.name]
+    inboxes = {table: f"{args.inbox}/{table.name}" for table in kind.feeds}
     data = with_feeds(spark, MarketData.from_tables(spark, args.input), inboxes)
-    job(spark, data, args.output, args.config).start(args.every).awaitTermination()
+    job = kind(spark, data, args.output, args.config)
+    if args.every:
+        job.start(args.every).awaitTermination()
+    else:
+        print(f"{job.catch_up().count()} rows in the result of {args.name}")
 
 
 def _config(args: argparse.Namespace) -> PanelConfig:
@@ -182,4 +187,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.config = _config(args)
     except ValueError as error:
         parser.error(str(error))
-    args.run(build_session(), args)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("factorloom").setLevel(logging.INFO)
+    try:
+        args.run(build_session(), args)
+    except ExportError as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")

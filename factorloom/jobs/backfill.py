@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from itertools import batched
 
@@ -15,6 +16,8 @@ from factorloom.sources.files import Folder
 from factorloom.sources.scratch import local_frame, new_folder
 from factorloom.sources.sinks import panel_writer, read_back
 
+_log = logging.getLogger(__name__)
+
 
 class Backfill:
     """The yearly folders under ``<output>/panel`` and the record of which ones are finished.
@@ -64,6 +67,7 @@ class Backfill:
                     nothing = rows.drop("year").limit(0)
                     nothing.write.mode("overwrite").parquet(f"{self._panel}/year={year}")
                 self.record(year, run_no, config)
+                _log.info("run %d finished %d", run_no, year)
         return pending
 
     def summary(self) -> DataFrame:

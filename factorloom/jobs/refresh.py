@@ -12,6 +12,7 @@ Only rows from that day on are recomputed, and only the years that hold such row
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ from factorloom.sources.scratch import join_side
 from factorloom.sources.store import Snapshot, TableStore
 
 _ARCHIVED = (*REPORT_TABLES, MARKET_CALENDAR)
+_log = logging.getLogger(__name__)
 
 
 class StoredPanel:
@@ -60,6 +62,7 @@ class StoredPanel:
         """Merge the new rows of a delivery. One that was already applied changes nothing."""
         before = self._store.current()
         if before.has_applied(delivery_id):
+            _log.info("delivery %s was already applied", delivery_id)
             return
         with self._store.update(delivery_id) as update:
             update.require("config", self._config.fingerprint)
@@ -105,6 +108,7 @@ class StoredPanel:
         stale = join_side(_first_stale_days(new_trades, before.read("reports"), reports))
         stale_from = F.least("stale_from", F.lit(shifted_on).cast("date"))
         first_day = stale.agg(F.min(stale_from)).first()[0]
+        _log.info("first stale day: %s; first new slot: %s", first_day, shifted_on)
         if first_day is None:
             return before.read("panel", [])
 

@@ -8,6 +8,7 @@ Both strategies give the same rows. Key columns must not be null.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
@@ -24,6 +25,7 @@ from factorloom.sources.scratch import materialize
 Outer = Literal["left", "full"]
 
 _BLOCK = "_block"
+_log = logging.getLogger(__name__)
 
 
 def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -64,12 +66,6 @@ class Groups(ABC):
     def attach(self, df: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
         """Add each group's aggregates to its rows. Each must be a bare aggregate function."""
 
-    def number(
-        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-    ) -> DataFrame:
-        """Add the column ``name``, which counts each group's rows from 1 in ascending order."""
-        return self.accumulate(df, keys, order, F.lit(1), name)
-
     @abstractmethod
     def rank(self, df: DataFrame, keys: Sequence[str], value: str, tie_break: str) -> DataFrame:
         """Add ``position`` in ascending ``value``, ties by ``tie_break``, and the group's ``n``."""
@@ -90,6 +86,12 @@ class Groups(ABC):
         must be unique within a group.
         """
 
+    def number(
+        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    ) -> DataFrame:
+        """Add the column ``name``, which counts each group's rows from 1 in ascending order."""
+        return self.accumulate(df, keys, order, F.lit(1), name)
+
 
 class WholeGroups(Groups):
     """Plain windows: consecutive steps share one shuffle and usually one sort."""
@@ -233,4 +235,7 @@ class SplitGroups(Groups):
 
 def groups_for(largest_group: float, max_group_rows: int) -> Groups:
     """The cheapest strategy under which no task gets a group above ``max_group_rows``."""
-    return WholeGroups() if largest_group <= max_group_rows else SplitGroups()
+    if largest_group <= max_group_rows:
+        return WholeGroups()
+    _log.info("splitting groups of up to %d rows into blocks", largest_group)
+    return SplitGroups()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -19,6 +20,7 @@ from factorloom.sources.store import Snapshot, TableStore, Update
 
 _STOCK_BUCKETS = 8
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_log = logging.getLogger(__name__)
 
 
 def stock_bucket() -> Column:
@@ -102,9 +104,11 @@ class StreamJob(ABC):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Absorb one batch as a single update, unless that has already happened."""
-        if not self._store.current().has_applied("stream", batch_id):
-            with self._store.update("stream", batch_id) as update:
-                self.absorb(update, batch)
+        if self._store.current().has_applied("stream", batch_id):
+            _log.info("batch %d was already stored", batch_id)
+            return
+        with self._store.update("stream", batch_id) as update:
+            self.absorb(update, batch)
 
 
 class StatefulJob(StreamJob):

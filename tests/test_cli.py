@@ -64,6 +64,14 @@ def test_loaded_tables_feed_queries_and_streams(run, tmp_path):
     assert pd.read_parquet(stored).n_rows.sum() == len(DAYS)
 
 
+def test_a_faulty_export_ends_with_a_plain_message(run, tmp_path, capsys):
+    (tmp_path / "exports" / "announcements.csv").write_text("Stkcd,Accper\n")
+    with pytest.raises(SystemExit, match="1"):
+        run("build", "exports", "out", *RENAMED)
+    assert "announcements lacks the required columns annodt" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
