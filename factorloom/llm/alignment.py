@@ -1,0 +1,100 @@
+"""Two ways to align sequences: within a band around the diagonal, and by unique anchors."""
+
+from __future__ import annotations
+
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Hashable, Sequence
+from itertools import pairwise
+
+import numpy as np
+
+from factorloom.operators.vectors import ship_by_value
+
+ship_by_value(__name__)
+
+Match = tuple[int, int]
+
+
+def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
+    """The edit distance if it is at most ``limit``, else None (Ukkonen, 1985).
+
+    For each number of edits it keeps how far every diagonal has got. The band holds the diagonals
+    that are reachable and can still reach the end in time, so similar sequences are cheap at any
+    length.
+    """
+    n, m = len(a), len(b)
+    goal = m - n
+    if abs(goal) > limit or not n or not m:
+        return abs(goal) if abs(goal) <= limit else None
+    reached = np.full(2 * limit + 3, -n - m - 2)
+    reached[limit + 1] = -1
+    for edits in range(limit + 1):
+        spare = limit - edits
+        low, high = max(-edits, goal - spare, -n), min(edits, goal + spare, m)
+        diagonals = np.arange(low, high + 1)
+        band = reached[limit + low : limit + high + 3]
+        rows = np.maximum(np.maximum(band[1:-1], band[2:]) + 1, band[:-2])
+        ends = np.minimum(n, m - diagonals)
+        equal = a.take(rows, mode="clip") == b.take(rows + diagonals, mode="clip")
+        for i in np.flatnonzero(equal & (rows < ends)).tolist():
+            rows[i] += _common_prefix(a[rows[i] : ends[i]], b[rows[i] + low + i : ends[i] + low + i])
+        band[1:-1] = np.minimum(rows, ends)
+        if reached[limit + 1 + goal] == n:
+            return edits
+    return None
+
+
+def _common_prefix(a: np.ndarray, b: np.ndarray) -> int:
+    done, step = 0, 256
+    while done < len(a):
+        differs = a[done : done + step] != b[done : done + step]
+        if differs[first := differs.argmax()]:
+            return done + first
+        done, step = done + step, 2 * step
+    return len(a)
+
+
+def patience_matches(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
+    """Ascending pairs of positions that hold equal items.
+
+    Items that occur once in both are anchors, of which the longest run in common order is kept.
+    The gaps between them are aligned the same way, as more items are unique there, after equal
+    items next to an anchor have been matched directly.
+    """
+    matches: list[Match] = []
+    gaps = [(0, len(a), 0, len(b))]
+    while gaps:
+        a_low, a_high, b_low, b_high = gaps.pop()
+        while 0 < a_low < a_high and b_low < b_high and a[a_low] == b[b_low]:
+            matches.append((a_low, b_low))
+            a_low, b_low = a_low + 1, b_low + 1
+        while a_low < a_high < len(a) and b_low < b_high and a[a_high - 1] == b[b_high - 1]:
+            a_high, b_high = a_high - 1, b_high - 1
+            matches.append((a_high, b_high))
+        in_a, in_b = _unique_positions(a, a_low, a_high), _unique_positions(b, b_low, b_high)
+        if anchors := _longest_increasing([(i, in_b[x]) for x, i in in_a.items() if x in in_b]):
+            matches += anchors
+            posts = [(a_low - 1, b_low - 1), *anchors, (a_high, b_high)]
+            gaps += [(i + 1, next_i, j + 1, next_j) for (i, j), (next_i, next_j) in pairwise(posts)]
+    return sorted(matches)
+
+
+def _unique_positions(items: Sequence[Hashable], low: int, high: int) -> dict[Hashable, int]:
+    counts = Counter(items[low:high])
+    return {items[i]: i for i in range(low, high) if counts[items[i]] == 1}
+
+
+def _longest_increasing(pairs: list[Match]) -> list[Match]:
+    """Patience sorting: each pile's top is the best end of a run of that length."""
+    tops: list[int] = []
+    chains: list[tuple | None] = [None]
+    for pair in pairs:
+        pile = bisect_left(tops, pair[1])
+        tops[pile : pile + 1] = [pair[1]]
+        chains[pile + 1 : pile + 2] = [(pair, chains[pile])]
+    run, chain = [], chains[-1]
+    while chain:
+        pair, chain = chain
+        run.append(pair)
+    return run[::-1]

@@ -1,0 +1,39 @@
+"""Connected components of a graph that stays on the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from factorloom.llm.frames import stored
+
+_EDGES_PER_TASK = 2_000_000
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of ``(node, other)`` but the roots, the smallest of each.
+
+    In each pass a node hooks on to its smallest neighbour, hands its other small neighbours over to
+    that one, and skips ahead to its grandparent. Only minima and joins are used, so a hub's edges
+    combine before the shuffle or are split by adaptive execution.
+    """
+    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
+    edges = stored(links.where(F.col("node") != F.col("other")).select(*ends))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, edges.count() // _EDGES_PER_TASK)
+    while True:
+        parents = stored(edges.groupBy("node").agg(F.min("root").alias("parent")).coalesce(tasks))
+        handed_over = (
+            edges.join(parents, "node")
+            .where(F.col("root") != F.col("parent"))
+            .select("root", "parent", F.lit(True))
+            .distinct()
+        )
+        skipped = parents.join(parents.toDF("parent", "grandparent"), "parent", "left").select(
+            "node",
+            F.coalesce("grandparent", "parent").alias("root"),
+            F.isnotnull("grandparent").alias("moved"),
+        )
+        edges = stored(skipped.union(handed_over).coalesce(tasks))
+        if edges.where("moved").isEmpty():
+            return edges.drop("moved")

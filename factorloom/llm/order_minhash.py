@@ -1,0 +1,96 @@
+"""Order MinHash (Marçais, DeBlasio, Pandey and Kingsford, 2019) over shingles of words.
+
+Plain MinHash sees a text as a set. Here each shingle is labelled with how often it has occurred
+before, several smallest ones are sampled, and they are hashed in the order in which they stand in
+the text. Two sketches therefore agree only if content, repetition and order all do.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from factorloom.llm.alignment import banded_distance
+from factorloom.llm.tasks import bounds_of, ranges
+from factorloom.llm.words import mix, window_hashes
+from factorloom.operators.vectors import ship_by_value
+
+ship_by_value(__name__)
+
+WORD_TYPE = np.dtype("<u4")
+
+_LARGEST_RANK = (1 << 32) - 1
+
+
+@dataclass(frozen=True)
+class OrderMinHash:
+    """What makes two texts near duplicates, and how they are found.
+
+    Their similarity, one minus the edit distance of their sequences of shingles over the longer
+    one's length, must reach ``threshold``. They are compared if ``agreements`` of their
+    ``sketches`` are equal, each of which samples ``sampled`` shingles. With the defaults, long
+    texts right at the threshold are missed about once in 10,000 times.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    sketches: int = 40
+    sampled: int = 3
+    agreements: int = 3
+
+    def edit_limit(self, shingles: int) -> int:
+        """How many edits the longer text of a pair allows."""
+        return math.floor((1 - self.threshold) * shingles + 1e-9)
+
+    def shingles(self, words: np.ndarray) -> np.ndarray:
+        """The shingles that start at each word, as far as they are complete."""
+        return window_hashes(mix(words.astype(np.uint64)), self.shingle_words)
+
+    def similar(self, a: np.ndarray, b: np.ndarray) -> bool:
+        """Whether two sequences of shingles reach the threshold."""
+        longer = max(len(a), len(b))
+        limit, known = self.edit_limit(longer), np.sort(b)
+        shared = np.count_nonzero(known.take(known.searchsorted(a), mode="clip") == a)
+        return longer - shared <= limit and banded_distance(a, b, limit) is not None
+
+    def sketch(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which texts have a shingle, and a row of sketches for each that has."""
+        sizes = np.diff(bounds) - self.shingle_words + 1
+        sketched = sizes > 0
+        sizes = sizes[sketched]
+        owners = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+        items = with_occurrences(self.shingles(words)[ranges(bounds[:-1][sketched], sizes)], owners)
+        short = items.astype(np.uint32)
+
+        # Only ranks below a text's bar are sorted. It nearly always leaves enough of them.
+        bars = np.minimum(4 * (self.sampled + 1) / sizes, 1) * _LARGEST_RANK
+        bars = np.repeat(bars.astype(np.uint32), sizes)
+        places = np.minimum(np.arange(self.sampled), sizes[:, None] - 1)
+        seeds = mix(np.arange(1, self.sketches + 1, dtype=np.uint64))
+        keys = np.tile(seeds, (len(sizes), 1))
+        for key, multiplier in zip(keys.T, seeds.astype(np.uint32) | 1):
+            ranks = short * multiplier
+            low = np.flatnonzero(ranks <= bars)
+            counts = np.diff(low.searchsorted(bounds_of(sizes)))
+            if (lacking := counts <= places[:, -1]).any():
+                low = np.flatnonzero((ranks <= bars) | np.repeat(lacking, sizes))
+                counts = np.where(lacking, sizes, counts)
+            low = low[np.argsort(owners[low] << 32 | ranks[low])]
+            in_text_order = np.sort(low[bounds_of(counts)[:-1, None] + places])
+            for item in items[in_text_order].T:
+                key[:] = mix(key ^ item)
+        return sketched, keys
+
+
+def with_occurrences(shingles: np.ndarray, owners: np.ndarray | None = None) -> np.ndarray:
+    """Hash each shingle together with the number of its earlier occurrences in the same text."""
+    tagged = shingles if owners is None else shingles + owners
+    order = np.argsort(tagged)
+    repeats = np.flatnonzero(np.diff(tagged[order]) == 0)
+    repeated = np.union1d(order[repeats], order[repeats + 1])
+    repeated = repeated[np.argsort(tagged[repeated], kind="stable")]
+    occurrences = np.zeros(len(shingles), np.uint64)
+    occurrences[repeated] = ranges(0, np.unique(tagged[repeated], return_counts=True)[1])
+    return mix(shingles + occurrences)

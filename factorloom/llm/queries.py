@@ -1,0 +1,127 @@
+"""The corpus operators with their production settings, over a folder of Parquet tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factorloom.llm import licenses, pii
+from factorloom.llm.decontamination import flag_documents
+from factorloom.llm.embedding_duplicates import duplicate_components
+from factorloom.llm.frames import stored
+from factorloom.llm.language import LanguageModel
+from factorloom.llm.near_duplicates import duplicate_classes
+from factorloom.llm.packing import pack, token_pieces
+from factorloom.llm.sharding import assign_shards, links_within_groups
+from factorloom.llm.token_files import read_tokens, write_tokens
+from factorloom.llm.tokens import Vocabulary
+from factorloom.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter, label_by_host_words
+from factorloom.sources.scratch import new_folder
+
+SHARDS = 40
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the corpus tables."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark each document that repeats a benchmark item, word for word or with other values."""
+    return flag_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """List each document's personal data. Counts and digest cover the kinds known by shape alone."""
+    found = table(spark, folder, "documents").select("doc_id", pii.find_spans("text").alias("found"))
+    return found.select(
+        "doc_id",
+        *(
+            F.size(pii.of_kinds("found", kind)).cast("bigint").alias(f"n_{kind}")
+            for kind in pii.SHAPE_KINDS
+        ),
+        F.sha2(pii.as_text(pii.of_kinds("found", *pii.SHAPE_KINDS)), 256).alias("base_sha256"),
+        pii.as_text("found").alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page: by rule, or else by trees that learned what bad hosts look like."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return UrlFilter.fit(label_by_host_words(pages)).judge(pages, URL_RULES).drop("url")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language. A quarter is held out of training, to measure accuracy."""
+    docs = table(spark, folder, "documents")
+    model = LanguageModel.fit(docs.where(~_held_out()))
+    judged = docs.select("doc_id", _held_out().alias("held_out"), model.predict("text").alias("found"))
+    return judged.selectExpr(
+        "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.bits_per_byte"
+    )
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Each piece's place among sequences of 4,096 tokens, with a checksum of its ids."""
+    pieces = token_pieces(docs, Vocabulary.load("word_bpe_49k.json", end_id=1))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into as few training sequences as possible, cutting only overlong ones."""
+    return pack_documents(table(spark, folder, "documents"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings that a chain of cosines of 0.9 or more connects, and keep one of each."""
+    return duplicate_components(table(spark, folder, "embeddings"), threshold=0.9)
+
+
+def token_file_contents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write all documents as binary token files, and describe each one as it is read back."""
+    output = output or new_folder(spark, "tokens")
+    vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=0)
+    write_tokens(table(spark, folder, "documents"), vocabulary, output)
+    return read_tokens(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal the documents into 40 shards of equal row counts, keeping equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    described = stored(
+        table(spark, folder, "documents").select(
+            "doc_id",
+            (F.octet_length(text).cast("bigint") + 16).alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.unhex(F.sha2(text, 256)).alias("content"),
+        )
+    )
+    links = links_within_groups(described, "content")
+    return assign_shards(described.drop("content"), links, SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document's governing licence, if it states any, and the names of all it states."""
+    docs = table(spark, folder, "documents")
+    found = docs.select("doc_id", licenses.find_licenses("text").alias("found"))
+    names = F.array_join(F.array_sort(F.array_distinct("found.license")), ",")
+    return found.withColumn("governing", licenses.governing("found")).select(
+        "doc_id", "governing.*", names.alias("licenses")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document its class of exact and near copies, and mark the one that stays."""
+    return duplicate_classes(table(spark, folder, "documents"))
