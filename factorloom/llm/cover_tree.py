@@ -106,10 +106,9 @@ def linked_nodes(a: CoverTree, b: CoverTree, threshold: float) -> Iterator[tuple
     """
     reach = distance(threshold)
     root = np.zeros(1, int)
-    pending = [(root, root, np.ones((1, 1), bool))]
+    pending = [((root, root), (root, root), np.ones((1, 1), bool))]
     while pending:
-        parents_a, parents_b, undecided = pending.pop()
-        (nodes_a, rows), (nodes_b, columns) = a.descend(parents_a), b.descend(parents_b)
+        (nodes_a, rows), (nodes_b, columns), undecided = pending.pop()
         centres_b = b.units[b.nodes["first"][nodes_b]]
         step = max(_TILE_CELLS // len(nodes_b), 1)
         # With s the sum of reach and radii, "distance <= s" is "cosine + s * s / 2 >= 1". Two
@@ -140,7 +139,7 @@ def linked_nodes(a: CoverTree, b: CoverTree, threshold: float) -> Iterator[tuple
             inner = a.nodes["size"][left] > 1
             for part in ~linked & inner, ~linked & ~inner & ~leaves:
                 if part.any():
-                    pending.append(_rectangle(left[part], right[part]))
+                    pending.append(_children_of(a, b, left[part], right[part]))
 
 
 def _cosines(a: CoverTree, b: CoverTree, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -149,8 +148,10 @@ def _cosines(a: CoverTree, b: CoverTree, left: np.ndarray, right: np.ndarray) ->
     return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
 
 
-def _rectangle(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    (rows, i), (columns, j) = np.unique(left, return_inverse=True), np.unique(right, return_inverse=True)
+def _children_of(a: CoverTree, b: CoverTree, left: np.ndarray, right: np.ndarray) -> tuple:
+    """Both sides one level down, and a matrix that marks the given pairs among their parents."""
+    rows, i = np.unique(left, return_inverse=True)
+    columns, j = np.unique(right, return_inverse=True)
     marked = np.zeros((len(rows), len(columns)), bool)
     marked[i, j] = True
-    return rows, columns, marked
+    return a.descend(rows), b.descend(columns), marked
