@@ -62,7 +62,7 @@ class PanelFlow:
     @cached_property
     def assembled(self) -> DataFrame:
         """All variants of the sample's announced reports, as reported."""
-        return self._assemble(self.amount_tables)
+        return self._assemble(self.amount_tables, self.histories)
 
     @cached_property
     def imputed(self) -> DataFrame:
@@ -70,16 +70,21 @@ class PanelFlow:
         return statements.impute(self.assembled, self.histories)
 
     @cached_property
-    def essential_variants(self) -> DataFrame:
-        """What the factors need of ``assembled``: a condensed form of it, if repeats abound."""
-        if self.longest_history <= self.config.max_group_rows:
-            return self.assembled
-        return self._assemble(statements.condense(self.amount_tables, self.histories))
+    def essential_variants(self) -> tuple[DataFrame, Groups]:
+        """What the factors need of ``assembled``, and how to work through a stock's share of it.
+
+        If repeats abound they are condensed, which usually makes every history short again.
+        """
+        tables, groups, limit = self.amount_tables, self.histories, self.config.max_group_rows
+        if self.longest_history > limit:
+            tables = statements.condense(tables, groups)
+            groups = groups_for(statements.longest_history(tables), limit)
+        return statements.count_variants(self._assemble(tables, groups), groups), groups
 
     @cached_property
     def periods(self) -> DataFrame:
         """One row per stock and period, with lags and the verdict on its publication order."""
-        imputed = statements.impute(self.essential_variants, self.histories)
+        imputed = statements.impute(*self.essential_variants)
         periods = materialize(reports.collapse_variants(imputed))
         lagged = reports.with_lags(periods, reports.period_axis(periods))
         return reports.mark_publication_order(lagged)
@@ -88,7 +93,8 @@ class PanelFlow:
     def published(self) -> DataFrame:
         """Amounts and lags of the reports that count."""
         if self.config.corrected:
-            return reports_as_published(materialize(self.essential_variants), self.histories)
+            variants, groups = self.essential_variants
+            return reports_as_published(materialize(variants), groups)
         return self.periods.where("counts")
 
     @cached_property
@@ -146,9 +152,9 @@ class PanelFlow:
         """The characteristics of each stock-day's newest version. This spares the panel's join."""
         return self.day_values.withColumns(daily.same_day_terms(self.config))
 
-    def _assemble(self, tables: list[DataFrame]) -> DataFrame:
+    def _assemble(self, tables: list[DataFrame], groups: Groups) -> DataFrame:
         in_sample = F.col("period_end").between(self.config.first_period, self.config.last_period)
-        return statements.assemble(self.announced.where(in_sample), tables, self.histories)
+        return statements.assemble(self.announced.where(in_sample), tables, groups)
 
     def _without_warm_up(self, df: DataFrame) -> DataFrame:
         return df.where(F.col("trade_date") >= self.config.first_output_date)

@@ -75,9 +75,13 @@ def fundamental_lags(spark: SparkSession, folder: str, config: PanelConfig = DEF
 def resolve_report_order(
     spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
 ) -> DataFrame:
-    """The reports that count when some are published out of order or on the same day."""
+    """The reports that count when some are published out of order or on the same day.
+
+    ``variant`` is the kept row's number in ``impute_fundamentals``; null if no int can hold it.
+    """
     published = PanelFlow.open(spark, folder, config.in_mode(corrected=False)).published
-    return published.select(*REPORT_KEY, "variant", "announce_date", "previous_date")
+    variant = F.col("n_variants").try_cast("int").alias("variant")
+    return published.select(*REPORT_KEY, variant, "announce_date", "previous_date")
 
 
 def accrual_breakdown(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:

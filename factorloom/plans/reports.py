@@ -44,17 +44,20 @@ CARRIED = [
 
 
 def collapse_variants(imputed: DataFrame, history: Sequence[str] = tuple(STOCK)) -> DataFrame:
-    """One row per period: its last variant, and the means over all variants that lags refer to."""
+    """One row per period: its last variant, and the means over all variants that lags refer to.
+
+    Fills only run forward, so the last of a report's ``n_variants`` is complete if any is.
+    """
     lagged = dict.fromkeys(amount for amount, _ in LAGS.values())
     return imputed.groupBy(*history, "period_end").agg(
-        *last_values(["variant", "announce_date", *AMOUNTS], "variant"),
+        *last_values(["n_variants", "announce_date", *AMOUNTS], "variant"),
         *(weighted_mean(F.col(name), F.col("weight")).alias(f"mean_{name}") for name in lagged),
     )
 
 
 def period_axis(periods: DataFrame) -> DataFrame:
     """Slots of the periods that any stock reports, and of those that any stock has a date for."""
-    return slot_axis(periods, "period_end", period_slot="variant", dated_slot="announce_date")
+    return slot_axis(periods, "period_end", period_slot="n_variants", dated_slot="announce_date")
 
 
 def with_lags(

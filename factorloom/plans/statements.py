@@ -113,6 +113,11 @@ def _number_variants(joined: DataFrame, groups: Groups) -> DataFrame:
     return added.drop(*_EXPORT_ORDER, *_WEIGHTS)
 
 
+def count_variants(variants: DataFrame, groups: Groups) -> DataFrame:
+    """Add the report's ``n_variants``. Unlike ``variant``, it is the same after condensing."""
+    return groups.attach(variants, REPORT_KEY, n_variants=F.sum("weight"))
+
+
 def _without_zeros(rows: DataFrame) -> DataFrame:
     return rows.withColumns({c: zero_to_null(F.col(c)) for c in NEVER_ZERO if c in rows.columns})
 

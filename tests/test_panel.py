@@ -163,11 +163,22 @@ def test_condensing_repeats_keeps_last_values_and_means(spark):
     flow = PanelFlow(made_up.market_data(spark, rows | {ANNOUNCEMENTS: keys}))
     results = []
     for tables in (statements.condense(flow.amount_tables, groups), flow.amount_tables):
-        imputed = statements.impute(statements.assemble(flow.announced, tables, groups), groups)
-        results.append(collapse_variants(imputed).drop("variant").toArrow())
+        variants = statements.assemble(flow.announced, tables, groups)
+        imputed = statements.impute(statements.count_variants(variants, groups), groups)
+        results.append(collapse_variants(imputed).toArrow())
     assert_same_rows(*results)
 
 
+def test_one_heavily_repeated_stock_changes_no_other(spark, odd, tmp_path):
+    rows = made_up.odd_market()
+    for table in AMOUNT_TABLES:
+        rows[table] += [{"stock_id": 999, "period_end": MARCH}] * 16
+    made_up.write_tables(tmp_path, rows)
+    assert PanelFlow.open(spark, str(tmp_path)).longest_history > PanelConfig().max_group_rows
+    resolved = queries.resolve_report_order(spark, str(tmp_path))
+    assert_same_rows(resolved.toArrow(), odd.expected["resolve_report_order"])
+
+
 def test_a_report_repeated_in_every_table_is_not_multiplied_out(flow_of):
     """A thousand rows in each of five tables would make 10**15 variants."""
     repeats = [report(MARCH, total_assets=n, net_profit=n) for n in range(1, 1_001)]
