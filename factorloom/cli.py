@@ -100,7 +100,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over typed tables into OUTPUT/NAME."""
     query = named_queries()[args.name]
-    offered = {"config": args.config, "output": args.output}
+    offered = {"config": args.config, "output": args.output, "stock_ids": args.stocks}
     options = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
     result = create_table(query(spark, args.input, **options), f"{args.output}/{args.name}")
     print(f"{result.count()} rows in {args.output}/{args.name}")
@@ -167,7 +167,9 @@ def _parser() -> argparse.ArgumentParser:
         "--tables", nargs="+", choices=TABLES, default=list(TABLES), help="what it contains"
     )
     command(_load, exports)
-    command(_query, mode, sample).add_argument("name", choices=named_queries(), metavar="NAME")
+    query = command(_query, mode, sample)
+    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.add_argument("--stocks", nargs="+", type=int, help="for stock_return_matrix; default all")
     stream = command(_stream, sample)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the feeds' files arrive")

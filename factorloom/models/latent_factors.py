@@ -21,25 +21,38 @@ ship_by_value(__name__)
 N_FACTORS = 3
 MIN_STOCKS_PER_YEAR = 5
 
-_MAX_SWEEPS = 8
-# Sweeps end once they lower the squared error by less than this share.
+# A year is fitted once a sweep lowers its squared error by less than this share,
 _MIN_GAIN = 2e-3
+# or once that error is less than this share of its squared returns.
+_EXACT_FIT = 1e-9
 
 YearlyFactors = dict[int, np.ndarray]
 
 
-def latent_factors(returns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each stock-year's loadings and fit, and the factor values of each date."""
+def latent_factors(returns: DataFrame, max_sweeps: int = 500) -> tuple[DataFrame, DataFrame]:
+    """Each stock-year's loadings and fit, and the factor values of each date.
+
+    Every year is swept until its own error settles. Needing more than ``max_sweeps`` is an error.
+    """
     vectors = materialize(yearly_vectors(returns, ["ret"]))
     counts = vectors.groupBy("year").count().collect()
     vectors = vectors.where(vectors.year.isin([y for y, n in counts if n >= MIN_STOCKS_PER_YEAR]))
 
-    factors, error = _principal_components(vectors), np.inf
-    for _ in range(_MAX_SWEEPS):
-        basis, previous_error = factors, error
-        factors, error = _sweep(vectors, basis)
-        if error >= (1 - _MIN_GAIN) * previous_error:
+    factors = _principal_components(vectors)
+    basis, unsettled = {}, dict.fromkeys(factors, np.inf)
+    for _ in range(max_sweeps):
+        if not unsettled:
             break
+        basis |= {year: factors[year] for year in unsettled}
+        swept, errors = _sweep(vectors.where(vectors.year.isin(*unsettled)), basis)
+        factors |= swept
+        unsettled = {
+            year: error
+            for year, error in errors.items()
+            if _EXACT_FIT < error < (1 - _MIN_GAIN) * unsettled[year]
+        }
+    if unsettled:
+        raise RuntimeError(f"the latent factors of {sorted(unsettled)} did not converge")
 
     def describe(year: int, returns: np.ndarray) -> np.ndarray:
         loadings = _loadings(returns, basis[year])
@@ -64,22 +77,25 @@ def _principal_components(vectors: DataFrame) -> YearlyFactors:
     return components
 
 
-def _sweep(vectors: DataFrame, basis: YearlyFactors) -> tuple[YearlyFactors, float]:
-    """Fit loadings to ``basis`` and new factors to those loadings; days without returns get NaN."""
+def _sweep(vectors: DataFrame, basis: YearlyFactors) -> tuple[YearlyFactors, dict[int, float]]:
+    """Fit loadings to ``basis`` and new factors to those loadings; days without returns get NaN.
+
+    Also gives the share of each year's squared returns that stays unexplained.
+    """
 
     def day_sums(year: int, returns: np.ndarray) -> np.ndarray:
         gram, moment = _normal_equations(returns.T, _loadings(returns, basis[year]))
         seen, squares = (~np.isnan(returns)).sum(axis=0), np.nansum(returns**2, axis=0)
         return np.column_stack([seen, squares, moment, gram.reshape(DAYS_IN_YEAR, -1)])
 
-    factors, error = {}, 0.0
+    factors, errors = {}, {}
     for year, flat in sum_vectors(vectors, "year", DAYS_IN_YEAR, day_sums).items():
         days = flat.reshape(DAYS_IN_YEAR, -1)
         seen, squares, moment, gram = np.hsplit(days, [1, 2, 2 + N_FACTORS])
         fitted = _solve(gram.reshape(-1, N_FACTORS, N_FACTORS), moment)
         factors[year] = np.where(seen > 0, fitted, np.nan)
-        error += squares.sum() - np.vdot(fitted, moment)
-    return factors, error
+        errors[year] = 1 - np.vdot(fitted, moment) / squares.sum() if squares.any() else 0.0
+    return factors, errors
 
 
 def _loadings(returns: np.ndarray, factors: np.ndarray) -> np.ndarray:

@@ -14,22 +14,30 @@ ship_by_value(__name__)
 # Residuals beyond this size count linearly instead of quadratically.
 HUBER_LIMIT = 0.02
 
-_MAX_STEPS = 1_000
 _FLAT_GRADIENT = 1e-13
 _LEAST_DAMPING = 1e-9
 
 
-def huber_betas(returns: DataFrame, market: DataFrame, limit: float = HUBER_LIMIT) -> DataFrame:
-    """Per stock and year, the ``alpha`` and ``beta`` against the value-weighted market."""
+def huber_betas(
+    returns: DataFrame, market: DataFrame, limit: float = HUBER_LIMIT, max_steps: int = 1_000
+) -> DataFrame:
+    """Per stock and year, the ``alpha`` and ``beta`` against the value-weighted market.
+
+    A fit that has not reached its minimum after ``max_steps`` fails the job.
+    """
     days = returns.join(F.broadcast(market), "trade_date")
     moved = F.array_min("cells.weighted_ret") < F.array_max("cells.weighted_ret")
     vectors = yearly_vectors(days, ["weighted_ret", "ret"]).where(moved)
     return map_vectors(
-        vectors, "year", DAYS_IN_YEAR, lambda _, x, y: _fit(x, y, limit), ["alpha", "beta"]
+        vectors,
+        "year",
+        DAYS_IN_YEAR,
+        lambda _, x, y: _fit(x, y, limit, max_steps),
+        ["alpha", "beta"],
     )
 
 
-def _fit(x: np.ndarray, y: np.ndarray, limit: float) -> np.ndarray:
+def _fit(x: np.ndarray, y: np.ndarray, limit: float, max_steps: int) -> np.ndarray:
     """Minimize the loss of every row at once, by damped Newton steps from the least-squares line.
 
     Outliers have no curvature. Lending them all of their reweighting weight gives a step that is
@@ -44,7 +52,7 @@ def _fit(x: np.ndarray, y: np.ndarray, limit: float) -> np.ndarray:
     line = np.einsum("rkd,rd->rk", design, y) / n[:, None]
     damping = np.full(len(x), 1e-3)
     rows = np.arange(len(x))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         terms = design[rows]
         error = y[rows] - np.einsum("rk,rkd->rd", line[rows], terms)
         gradient = np.einsum("rkd,rd->rk", terms, np.clip(error, -limit, limit))
@@ -60,6 +68,8 @@ def _fit(x: np.ndarray, y: np.ndarray, limit: float) -> np.ndarray:
         rows = rows[np.abs(gradient).max(axis=1) > _FLAT_GRADIENT * limit * n[rows]]
         if not rows.size:
             break
+    else:
+        raise RuntimeError(f"{rows.size} robust betas did not converge in {max_steps} steps")
     beta = line[:, 1] / spread
     return np.column_stack([line[:, 0] - beta * centre, beta])
 

@@ -20,11 +20,14 @@ def return_grid(stock_days: DataFrame, axis: DataFrame) -> DataFrame:
     )
 
 
-def most_traded(trades: DataFrame, n: int) -> list[int]:
-    """The codes, in ascending order, of the ``n`` stocks with the largest total traded value."""
-    days = trades.groupBy(*STOCK_DAY).agg(F.avg("traded_value").alias("value"))
-    totals = days.groupBy(*STOCK).agg(F.sum("value").alias("value"))
-    return sorted(row.stock_id for row in totals.orderBy(F.desc("value"), *STOCK).take(n))
+def all_stocks(trades: DataFrame) -> list[int]:
+    """The ascending codes of all stocks with a return; an error if a matrix cannot be that wide."""
+    setting = "spark.sql.pivotMaxValues"
+    widest = int(trades.sparkSession.conf.get(setting))
+    stocks = trades.where(F.isnotnull("ret")).select(*STOCK).distinct().take(widest + 1)
+    if len(stocks) > widest:
+        raise ValueError(f"over {widest} stocks have returns: request some, or raise {setting}")
+    return sorted(row.stock_id for row in stocks)
 
 
 def stock_matrix(trades: DataFrame, axis: DataFrame, stock_ids: Sequence[int]) -> DataFrame:

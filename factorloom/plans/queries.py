@@ -23,8 +23,6 @@ from factorloom.sources.schemas import (
     TRADE_VERSION,
 )
 
-DEFAULT_MATRIX_STOCKS = 100
-
 
 def trading_calendar(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """The numbered trading days, with how many markets are open on each."""
@@ -150,10 +148,10 @@ def stock_return_matrix(
     config: PanelConfig = DEFAULT,
     stock_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """A date by stock matrix of returns; without a request, of the hundred most traded stocks."""
+    """A date by stock matrix of returns; without a request, of all stocks that have any."""
     flow = PanelFlow.open(spark, folder, config)
     if stock_ids is None:
-        stock_ids = matrices.most_traded(flow.trades, DEFAULT_MATRIX_STOCKS)
+        stock_ids = matrices.all_stocks(flow.trades)
     return matrices.stock_matrix(flow.trades, flow.trade_axis, stock_ids).orderBy("trade_date")
 
 

@@ -7,10 +7,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from factorloom.models import forecasts, queries
 from factorloom.models.fixed_effects import two_way_slopes
+from factorloom.models.latent_factors import latent_factors
 from factorloom.models.robust_beta import huber_betas
 from factorloom.models.styles import STYLE_FEATURES, principal_components
 from factorloom.operators.clustering import k_means
@@ -234,6 +236,14 @@ def test_latent_factors_fit_better_than_the_zero_filled_components(market, tmp_p
         assert stocks.residual_ss.sum() <= np.nansum((matrix - u[:, :3] * s[:3] @ vt[:3]) ** 2)
 
 
+def test_unfinished_fits_are_errors(odd):
+    flow = odd.flow()
+    with pytest.raises(RuntimeError, match="did not converge"):
+        latent_factors(flow.returns, max_sweeps=1)
+    with pytest.raises(PythonException, match="did not converge"):
+        huber_betas(flow.returns, flow.market, max_steps=1).collect()
+
+
 def true_peers(vectors):
     unit = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
     similarities = (unit @ unit.T).round(13)

@@ -207,6 +207,16 @@ def test_the_return_matrix_is_the_dense_grid_turned_wide(odd):
         pd.testing.assert_frame_equal(matrix, expected, check_names=False)
 
 
+def test_the_return_matrix_loses_no_stock(spark, tmp_path):
+    trades = [made_up.trade(stock, DAYS[0], ret=stock / 1_000) for stock in range(150)]
+    made_up.write_tables(tmp_path, {MARKET_CALENDAR: made_up.calendar(DAYS), DAILY_TRADES: trades})
+    (row,) = queries.stock_return_matrix(spark, str(tmp_path)).collect()
+    assert list(row[1:]) == [trade["ret"] for trade in trades]
+    with settings_applied(spark, {"spark.sql.pivotMaxValues": "149"}):
+        with pytest.raises(ValueError, match="request some"):
+            queries.stock_return_matrix(spark, str(tmp_path))
+
+
 def plan_of(df, capsys):
     df.explain("formatted")
     return capsys.readouterr().out
