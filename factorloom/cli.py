@@ -15,6 +15,7 @@ from factorloom.config import DEFAULT, PanelConfig
 from factorloom.jobs import queries as job_queries
 from factorloom.jobs.backfill import Backfill
 from factorloom.jobs.build import build_panel
+from factorloom.jobs.ingest import load_downloads
 from factorloom.jobs.refresh import StoredPanel
 from factorloom.models import queries as model_queries
 from factorloom.plans import queries as plan_queries
@@ -25,7 +26,7 @@ from factorloom.research import queries as research_queries
 from factorloom.session import build_session
 from factorloom.sources.exports import ExportError, read_exports
 from factorloom.sources.market_data import MarketData
-from factorloom.sources.schemas import PANEL_INPUTS
+from factorloom.sources.schemas import PANEL_INPUTS, RISK_FREE_RATES
 from factorloom.sources.sinks import create_table, write_tables
 from factorloom.streaming import reports, trades
 from factorloom.streaming.base import with_feeds
@@ -33,6 +34,7 @@ from factorloom.streaming.base import with_feeds
 Query = Callable[[SparkSession, str], DataFrame]
 
 TABLES = {table.name: table for table in PANEL_INPUTS}
+LOADABLE = {**TABLES, RISK_FREE_RATES.name: RISK_FREE_RATES}
 STREAMS = {
     "trade_ingest": trades.TradeIngest,
     "market_totals": trades.MarketTotals,
@@ -92,9 +94,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Convert raw exports into the typed tables that queries and streams read."""
-    write_tables(read_exports(spark, args.input, dict(args.location)), PANEL_INPUTS, args.output)
-    print(f"{len(PANEL_INPUTS)} tables in {args.output}")
+    """Convert raw exports and downloads into the typed tables that queries and streams read."""
+    tables = [LOADABLE[name] for name in args.tables]
+    write_tables(read_exports(spark, args.input, dict(args.location), tables), tables, args.output)
+    print(f"{len(tables)} tables in {args.output}")
+    if args.downloads:
+        files = load_downloads(spark, f"{args.input}/{args.downloads}", args.output)
+        print(f"{files.count()} downloads in {args.output}")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,8 +131,8 @@ def _config(args: argparse.Namespace) -> PanelConfig:
 
 def _location(text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
-    if table not in TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(TABLES)}")
+    if table not in LOADABLE or not path:
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(LOADABLE)}")
     return table, path
 
 
@@ -166,7 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--tables", nargs="+", choices=TABLES, default=list(TABLES), help="what it contains"
     )
-    command(_load, exports)
+    load = command(_load, exports)
+    load.add_argument(
+        "--tables", nargs="*", choices=LOADABLE, default=list(TABLES), help="default: the panel's"
+    )
+    load.add_argument("--downloads", help="folder within INPUT with files such as income/a (1).csv")
     query = command(_query, mode, sample)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--stocks", nargs="+", type=int, help="for stock_return_matrix; default all")

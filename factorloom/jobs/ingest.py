@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.sources import downloads
 from factorloom.sources.downloads import EVIDENCE, LINE
+from factorloom.sources.schemas import DOWNLOADS
 from factorloom.sources.scratch import materialize
-from factorloom.sources.sinks import create_table
+from factorloom.sources.sinks import create_table, replace_table
+
+
+def load_downloads(spark: SparkSession, root: str, tables: str) -> DataFrame:
+    """Collect the CSV files under ``root`` into the folder of typed ``tables``, replacing any."""
+    files = downloads.read_downloads(spark, root)
+    return replace_table(files, f"{tables}/{DOWNLOADS.name}.parquet")
 
 
 def ingest_income(files: DataFrame, output: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom.config import PanelConfig
 from factorloom.functions import formulas
+from factorloom.functions.names import quoted
 from factorloom.functions.numeric import snap_zero
 from factorloom.operators.axis import with_slots
 from factorloom.operators.groups import forward_fill
@@ -112,8 +113,7 @@ def panel_rows(trades: DataFrame, shared: DataFrame, config: PanelConfig) -> Dat
     """Give every trade row, repeats included, its stock-day's ``shared`` values and its own ratios.
 
     The date in the join key spreads a busy stock over all tasks, and adaptive execution splits a
-    single overfull day. The year leads the key so that the joined rows are already in the order in
-    which the panel is stored.
+    single overfull day.
     """
     joined = trades.join(shared, ["year", *STOCK_DAY], "left")
-    return joined.withColumns(same_day_terms(config)).select(*trades.columns, *DERIVED)
+    return joined.withColumns(same_day_terms(config)).select(*quoted(trades.columns), *DERIVED)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from factorloom.config import PanelConfig
 from factorloom.functions import formulas
+from factorloom.functions.names import quoted
 from factorloom.functions.numeric import finite, snap_zero
 from factorloom.operators.axis import slot_axis
 from factorloom.operators.dedupe import last_values
@@ -27,7 +28,7 @@ def tidy(trades: DataFrame, calendar: DataFrame, config: PanelConfig) -> DataFra
     """The rows of the sample years that fall on trading days, repeats included, with their year."""
     open_days = F.broadcast(calendar.select("trade_date"))
     usable = trades.where(in_sample(config)).join(open_days, "trade_date", "left_semi")
-    return usable.select(*trades.columns, F.year("trade_date").alias("year"))
+    return usable.select(*quoted(trades.columns), F.year("trade_date").alias("year"))
 
 
 def _series() -> dict[str, Column]:

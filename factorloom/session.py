@@ -15,6 +15,8 @@ Result = TypeVar("Result")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark removes a checkpoint that it made once no frame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even if that costs the following step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows are narrow and windows are costly, so even a small partition is worth a task.

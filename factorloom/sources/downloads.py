@@ -6,9 +6,10 @@ split here with column expressions. Every line is kept, with the reason if it ca
 
 from __future__ import annotations
 
+import urllib.parse
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.parsing import (
@@ -18,12 +19,44 @@ from factorloom.functions.parsing import (
     parse_stock_code,
     unquote,
 )
+from factorloom.sources.exports import ExportError
+from factorloom.sources.files import Folder
 from factorloom.sources.schemas import REPORT_KEY
+from factorloom.sources.scratch import local_frame
 
 LINE = ["file_id", "line_no"]
 EVIDENCE = ["file_name", "raw_text"]
 
 
+def read_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each file under ``root`` that ends in .csv, with its content unchanged.
+
+    ``dataset`` is the first folder of its relative ``file_name``. ``file_id`` is the number that a
+    browser puts in parentheses, or 0 for a file without one; it must not repeat within a dataset.
+    """
+    found = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    prefix = len(Folder(spark, root).location) + 1
+    filled = found.select(
+        F.substr("path", F.lit(prefix + 1)).alias("file_name"),
+        F.col("content").cast("string").alias("csv_text"),
+        F.col("length").alias("n_bytes"),
+    )
+    # Spark lists empty files, but gives no rows for them.
+    paths = (urllib.parse.unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles())
+    listed = local_frame(spark, [(path[prefix:], "", 0) for path in paths], filled.schema.toDDL())
+    number = F.regexp_extract("file_name", r"\((\d+)\)[^/(]*\z", 1).try_cast("bigint")
+    files = filled.union(listed.join(filled, "file_name", "left_anti")).select(
+        F.coalesce(number, F.lit(0)).alias("file_id"),
+        "file_name",
+        F.substring_index("file_name", "/", 1).alias("dataset"),
+        "csv_text",
+        "n_bytes",
+    )
+    if twin := files.groupBy("dataset", "file_id").count().where("count > 1").first():
+        raise ExportError(f"several {twin.dataset} downloads have the number {twin.file_id}")
+    return files
+
+
 def split_lines(downloads: DataFrame, dataset: str, columns: Sequence[str]) -> DataFrame:
     """One row per non-empty line below a header, with the text of the named columns."""
     text = F.regexp_replace("csv_text", "\\A\ufeff", "")

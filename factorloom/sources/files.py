@@ -1,13 +1,25 @@
-"""Small control files, on whatever file system Spark itself can reach."""
+"""Direct access to files, on whatever file system the cluster uses."""
 
 from __future__ import annotations
 
 import json
 import uuid
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+from factorloom.operators.vectors import ship_by_value
+
+ship_by_value(__name__)
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """How a Python task reaches an absolute path or URI that is spelled the way Hadoop does."""
+    uri = f"file:{path}" if path.startswith("/") else path.replace("s3a://", "s3://", 1)
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
+
 
 class Folder:
     """A folder of JSON records, each of which appears complete or not at all."""
@@ -17,6 +29,11 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The folder's full path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def __contains__(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 

@@ -133,6 +133,14 @@ MARKET_CALENDAR = Table(
         Field("state", "state", "string"),
     ),
 )
+RISK_FREE_RATES = Table(
+    "risk_free_rates",
+    (
+        Field("seq", "seq", "bigint", key=True),
+        Field("ratedt", "day", "date", key=True),
+        Field("dayrate", "rate", "double"),
+    ),
+)
 DOWNLOADS = Table(
     "csv_exports",
     (

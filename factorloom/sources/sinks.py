@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from factorloom.functions.names import quoted
 from factorloom.sources.market_data import MarketData
 from factorloom.sources.schemas import STOCK_DAY, Table
 
@@ -24,7 +25,8 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 def read_back(written: DataFrame, path: str) -> DataFrame:
     """The rows stored at ``path``, with the columns of the frame that was written there."""
-    return written.sparkSession.read.schema(written.schema).parquet(path).select(*written.columns)
+    stored = written.sparkSession.read.schema(written.schema).parquet(path)
+    return stored.select(*quoted(written.columns))
 
 
 def write_tables(data: MarketData, tables: Iterable[Table], folder: str) -> None:
@@ -36,9 +38,10 @@ def write_tables(data: MarketData, tables: Iterable[Table], folder: str) -> None
 
 
 def panel_writer(panel: DataFrame, keep_other_years: bool = False) -> DataFrameWriter:
-    """A writer for one folder per year, each file sorted by stock and date."""
+    """A writer for one folder per year, each file a range of stocks sorted by stock and date."""
     return (
-        panel.sortWithinPartitions("year", *STOCK_DAY)
+        panel.repartitionByRange("year", *STOCK_DAY)
+        .sortWithinPartitions("year", *STOCK_DAY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_years else "static")
         .partitionBy("year")

@@ -58,6 +58,8 @@ class Market:
 
 @pytest.fixture(scope="session")
 def vendor(spark: SparkSession) -> Market:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return Market(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

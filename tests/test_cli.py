@@ -64,6 +64,53 @@ def test_loaded_tables_feed_queries_and_streams(run, tmp_path):
     assert pd.read_parquet(stored).n_rows.sum() == len(DAYS)
 
 
+def test_the_matrix_takes_a_request(run, tmp_path):
+    run("load", "exports", "tables", *RENAMED, "--tables", "daily_trades", "market_calendar")
+    run("query", "tables", "out", "stock_return_matrix", *SAMPLE, "--stocks", "7", "1")
+    matrix = pd.read_parquet(tmp_path / "out" / "stock_return_matrix")
+    assert list(matrix) == ["trade_date", "stock_7", "stock_1"]
+
+
+def test_a_folder_of_downloads_reaches_the_parsing_jobs(run, tmp_path):
+    texts = {
+        "income/下载 100%.csv": "\ufeffStkcd,Accper,Typrep,B002000000\r\n1,2030-03-31,A,5\r\n\r\n",
+        "income/old (9)/下载+ (2).csv": "",
+        "announcements/a (2).csv": " Stkcd\n",
+    }
+    for name, text in {**texts, "income/a (3).csv.bak": "x"}.items():
+        (tmp_path / "raw files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw files" / name).write_bytes(text.encode())
+    for _ in range(2):
+        run("load", "raw files", "tables", "--tables", "--downloads", ".")
+    files = pd.read_parquet(tmp_path / "tables" / "csv_exports.parquet").sort_values("file_name")
+    assert dict(zip(files.file_name, files.csv_text)) == texts and list(files.file_id) == [2, 2, 0]
+    run("query", "tables", "out", "ingest_income_csv")
+    assert pd.read_parquet(tmp_path / "out" / "income").net_profit.tolist() == [5]
+
+    (tmp_path / "raw files" / "income" / "twin (2).csv").write_text("x")
+    with pytest.raises(SystemExit, match="1"):
+        run("load", "raw files", "tables", "--tables", "--downloads", ".")
+
+
+@pytest.mark.parametrize("command", ["build", "backfill", "refresh"])
+def test_extra_trade_columns_pass_through_under_any_name(spark, run, tmp_path, command):
+    kept = ["Feed.hour 时", "a`b", "trade_month", "day_ret", "is_open", "part", "stale_from"]
+    stored = {name: name for name in kept}
+    stored |= {"Month": "trade_month_", "Turnover": "trade_turnover", "RET": "trade_ret"}
+    file = tmp_path / "exports" / "daily_trades" / "first.pq"
+    pd.read_parquet(file).assign(**{name: name for name in stored}).to_parquet(file)
+    if command == "refresh":
+        for delivery in ("one", "two"):
+            run(command, "exports", "out", "--delivery", delivery, *SAMPLE, *RENAMED)
+        panel = StoredPanel(spark, str(tmp_path / "out"), PanelConfig(last_year=2030))
+        panel = panel.read().toArrow().to_pandas().drop_duplicates()
+    else:
+        run(command, "exports", "out", *SAMPLE, *RENAMED)
+        panel = pd.read_parquet(tmp_path / "out" / "panel")
+    assert len(panel) == len(DAYS) and set(panel.ret) == {0.01} and set(panel.turnover) == {0.4}
+    assert all(panel[column].dropna().tolist() == [name] * 100 for name, column in stored.items())
+
+
 def test_a_faulty_export_ends_with_a_plain_message(run, tmp_path, capsys):
     (tmp_path / "exports" / "announcements.csv").write_text("Stkcd,Accper\n")
     with pytest.raises(SystemExit, match="1"):

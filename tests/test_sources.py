@@ -116,6 +116,27 @@ def test_trade_files_may_disagree_on_types(spark, tmp_path):
     assert sorted(rows.collect()) == [(stock, day) for stock in (1, 2, 3, 4)]
 
 
+def test_the_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path):
+    day, context, jobs = date(2020, 1, 2), spark.sparkContext, []
+    write_parquet(tmp_path / "odd 100%.pq", Stkcd=["01", "02"], Trddt=[day] * 2, **PRICES)
+    for count in (40, 120):
+        for number in range(count):
+            write_parquet(tmp_path / f"{number}.pq", Stkcd=[3, 4], Trddt=[day] * 2, **PRICES)
+        context.setLocalProperty("spark.jobGroup.id", f"{count} files")
+        trades = read_trades(spark, str(tmp_path))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert trades.count() == 2 * count + 2
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{count} files")))
+    assert 0 < jobs[1] <= jobs[0] < 15
+
+
+def test_an_export_is_not_parsed_again_when_it_is_used(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Stkcd,Accper,F020101\n1,2020-03-31,5\n")
+    rows = read_csv(spark, str(tmp_path), DISCLOSED_INDICATORS)
+    (tmp_path / "a.csv").write_text("")
+    assert rows.first().nonrecurring == 5 and not rows.inputFiles()
+
+
 def test_date_filters_reach_the_trade_files(spark, tmp_path, capsys):
     write_parquet(tmp_path / "t.pq", Stkcd=[3, 4], Trddt=[date(2020, 1, 2)] * 2, **PRICES)
     read_trades(spark, str(tmp_path)).where("trade_date > '2021-01-01'").explain("formatted")
