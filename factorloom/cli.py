@@ -16,7 +16,7 @@ from factorloom.jobs import queries as job_queries
 from factorloom.jobs.backfill import Backfill
 from factorloom.jobs.build import build_panel
 from factorloom.jobs.ingest import load_downloads
-from factorloom.jobs.refresh import StoredPanel
+from factorloom.jobs.refresh import STOCK_BUCKETS, StoredPanel
 from factorloom.models import queries as model_queries
 from factorloom.plans import queries as plan_queries
 from factorloom.plans import series
@@ -29,7 +29,7 @@ from factorloom.sources.market_data import MarketData
 from factorloom.sources.schemas import PANEL_INPUTS, RISK_FREE_RATES
 from factorloom.sources.sinks import create_table, write_tables
 from factorloom.streaming import reports, trades
-from factorloom.streaming.base import with_feeds
+from factorloom.streaming.base import StreamLayout, with_feeds
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -87,7 +87,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a delivery of raw exports into the panel stored under OUTPUT."""
     tables = [TABLES[name] for name in args.tables]
-    panel = StoredPanel(spark, args.output, args.config)
+    panel = StoredPanel(spark, args.output, args.config, args.buckets)
     delivery = read_exports(spark, args.input, dict(args.location), tables, panel.last_seq())
     panel.apply(args.delivery, delivery)
     print(f"{panel.read().count()} rows after delivery {args.delivery}")
@@ -117,7 +117,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     kind = STREAMS[args.name]
     inboxes = {table: f"{args.inbox}/{table.name}" for table in kind.feeds}
     data = with_feeds(spark, MarketData.from_tables(spark, args.input), inboxes)
-    job = kind(spark, data, args.output, args.config)
+    layout = StreamLayout(args.span, args.state_partitions, tuple(args.busy_stocks), args.spread)
+    job = kind(spark, data, args.output, args.config, layout)
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -172,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--tables", nargs="+", choices=TABLES, default=list(TABLES), help="what it contains"
     )
+    refresh.add_argument("--buckets", type=int, default=STOCK_BUCKETS, help="of stocks, per year")
     load = command(_load, exports)
     load.add_argument(
         "--tables", nargs="*", choices=LOADABLE, default=list(TABLES), help="default: the panel's"
@@ -184,6 +186,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the feeds' files arrive")
     stream.add_argument("--every", help="poll interval such as '1 minute'; default: catch up once")
+    usual = StreamLayout()
+    stream.add_argument("--span", default=usual.span, help="dates per partition, such as yyyy-MM")
+    stream.add_argument("--state-partitions", type=int, help="default: the shuffle partitions")
+    stream.add_argument("--busy-stocks", nargs="+", type=int, default=(), help="to spread out")
+    stream.add_argument("--spread", type=int, default=usual.spread, help="for the busy stocks")
     return parser
 
 

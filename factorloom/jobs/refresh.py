@@ -7,22 +7,24 @@ ever look back, so each stock has a first *stale* day before which nothing chang
 * the effective dates of its reports that appeared, changed or vanished, and
 * the dates that became slots, which shift the windows of all stocks.
 
-Only rows from that day on are recomputed, and only the years that hold such rows are rewritten.
+Only rows from that day on are recomputed. The panel is stored in *cells* of one year and one bucket
+of stocks, and only cells with such rows, or with the days just before them, are read or rewritten.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.config import DEFAULT, PanelConfig
+from factorloom.functions.names import unused_name
 from factorloom.operators.axis import slot_axis
 from factorloom.operators.reshape import union_all
 from factorloom.plans import daily, trades
-from factorloom.plans.calendar import with_open_flag
 from factorloom.plans.flow import PanelFlow
 from factorloom.session import run_together
 from factorloom.sources.market_data import MarketData
@@ -36,21 +38,35 @@ from factorloom.sources.schemas import (
 from factorloom.sources.scratch import join_side
 from factorloom.sources.store import Snapshot, TableStore
 
+STOCK_BUCKETS = 16
+
 _ARCHIVED = (*REPORT_TABLES, MARKET_CALENDAR)
 _log = logging.getLogger(__name__)
 
 
 class StoredPanel:
-    """A panel under ``root``, with the warm-up years, reports and axis that updating it needs."""
-
-    def __init__(self, spark: SparkSession, root: str, config: PanelConfig = DEFAULT) -> None:
+    """A panel under ``root``, with the warm-up years, reports and axis that updating it needs.
+
+    The first delivery fixes the number of ``buckets``. More of them make a late row cheaper.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        config: PanelConfig = DEFAULT,
+        buckets: int = STOCK_BUCKETS,
+    ) -> None:
         self._spark = spark
         self._store = TableStore(spark, root)
         self._config = config
+        self._buckets = buckets
 
     def read(self) -> DataFrame:
         """The rows of the output years."""
-        return self._store.current().read("panel", self._config.output_years)
+        stored, years = self._store.current(), self._config.output_years
+        cells = [cell for cell, (year, _) in _cells(stored).items() if year in years]
+        return stored.read("panel", cells)
 
     def last_seq(self) -> int:
         """The highest ``seq`` of any report row so far; a later restatement needs a higher one."""
@@ -66,6 +82,7 @@ class StoredPanel:
             return
         with self._store.update(delivery_id) as update:
             update.require("config", self._config.fingerprint)
+            update.require("buckets", str(self._buckets))
             side_rows = [delivery[t].withColumn("table", F.lit(t.name)) for t in _ARCHIVED]
             archive_grew = update.append("archive", union_all(side_rows), F.col("table"))
             flow = self._flow(update, delivery[DAILY_TRADES])
@@ -80,10 +97,16 @@ class StoredPanel:
 
             reports, axis = update.read("reports"), update.read("axis")
             if "panel" in before:
-                rows = self._refreshed_years(before, flow.trades, reports, axis)
+                rows = self._refreshed_cells(before, flow.trades, reports, axis)
             else:
                 rows = self._panel_rows(flow.trades, flow.trades, reports, axis)
-            update.replace("panel", rows.sortWithinPartitions("year", *STOCK_DAY), F.col("year"))
+            cell = F.concat_ws("-", "year", self._bucket())
+            written = update.replace("panel", rows, cell, STOCK_DAY)
+            report_days = written.where("effective_date = trade_date").select(*STOCK_DAY)
+            update.append("report_days", report_days, self._bucket(), combine=_distinct)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("stock_id"), F.lit(self._buckets))
 
     def _flow(self, stored: Snapshot, new_trades: DataFrame) -> PanelFlow:
         """The flow over all reports so far, but only the trades that the panel still lacks."""
@@ -95,35 +118,42 @@ class StoredPanel:
     def _on_closed_days(self, flow: PanelFlow) -> DataFrame:
         """The trades to park until a later calendar, perhaps, opens their day."""
         offered = flow.data[DAILY_TRADES].where(trades.in_sample(self._config))
-        return with_open_flag(offered, flow.calendar).where(~F.col("is_open")).drop("is_open")
+        open_days = F.broadcast(flow.calendar)
+        return offered.join(open_days, offered.trade_date == open_days.trade_date, "left_anti")
 
-    def _refreshed_years(
+    def _refreshed_cells(
         self, before: Snapshot, new_trades: DataFrame, reports: DataFrame, axis: DataFrame
     ) -> DataFrame:
-        """All rows of the years from the first stale day on."""
-        config, day = self._config, F.col("trade_date")
+        """For each bucket with a stale stock, all rows of the years from its first stale day on."""
         old_slots, new_slots = _slot_dates(before.read("axis")), _slot_dates(axis)
         shifted_on = _first_new_slot(old_slots, new_slots)
-        lookback = _longest_span(new_slots, config.longest_reach)
-        stale = join_side(_first_stale_days(new_trades, before.read("reports"), reports))
-        stale_from = F.least("stale_from", F.lit(shifted_on).cast("date"))
-        first_day = stale.agg(F.min(stale_from)).first()[0]
-        _log.info("first stale day: %s; first new slot: %s", first_day, shifted_on)
-        if first_day is None:
-            return before.read("panel", [])
-
-        years = range((first_day - lookback).year, config.last_year + 1)
-        stored = before.read("panel", years)
-        marked = stored.join(stale, STOCK, "left")
+        lookback = _longest_span(new_slots, self._config.longest_reach)
+        mark = unused_name("stale_from", before.read("panel", []).columns)
+        stale = _first_stale_days(new_trades, before.read("reports"), reports)
+        stale = join_side(stale.toDF(*STOCK, mark))
+        day, stale_from = F.col("trade_date"), F.least(mark, F.lit(shifted_on).cast("date"))
+
+        first_days = dict.fromkeys(range(self._buckets) if shifted_on else (), shifted_on)
+        first_days |= dict(stale.groupBy(self._bucket()).agg(F.min(stale_from)).collect())
+        _log.info("stale buckets: %d; first new slot: %s", len(first_days), shifted_on)
+
+        def stored_from(starts: Mapping[int, date]) -> DataFrame:
+            cells = [
+                cell
+                for cell, (year, bucket) in _cells(before).items()
+                if bucket in starts and year >= starts[bucket].year
+            ]
+            return before.read("panel", cells).join(stale, STOCK, "left")
+
         is_stale = F.coalesce(day >= stale_from, F.lit(False))
-        unchanged = marked.where((F.col("year") >= first_day.year) & ~is_stale).drop("stale_from")
-        recent = marked.where(day >= stale_from - lookback.days)
+        unchanged = stored_from(first_days).where(~is_stale).drop(mark)
+        recent = stored_from({bucket: first - lookback for bucket, first in first_days.items()})
         redone, history = (
-            union_all([new_trades, rows.drop("stale_from", *daily.DERIVED)])
-            for rows in (recent.where(is_stale), recent)
+            union_all([new_trades, recent.where(wanted).drop(mark, *daily.DERIVED)])
+            for wanted in (is_stale, day >= stale_from - lookback.days)
         )
         # However long ago a report was picked up, its values are still carried.
-        report_days = before.read("panel").where(F.col("effective_date") == day).select(*STOCK_DAY)
+        report_days = before.read("report_days", first_days)
         fresh = self._panel_rows(redone, union_all([history, report_days]), reports, axis)
         return union_all([fresh, unchanged])
 
@@ -134,6 +164,15 @@ class StoredPanel:
         return daily.panel_rows(rows, daily.shared_values(days, self._config), self._config)
 
 
+def _cells(stored: Snapshot) -> dict[str, tuple[int, ...]]:
+    """The year and the bucket of each stored cell."""
+    return {cell: tuple(map(int, cell.split("-"))) for cell in stored.partitions("panel")}
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def _extended(axis: DataFrame, addition: DataFrame) -> DataFrame:
     slots = {name: name for name in axis.columns if name != "trade_date"}
     return slot_axis(axis.unionByName(addition), "trade_date", **slots)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.config import DEFAULT, PanelConfig
+from factorloom.jobs.upserts import BY_YEAR
 from factorloom.plans.flow import PanelFlow
 from factorloom.session import settings_applied
 from factorloom.sources.market_data import MarketData
@@ -18,14 +19,25 @@ from factorloom.sources.schemas import Table
 from factorloom.sources.scratch import local_frame
 from factorloom.sources.store import Snapshot, TableStore, Update
 
-_STOCK_BUCKETS = 8
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _log = logging.getLogger(__name__)
 
 
-def stock_bucket() -> Column:
-    """The partition of a table with one row per stock. A batch rewrites only those it touches."""
-    return F.pmod(F.xxhash64("stock_id"), F.lit(_STOCK_BUCKETS))
+@dataclass(frozen=True)
+class StreamLayout:
+    """How a job lays out its tables and state. A job keeps the layout of its first start.
+
+    Attributes:
+        span: The trade dates that share a partition, as a date pattern such as yyyy or yyyy-MM-dd.
+        state_partitions: The partitions of Spark's state; by default the session's for shuffles.
+        busy_stocks: Stocks with so many rows per report that matching them must be spread out.
+        spread: Such a report is matched in ``spread`` squared cells, with each row in ``spread``.
+    """
+
+    span: str = BY_YEAR
+    state_partitions: int | None = None
+    busy_stocks: tuple[int, ...] = ()
+    spread: int = 16
 
 
 def with_feeds(
@@ -66,8 +78,10 @@ class StreamJob(ABC):
         data: MarketData,
         folder: str,
         config: PanelConfig = DEFAULT,
+        layout: StreamLayout = StreamLayout(),
     ) -> None:
         self.flow = PanelFlow(data, config)
+        self.layout = layout
         self._spark = spark
         self._progress = f"{folder}/progress"
         self._store = TableStore(spark, f"{folder}/tables")
@@ -116,13 +130,12 @@ class StatefulJob(StreamJob):
 
     def state_settings(self) -> dict[str, str]:
         """The settings that the stream starts with. The first start fixes them for good."""
-        store = "spark.sql.streaming.stateStore"
+        store, partitions = "spark.sql.streaming.stateStore", "spark.sql.shuffle.partitions"
         return {
             # Without a watermark state only grows, so it is kept on disk instead of on the heap.
             f"{store}.providerClass": _ROCKSDB_PROVIDER,
             f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
-            # Every partition is a database that each batch commits, and none can be merged away.
-            "spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism),
+            partitions: str(self.layout.state_partitions or self._spark.conf.get(partitions)),
         }
 
     def start(self, every: str | None = None) -> StreamingQuery:

@@ -9,7 +9,7 @@ from factorloom.functions.dates import filing_deadline
 from factorloom.plans.statements import consolidated
 from factorloom.sources.schemas import ANNOUNCEMENTS, INCOME_STATEMENTS, REPORT_KEY, STOCK
 from factorloom.sources.store import Snapshot, Update
-from factorloom.streaming.base import StatefulJob, stock_bucket
+from factorloom.streaming.base import StatefulJob
 
 
 class LatestReport(StatefulJob):
@@ -26,12 +26,12 @@ class LatestReport(StatefulJob):
         return by_stock.agg(F.max(report).alias("newest"), n_periods.alias("n_periods"))
 
     def absorb(self, update: Update, batch: DataFrame) -> None:
-        update.merge("stocks", batch, stock_bucket(), self._most_advanced)
+        update.append("stocks", batch, combine=self._most_advanced)
 
     def present(self, tables: Snapshot) -> DataFrame:
         period_end = F.col("newest.period_end")
         announce_date = F.coalesce("newest.reported_date", filing_deadline(period_end))
-        stocks = tables.read("stocks")
+        stocks = self._most_advanced(tables.read("stocks"))
         return stocks.select(*STOCK, period_end, announce_date.alias("announce_date"), "n_periods")
 
     @staticmethod
@@ -42,13 +42,12 @@ class LatestReport(StatefulJob):
 class ReportMatching(StatefulJob):
     """Pairs dated announcements with consolidated income statements, whichever arrives first.
 
-    Adaptive execution cannot split a key that has state. The rows of each report are therefore laid
-    over a ``spread`` by ``spread`` grid: an announcement fills one row of it and a statement one
-    column, so every pair meets exactly once. A job must keep the ``spread`` it started with.
+    Adaptive execution cannot split a key that has state. Each report of the layout's busy stocks is
+    therefore laid over a grid: an announcement fills one row of it and a statement one column, so
+    every pair meets exactly once. The rows of all other stocks are held only once.
     """
 
     feeds = (ANNOUNCEMENTS, INCOME_STATEMENTS)
-    spread = 4
 
     def stream(self) -> DataFrame:
         dated = self.flow.data[ANNOUNCEMENTS].where(F.isnotnull("reported_date"))
@@ -60,16 +59,18 @@ class ReportMatching(StatefulJob):
         )
 
     def _on_grid(self, feed: DataFrame, seq: str, value: str, own: str, every: str) -> DataFrame:
+        busy = F.col("stock_id").isin(list(self.layout.busy_stocks))
+        side = F.when(busy, self.layout.spread).otherwise(1)
         return feed.select(
             *REPORT_KEY,
             F.col("seq").alias(seq),
             value,
-            F.pmod(F.hash("seq"), F.lit(self.spread)).alias(own),
-            F.explode(F.lit(list(range(self.spread)))).alias(every),
+            F.pmod(F.hash("seq"), side).alias(own),
+            F.explode(F.sequence(F.lit(0), side - 1)).alias(every),
         )
 
     def absorb(self, update: Update, batch: DataFrame) -> None:
-        update.require("spread", str(self.spread))
+        update.require("spread", f"{self.layout.spread} for {sorted(self.layout.busy_stocks)}")
         update.append("pairs", batch)
 
     def present(self, tables: Snapshot) -> DataFrame:

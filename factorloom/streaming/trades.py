@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions import formulas
 from factorloom.functions.dates import hour_start
 from factorloom.functions.numeric import snap_zero
-from factorloom.jobs.upserts import BY_YEAR, merge_latest_trades, trade_partition
+from factorloom.jobs import upserts
 from factorloom.operators.asof import intervals_for, join_intervals, monthly_intervals
+from factorloom.operators.dedupe import keep_last
+from factorloom.operators.reshape import union_all
 from factorloom.plans import trades
 from factorloom.plans.calendar import with_open_flag
 from factorloom.plans.flow import PanelFlow
 from factorloom.sources.schemas import DAILY_TRADES, STOCK, STOCK_DAY, TRADE_VERSION
 from factorloom.sources.scratch import materialize
 from factorloom.sources.store import Snapshot, Update
-from factorloom.streaming.base import StreamJob, stock_bucket
+from factorloom.streaming.base import StreamJob
 
 
 class TradeJob(StreamJob):
@@ -36,25 +37,21 @@ class TradeJob(StreamJob):
         """The feed's rows of the sample years that fall on trading days."""
         return trades.tidy(self.flow.data[DAILY_TRADES], self.calendar, self.flow.config)
 
+    def unseen_versions(self, update: Update, tables: Sequence[str], batch: DataFrame) -> DataFrame:
+        """One copy of each version in ``batch`` that the tables lack.
 
-def unseen_versions(
-    stored: Snapshot, tables: Sequence[str], batch: DataFrame
-) -> tuple[DataFrame, Column]:
-    """One copy of each version in ``batch`` that the tables lack, and the partition to add it to.
+        Deduplicating in the stream would keep every key ever seen as state. Copies share their
+        trade date, so only the stored rows of the batch's dates are read, however late it is.
+        """
+        update.require("span", self.layout.span)
+        if tables[0] not in update:
+            return batch.distinct()
+        known = union_all(map(upserts.on_dates_of(update, batch, self.layout.span), tables))
+        return batch.distinct().join(known, TRADE_VERSION, "left_anti").select(*batch.columns)
 
-    Deduplicating in the stream would keep every key ever seen as state. Copies share their time of
-    delivery, so partitions are named after the times they span and only overlapping ones are read.
-    On a live feed that is usually none.
-    """
-    moments = batch.agg(F.min("received_at"), F.max("received_at")).first()
-    first, last = (f"{moment or datetime.max:%Y%m%dT%H%M%S}".zfill(15) for moment in moments)
-    versions = batch.distinct()
-    for table in tables:
-        spans = {name: name.split("-") for name in stored.partitions(table)}
-        near = [name for name, (start, end) in spans.items() if start <= last and first <= end]
-        if near:
-            versions = versions.join(stored.read(table, near), TRADE_VERSION, "left_anti")
-    return versions.select(*batch.columns), F.lit(f"{first}-{last}")
+    def append_by_date(self, update: Update, table: str, rows: DataFrame) -> None:
+        """Add rows where a later batch with the same trade dates will look for them."""
+        update.append(table, rows, upserts.trade_partition(self.layout.span), ["trade_date"])
 
 
 class TradeIngest(TradeJob):
@@ -70,10 +67,10 @@ class TradeIngest(TradeJob):
         return flagged.withColumn("status", status).drop("is_open")
 
     def absorb(self, update: Update, batch: DataFrame) -> None:
-        versions, partition = unseen_versions(update, ["accepted", "quarantine"], batch)
+        versions = materialize(self.unseen_versions(update, ["accepted", "quarantine"], batch))
         accepted = F.col("status") == "accepted"
-        update.append("accepted", versions.where(accepted), partition)
-        update.append("quarantine", versions.where(~accepted), partition)
+        self.append_by_date(update, "accepted", versions.where(accepted))
+        self.append_by_date(update, "quarantine", versions.where(~accepted))
 
     def present(self, tables: Snapshot) -> DataFrame:
         return tables.read("accepted").unionByName(tables.read("quarantine"))
@@ -82,18 +79,18 @@ class TradeIngest(TradeJob):
 class MarketTotals(TradeJob):
     """Daily totals and breadth of the market, in which a revision replaces its earlier version.
 
-    A batch rewrites the newest versions and the totals of each ``span`` of days that it touches.
+    A batch adds its own versions, and new totals for just the dates that it touches.
     """
 
-    span = BY_YEAR
-
     def stream(self) -> DataFrame:
         values = ["ret", "traded_value", formulas.total_cap().alias("total_cap")]
         return self.usable_trades().select(*TRADE_VERSION, *values)
 
     def absorb(self, update: Update, batch: DataFrame) -> None:
+        upserts.merge_latest_trades(update, batch, self.layout.span)
+        read_touched = upserts.on_dates_of(update, batch, self.layout.span)
         totals = (
-            merge_latest_trades(update, batch, self.span)
+            upserts.newest_versions(read_touched(upserts.LATEST_TRADES))
             .groupBy("trade_date")
             .agg(
                 F.count("*").alias("n_stocks"),
@@ -102,11 +99,16 @@ class MarketTotals(TradeJob):
                 F.sum("traded_value").alias("traded_value"),
                 F.sum("total_cap").alias("total_cap"),
             )
+            .withColumn("version", F.lit(update.manifest["version"]))
         )
-        update.replace("totals", totals, trade_partition(self.span))
+        update.append("totals", totals, combine=self._newest)
 
     def present(self, tables: Snapshot) -> DataFrame:
-        return tables.read("totals")
+        return self._newest(tables.read("totals")).drop("version")
+
+    @staticmethod
+    def _newest(totals: DataFrame) -> DataFrame:
+        return keep_last(totals, ["trade_date"], "version")
 
 
 class DeliveryMonitor(TradeJob):
@@ -138,7 +140,8 @@ class RollingCharacteristics(TradeJob):
     """Each stock's volatility, largest return and reversal, ready for its next session.
 
     A stock's last day only moves forward, so a day that has left the window never matters again.
-    The stored row keeps just the sum and count of returns for the days still inside it.
+    A stored row keeps just the sum and count of returns for the days still inside it. Such rows add
+    up, so a batch writes one for each of its own stocks and reads none.
     """
 
     def stream(self) -> DataFrame:
@@ -150,10 +153,10 @@ class RollingCharacteristics(TradeJob):
         return numbered.select(*STOCK, F.array(day).alias("days"))
 
     def absorb(self, update: Update, batch: DataFrame) -> None:
-        update.merge("stocks", batch, stock_bucket(), self._roll_forward)
+        update.append("stocks", batch, combine=self._roll_forward)
 
     def present(self, tables: Snapshot) -> DataFrame:
-        return tables.read("stocks").drop("days")
+        return self._roll_forward(tables.read("stocks")).drop("days")
 
     def _roll_forward(self, rows: DataFrame) -> DataFrame:
         frame = self.flow.config.short_frame
@@ -194,11 +197,11 @@ class ValuationRatios(TradeJob):
         return self.usable_trades().select(*TRADE_VERSION, "float_cap_k", "total_cap_k")
 
     def absorb(self, update: Update, batch: DataFrame) -> None:
-        versions, partition = unseen_versions(update, ["ratios"], batch)
+        versions = self.unseen_versions(update, ["ratios"], batch)
         intervals = intervals_for(batch, self._reports_in_force, "trade_date")
         ratios = formulas.valuation_terms()
         rows = join_intervals(versions, intervals, STOCK, "trade_date").withColumns(ratios)
-        update.append("ratios", rows.select(*TRADE_VERSION, "period_end", *ratios), partition)
+        self.append_by_date(update, "ratios", rows.select(*TRADE_VERSION, "period_end", *ratios))
 
     def present(self, tables: Snapshot) -> DataFrame:
         return tables.read("ratios")

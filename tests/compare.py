@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from factorloom.definitions import prerequisites, statement
 from factorloom.sources.schemas import DOWNLOADS, PANEL_INPUTS
@@ -75,3 +78,12 @@ def assert_same_records(actual: pa.Table, records: list[tuple], rtol: float = 1e
 
 def years_of(days: pd.Series) -> pd.Series:
     return pd.to_datetime(days).dt.year
+
+
+@contextmanager
+def newly_written(folder: Path) -> Iterator[list[dict]]:
+    """A list that afterwards holds the rows of all Parquet files that the block added."""
+    before, rows = set(folder.rglob("*.parquet")), []
+    yield rows
+    for file in set(folder.rglob("*.parquet")) - before:
+        rows += pq.ParquetFile(file).read().to_pylist()

@@ -22,7 +22,7 @@ from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
 from factorloom.sources.sinks import read_back
 from factorloom.sources.store import TableStore
 from tests import made_up
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, newly_written
 
 
 def test_build_stores_sorted_files_in_place_of_the_earlier_panel(spark, odd, tmp_path):
@@ -85,8 +85,23 @@ def test_a_refresh_ends_where_a_full_rebuild_would(spark, odd, tmp_path, definit
     for _ in range(2):
         panel.apply("second", MarketData(lambda table: odd.data[table].where(is_late(table))))
     assert_same_rows(panel.read().toArrow(), odd.expected[definition])
-    versions = [len(list(tmp_path.glob(f"panel/*/part={year}"))) for year in (2007, 2022, 2024)]
-    assert versions == [1, 1, 2]
+    cells = [tmp_path.glob(f"panel/*/part={year}-*") for year in (2007, 2022, 2024)]
+    assert [len({cell.parent for cell in own}) for own in cells] == [1, 1, 2]
+
+
+def test_one_late_trade_rewrites_only_the_later_years_of_its_bucket(spark, tmp_path):
+    days = made_up.weekdays("2019-12-01", "2020-02-28")
+    rows = [made_up.trade(stock, day) for stock in range(64) for day in days]
+    late, calendar = made_up.trade(5, days[40], ret=0.5), {MARKET_CALENDAR: made_up.calendar(days)}
+    panel = StoredPanel(spark, str(tmp_path))
+    panel.apply("all", made_up.market_data(spark, {**calendar, DAILY_TRADES: rows}))
+    with newly_written(tmp_path / "panel") as written:
+        panel.apply("late", made_up.market_data(spark, {DAILY_TRADES: [late]}))
+    assert {row["year"] for row in written} == {2020} and len(written) < len(rows) / 10
+    whole = PanelFlow(made_up.market_data(spark, {**calendar, DAILY_TRADES: [*rows, late]}))
+    assert_same_rows(panel.read().toArrow(), whole.panel.toArrow())
+    with pytest.raises(ValueError, match="was built with buckets"):
+        StoredPanel(spark, str(tmp_path), buckets=3).apply("other", whole.data)
 
 
 def test_a_first_return_for_a_date_moves_the_windows_of_other_stocks(spark, tmp_path):
@@ -115,6 +130,9 @@ def test_upserts_keep_the_newest_version_whatever_the_order_of_batches(spark, od
         stored = upserts.upsert_trades(store, trades.where(evening))
     expected = odd.expected["newest_trades"]
     assert_same_rows(stored.toArrow(), expected)
+    with newly_written(tmp_path) as written:
+        upserts.upsert_trades(store, trades.limit(1))
+    assert len(written) == 1
 
 
 def test_merging_the_same_income_updates_again_changes_nothing(odd, tmp_path):

@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the batch boundaries, stops and repeats."""
 
 import os
+import random
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -8,13 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from factorloom.cli import STREAMS
+from factorloom.jobs import upserts
 from factorloom.session import settings_applied
 from factorloom.sources.schemas import ANNOUNCEMENTS, DAILY_TRADES, MARKET_CALENDAR
-from factorloom.streaming.base import with_feeds
+from factorloom.sources.store import TableStore
+from factorloom.streaming.base import StreamLayout, with_feeds
 from factorloom.streaming.reports import LatestReport
 from factorloom.streaming.trades import TradeIngest
 from tests import made_up
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, newly_written
 
 
 def deliver(rows, inbox, name):
@@ -25,7 +28,7 @@ def deliver(rows, inbox, name):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_that_is_stopped_just_after_storing_a_batch(spark, odd, tmp_path, name):
-    job = STREAMS[name]
+    job, layout = STREAMS[name], StreamLayout(busy_stocks=(3, 4), spread=3)
 
     class Stopping(job):
         def process(self, batch, batch_id):
@@ -42,9 +45,9 @@ def test_a_stream_that_is_stopped_just_after_storing_a_batch(spark, odd, tmp_pat
     arrive(0)
     data = with_feeds(spark, odd.data, {table: str(tmp_path / table.name) for table in job.feeds})
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        Stopping(spark, data, str(tmp_path / "job")).catch_up()
+        Stopping(spark, data, str(tmp_path / "job"), layout=layout).catch_up()
     arrive(1)
-    result = job(spark, data, str(tmp_path / "job")).catch_up()
+    result = job(spark, data, str(tmp_path / "job"), layout=layout).catch_up()
     assert_same_rows(result.toArrow(), odd.expected[name])
 
 
@@ -57,15 +60,66 @@ def test_an_empty_inbox_gives_an_empty_result(spark, odd, tmp_path, name):
     assert_same_rows(result.toArrow(), odd.expected[name].slice(0, 0))
 
 
-def test_state_is_partitioned_by_cores_and_the_session_keeps_its_settings(spark, tmp_path):
+@pytest.mark.parametrize("asked, expected", [(None, 5), (3, 3)])
+def test_state_is_partitioned_as_asked_or_like_the_session(spark, tmp_path, asked, expected):
     rows = [{"stock_id": 1, "period_end": date(2020, 3, 31)}]
     deliver(made_up.vendor_table(ANNOUNCEMENTS, rows), tmp_path / "inbox", "only")
     data = with_feeds(spark, made_up.market_data(spark, {}), {ANNOUNCEMENTS: f"{tmp_path}/inbox"})
-    with settings_applied(spark, {"spark.sql.shuffle.partitions": "200"}):
-        assert LatestReport(spark, data, str(tmp_path)).catch_up().count() == 1
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
-    stores = list(tmp_path.glob("progress/state/0/[0-9]*"))
-    assert len(stores) == spark.sparkContext.defaultParallelism
+    job = LatestReport(spark, data, str(tmp_path), layout=StreamLayout(state_partitions=asked))
+    with settings_applied(spark, {"spark.sql.shuffle.partitions": "5"}):
+        assert job.catch_up().count() == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5"
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == expected
+
+
+@pytest.mark.parametrize("name, cost", [("market_totals", 2), ("rolling_characteristics", 1)])
+def test_one_late_row_leaves_other_stocks_and_dates_untouched(spark, tmp_path, name, cost):
+    days = made_up.weekdays("2020-01-01", "2020-01-31")
+    static = made_up.market_data(spark, {MARKET_CALENDAR: made_up.calendar(days)})
+    rows = [made_up.trade(stock, day) for stock in range(30) for day in days]
+    deliver(made_up.vendor_table(DAILY_TRADES, rows[1:]), tmp_path / "inbox", "most")
+    data = with_feeds(spark, static, {DAILY_TRADES: str(tmp_path / "inbox")})
+    job = STREAMS[name](spark, data, str(tmp_path / "job"))
+    job.catch_up()
+    deliver(made_up.vendor_table(DAILY_TRADES, rows[:1]), tmp_path / "inbox", "late")
+    with newly_written(tmp_path / "job") as written:
+        job.catch_up()
+    assert len(written) == cost
+
+
+def test_one_announcement_writes_one_stock(spark, tmp_path):
+    rows = [{"stock_id": stock, "period_end": date(2020, 3, 31)} for stock in range(30)]
+    deliver(made_up.vendor_table(ANNOUNCEMENTS, rows[1:]), tmp_path / "inbox", "most")
+    data = with_feeds(spark, made_up.market_data(spark, {}), {ANNOUNCEMENTS: f"{tmp_path}/inbox"})
+    job = LatestReport(spark, data, f"{tmp_path}/job", layout=StreamLayout(state_partitions=2))
+    job.catch_up()
+    deliver(made_up.vendor_table(ANNOUNCEMENTS, rows[:1]), tmp_path / "inbox", "late")
+    with newly_written(tmp_path / "job") as written:
+        assert job.catch_up().count() == 30
+    assert len(written) == 1
+
+
+def test_many_batches_out_of_order_read_little_and_leave_few_folders(spark, tmp_path, monkeypatch):
+    days = made_up.weekdays("2020-01-01", "2020-02-05")
+    random.Random(0).shuffle(days)
+    for number, day in enumerate(days):
+        # Each delivery repeats a row of the very first one.
+        rows = [made_up.trade(0, days[0]), *(made_up.trade(stock, day) for stock in range(5))]
+        deliver(made_up.vendor_table(DAILY_TRADES, rows), tmp_path / "inbox", number)
+    counts, on_dates_of = [], upserts.on_dates_of
+
+    def counting(*arguments):
+        read = on_dates_of(*arguments)
+        counts.append(read("accepted").count())
+        return read
+
+    monkeypatch.setattr(upserts, "on_dates_of", counting)
+    static = made_up.market_data(spark, {MARKET_CALENDAR: made_up.calendar(days)})
+    data = with_feeds(spark, static, {DAILY_TRADES: str(tmp_path / "inbox")}, files_per_batch=1)
+    assert TradeIngest(spark, data, str(tmp_path)).catch_up().count() == 5 * len(days)
+    assert len(counts) == len(days) - 1 and max(counts) <= 5
+    tables = TableStore(spark, f"{tmp_path}/tables").current().manifest["tables"]
+    assert len(tables["accepted"]["partitions"]["2020"]) == len(days) // 8 + len(days) % 8
 
 
 def test_ingest_finds_a_copy_behind_later_and_empty_deliveries(spark, tmp_path):
