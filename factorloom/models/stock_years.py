@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from factorloom.operators.neighbours import Search, nearest_neighbours
 from factorloom.operators.vectors import DAYS_IN_YEAR, to_vectors
 from factorloom.research.pricing import MIN_DAYS_PER_YEAR
-from factorloom.sources.scratch import materialize
 
 # A stock that never leaves the market's return by more than this has no direction of its own.
 _MIN_LENGTH = 1e-9
@@ -31,5 +30,5 @@ def return_peers(
     days = returns.join(F.broadcast(market), "trade_date")
     excess = days.withColumn("excess", F.col("ret") - F.col("equal_ret"))
     length = F.sqrt(F.aggregate("cells.excess", F.lit(0.0), lambda total, x: total + x * x))
-    vectors = materialize(yearly_vectors(excess, ["excess"]).where(length >= _MIN_LENGTH))
-    return nearest_neighbours(vectors, "year", "stock_id", search)
+    vectors = yearly_vectors(excess, ["excess"]).where(length >= _MIN_LENGTH)
+    return nearest_neighbours(vectors, "year", "stock_id", search).peers

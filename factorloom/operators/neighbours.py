@@ -1,33 +1,35 @@
 """Nearest neighbours by cosine similarity, without comparing all pairs.
 
-The vectors of a group are clustered into *regions* of similar direction, and each vector searches
-only the regions closest to it. How many that must be depends on the data, so it is measured: a
-fixed number of vectors is searched exactly, and the depth that would have found nearly all of their
-close neighbours is used for everyone. A group that fits into one region is searched exactly.
+The search goes in passes. Each hashes the vectors into buckets of similar direction, whose number
+grows with the data, compares within them, and then lets every vector's close neighbours meet each
+other. How many passes that takes depends on the data, so it is measured: a sample of the vectors is
+searched exactly, and a group is finished once the passes have found nearly all of that sample's
+close neighbours. The effort doubles from pass to pass.
 
-A crowded region is cut into shards of members and a popular one into lanes of visitors, so a task
-compares a bounded number of vectors and emits only the best few for each visitor.
+All comparisons happen in *tiles*, each a bounded number of vectors in one task.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.operators.vectors import Batches, as_matrices, ship_by_value, split_by, sum_vectors
+from factorloom.operators.vectors import Batches, as_matrices, ship_by_value, split_by
+from factorloom.sources.scratch import stored
 
 ship_by_value(__name__)
 
-_MAX_REGIONS = 1_024
-_TRAINING_PASSES = 4
-_AUDITED_VECTORS = 256
-_MIN_AUDITED_PAIRS = 200
-_VISITORS_PER_MEMBER = 4
+_TILE_ROWS = 2_048
+_FIRST_TABLES = 4
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -38,238 +40,200 @@ class Search:
         width: The length of the vectors.
         k: How many neighbours each vector gets.
         close: The similarity from which a true neighbour should not be missed.
-        recall: The share of such neighbours to aim for.
-        region_rows: How many vectors a region should hold.
+        recall: The share of the audited vectors' close neighbours that must be found.
+        audited: How many of a group's ``n`` vectors are searched exactly; at least 4 * sqrt(n).
+        bucket_rows: How many vectors share a bucket in the first pass.
     """
 
     width: int
     k: int = 5
     close: float = 0.3
-    recall: float = 0.98
-    region_rows: int = 1_024
+    recall: float = 0.95
+    audited: int = 1_024
+    bucket_rows: int = 64
 
 
-@dataclass(frozen=True)
-class _Regions:
-    """One group's regions, how many of them a vector visits, and how busy each one is."""
-
-    directions: np.ndarray
-    depth: int = 1
-    members: np.ndarray | None = None
-    visitors: np.ndarray | None = None
+class Neighbours(NamedTuple):
+    """The result of a search, and how many similarities it computed."""
 
-    def by_closeness(self, unit: np.ndarray) -> np.ndarray:
-        return np.argsort(-unit @ self.directions.T, axis=1, kind="stable")
+    peers: DataFrame
+    comparisons: int
 
 
-def nearest_neighbours(vectors: DataFrame, group: str, entity: str, search: Search) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, group: str, entity: str, search: Search) -> Neighbours:
     """For each entity, its ``k`` most similar others in the group, or all if there are fewer.
 
-    ``vectors`` is a materialized vector frame of nonzero vectors with a few groups, such as years;
-    empty cells count as 0. Gives ``peer_rank``, ``peer_id`` and the pair's true ``similarity``.
+    ``vectors`` is a vector frame of nonzero vectors with a few groups, such as years; empty cells
+    count as 0. Gives ``peer_rank``, ``peer_id`` and the pair's true ``similarity``.
     """
-    rows = vectors.select(F.col(group).alias("group"), F.col(entity).alias("id"), "cells")
-    regions = _plan_regions(rows, search)
-    candidates = (
-        _route(rows, regions, search)
-        .groupBy("group", "region", "shard", "lane")
-        .applyInArrow(lambda tile: _search_tile(tile, search), _pair_schema(rows))
-    )
-    best = _best_per_id(candidates, search.k).withColumnsRenamed({"group": group, "id": entity})
-    return best.select(group, entity, "peer_rank", "peer_id", "similarity")
-
-
-def _plan_regions(rows: DataFrame, search: Search) -> dict[object, _Regions]:
-    """At most ``_MAX_REGIONS`` directions per group, however many vectors there are."""
-    generator = np.random.default_rng(0)
-    small, large = {}, {}
-    for group, n in sorted(rows.groupBy("group").count().collect()):
-        n_regions = min(math.ceil(n / search.region_rows), _MAX_REGIONS)
-        directions = _unit(generator.standard_normal((n_regions, search.width)))
-        if n_regions == 1:
-            small[group] = _Regions(directions, members=np.array([n]), visitors=np.array([n]))
-        else:
-            large[group] = _Regions(directions)
-    if large:
-        crowded = rows.where(F.col("group").isin(*large))
-        for _ in range(_TRAINING_PASSES):
-            large = _recentre(crowded, large, search)
-        large = _count_traffic(crowded, _calibrate(crowded, large, search), search)
-    return small | large
-
-
-def _recentre(rows: DataFrame, regions: dict, search: Search) -> dict:
-    """Turn each region towards the mean of its members."""
-
-    def member_sums(group: object, matrix: np.ndarray) -> np.ndarray:
-        unit, directions = _unit(matrix), regions[group].directions
-        sums = np.zeros_like(directions)
-        np.add.at(sums, (unit @ directions.T).argmax(axis=1), unit)
-        return sums
-
-    sums = sum_vectors(rows, "group", search.width, member_sums)
-    return {group: _Regions(_unit(flat.reshape(-1, search.width))) for group, flat in sums.items()}
-
-
-def _calibrate(rows: DataFrame, regions: dict, search: Search) -> dict:
-    """Set each group's depth from an exact search for a few of its vectors."""
-    draw = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("id"), "id"))
-    drawn = rows.withColumn("draw", draw).where(F.col("draw") <= _AUDITED_VECTORS).toArrow()
-    audited = {
-        group: (batch["id"].to_numpy(), _unit_cells(batch["cells"], search))
-        for group, batch in split_by(drawn.combine_chunks().to_batches(), "group")
-    }
-
-    def scan(batches: Batches) -> Batches:
-        for group, batch in split_by(batches, "group"):
-            (ids, visitors), members = audited[group], _unit_cells(batch["cells"], search)
-            peer_ids = batch["id"].to_numpy()
-            visitor, member, similarity = _top_pairs(ids, visitors, peer_ids, members, search.k)
-            depth_of = np.argsort(regions[group].by_closeness(visitors), axis=1) + 1
-            home = regions[group].by_closeness(members[member])[:, 0]
-            yield pa.record_batch(
-                {
-                    "group": batch["group"].take(member),
-                    "id": ids[visitor],
-                    "peer_id": peer_ids[member],
-                    "similarity": similarity,
-                    "depth": depth_of[visitor, home],
-                }
-            )
-
-    scanned = rows.mapInArrow(scan, f"{_pair_schema(rows)}, depth bigint")
-    pairs = _best_per_id(scanned, search.k).toArrow().to_pandas()
-    calibrated = {}
-    for group, found in pairs.sort_values("similarity", ascending=False).groupby("group"):
-        # With few close pairs, the next closest ones stand in; they are harder to find.
-        telling = found.head(max((found.similarity >= search.close).sum(), _MIN_AUDITED_PAIRS))
-        depth = int(telling.depth.quantile(search.recall, interpolation="higher"))
-        calibrated[group] = replace(regions[group], depth=depth)
-    return calibrated
-
-
-def _count_traffic(rows: DataFrame, regions: dict, search: Search) -> dict:
-    """Count each region's members and visitors."""
-
-    def traffic(group: object, matrix: np.ndarray) -> np.ndarray:
-        order = regions[group].by_closeness(_unit(matrix))
-        visits = [order[:, 0], order[:, : regions[group].depth].ravel()]
-        return np.array([np.bincount(visit, minlength=order.shape[1]) for visit in visits])
-
-    counted = {}
-    for group, flat in sum_vectors(rows, "group", search.width, traffic).items():
-        members, visitors = flat.reshape(2, -1).astype(np.int64)
-        counted[group] = replace(regions[group], members=members, visitors=visitors)
-    return counted
-
-
-def _route(rows: DataFrame, regions: dict, search: Search) -> DataFrame:
-    """Copy each vector to the tiles in which it is a member or a visitor."""
-
-    def visits(batches: Batches) -> Batches:
-        for group, batch in split_by(batches, "group"):
-            plan = regions[group]
-            shards = _parts(plan.members, search.region_rows)
-            lanes = _parts(plan.visitors, search.region_rows * _VISITORS_PER_MEMBER)
-            order = plan.by_closeness(_unit_cells(batch["cells"], search))
-            met = np.zeros(len(order), dtype=np.int64)
-            for depth, region in enumerate(order.T):
-                # Past the planned depth, a vector goes on only until it has met enough others.
-                going = np.flatnonzero((depth < plan.depth) | (met <= search.k))
-                if not going.size:
-                    break
-                met += plan.members[region]
-                there = region[going]
-                yield (
-                    batch.take(going)
-                    .append_column("region", pa.array(there))
-                    .append_column("at_home", pa.array(np.full(going.size, depth == 0)))
-                    .append_column("shards", pa.array(shards[there]))
-                    .append_column("lanes", pa.array(lanes[there]))
-                )
-
-    schema = f"{rows.schema.toDDL()}, region bigint, at_home boolean, shards bigint, lanes bigint"
-    own_shard = F.pmod(F.xxhash64("id", F.lit("shard")), "shards")
-    own_lane = F.pmod(F.xxhash64("id", F.lit("lane")), "lanes")
-    every_shard = F.transform(
-        F.sequence(F.lit(0), F.col("shards") - 1),
-        lambda shard: F.struct(shard.alias("shard"), own_lane.alias("lane")),
-    )
-    every_lane = F.transform(
-        F.sequence(F.lit(0), F.col("lanes") - 1),
-        lambda lane: F.struct(own_shard.alias("shard"), lane.alias("lane")),
-    )
-    tiles = F.when(F.col("at_home"), F.array_union(every_shard, every_lane)).otherwise(every_shard)
-    return (
-        rows.mapInArrow(visits, schema)
-        .select("*", F.inline(tiles))
-        .select(
-            *rows.columns,
-            "region",
-            "shard",
-            "lane",
-            (F.col("at_home") & (F.col("shard") == own_shard)).alias("is_member"),
-            (F.col("lane") == own_lane).alias("is_visitor"),
-        )
+    rows = stored(_directions(vectors.select(group, entity, "cells"), search.width))
+    sizes = dict(rows.groupBy("group").count().collect())
+    tiles = _Tiles(search.k)
+    audit = stored(tiles.compare(_audit_tiles(rows, sizes, search)))
+    wanted = audit.where(_is_audited(sizes, search) & (F.col("similarity") >= search.close))
+
+    found = audit.limit(0)
+    unfinished = {key: n for key, n in sizes.items() if _audited_share(n, search) < 1}
+    for number in count():
+        if not unfinished:
+            break
+        pending = F.col("group").isin(*unfinished)
+        buckets = _bucket_tiles(rows.where(pending), unfinished, number, search)
+        found = stored(tiles.compare(buckets, found))
+        for _ in range(2):
+            close = found.where(pending & (F.col("similarity") >= search.close))
+            found = stored(tiles.compare(_neighbourhood_tiles(rows, close), found))
+        recalls = _recalls(wanted, found)
+        _log.info("recall after pass %d: %s", number + 1, recalls)
+        unfinished = {key: n for key, n in unfinished.items() if recalls.get(key, 1) < search.recall}
+
+    best = _best(audit.union(found), search.k).withColumnsRenamed({"group": group, "id": entity})
+    peers = best.select(group, entity, "peer_rank", "peer_id", "similarity")
+    return Neighbours(peers, tiles.comparisons)
+
+
+def _directions(vectors: DataFrame, width: int) -> DataFrame:
+    """Rows of ``group``, ``id`` and the ``unit`` vector's bytes."""
+    named = vectors.toDF("group", "id", "cells")
+
+    def normalize(batches: Batches) -> Batches:
+        for batch in batches:
+            filled = np.nan_to_num(*as_matrices(batch["cells"], width))
+            units = filled / np.linalg.norm(filled, axis=1, keepdims=True)
+            yield batch.set_column(2, "unit", pa.array(map(bytes, units), pa.binary()))
+
+    return named.mapInArrow(normalize, f"{named.drop('cells').schema.toDDL()}, unit binary")
+
+
+def _matrix(units: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(units.to_pylist())).reshape(len(units), -1)
+
+
+def _per_group(values: dict) -> Column:
+    cases = (F.when(F.col("group") == key, value) for key, value in values.items())
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _audited_share(n: int, search: Search) -> float:
+    return min(max(search.audited, 4 * math.sqrt(n)) / n, 1.0)
+
+
+def _is_audited(sizes: dict, search: Search) -> Column:
+    shares = _per_group({key: _audited_share(n, search) for key, n in sizes.items()})
+    return F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < shares * float(1 << 40)
+
+
+def _audit_tiles(rows: DataFrame, sizes: dict, search: Search) -> DataFrame:
+    """A grid in which each lane of audited vectors visits each shard of all vectors."""
+    shards = _per_group({key: math.ceil(n / _TILE_ROWS) for key, n in sizes.items()})
+    lanes = _per_group(
+        {key: math.ceil(n * _audited_share(n, search) / _TILE_ROWS) for key, n in sizes.items()}
     )
 
+    def spread(df: DataFrame, own: Column, others: Column) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), others - 1))
+        return df.select("*", F.pmod(F.hash("id"), own).alias("own"), every.alias("every"))
 
-def _search_tile(tile: pa.Table, search: Search) -> pa.Table:
-    visitors, members = tile.filter(tile["is_visitor"]), tile.filter(tile["is_member"])
-    ids, peer_ids = visitors["id"].to_numpy(), members["id"].to_numpy()
-    visitor, member, similarity = _top_pairs(
-        ids,
-        _unit_cells(visitors["cells"].combine_chunks(), search),
-        peer_ids,
-        _unit_cells(members["cells"].combine_chunks(), search),
-        search.k,
+    hosts = spread(rows, shards, lanes).selectExpr(
+        *rows.columns, "xxhash64(own, every) AS tile", "false AS visits", "true AS hosts"
     )
-    return pa.table(
-        {
-            "group": visitors["group"].take(visitor),
-            "id": ids[visitor],
-            "peer_id": peer_ids[member],
-            "similarity": similarity,
-        }
+    visitors = spread(rows.where(_is_audited(sizes, search)), lanes, shards)
+    return hosts.union(visitors.selectExpr(*rows.columns, "xxhash64(every, own)", "true", "false"))
+
+
+def _bucket_tiles(rows: DataFrame, sizes: dict, number: int, search: Search) -> DataFrame:
+    """Hash by the nearest of some random directions. Buckets grow first, and then their tables."""
+    effort = search.bucket_rows << number
+    bucket_rows = min(effort, _TILE_ROWS // 2)
+    tables = _FIRST_TABLES * effort // bucket_rows
+
+    def assign(batches: Batches) -> Batches:
+        for key, batch in split_by(batches, "group"):
+            units, buckets = _matrix(batch["unit"]), math.ceil(sizes[key] / bucket_rows)
+            # Many buckets are numbered by several digits, each with directions of its own.
+            digits = max(math.ceil(math.log(buckets, 512)), 1)
+            base = math.ceil(buckets ** (1 / digits))
+            generator = np.random.default_rng(number)
+            for table in range(tables if buckets > 1 else 1):
+                bucket = np.full(len(batch), table)
+                for directions in generator.standard_normal((digits, search.width, base)):
+                    bucket = bucket * base + (units @ directions).argmax(axis=1)
+                yield batch.set_column(2, "bucket", pa.array(bucket))
+
+    places = rows.mapInArrow(assign, f"{rows.drop('unit').schema.toDDL()}, bucket bigint")
+    return _fill_tiles(rows, stored(places), 2 * bucket_rows, number)
+
+
+def _neighbourhood_tiles(rows: DataFrame, close: DataFrame) -> DataFrame:
+    """A bucket per vector, of itself and of those that it has chosen or been chosen by."""
+    ends = "inline(array(struct(id, peer_id), struct(peer_id AS id, id AS peer_id)))"
+    neighbours = close.selectExpr("group", ends).toDF("group", "id", "bucket")
+    places = neighbours.union(close.select("group", "id", "id")).distinct()
+    return _fill_tiles(rows, stored(places), 64, 0)
+
+
+def _fill_tiles(rows: DataFrame, places: DataFrame, limit: int, seed: int) -> DataFrame:
+    """Bring the vectors to their buckets, splitting one at random if it is over ``limit``."""
+    key = ["group", "bucket"]
+    crowded = places.groupBy(*key).count().where(F.col("count") > limit)
+    part = F.pmod(F.xxhash64("id", "bucket", F.lit(seed)), F.ceil(F.col("count") / limit))
+    tiles = places.join(crowded, key, "left").withColumn("tile", F.xxhash64("bucket", part))
+    return tiles.join(rows, ["group", "id"]).selectExpr(
+        *rows.columns, "tile", "true AS visits", "true AS hosts"
     )
 
 
-def _top_pairs(
-    ids: np.ndarray, visitors: np.ndarray, peer_ids: np.ndarray, members: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers and similarities of each visitor's ``k`` best members; lower ids win ties."""
-    by_id = np.argsort(peer_ids)
-    scores = np.round(visitors @ members[by_id].T, 13)
-    scores[ids[:, None] == peer_ids[by_id]] = -np.inf
+class _Tiles:
+    """Compares the vectors that visit a tile with those that it hosts, and counts the work."""
+
+    def __init__(self, k: int) -> None:
+        self._k = k
+        self.comparisons = 0
+
+    def compare(self, tiles: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """Each vector's best pairs from the tiles and among those already ``known``."""
+        k, work = self._k, tiles.sparkSession.sparkContext.accumulator(0)
+
+        def search_tile(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("id")
+            ids, units = tile["id"].to_numpy(), _matrix(tile["unit"])
+            visits, hosts = tile["visits"].to_numpy(), tile["hosts"].to_numpy()
+            scores = np.round(units[visits] @ units[hosts].T, 13)
+            scores[ids[visits][:, None] == ids[hosts]] = -np.inf
+            work.add(scores.size)
+            picks = [_top_pairs(ids[visits], ids[hosts], scores, k)]
+            if (visits != hosts).any():
+                picks.append(_top_pairs(ids[hosts], ids[visits], scores.T, k))
+            pairs = pa.concat_tables(picks)
+            return pairs.add_column(0, "group", pa.repeat(tile["group"][0], len(pairs)))
+
+        schema = f"{tiles.select('group', 'id').schema.toDDL()}, peer_id bigint, similarity double"
+        pairs = stored(tiles.groupBy("group", "tile").applyInArrow(search_tile, schema))
+        self.comparisons += work.value
+        return _best(pairs if known is None else pairs.union(known), k).drop("peer_rank")
+
+
+def _top_pairs(ids: np.ndarray, peer_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
+    """The ``k`` best columns of each row of scores; the earlier one wins a tie."""
+    scores, row = scores.copy(), np.arange(len(ids))
     picks = np.zeros((len(ids), min(k, len(peer_ids))), dtype=np.int64)
     picked = np.zeros(picks.shape)
-    row = np.arange(len(ids))
     for rank in range(picks.shape[1]):
         best = picks[:, rank] = scores.argmax(axis=1)
         picked[:, rank], scores[row, best] = scores[row, best], -np.inf
     found = np.isfinite(picked)
-    return np.nonzero(found)[0], by_id[picks[found]], picked[found]
-
-
-def _pair_schema(rows: DataFrame) -> str:
-    return f"{rows.drop('cells').schema.toDDL()}, peer_id bigint, similarity double"
+    columns = [ids[np.nonzero(found)[0]], peer_ids[picks[found]], picked[found]]
+    return pa.table(columns, ["id", "peer_id", "similarity"])
 
 
-def _best_per_id(pairs: DataFrame, k: int) -> DataFrame:
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    distinct = pairs.groupBy("group", "id", "peer_id").agg(F.max("similarity").alias("similarity"))
     best_first = Window.partitionBy("group", "id").orderBy(F.desc("similarity"), "peer_id")
-    ranked = pairs.withColumn("peer_rank", F.row_number().over(best_first))
+    ranked = distinct.withColumn("peer_rank", F.row_number().over(best_first))
     return ranked.where(F.col("peer_rank") <= k)
 
 
-def _parts(counts: np.ndarray, rows_per_part: int) -> np.ndarray:
-    return np.maximum(np.ceil(counts / rows_per_part), 1).astype(np.int64)
-
-
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    filled = np.nan_to_num(matrix)
-    lengths = np.linalg.norm(filled, axis=1, keepdims=True)
-    return filled / np.where(lengths > 0, lengths, 1)
-
-
-def _unit_cells(cells: pa.ListArray, search: Search) -> np.ndarray:
-    return _unit(*as_matrices(cells, search.width))
+def _recalls(wanted: DataFrame, found: DataFrame) -> dict[object, float]:
+    key = ["group", "id", "peer_id"]
+    marked = wanted.select(*key).join(found, key, "left")
+    return dict(marked.groupBy("group").agg(F.count("similarity") / F.count("*")).collect())

@@ -18,7 +18,6 @@ from factorloom.models.styles import STYLE_FEATURES, principal_components
 from factorloom.operators.clustering import k_means
 from factorloom.operators.neighbours import Search, nearest_neighbours
 from factorloom.operators.regression import logistic_regression
-from factorloom.operators.vectors import cells_of
 from factorloom.plans.daily import CHARACTERISTICS
 from factorloom.sources.scratch import local_frame, materialize
 from tests import made_up
@@ -262,6 +261,13 @@ def test_peers_of_a_small_market_are_exact(market):
     assert_same_records(market.run(queries.approx_return_peers), expected)
 
 
+def search_among(spark, values, search):
+    rows = spark.createDataFrame(pa.table({"id": range(len(values)), "days": list(values)}))
+    cells = F.transform("days", lambda value, day: F.struct(day, value)).alias("cells")
+    vectors = rows.select(F.lit(2020).alias("year"), "id", cells)
+    return nearest_neighbours(vectors, "year", "id", search)
+
+
 @pytest.mark.parametrize("structure", ["sectors", "none", "one third are copies"])
 def test_peers_of_a_large_market_are_nearly_all_found(spark, structure):
     rng, n, width = np.random.default_rng(8), 1_200, 60
@@ -270,11 +276,8 @@ def test_peers_of_a_large_market_are_nearly_all_found(spark, structure):
         values += rng.normal(size=(30, width))[rng.integers(30, size=n)]
     if structure == "one third are copies":
         values[::3] = values[0]
-    names = [f"x{i}" for i in range(width)]
-    wide = spark.createDataFrame(pa.table({"id": range(n), **dict(zip(names, values.T))}))
-    vectors = materialize(wide.select(F.lit(2020).alias("year"), "id", cells_of(names)))
-    search = Search(width, region_rows=50)
-    found = nearest_neighbours(vectors, "year", "id", search).toArrow().to_pandas()
+    search = Search(width, audited=200, bucket_rows=32)
+    found = search_among(spark, values, search).peers.toArrow().to_pandas()
 
     assert len(found) == 5 * n == len(found.drop_duplicates(["id", "peer_id"]))
     assert (found.id != found.peer_id).all()
@@ -282,3 +285,22 @@ def test_peers_of_a_large_market_are_nearly_all_found(spark, structure):
     np.testing.assert_allclose(found.similarity, (unit[found.id] * unit[found.peer_id]).sum(axis=1))
     close = {(a, b) for a, _, b, cosine in true_peers(pd.DataFrame(values)) if cosine >= 0.3}
     assert len(close & set(zip(found.id, found.peer_id))) >= 0.93 * len(close)
+
+
+@pytest.mark.parametrize("cosine", [0.0, 0.4], ids=["noise", "groups of 20"])
+def test_a_larger_market_compares_a_smaller_share_of_its_pairs(spark, cosine):
+    rng, width, shares = np.random.default_rng(9), 244, []
+    for n in (3_000, 9_000):
+        common = rng.normal(size=(n // 20, width)).repeat(20, axis=0)
+        values = np.sqrt(cosine) * common + np.sqrt(1 - cosine) * rng.normal(size=(n, width))
+        peers, comparisons = search_among(spark, values, Search(width))
+        found = peers.toArrow().to_pandas()
+        assert len(found) == 5 * n
+        shares.append(comparisons / n**2)
+
+        unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+        scores = unit[:500] @ unit.T
+        best = np.argsort(-scores)[:, 1:6]
+        close = {(a, b) for a, row in enumerate(best) for b in row if scores[a, b] >= 0.3}
+        assert len(close & set(zip(found.id, found.peer_id))) >= 0.9 * len(close)
+    assert shares[1] < 0.6 * shares[0] and shares[1] < 0.3
