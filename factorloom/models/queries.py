@@ -8,11 +8,13 @@ from factorloom.config import DEFAULT, PanelConfig
 from factorloom.models import forecasts, styles
 from factorloom.models.fixed_effects import two_way_slopes
 from factorloom.models.latent_factors import latent_factors
+from factorloom.models.minimum_variance import minimum_variance
 from factorloom.models.robust_beta import huber_betas
 from factorloom.models.stock_years import return_peers
 from factorloom.plans.daily import CHARACTERISTICS
 from factorloom.research.flow import ResearchFlow
 from factorloom.research.market import daily_returns
+from factorloom.research.pricing import yearly_loadings
 from factorloom.research.scores import rank_features
 from factorloom.sources.scratch import materialize, new_folder
 from factorloom.sources.sinks import create_table
@@ -88,3 +90,12 @@ def nonlinear_return_forecast(
 def loss_probability(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """How likely each company is to report a recurring loss one year later."""
     return forecasts.loss_chances(ResearchFlow.open(spark, folder, config).factors)
+
+
+def minimum_variance_portfolio(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
+    """Each year's fully invested long-only portfolio with the least three-factor risk."""
+    flow = ResearchFlow.open(spark, folder, config)
+    factors = materialize(flow.factor_returns)
+    return minimum_variance(yearly_loadings(flow.returns, factors), flow.universe, factors)

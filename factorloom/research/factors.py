@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.numeric import weighted_mean
+from factorloom.functions import formulas
+from factorloom.functions.numeric import compound, finite, weighted_mean
 from factorloom.operators.dedupe import last_values
 from factorloom.operators.groups import Groups
 from factorloom.research.monthly import STOCK_MONTH, with_month
@@ -16,6 +19,13 @@ FACTORS = ["mkt", "smb", "vmg"]
 TAIL_PERCENT = 30
 
 
+def tail_group(low: str, high: str) -> Column:
+    """For a row at ``position`` among ``n``, the name of the tail that it is in, or 'middle'."""
+    n, percent = F.col("n"), 100 * F.col("position")
+    in_tail = F.when(percent <= TAIL_PERCENT * n, low).when(percent > (100 - TAIL_PERCENT) * n, high)
+    return in_tail.otherwise("middle")
+
+
 def double_sort(stocks: DataFrame, groups: Groups, signal: str) -> DataFrame:
     """Each month, split the stocks with a ``signal`` by size and, independently, by the signal.
 
@@ -24,18 +34,20 @@ def double_sort(stocks: DataFrame, groups: Groups, signal: str) -> DataFrame:
     month = ["month_start"]
     candidates = stocks.where(F.isnotnull(signal)).select(*STOCK_MONTH, "size", signal)
     by_size = groups.number(candidates, month, ["size", "stock_id"], "size_position")
-    n, percent = F.col("n"), 100 * F.col("position")
-    size_group = F.when(2 * F.col("size_position") <= n, "small").otherwise("big")
-    signal_group = (
-        F.when(percent <= TAIL_PERCENT * n, "low")
-        .when(percent > (100 - TAIL_PERCENT) * n, "high")
-        .otherwise("middle")
-    )
+    size_group = F.when(2 * F.col("size_position") <= F.col("n"), "small").otherwise("big")
+    signal_group = tail_group("low", "high")
     return groups.rank(by_size, month, signal, "stock_id").select(
         *candidates.columns, size_group.alias("size_group"), signal_group.alias("signal_group")
     )
 
 
+def month_end_valuations(report_values: DataFrame) -> DataFrame:
+    """Each stock's finite size and earnings yield on its last day of every month."""
+    ratios = {"size": finite(F.col("size")), "ep": finite(formulas.valuation_terms()["ep"])}
+    by_month = with_month(report_values.withColumns(ratios)).groupBy(*STOCK_MONTH)
+    return by_month.agg(*last_values(list(ratios), "trade_date"))
+
+
 def month_end_turnover(rolling_values: DataFrame) -> DataFrame:
     """Each stock's abnormal turnover on its last day of every month."""
     by_month = with_month(rolling_values).groupBy(*STOCK_MONTH)
@@ -75,3 +87,9 @@ def turnover_factor(portfolios: DataFrame) -> DataFrame:
         .groupBy("trade_date")
         .agg(low.alias("low_ret"), high.alias("high_ret"), (low - high).alias("pmo"))
     )
+
+
+def compound_by_month(daily_factors: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each factor's monthly return, from the days on which it has one."""
+    months = with_month(daily_factors).groupBy("month_start")
+    return months.agg(*(compound(F.col(name)).alias(name) for name in names))

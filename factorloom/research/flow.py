@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.groups import Groups, groups_for
+from factorloom.plans import daily
 from factorloom.plans.flow import PanelFlow
 from factorloom.research import factors, market, monthly, portfolios, scores
 from factorloom.sources.schemas import DAILY_TRADES
@@ -65,9 +66,10 @@ class ResearchFlow(PanelFlow):
 
     @cached_property
     def value_portfolios(self) -> DataFrame:
-        """The investable stocks, sorted by size and earnings yield."""
-        investable = self.universe.where("investable")
-        stocks = self.month_ends.join(investable, monthly.STOCK_MONTH, "left_semi")
+        """The investable stocks, sorted by size and earnings yield. No other value is computed."""
+        days = daily.with_report_values(self.returns, self.effective_reports, self.config)
+        valued = factors.month_end_valuations(self._without_warm_up(days))
+        stocks = valued.join(self.universe.where("investable"), monthly.STOCK_MONTH, "left_semi")
         return factors.double_sort(stocks, self.cross_sections, "ep")
 
     @cached_property
@@ -75,3 +77,19 @@ class ResearchFlow(PanelFlow):
         """The daily market, size and value factors, one row per trading day."""
         held = factors.portfolio_returns(self.value_portfolios, self.returns)
         return factors.size_value_factors(held)
+
+    @cached_property
+    def turnover_factor_returns(self) -> DataFrame:
+        """The daily turnover factor. Only the corrected mode's abnormal turnover measures that."""
+        corrected = self.config.in_mode(corrected=True)
+        days = daily.with_rolling_values(self.stock_days, self.trade_axis, corrected)
+        investable = self.universe.where("investable")
+        stocks = investable.join(factors.month_end_turnover(days), monthly.STOCK_MONTH)
+        members = factors.double_sort(stocks, self.cross_sections, "abnormal_turnover")
+        return factors.turnover_factor(factors.portfolio_returns(members, self.returns))
+
+    @cached_property
+    def event_returns(self) -> DataFrame:
+        """Each dated report with the stock's abnormal returns around it."""
+        series = self.returns, self.market
+        return market.event_returns(self.announced, *series, self.calendar, self.config)

@@ -20,12 +20,13 @@ EVENT_DAYS = 20
 
 
 def daily_returns(stock_days: DataFrame) -> DataFrame:
-    """Each stock-day's mean ``ret`` and ``float_cap_k``, and the ``size`` of its newest version."""
+    """Each stock-day's mean ``ret`` and ``float_cap_k``, and its newest version's market values."""
     return stock_days.select(
         *STOCK_DAY,
         snap_zero(F.col("day_ret")).alias("ret"),
         F.col("day_float_cap_k").alias("float_cap_k"),
         formulas.size().alias("size"),
+        "total_cap_k",
     )
 
 

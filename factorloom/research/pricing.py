@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.dates import month_number
-from factorloom.functions.numeric import NOISE, compound, snap_zero, varies
+from factorloom.functions.numeric import NOISE, snap_zero, varies
 from factorloom.operators.axis import slot_lag
 from factorloom.operators.regression import least_squares
 from factorloom.operators.reshape import to_wide
-from factorloom.research.factors import FACTORS
-from factorloom.research.monthly import STOCK_MONTH, with_month
+from factorloom.research.factors import FACTORS, compound_by_month
+from factorloom.research.monthly import STOCK_MONTH
 from factorloom.research.scores import CROSS_SECTION, MIN_STOCKS
 
 JOINT_PREDICTORS = ["size", "ep", "bm", "reversal"]
@@ -76,11 +76,7 @@ def _betas() -> dict[str, Column]:
 
 def alphas(spreads: DataFrame, factor_returns: DataFrame) -> DataFrame:
     """Per characteristic, the part of its monthly spread that the three factors don't explain."""
-    factors = (
-        with_month(factor_returns)
-        .groupBy("month_start")
-        .agg(*(compound(F.col(name)).alias(name) for name in FACTORS))
-    )
+    factors = compound_by_month(factor_returns, FACTORS)
     earned = spreads.withColumn("month_start", F.add_months("month_start", 1))
     months = earned.join(F.broadcast(factors), "month_start")
     fits = least_squares(months, ["characteristic"], "spread", FACTORS)

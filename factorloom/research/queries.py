@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.config import DEFAULT, PanelConfig
 from factorloom.operators.trimming import trim_outliers
-from factorloom.research import factors, market, monthly, portfolios, pricing, scores
+from factorloom.plans.statements import trailing_profits
+from factorloom.research import market, monthly, portfolios, pricing, scores
+from factorloom.research.backtest import backtest
 from factorloom.research.flow import ResearchFlow
+from factorloom.research.joint_alphas import joint_alpha_tests
+from factorloom.research.surprises import earnings_surprises, price_responses
+from factorloom.sources.schemas import INCOME_STATEMENTS, RISK_FREE_RATES
 
 
 def monthly_returns(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
@@ -23,7 +28,7 @@ def market_returns(spark: SparkSession, folder: str, config: PanelConfig = DEFAU
 
 def month_end_panel(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
     """Month-end characteristics beside the following month's return."""
-    return ResearchFlow.open(spark, folder, config).month_ends
+    return monthly.to_month_ends(ResearchFlow.open(spark, folder, config).latest_panel)
 
 
 def investable_universe(
@@ -139,11 +144,7 @@ def turnover_factor_returns(
     spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
 ) -> DataFrame:
     """The daily return of stocks with unusually low against unusually high turnover."""
-    flow = ResearchFlow.open(spark, folder, config.in_mode(corrected=True))
-    turnover = factors.month_end_turnover(flow.rolling_values)
-    stocks = flow.universe.where("investable").join(turnover, monthly.STOCK_MONTH)
-    members = factors.double_sort(stocks, flow.cross_sections, "abnormal_turnover")
-    return factors.turnover_factor(factors.portfolio_returns(members, flow.returns))
+    return ResearchFlow.open(spark, folder, config).turnover_factor_returns
 
 
 def long_short_alphas(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
@@ -186,7 +187,28 @@ def announcement_event_returns(
     spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
 ) -> DataFrame:
     """Each stock's return against the market before, on and after the day a report takes effect."""
+    return ResearchFlow.open(spark, folder, config).event_returns
+
+
+def earnings_surprise_response(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
+    """How strongly prices respond to earnings surprises among small, middle and big stocks."""
     flow = ResearchFlow.open(spark, folder, config)
-    return market.event_returns(
-        flow.announced, flow.returns, flow.market, flow.calendar, flow.config
-    )
+    surprises = earnings_surprises(trailing_profits(flow.data[INCOME_STATEMENTS]))
+    return price_responses(surprises, flow.event_returns, flow.universe, flow.cross_sections)
+
+
+def portfolio_backtest(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
+    """Every quintile portfolio's daily net value and drawdown, with monthly rebalancing costs."""
+    flow = ResearchFlow.open(spark, folder, config)
+    return backtest(flow.quintiles, flow.returns, flow.calendar, flow.config.last_date)
+
+
+def factor_model_test(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
+    """Whether the three or the four factors price all long-short portfolios together."""
+    flow = ResearchFlow.open(spark, folder, config)
+    spreads, rates = portfolios.size_weighted(flow.spreads), flow.data[RISK_FREE_RATES]
+    return joint_alpha_tests(spreads, flow.factor_returns, flow.turnover_factor_returns, rates)

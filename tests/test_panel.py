@@ -236,6 +236,17 @@ def test_rolling_values_read_three_columns_and_share_one_window(odd, capsys):
     assert len(re.findall(r"Arguments: \[.*windowspecdefinition\(stock_id", plan)) == 1
 
 
+def test_the_three_factors_build_stock_days_once_and_roll_nothing(odd, capsys, monkeypatch):
+    plans, frame_type = [], type(odd.data[DAILY_TRADES])
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda df: plans.append(plan_of(df, capsys)) or checkpoint(df)
+    )
+    plans.append(plan_of(ResearchFlow(odd.data).factor_returns, capsys))
+    assert len(re.findall("ReadSchema: .*dretwd", "".join(plans))) == 1
+    assert not re.search("ret_slot|stddev", "".join(plans))
+
+
 def test_one_overfull_stock_day_is_joined_by_several_tasks(spark, odd, unmerged_partitions):
     """Spark's size limits for a skewed partition are scaled down along with the data."""
     flow = odd.flow()
