@@ -8,18 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.groups import SplitGroups
-from factorloom.sources.scratch import new_folder
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder and read it back.
-
-    Unlike a checkpoint, the table has a measured size. Loops need that: estimated sizes multiply
-    with every join, until planning takes longer than the work.
-    """
-    path = new_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def draw(*columns: str | Column) -> Column:

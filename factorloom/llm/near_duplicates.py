@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.llm.components import connected_components
-from factorloom.llm.frames import draw, stored
+from factorloom.llm.frames import draw
 from factorloom.llm.order_minhash import WORD_TYPE, OrderMinHash, with_occurrences
 from factorloom.llm.tasks import Columns, binary_runs, bounds_of, map_batches, small_batches, strings
 from factorloom.llm.words import Words
 from factorloom.operators.vectors import Batches, ship_by_value
-from factorloom.sources.scratch import join_side
+from factorloom.sources.scratch import join_side, stored
 
 ship_by_value(__name__)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from factorloom.llm import licenses, pii
 from factorloom.llm.decontamination import flag_documents
 from factorloom.llm.embedding_duplicates import duplicate_components
-from factorloom.llm.frames import stored
 from factorloom.llm.language import LanguageModel
 from factorloom.llm.near_duplicates import duplicate_classes
 from factorloom.llm.packing import pack, token_pieces
@@ -16,7 +15,7 @@ from factorloom.llm.sharding import assign_shards, links_within_groups
 from factorloom.llm.token_files import read_tokens, write_tokens
 from factorloom.llm.tokens import Vocabulary
 from factorloom.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter, label_by_host_words
-from factorloom.sources.scratch import new_folder
+from factorloom.sources.scratch import new_folder, stored
 
 SHARDS = 40
 URL_RULES = (
