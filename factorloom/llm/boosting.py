@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.sources.scratch import materialize
+from factorloom.llm.frames import Steps
 
 # Gradients are summed as integers, so that the model does not depend on the order of the rows.
 _UNIT = 1 << 24
@@ -80,7 +80,8 @@ def fit_trees(
         return model
 
     upper_edges = [_upper_edge(name, sorted(set(own))) for name, own in zip(features, edges)]
-    cells = materialize(examples.groupBy(*upper_edges, F.col(label).cast("int")).count())
+    binned = examples.groupBy(*upper_edges, F.col(label).cast("int")).count()
+    cells = Steps.sized_for(examples).store(binned)
     for _ in range(settings.trees):
         scored = cells.withColumn("p", model.probability())
         weighted = scored.selectExpr(
@@ -111,7 +112,8 @@ def _grow(weighted: DataFrame, features: Sequence[str], settings: Boosting) -> T
             .agg(F.sum("gradient") / _UNIT, F.sum("curvature") / _UNIT)
         )
         histograms: dict[int, dict[str, Histogram]] = defaultdict(lambda: defaultdict(list))
-        for node, position, *cell in sorted(sums.collect()):
+        # There is one sum per node, feature and bin, however many examples there are.
+        for node, position, *cell in sorted(sums.coalesce(1).collect()):
             histograms[node][features[position]].append(tuple(cell))
         divided = [node for node in histograms if _split(tree, node, histograms[node], settings)]
         frontier = [child for node in divided for child in (2 * node, 2 * node + 1)]

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.sources.scratch import stored
-
-_EDGES_PER_TASK = 2_000_000
+from factorloom.llm.frames import Steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,14 +13,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass a node hooks on to its smallest neighbour, hands its other small neighbours over to
     that one, and skips ahead to its grandparent. Only minima and joins are used, so a hub's edges
-    combine before the shuffle or are split by adaptive execution.
+    combine before the shuffle or are split by adaptive execution. ``links`` is read three times
+    and should be stored.
     """
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
-    edges = stored(links.where(F.col("node") != F.col("other")).select(*ends))
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, edges.count() // _EDGES_PER_TASK)
+    edges = links.where(F.col("node") != F.col("other")).select(*ends)
+    steps = Steps.sized_for(edges)
     while True:
-        parents = stored(edges.groupBy("node").agg(F.min("root").alias("parent")).coalesce(tasks))
+        parents = steps.lookup(edges.groupBy("node").agg(F.min("root").alias("parent")))
         handed_over = (
             edges.join(parents, "node")
             .where(F.col("root") != F.col("parent"))
@@ -34,6 +32,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("grandparent", "parent").alias("root"),
             F.isnotnull("grandparent").alias("moved"),
         )
-        edges = stored(skipped.union(handed_over).coalesce(tasks))
+        edges = steps.store(skipped.union(handed_over))
         if edges.where("moved").isEmpty():
             return edges.drop("moved")

@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.llm.frames import Steps
 from factorloom.llm.tasks import Columns, bounds_of, map_batches, per_worker, small_batches, strings
 from factorloom.llm.templates import KIND_MASK, NAME, NUMBER, UNIT, Tokens, as_template, as_written
 from factorloom.llm.words import Words, window_hashes
 from factorloom.operators.vectors import Batches, ship_by_value
-from factorloom.sources.scratch import join_side, materialize
+from factorloom.sources.scratch import stored
 
 ship_by_value(__name__)
 
@@ -67,11 +68,13 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overl
         whole = tokens.bounds[:-1][np.diff(tokens.bounds) == size]
         return np.arange(len(keys)) if size == rule.window else whole
 
-    items = materialize(_windows(benchmark, "item_id", short_sizes, whole_or_full).distinct())
+    windows = stored(_windows(benchmark, "item_id", short_sizes, whole_or_full))
+    steps = Steps.sized_for(windows)
+    items = steps.store(windows.distinct())
     sizes = [row.size for row in items.select("size").distinct().collect()]
     described = F.struct("id", "position", "n_tokens", "slots").alias("item")
     matches = _windows(docs, "doc_id", sizes, _bloom_chooser(items)).join(
-        join_side(items.select("templated", "key", described)), ["templated", "key"]
+        steps.lookup(items.select("templated", "key", described)), ["templated", "key"]
     )
 
     passages = _gather(matches, rule.max_drift)
@@ -92,13 +95,15 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overl
 def flag_documents(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """For every row: ``contaminated``, the number of items in it, and the best covered one."""
     best = F.min(F.struct(-F.col("coverage"), "reparameterized", "item_id", "coverage"))
-    leaks = (
-        leaked_passages(docs, benchmark, rule)
-        .groupBy(F.col("doc_id").alias("leaked_id"))
-        .agg(F.count_distinct(F.struct("item_id")).alias("n_items"), best.alias("best"))
+    passages = stored(leaked_passages(docs, benchmark, rule))
+    leaks = Steps.sized_for(passages).lookup(
+        passages.groupBy(F.col("doc_id").alias("leaked_id")).agg(
+            F.size(F.collect_set(F.struct("item_id"))).cast("bigint").alias("n_items"),
+            best.alias("best"),
+        )
     )
     same_id = F.col("doc_id").eqNullSafe(F.col("leaked_id"))
-    return docs.select("doc_id").join(join_side(leaks), same_id, "left").select(
+    return docs.select("doc_id").join(leaks, same_id, "left").select(
         "doc_id",
         F.isnotnull("best").alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -110,7 +115,8 @@ def flag_documents(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overla
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """The rows of ``docs``, unchanged, whose id has no leaked passage."""
-    leaked = join_side(leaked_passages(docs, benchmark, rule).select("doc_id").distinct())
+    passages = stored(leaked_passages(docs, benchmark, rule).select("doc_id"))
+    leaked = Steps.sized_for(passages).lookup(passages.distinct())
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 

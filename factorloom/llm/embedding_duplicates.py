@@ -20,15 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.components import connected_components
-from factorloom.llm.cover_tree import NODE, TOLERANCE, CoverTree, build_tree, directions, distance, linked_nodes
-from factorloom.llm.frames import draw
+from factorloom.llm.cover_tree import (
+    NODE,
+    TOLERANCE,
+    CoverTree,
+    build_tree,
+    directions,
+    distance,
+    linked_nodes,
+)
+from factorloom.llm.frames import Steps, draw
 from factorloom.llm.tasks import Columns, bounds_of, map_batches, per_worker
 from factorloom.operators.vectors import Batches, ship_by_value, split_by
 from factorloom.sources.scratch import stored
 
 ship_by_value(__name__)
 
-_BLOCKS = "cell bigint, block bigint, dim int, ids binary, weights binary, vectors binary, nodes binary"
+_BLOCKS = """cell bigint, block bigint, dim int,
+    ids binary, weights binary, vectors binary, nodes binary"""
 _SAMPLE_PER_CELL = 8
 # A cell's number has the length of its vectors in the high bits.
 _CELL_BITS = 32
@@ -56,20 +65,29 @@ def duplicate_components(
         .agg(F.min(F.when(usable, F.col("embedding"))).alias("vector"))
         .withColumn("digest", F.when(F.isnotnull("vector"), digest))
     )
-    distinct = stored(
+    steps = Steps.sized_for(vectors, block_size)
+    distinct = steps.store(
         vectors.dropna()
         .groupBy("digest")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"), F.first("vector").alias("vector"))
+        .agg(
+            F.min("vec_id").alias("node"),
+            F.count("*").alias("weight"),
+            F.first("vector").alias("vector"),
+        )
         .withColumn("dim", F.size("vector"))
     )
-    routed = stored(_route(distinct.drop("digest"), centres := _centres(distinct, block_size, sample_size)))
-    cells = stored(routed.groupBy("cell").agg(F.count("*").alias("size"), F.max("gap").alias("radius")))
-    blocks = stored(_subtrees(routed, cells, block_size))
-    found = stored(_traverse(blocks, _touching(cells, centres, threshold), threshold))
+    centres = _centres(distinct, block_size, sample_size)
+    routed = steps.store(_route(distinct.drop("digest"), centres))
+    extent = F.count("*").alias("size"), F.max("gap").alias("radius")
+    cells = steps.store(routed.groupBy("cell").agg(*extent))
+    blocks = steps.store(_subtrees(routed, cells, block_size))
+    pairs = steps.store(_block_pairs(blocks, _touching(cells, centres, threshold)))
+    found = _traverse(blocks, pairs, threshold)
 
     totals = found.groupBy("node").agg((F.sum("linked") - 1).alias("n_links")).where("n_links > 0")
-    roots = connected_components(found.select("node", "other").distinct())
-    linked = stored(distinct.select("digest", "node").join(totals, "node").join(roots, "node", "left"))
+    roots = connected_components(steps.store(found.select("node", "other").distinct()))
+    counted = distinct.select("digest", "node").join(totals, "node")
+    linked = steps.lookup(counted.join(roots, "node", "left"))
     component = F.coalesce("root", "node", "vec_id")
     return vectors.join(linked, "digest", "left").select(
         "vec_id",
@@ -166,35 +184,43 @@ def _subtrees(routed: DataFrame, cells: DataFrame, block_size: int) -> DataFrame
     return split.groupBy("block").applyInArrow(grow, _BLOCKS)
 
 
-def _traverse(blocks: DataFrame, touching: DataFrame, threshold: float) -> DataFrame:
-    """Per pair of blocks and vector: how many it is ``linked`` with, and one ``other`` of its component."""
-
-    def traverse(batches: Batches) -> Iterator[Columns]:
-        for pair in (pair for batch in batches for pair in zip(batch["own"], batch["partner"])):
-            yield _join_blocks(*(side.as_py() for side in pair), threshold)
-
-    own = blocks.select("block", F.struct("*").alias("own"))
+def _block_pairs(blocks: DataFrame, touching: DataFrame) -> DataFrame:
+    """The blocks of touching cells, each pair once."""
     names = blocks.select("cell", "block")
-    # Each pair is taken in one direction, chosen so that all blocks get equally many partners.
+    # The direction is chosen so that all blocks get equally many partners.
     forward = (F.col("block") < F.col("other_block")) == F.expr("(block ^ other_block) & 1 = 1")
-    pairs = stored(
+    return (
         touching.join(names, "cell")
         .join(names.toDF("other_cell", "other_block"), "other_cell")
         .where(forward)
         .select("block", "other_block")
     )
-    both = pairs.hint("merge").join(own.toDF("other_block", "partner"), "other_block").join(own, "block")
-    return map_batches(both.select("own", "partner"), traverse, "node bigint, linked bigint, other bigint")
+
+
+def _traverse(blocks: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Per pair of blocks and vector: how many it is ``linked`` with, and one ``other`` of them."""
+
+    def traverse(batches: Batches) -> Iterator[Columns]:
+        for pair in (pair for batch in batches for pair in zip(batch["own"], batch["partner"])):
+            yield _join_blocks(*(side.as_py() for side in pair), threshold)
+
+    own = blocks.select("block", F.struct("*").alias("own"))
+    partners = pairs.hint("merge").join(own.toDF("other_block", "partner"), "other_block")
+    both = partners.join(own, "block").select("own", "partner")
+    found = map_batches(both, traverse, "node bigint, linked bigint, other bigint")
+    return Steps.sized_for(pairs, rows_per_task=1).store(found)
 
 
 def _join_blocks(own: dict, partner: dict, threshold: float) -> Columns:
-    ids, weights = (np.frombuffer(own[name] + partner[name], np.int64) for name in ("ids", "weights"))
+    ids = np.frombuffer(own["ids"] + partner["ids"], np.int64)
+    weights = np.frombuffer(own["weights"] + partner["weights"], np.int64)
     a, b = _load(own), _load(partner)
     offsets, below = (0, len(a.units)), bounds_of(weights)
     changes, labels = np.zeros(len(ids) + 1, np.int64), np.arange(len(ids))
     for sides in linked_nodes(a, b, threshold):
-        firsts = [tree.nodes["first"][nodes] + at for tree, nodes, at in zip((a, b), sides, offsets)]
-        ends = [first + tree.nodes["size"][nodes] for tree, nodes, first in zip((a, b), sides, firsts)]
+        spans = [tree.nodes[nodes] for tree, nodes in zip((a, b), sides)]
+        firsts = [span["first"] + at for span, at in zip(spans, offsets)]
+        ends = [first + span["size"] for span, first in zip(spans, firsts)]
         for here, there in (0, 1), (1, 0):
             gained = below[ends[there]] - below[firsts[there]]
             np.add.at(changes, firsts[here], gained)

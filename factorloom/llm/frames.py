@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.operators.groups import SplitGroups
+from factorloom.sources.scratch import stored
+
+_ROWS_PER_TASK = 1_000_000
+_BLOCKS_PER_TASK = 8
+_MAX_BROADCAST_ROWS = 500_000
 
 
 def draw(*columns: str | Column) -> Column:
@@ -15,9 +20,61 @@ def draw(*columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def total_before(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
-) -> DataFrame:
-    """Add ``name``, the sum of ``value`` over a group's earlier rows. Groups may have any size."""
-    summed = SplitGroups().accumulate(df, keys, order, value, name)
-    return summed.withColumn(name, F.col(name) - value)
+@dataclass(frozen=True)
+class Steps:
+    """Stores the steps of a job in the shared folder, in as many files as its rows call for.
+
+    A session's shuffle partitions suit the texts. The ids and links that a job derives from them
+    are far smaller, and would otherwise become thousands of tiny files in every pass.
+    """
+
+    tasks: int
+
+    @classmethod
+    def sized_for(cls, df: DataFrame, rows_per_task: int = _ROWS_PER_TASK) -> Steps:
+        """Count a stored frame. Every core gets a task, and larger frames get more."""
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        return cls(max(cores, df.count() // rows_per_task))
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute a frame now and cut its lineage."""
+        return stored(df.coalesce(self.tasks))
+
+    def lookup(self, df: DataFrame) -> DataFrame:
+        """Store a narrow frame for joining, and broadcast it only if it is counted to be small.
+
+        A larger one is joined by shuffle, where adaptive execution splits hot keys.
+        """
+        table = self.store(df)
+        return F.broadcast(table) if table.count() <= _MAX_BROADCAST_ROWS else table
+
+    def block_of(self, drawn: Column) -> Column:
+        """Cut drawn numbers into consecutive blocks, each a fraction of a task's share of rows."""
+        return F.floor(drawn * (self.tasks * _BLOCKS_PER_TASK))
+
+    def total_before(
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        blocks: Sequence[str],
+        order: Sequence[str],
+        value: Column,
+        name: str,
+    ) -> DataFrame:
+        """Add ``name``, the sum of ``value`` over the earlier rows with the same ``keys``.
+
+        Rows follow each other by ``blocks`` and then by ``order``. Groups may have any size, since
+        windows run within a block and one total per block tells each where it begins. ``df`` is
+        read twice, and neither keys nor blocks may be null.
+        """
+        block = [*keys, *blocks]
+        totals = df.groupBy(*block).agg(F.sum(value).alias("_total"))
+        begin = _sum_before(F.col("_total"), keys, blocks).alias("_begin")
+        placed = df.join(self.lookup(totals.select(*block, begin)), block)
+        total = F.col("_begin") + _sum_before(value, block, order)
+        return placed.select(*df.columns, total.alias(name))
+
+
+def _sum_before(value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))

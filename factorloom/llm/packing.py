@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.bin_plan import Pattern, plan_bins
-from factorloom.llm.frames import total_before
+from factorloom.llm.frames import Steps, draw
 from factorloom.llm.tasks import Columns, binary_runs, map_batches, ranges, small_batches
 from factorloom.llm.tokens import ENCODE_BYTES, Vocabulary
 from factorloom.operators.vectors import Batches, ship_by_value
-from factorloom.sources.scratch import local_frame, materialize
+from factorloom.sources.scratch import local_frame, stored
 
 ship_by_value(__name__)
 
@@ -61,16 +61,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give every row of (doc_id, piece, length) a ``sequence_id`` and a gapless ``offset`` in it.
 
     Sequences that Martello-Toth dominance proves optimal are marked ``dominant``; best fit fills
-    the others. Equal lengths are placed in order of doc_id and piece, and repeated rows each get a
+    the others. Equal lengths are placed by a hash of doc_id and piece, and repeated rows each get a
     place. Other columns are kept unless they bear one of the three new names. A length that is
     null or outside 1 to ``capacity`` is an error.
     """
-    rows = materialize(
+    rows = stored(
         pieces.drop("sequence_id", "offset", "dominant").select(
             F.struct("*").alias("row"),
             "length",
-            "doc_id",
-            "piece",
+            draw("doc_id", "piece").alias("draw"),
             F.monotonically_increasing_id().alias("tie_break"),
         )
     )
@@ -78,7 +77,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     histogram = dict(rows.groupBy(length).count().collect())
     # There are at most a few patterns per length, however many pieces they hold.
     plan = local_frame(pieces.sparkSession, _places(*plan_bins(histogram, capacity)), _PLAN)
-    ranked = total_before(rows, ["length"], ["doc_id", "piece", "tie_break"], F.lit(1), "rank")
+    steps = Steps.sized_for(rows)
+    blocks, order = rows.withColumn("block", steps.block_of(F.col("draw"))), ["draw", "tie_break"]
+    ranked = steps.total_before(blocks, ["length"], ["block"], order, F.lit(1), "rank")
     return (
         ranked.join(F.broadcast(plan), "length")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))

@@ -16,9 +16,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.frames import total_before
+from factorloom.llm.frames import Steps, draw
 from factorloom.sources.scratch import stored
 
+_HASH_ORDER = ("draw", "tie_break")
 _log = logging.getLogger(__name__)
 
 
@@ -28,7 +29,7 @@ def links_within_groups(docs: DataFrame, group: str) -> DataFrame:
     spans = members.groupBy("group").agg(
         F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id")
     )
-    hubs = stored(spans.where(F.col("other_id") < F.col("last_id")))
+    hubs = Steps.sized_for(members).lookup(spans.where(F.col("other_id") < F.col("last_id")))
     return members.join(hubs, "group").where("doc_id != other_id").select("doc_id", "other_id")
 
 
@@ -40,7 +41,7 @@ def assign_shards(
     slack: float = 0.05,
     passes: int = 10,
 ) -> DataFrame:
-    """Add a ``shard`` and a gapless ``slot`` within it to every row of ``docs``.
+    """Add a ``shard`` and a gapless ``slot`` within it, in hash order, to every row of ``docs``.
 
     ``links`` has ``doc_id`` and ``other_id``; direction, repeats, loops and unknown ids don't
     matter. Row counts end at most one apart. Given an integer column ``weight``, in which null and
@@ -54,11 +55,13 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
+    size = F.greatest(F.col(weight), F.lit(1)) if weight else F.lit(1)
     rows = stored(
         docs.drop("shard", "slot").select(
             F.struct("*").alias("row"),
             F.col("doc_id").alias("node"),
-            F.greatest(F.col(weight) if weight else F.lit(1), F.lit(1)).cast("bigint").alias("weight"),
+            size.cast("bigint").alias("weight"),
+            draw("doc_id").alias("draw"),
             F.monotonically_increasing_id().alias("tie_break"),
         )
     )
@@ -66,111 +69,132 @@ def assign_shards(
     capacities = [share + (shard < extra) for shard in range(shards)]
     quotas = [math.ceil(capacity * (1 + slack)) for capacity in capacities]
 
-    edges, placed = _start(rows, links, shards)
+    graph = _Propagation(rows, links, shards)
     for number in range(passes):
-        room = _of_shard([quota - load for quota, load in zip(quotas, _loads(placed, shards))], "target")
-        wishes = stored(_wishes(edges, placed, room))
-        if wishes.isEmpty():
+        if not graph.move(quotas):
             _log.info("no document wants to move after %d passes", number)
             break
-        placed = stored(_move(edges, placed, wishes, room))
+    graph.trim(capacities)
 
-    filled = _fill(rows, _trim(edges, placed, capacities), capacities)
-    numbered = total_before(stored(filled), ["shard"], ["node", "tie_break"], F.lit(1), "slot")
+    steps = Steps.sized_for(rows)
+    rows = rows.withColumn("block", steps.block_of(F.col("draw")))
+    filled = steps.store(_fill(rows, graph.placed, graph.room(capacities), steps))
+    numbered = steps.total_before(filled, ["shard"], ["block"], _HASH_ORDER, F.lit(1), "slot")
     return numbered.select("row.*", "shard", "slot")
 
 
-def _of_shard(values: Sequence[int], shard: str) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[{shard}]")
-
-
-def _loads(placed: DataFrame, shards: int) -> list[int]:
-    loads = dict(placed.groupBy("shard").sum("weight").collect())
-    return [loads.get(shard, 0) for shard in range(shards)]
-
-
-def _start(rows: DataFrame, links: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
-    """The links in both directions, and a first shard for every linked document."""
-    pairs = links.select("doc_id", "other_id").where("doc_id != other_id")
-    both = F.array(F.array("doc_id", "other_id"), F.array("other_id", "doc_id"))
-    ends = pairs.select(F.explode(both).alias("ends"))
-    edges = stored(ends.selectExpr("ends[0] AS node", "ends[1] AS neighbour").distinct())
-    linked = (
-        rows.join(edges.select("node").distinct(), "node")
-        .groupBy("node")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
-        .where("rows = 1")
-    )
-    shard = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
-    return edges, stored(linked.select("node", "weight", shard.alias("shard")))
+class _Propagation:
+    """The links in both directions, and in ``placed`` each linked document's weight and shard."""
+
+    def __init__(self, rows: DataFrame, links: DataFrame, shards: int) -> None:
+        pairs = links.select("doc_id", "other_id").where("doc_id != other_id")
+        both = F.array(F.array("doc_id", "other_id"), F.array("other_id", "doc_id"))
+        ends = stored(pairs.select(F.explode(both).alias("ends")))
+        edges = ends.selectExpr("ends[0] AS node", "ends[1] AS neighbour").distinct()
+        self._steps = Steps.sized_for(ends)
+        self._edges = self._steps.store(edges)
+        linked = (
+            rows.join(self._steps.lookup(self._edges.select("node").distinct()), "node")
+            .groupBy("node")
+            .agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
+            .where("rows = 1")
+        )
+        shard = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+        self.placed = self._steps.lookup(linked.select("node", "weight", shard.alias("shard")))
+
+    def room(self, limits: Sequence[int]) -> list[int]:
+        """How much weight each shard can still take; negative if it is overfull."""
+        loads = dict(self.placed.groupBy("shard").sum("weight").coalesce(1).collect())
+        return [limit - loads.get(shard, 0) for shard, limit in enumerate(limits)]
+
+    def move(self, quotas: Sequence[int]) -> bool:
+        """Grant the wishes that don't interfere, within the quotas. False if there are none."""
+        room = _of_shard(self.room(quotas), "target")
+        wishes = self._steps.lookup(self._wishes(room))
+        if wishes.isEmpty():
+            return False
+        # Gains add up unless a neighbour leaves a document's target or enters its home. Of two such
+        # neighbours the one with fewer links goes first, so that hubs stay put and gather the rest.
+        plans = wishes.select("node", F.struct("shard", "target", "turn").alias("own"))
+        waiting = (
+            self._edges.join(plans, "node")
+            .join(plans.toDF("neighbour", "other"), "neighbour")
+            .where("other.turn < own.turn")
+            .where("other.shard = own.target OR other.target = own.shard")
+        )
+        movers = wishes.join(waiting.select("node").distinct(), "node", "left_anti")
+        admitted = self._steps.lookup(self._admit(movers, "target", room).select("node", "target"))
+        moved = self.placed.join(admitted, "node", "left")
+        shard = F.coalesce("target", "shard").alias("shard")
+        self.placed = self._steps.lookup(moved.select("node", "weight", shard))
+        return True
+
+    def trim(self, capacities: Sequence[int]) -> None:
+        """Take the most loosely attached documents out of overfull shards."""
+        if min(self.room(capacities)) < 0:
+            columns = self.placed.columns
+            attached = self._votes().groupBy(*columns).agg((_at_home() + 1).alias("gain"))
+            staying = self._admit(attached, "shard", _of_shard(capacities, "shard"))
+            self.placed = self._steps.lookup(staying.select(*columns))
+
+    def _admit(self, applicants: DataFrame, shard: str, room: Column) -> DataFrame:
+        """The applicants that fit into their shard: by ``gain``, and by lot if that is close."""
+        ranks = {
+            "grade": -F.floor(4 * F.log2("gain")),
+            "block": self._steps.block_of(draw("node")),
+            "draw": draw("node"),
+        }
+        ranked = self._steps.store(applicants.withColumns(ranks))
+        queued = self._steps.total_before(
+            ranked, [shard], ["grade", "block"], ["draw", "node"], F.col("weight"), "ahead"
+        )
+        return queued.where(F.col("ahead") + F.col("weight") <= room)
+
+    def _votes(self) -> DataFrame:
+        """Beside each placed document, how many of its neighbours each ``target`` shard holds."""
+        homes = self.placed.selectExpr("node AS neighbour", "shard AS target")
+        votes = self._edges.join(homes, "neighbour").groupBy("node", "target").count()
+        counted = self._steps.lookup(votes.withColumnRenamed("count", "votes"))
+        return self.placed.join(counted, "node", "left")
+
+    def _wishes(self, room: Column) -> DataFrame:
+        """The documents that would cut fewer links in another shard that has room for them."""
+        offer = F.struct("votes", F.xxhash64("node", "target"), "target")
+        tallies = (
+            self._votes()
+            .groupBy("node", "weight", "shard")
+            .agg(
+                F.max(F.when(room >= F.col("weight"), offer)).alias("best"),
+                _at_home().alias("at_home"),
+                F.sum("votes").alias("degree"),
+            )
+        )
+        return tallies.where("best.votes > at_home").selectExpr(
+            "node",
+            "weight",
+            "shard",
+            "best.target",
+            "(best.votes - at_home) / weight AS gain",
+            "struct(degree, xxhash64(node, at_home), node) AS turn",
+        )
 
 
-def _votes(edges: DataFrame, placed: DataFrame) -> DataFrame:
-    """Beside each placed document, how many of its neighbours each ``target`` shard holds."""
-    homes = placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
-    votes = edges.join(homes, "neighbour").groupBy("node", "target").count()
-    return placed.join(votes.withColumnRenamed("count", "votes"), "node", "left")
+def _of_shard(values: Sequence[int], shard: str) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[{shard}]")
 
 
 def _at_home() -> Column:
     return F.sum(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0))
 
 
-def _wishes(edges: DataFrame, placed: DataFrame, room: Column) -> DataFrame:
-    """The documents that would cut fewer links in another shard that has room for them."""
-    offer = F.struct("votes", F.xxhash64("node", "target"), "target")
-    tallies = _votes(edges, placed).groupBy("node", "weight").agg(
-        F.max(F.when(room >= F.col("weight"), offer)).alias("best"),
-        _at_home().alias("at_home"),
-        F.sum("votes").alias("degree"),
-    )
-    return tallies.where("best.votes > at_home").selectExpr(
-        "node",
-        "weight",
-        "best.target",
-        "(at_home - best.votes) / weight AS cost",
-        "struct(degree, xxhash64(node, at_home), node) AS turn",
-    )
-
-
-def _move(edges: DataFrame, placed: DataFrame, wishes: DataFrame, room: Column) -> DataFrame:
-    """Grant the wishes that don't interfere with each other, best first, within the quotas."""
-    # Gains add up unless a neighbour leaves a document's target or enters its home. Of two such
-    # neighbours the one with fewer links goes first, so that hubs stay put and gather the others.
-    plans = wishes.join(placed.select("node", "shard"), "node")
-    plans = stored(plans.select("node", F.struct("shard", "target", "turn").alias("own")))
-    waiting = (
-        edges.join(plans, "node")
-        .join(plans.toDF("neighbour", "other"), "neighbour")
-        .where("other.turn < own.turn AND (other.shard = own.target OR other.target = own.shard)")
-    )
-    movers = stored(wishes.join(waiting.select("node").distinct(), "node", "left_anti"))
-    queued = total_before(movers, ["target"], ["cost", "node"], F.col("weight"), "ahead")
-    admitted = queued.where(F.col("ahead") + F.col("weight") <= room).select("node", "target")
-    moved = placed.join(admitted, "node", "left")
-    return moved.select("node", "weight", F.coalesce("target", "shard").alias("shard"))
-
-
-def _trim(edges: DataFrame, placed: DataFrame, capacities: Sequence[int]) -> DataFrame:
-    """Take the most loosely attached documents out of overfull shards."""
-    loads = _loads(placed, len(capacities))
-    if all(load <= capacity for load, capacity in zip(loads, capacities)):
-        return placed
-    attached = _votes(edges, placed).groupBy(*placed.columns).agg((-_at_home()).alias("cost"))
-    queued = total_before(stored(attached), ["shard"], ["cost", "node"], F.col("weight"), "ahead")
-    fits = F.col("ahead") + F.col("weight") <= _of_shard(capacities, "shard")
-    return stored(queued.where(fits).select(*placed.columns))
-
-
-def _fill(rows: DataFrame, placed: DataFrame, capacities: Sequence[int]) -> DataFrame:
+def _fill(rows: DataFrame, placed: DataFrame, room: Sequence[int], steps: Steps) -> DataFrame:
     """Lay all other rows end to end, in hash order, along the room that the shards have left."""
-    loads = _loads(placed, len(capacities))
-    ends = list(accumulate(capacity - load for capacity, load in zip(capacities, loads)))
-    joined = stored(rows.join(placed.select("node", "shard"), "node", "left"))
-    loose = joined.where("shard IS NULL").withColumn("draw", F.xxhash64("node"))
-    laid = total_before(loose, [], ["draw", "tie_break"], F.col("weight"), "ahead")
-    spread = laid.withColumn("shard", F.expr(_search("ahead + weight div 2", ends, 0, len(ends) - 1)))
-    return joined.where("shard IS NOT NULL").unionByName(spread.select(*joined.columns))
+    joined = steps.store(rows.join(placed.select("node", "shard"), "node", "left"))
+    loose = joined.where("shard IS NULL")
+    laid = steps.total_before(loose, [], ["block"], _HASH_ORDER, F.col("weight"), "ahead")
+    shard = F.expr(_search("ahead + weight div 2", list(accumulate(room)), 0, len(room) - 1))
+    spread = laid.withColumn("shard", shard).select(*joined.columns)
+    return joined.where("shard IS NOT NULL").unionByName(spread)
 
 
 def _search(place: str, ends: Sequence[int], low: int, high: int) -> str:

@@ -17,13 +17,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.frames import total_before
+from factorloom.llm.frames import Steps
 from factorloom.llm.plane_format import PlaneReader, PlaneWriter
 from factorloom.llm.tasks import Columns, binary_runs, map_batches, runs, small_batches
 from factorloom.llm.tokens import ENCODE_BYTES, Vocabulary
 from factorloom.operators.vectors import Batches, ship_by_value
 from factorloom.sources.files import Folder
-from factorloom.sources.scratch import materialize
+from factorloom.sources.scratch import stored
 
 ship_by_value(__name__)
 
@@ -81,9 +81,10 @@ def write_tokens(
             }
 
     ranged = docs.select("doc_id", "text").repartitionByRange("doc_id")
-    written = materialize(map_batches(ranged.sortWithinPartitions("doc_id", "text"), write, _FILES))
-    manifest = total_before(written, [], ["task", "part"], F.col("n_tokens"), "start")
-    manifest.drop("task", "part").write.parquet(f"{folder}/{MANIFEST}")
+    written = stored(map_batches(ranged.sortWithinPartitions("doc_id", "text"), write, _FILES))
+    steps = Steps.sized_for(written)
+    manifest = steps.total_before(written, [], ["task"], ["part"], F.col("n_tokens"), "start")
+    manifest.drop("task", "part").coalesce(steps.tasks).write.parquet(f"{folder}/{MANIFEST}")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 
 

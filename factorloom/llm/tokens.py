@@ -13,16 +13,19 @@ import unicodedata
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial, reduce
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from factorloom.llm.tasks import binary_runs, per_worker
+from factorloom.llm.tasks import binary_runs, bounds_of, per_worker, strings
+from factorloom.llm.words import mix
 from factorloom.operators.vectors import ship_by_value
 
 ship_by_value(__name__)
@@ -30,23 +33,42 @@ ship_by_value(__name__)
 ID_TYPE = np.dtype("<u4")
 ENCODE_BYTES = 1 << 21
 
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 64
+_SPELLING_BYTES = 24
+_SPELLING_CELLS = _SPELLING_BYTES // ID_TYPE.itemsize
+_REMEMBERED_IDS = 9
 
-# The normalizers and pre-tokenizers under which a letter followed by an ASCII character that is no
-# letter always ends a word: byte-level BPE, and lower-cased BPE with word ends.
+# The Latin, Greek and Cyrillic letters that stay letters when they are normalized.
+_LETTERS = [
+    letter
+    for letter in map(chr, range(0x480))
+    if letter.isalpha() and unicodedata.normalize("NFC", letter).lower().isalpha()
+]
+_PLAIN_WORD = f"^ [{''.join(_LETTERS)}]+$"
+
+# The steps and word ends of byte-level BPE and of lower-cased BPE. Under both, a word always ends
+# between a letter and any other ASCII character, and between a visible character and a space.
+_SPACE_SYMBOL, _WORD_END = "Ġ", "</w>"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORDWISE_STEPS = [
-    [{**_BYTE_LEVEL, "use_regex": True}],
-    [
-        {"type": "NFC"},
-        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-        {"type": "Lowercase"},
-        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-        {**_BYTE_LEVEL, "use_regex": False},
-    ],
+_WORDS = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_LOWER_CASED = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": _WORDS, "behavior": "Removed", "invert": True},
+    {**_BYTE_LEVEL, "use_regex": False},
 ]
+_WORDWISE = [([{**_BYTE_LEVEL, "use_regex": True}], ""), (_LOWER_CASED, _WORD_END)]
+
+
+def _letter_endings() -> np.ndarray:
+    table = np.zeros((256, 256), bool)
+    for *lead, last in map(str.encode, _LETTERS):
+        table[lead or slice(None), last] = True
+    return table
+
+
+# Which two bytes are the end of such a letter.
+_ENDS_LETTER = _letter_endings()
 
 
 @dataclass(frozen=True)
@@ -69,7 +91,7 @@ class Vocabulary:
 class Encoder:
     """Encodes whole texts without adding special tokens, and appends the end id to each."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, remembered_words: int = 1 << 21) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
@@ -77,62 +99,119 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = vocabulary.end_id
         settings = json.loads(vocabulary.definition)
-        self._wordwise = _steps(settings) in _WORDWISE_STEPS
         self._added = [token["content"] for token in settings["added_tokens"]]
-        self._closes_letter = _letter_endings()
-        self._known: dict[bytes, bytes] = {}
+        self._word_marks = _word_marks(settings)
+        self._memory = _WordMemory(remembered_words)
+
+    @property
+    def wordwise(self) -> bool:
+        """Whether texts are cut into words, so that known words cost no encoding."""
+        return self._word_marks is not None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds of each text's ids. Null counts as empty."""
         data, bounds = _flat(texts.fill_null(""), np.uint8)
         cuts = self._cuts(texts, data, bounds)
         words = pc.dictionary_encode(binary_runs(data, cuts))
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = _flat(pa.array(distinct, pa.large_binary()).take(words.indices), ID_TYPE)
+        ids, word_bounds = _flat(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
         ends = word_bounds[cuts.searchsorted(bounds)]
         return np.insert(ids, ends[1:], self._end_id), ends + np.arange(len(ends))
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
-        if self._wordwise:
-            stops = np.flatnonzero((data[2:] < 128) & ((data[2:] | 32) - ord("a") >= 26)) + 2
-            cut[stops] = self._closes_letter[data[stops - 2], data[stops - 1]]
+        if self.wordwise:
+            stops = np.flatnonzero((data[2:] < 128) & ((data[2:] | 32) - ord("a") >= 26))
+            cut[stops + 2] = _ENDS_LETTER.take(data[stops].astype(np.intp) << 8 | data[1:][stops])
+            cut[1:-1] |= (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
             for token in self._added:
                 for row in pc.indices_nonzero(pc.match_substring_regex(texts, rf"\Q{token}\E")):
                     cut[bounds[row.as_py()] : bounds[row.as_py() + 1]] = False
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
-        found = list(map(self._known.get, words))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for low in range(0, len(new), 4096):
-            places = new[low : low + 4096]
-            texts = [words[i].decode() for i in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for i, encoding in zip(places, encodings):
-                found[i] = array("I", encoding.ids).tobytes()
-                if len(words[i]) <= _LONGEST_REMEMBERED:
-                    self._known[words[i]] = found[i]
-        return found
-
-
-def _steps(settings: dict) -> list[dict]:
-    stages = [(settings[name], f"{name.replace('_', '')}s") for name in ("normalizer", "pre_tokenizer")]
-    return [step for stage, parts in stages if stage for step in stage.get(parts, [stage])]
-
-
-def _letter_endings() -> np.ndarray:
-    """Which two bytes end a Latin, Greek or Cyrillic letter that stays one when normalized."""
-    table = np.zeros((256, 256), bool)
-    for letter in map(chr, range(0x480)):
-        if letter.isalpha() and unicodedata.normalize("NFC", letter).lower().isalpha():
-            *lead, last = letter.encode()
-            table[lead or slice(None), last] = True
-    return table
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        spellings = _spellings(words)
+        known, recalled = self._memory.recall(spellings)
+        new = np.flatnonzero(~known)
+        texts = words.take(new).cast(pa.large_string())
+        plain = np.asarray(pc.match_substring_regex(texts, _PLAIN_WORD)) & self.wordwise
+        together, singly = strings(texts.filter(plain)), strings(texts.filter(~plain))
+        encoded = pa.concat_arrays([self._encode_together(together), self._encode_singly(singly)])
+        new = np.concatenate([new[plain], new[~plain]])
+        self._memory.keep(spellings[new], encoded)
+        places = np.arange(len(words))
+        places[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([recalled, encoded]).take(places)
+
+    def _encode_singly(self, texts: list[str]) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = chain.from_iterable(map(encode, batched(texts, 64)))
+        return pa.array([array("I", each.ids).tobytes() for each in encodings], pa.large_binary())
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Plain words are encoded as running text, which halves the cost, and then told apart."""
+        lines = self._encode_singly(list(map("".join, batched(words, 128))))
+        if not words:
+            return lines
+        ids, (opens, closes) = _flat(lines, ID_TYPE)[0], self._word_marks
+        edges = np.append(opens[ids], True) | np.append(True, closes[ids])
+        return binary_runs(ids, np.flatnonzero(edges))
+
+
+class _WordMemory:
+    """A table of fixed size, in which a word replaces the one that had its slot before.
+
+    A slot holds the word's exact spelling, the number of its ids, and those ids.
+    """
+
+    def __init__(self, slots: int) -> None:
+        self._table = np.zeros((slots, _SPELLING_CELLS + 1 + _REMEMBERED_IDS), ID_TYPE)
+
+    def recall(self, spellings: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Which words are known, and the ids in each word's slot."""
+        entries = self._table.take(self._slots(spellings), axis=0)
+        stored, counts, ids = np.hsplit(entries, [_SPELLING_CELLS, _SPELLING_CELLS + 1])
+        found = binary_runs(ids[np.arange(_REMEMBERED_IDS) < counts], bounds_of(counts))
+        return (stored == spellings).all(axis=1), found
+
+    def keep(self, spellings: np.ndarray, encoded: pa.Array) -> None:
+        """Remember the words whose spelling and ids fit into a slot."""
+        ids, counts = _padded(encoded, ID_TYPE, _REMEMBERED_IDS)
+        fits = (counts <= _REMEMBERED_IDS) & (spellings.view(np.uint8)[:, -1] < _SPELLING_BYTES)
+        self._table[self._slots(spellings[fits])] = np.column_stack([spellings, counts, ids])[fits]
+
+    def _slots(self, spellings: np.ndarray) -> np.ndarray:
+        hashes = reduce(lambda so_far, part: mix(so_far ^ part), spellings.view(np.uint64).T, 0)
+        return (hashes % len(self._table)).astype(np.intp)
+
+
+def _spellings(words: pa.Array) -> np.ndarray:
+    """Each word's bytes in a row of fixed width. The last byte is its length, up to that width."""
+    rows, sizes = _padded(words, np.uint8, _SPELLING_BYTES)
+    rows[:, -1] = np.minimum(sizes, _SPELLING_BYTES)
+    return rows.view(ID_TYPE)
+
+
+def _word_marks(settings: dict) -> tuple[np.ndarray, np.ndarray] | None:
+    """Which ids open a word and which close one; None unless the tokenizer works word by word."""
+    stages = (settings["normalizer"], "normalizers"), (settings["pre_tokenizer"], "pretokenizers")
+    steps = [step for stage, parts in stages if stage for step in stage.get(parts, [stage])]
+    model = settings["model"]
+    if model["type"] != "BPE" or (steps, model["end_of_word_suffix"] or "") not in _WORDWISE:
+        return None
+    opens, closes = np.zeros((2, max(model["vocab"].values()) + 1), bool)
+    for token, number in model["vocab"].items():
+        opens[number], closes[number] = token.startswith(_SPACE_SYMBOL), token.endswith(_WORD_END)
+    return opens, closes
+
+
+def _padded(rows: pa.Array, dtype: np.dtype, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``width`` values of each row, filled up with zeros, and the rows' true sizes."""
+    values, bounds = _flat(rows, dtype)
+    sizes = np.diff(bounds)
+    windows = sliding_window_view(np.append(values, np.zeros(width, dtype)), width)
+    masks = np.tri(width + 1, width, -1, dtype)
+    return windows[bounds[:-1]] * masks.take(sizes, axis=0, mode="clip"), sizes
 
 
 def _flat(rows: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.boosting import BoostedTrees, Boosting, fit_trees
-from factorloom.llm.frames import draw
-from factorloom.sources.scratch import join_side, materialize
+from factorloom.llm.frames import Steps, draw
+from factorloom.sources.scratch import stored
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -135,9 +135,10 @@ class UrlFilter:
         Suffix statistics cover all labels. The trees see at most ``sample_size``, chosen by hash.
         Without any blocked example the filter allows everything.
         """
-        known = materialize(_parsed(labelled.select("url", "blocked").dropna().distinct(), "blocked"))
+        known = stored(_parsed(labelled.select("url", "blocked").dropna().distinct(), "blocked"))
+        steps = Steps.sized_for(known)
         suffixes = {
-            name: join_side(
+            name: steps.lookup(
                 known.groupBy(name)
                 .agg(
                     F.count("*").alias(f"{name}_urls"),
@@ -154,7 +155,7 @@ class UrlFilter:
             .repartition("url")
         )
         examples, features = _with_features(sample, suffixes)
-        examples = materialize(examples.select(*features, "blocked"))
+        examples = steps.store(examples.select(*features, "blocked"))
         return cls(fit_trees(examples, features, "blocked", settings), suffixes)
 
     def judge(

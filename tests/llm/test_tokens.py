@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from factorloom.llm import queries, tokens
+from factorloom.llm import queries
 from factorloom.llm.plane_format import PlaneReader, PlaneWriter
 from factorloom.llm.token_files import read_tokens, write_tokens
 from factorloom.llm.tokens import ID_TYPE, Encoder, Vocabulary
@@ -43,7 +43,7 @@ def assert_same_ids(encoder, tokenizer, texts):
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_word_by_word_equals_whole_texts(name, texts):
-    assert both(name)[0]._wordwise
+    assert both(name)[0].wordwise
     assert_same_ids(*both(name), texts)
 
 
@@ -54,11 +54,15 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts():
     assert_same_ids(Encoder(Vocabulary(text, 0)), Tokenizer.from_str(text), ["one,two.three"])
 
 
-def test_the_memory_of_words_is_bounded(monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 100)
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+def test_words_that_share_a_slot_or_outgrow_it_keep_their_own_ids(name):
+    encoder = Encoder(Vocabulary.load(name, end_id=0), remembered_words=7)
+    alike = [f" {'ab' * 12}"[:size] + end for size in range(20, 26) for end in "xy"]
     for seed in range(10):
-        assert_same_ids(*both(BYTE_LEVEL), [prose(seed, 50)])
-    assert len(both(BYTE_LEVEL)[0]._known) <= 150
+        assert_same_ids(encoder, both(name)[1], [prose(seed % 3, 50), " ßяßяßяßяßя", "\0", "\0\0"])
+    for word in alike * 2:
+        assert_same_ids(encoder, both(name)[1], [word])
+    assert len(encoder._memory._table) == 7
 
 
 def plane_file(ids, block_ids):
