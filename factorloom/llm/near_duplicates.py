@@ -3,10 +3,11 @@
 Copies are collapsed first. The distinct texts then meet in buckets of equal sketches, and two kinds
 of large bucket must not cost all their pairs:
 
-* Texts that only share boilerplate. Those in crowded buckets are bucketed again by their rarest
-  shingles, of which any two similar texts share one. That loses no link and clears most of them.
 * Real groups of near copies. Members are aligned with a few pivots at a time, and never with a text
   that is already in their class, so a bucket usually settles after one alignment per member.
+* Texts that only share boilerplate. If the first pivot leaves a crowd of them, they are bucketed
+  again by their rarest shingles, of which any two similar texts share one. That loses no link and
+  clears most of them.
 """
 
 from __future__ import annotations
@@ -23,26 +24,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.llm.components import connected_components
-from factorloom.llm.frames import draw
+from factorloom.llm.frames import Steps, draw
 from factorloom.llm.order_minhash import WORD_TYPE, OrderMinHash, with_occurrences
-from factorloom.llm.tasks import Columns, binary_runs, bounds_of, map_batches, small_batches, strings
+from factorloom.llm.tasks import (
+    Columns,
+    binary_runs,
+    bounds_of,
+    map_batches,
+    small_batches,
+    strings,
+)
 from factorloom.llm.words import Words
 from factorloom.operators.vectors import Batches, ship_by_value
-from factorloom.sources.scratch import join_side, stored
+from factorloom.sources.scratch import stored
 
 ship_by_value(__name__)
 
 CROWDED = 32
 
-_PIVOT_GROWTH = 32
+_PIVOT_GROWTH = 64
 _MEMBERS_PER_SALT = 256
+_TEXTS_PER_TASK = 20_000
+_PAIRS_PER_TASK = 3_000
 _log = logging.getLogger(__name__)
 
 
 def duplicate_classes(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), crowded: int = CROWDED
 ) -> DataFrame:
-    """For each ``doc_id``: ``class_id``, the smallest id that links lead to, and ``kept`` if it is that.
+    """For each ``doc_id``: ``class_id``, the smallest id that links lead to, and ``kept`` if equal.
 
     Whole texts are compared as words, ignoring case and punctuation. A text too short for a shingle
     links only with the same words, and one without words only with an identical text; null counts
@@ -54,15 +64,15 @@ def duplicate_classes(
 
 def drop_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One row of each class, unchanged. Rows with a null id all stay."""
-    classes = stored(_classify(docs, method, CROWDED).where("NOT kept OR copies > 1"))
-    leaving = join_side(classes.select("doc_id"))
+    classes = stored(_classify(docs, method, CROWDED).where("NOT kept OR repeated"))
+    leaving = Steps.sized_for(classes).lookup(classes.select("doc_id"))
     untouched = docs.join(leaving, docs["doc_id"] == leaving["doc_id"], "left_anti")
     repeated_ids = classes.where("kept").select("doc_id")
     if repeated_ids.isEmpty():
         return untouched
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _version()).join(repeated_ids, "doc_id")
-    chosen = rows.groupBy("doc_id").agg(F.min_by("row", "version").alias("row"))
-    return untouched.union(chosen.select("row.*"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _version())
+    chosen = rows.join(repeated_ids, "doc_id").groupBy("doc_id")
+    return untouched.union(chosen.agg(F.min_by("row", "version").alias("row")).select("row.*"))
 
 
 def _version() -> Column:
@@ -71,38 +81,23 @@ def _version() -> Column:
 
 def _classify(docs: DataFrame, method: OrderMinHash, crowded: int) -> DataFrame:
     texts = docs.select("doc_id", "text", _version()).where("doc_id IS NOT NULL")
-    sketches = stored(
-        _sketches(texts, method)
-        .groupBy("doc_id")
-        .agg(F.min_by(F.struct("digest", "keys"), "version").alias("own"), F.count("*").alias("copies"))
-        .select("doc_id", "copies", "own.*")
-    )
-    distinct = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"))
-    entries = stored(distinct.select("node", "keys")).select(
-        "node",
-        F.explode("keys").alias("key"),
-        F.lit(method.agreements).alias("needed"),
-        F.lit(method.sketches).alias("n_keys"),
-    )
-    buckets = stored(_rarest_shared(entries))
-
-    words = stored(_word_arrays(texts, buckets.select("node").distinct()))
-    in_crowd = buckets.where(F.col("size") > crowded).select("node").distinct()
-    shingles = _shingle_entries(words.join(in_crowd, "node", "left_semi"), method)
-    members = buckets.where(F.col("size") <= crowded).union(_rarest_shared(shingles))
-    roots = _settle(members.drop("size"), words, method)
-
-    originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("ids"))
+    sketches = stored(_sketches(texts, method).withColumn("row", F.monotonically_increasing_id()))
+    steps = Steps.sized_for(sketches, _TEXTS_PER_TASK)
+    ids = steps.store(_collapse_copies(sketches, steps))
+    members = _buckets(ids.where("node = doc_id"), steps)
+    candidates = steps.lookup(members.select(F.col("node").alias("doc_id")).distinct())
+    words = steps.store(_word_arrays(texts.join(candidates, "doc_id", "left_semi")))
+    roots = _settle(members, words, method, crowded, steps)
     return (
-        sketches.join(stored(originals.where("ids > 1")), "digest", "left")
-        .select("doc_id", "copies", F.coalesce("node", "doc_id").alias("node"))
-        .join(roots, "node", "left")
+        ids.join(roots, "node", "left")
         .withColumn("class_id", F.coalesce("root", "node"))
-        .select("doc_id", "class_id", F.expr("doc_id = class_id AS kept"), "copies")
+        .selectExpr("doc_id", "class_id", "doc_id = class_id AS kept", "repeated")
     )
 
 
 def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each row's sketches as keys, with how many of them a similar text is expected to have too."""
+
     def sketch(batches: Batches) -> Iterator[Columns]:
         for batch in small_batches(batches):
             words = Words(strings(batch["text"]))
@@ -114,12 +109,27 @@ def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
                 "version": batch["version"],
                 "digest": list(map(xxhash.xxh3_128_digest, contents)),
                 "keys": pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64)),
+                "needed": np.full(len(batch), method.agreements),
             }
 
-    return map_batches(texts, sketch, "doc_id bigint, version bigint, digest binary, keys array<bigint>")
+    schema = "doc_id bigint, version bigint, digest binary, keys array<bigint>, needed int"
+    return map_batches(texts, sketch, schema)
 
 
-def _word_arrays(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+def _collapse_copies(sketches: DataFrame, steps: Steps) -> DataFrame:
+    """One row per id, whose ``node`` is the smallest id with the same words."""
+    rows_of_id = sketches.groupBy("doc_id").agg(
+        F.min_by("row", "version").alias("chosen"), F.count("*").alias("rows")
+    )
+    marked = sketches.join(steps.lookup(rows_of_id.where("rows > 1")), "doc_id", "left")
+    single = marked.where("chosen IS NULL OR row = chosen")
+    copies = single.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("ids"))
+    return single.join(steps.lookup(copies.where("ids > 1")), "digest", "left").selectExpr(
+        "doc_id", "coalesce(node, doc_id) AS node", "isnotnull(chosen) AS repeated", "keys", "needed"
+    )
+
+
+def _word_arrays(texts: DataFrame) -> DataFrame:
     """The hashed words of the documents that will be aligned."""
 
     def split(batches: Batches) -> Iterator[Columns]:
@@ -128,12 +138,11 @@ def _word_arrays(texts: DataFrame, nodes: DataFrame) -> DataFrame:
             arrays = binary_runs(words.hashes.astype(WORD_TYPE), words.bounds)
             yield {"node": batch["doc_id"], "version": batch["version"], "words": arrays}
 
-    wanted = texts.join(join_side(nodes.toDF("doc_id")), "doc_id", "left_semi")
-    arrays = map_batches(wanted, split, "node bigint, version bigint, words binary")
+    arrays = map_batches(texts, split, "node bigint, version bigint, words binary")
     return arrays.groupBy("node").agg(F.min_by("words", "version").alias("words"))
 
 
-def _shingle_entries(words: DataFrame, method: OrderMinHash) -> DataFrame:
+def _shingle_keys(words: DataFrame, method: OrderMinHash) -> DataFrame:
     """Every labelled shingle as a key, with how many of them a similar text must have too."""
 
     def label(batches: Batches) -> Iterator[Columns]:
@@ -143,73 +152,83 @@ def _shingle_entries(words: DataFrame, method: OrderMinHash) -> DataFrame:
             needed = [len(own) - method.edit_limit(len(own)) for own in keys]
             yield {"node": batch["node"], "keys": keys, "needed": needed}
 
-    labelled = map_batches(words.toDF("node", "text"), label, "node bigint, keys array<bigint>, needed int")
-    counted = stored(labelled.withColumn("n_keys", F.size("keys")))
-    return counted.select("node", F.explode("keys").alias("key"), "needed", "n_keys")
+    schema = "node bigint, keys array<bigint>, needed int"
+    return map_batches(words.toDF("node", "text"), label, schema)
 
 
-def _rarest_shared(entries: DataFrame) -> DataFrame:
+def _buckets(keyed: DataFrame, steps: Steps) -> DataFrame:
     """The buckets in which a node must be looked at, if a partner shares ``needed`` of its keys.
 
     With keys ordered by how many nodes have them, the rarest key of a pair is followed by at least
     ``needed - 1`` others. Every node can therefore leave that many of its fullest buckets.
     """
-    sizes = stored(entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    entries = keyed.withColumn("n_keys", F.size("keys")).select(
+        "node", "needed", "n_keys", F.explode("keys").alias("key")
+    )
+    sizes = steps.lookup(entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
     own = Window.partitionBy("node").orderBy(F.desc("size"), "key")
     whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    centrality = F.sum("size").over(whole) / F.col("n_keys")
     ranked = entries.join(sizes, "key").withColumns(
-        {"place": F.row_number().over(own), "centrality": F.sum("size").over(whole) / F.col("n_keys")}
+        {"place": F.row_number().over(own), "centrality": centrality}
     )
-    return ranked.where("place >= needed").select("key", "node", "centrality", "size")
+    return steps.store(ranked.where("place >= needed").select("key", "node", "centrality"))
 
 
-def _settle(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+def _settle(
+    members: DataFrame, words: DataFrame, method: OrderMinHash, crowded: int, steps: Steps
+) -> DataFrame:
     """The components of all similar pairs that share a bucket, as ``(node, root)``.
 
     A pivot is aligned with every member of another class and then leaves its bucket. Pivots are
-    the most central member and a growing share of those outside the bucket's largest class. A
-    bucket is settled once a single class is left in it.
+    the most central member and a growing share of the strays, those outside the bucket's largest
+    class. A bucket is settled once a single class is left in it.
     """
     roots = members.select("node", F.col("node").alias("root")).limit(0)
     rejected = roots.toDF("node", "other")
-    for step in count():
-        classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        unsettled = stored(_summaries(classed))
+    for turn in count():
+        unsettled = _unsettled(members, roots, steps)
+        in_crowd = F.col("strays") > crowded
+        if turn == 1 and not unsettled.where(in_crowd).isEmpty():
+            crowd = steps.lookup(unsettled.where(in_crowd).select("node").distinct())
+            keyed = steps.store(_shingle_keys(words.join(crowd, "node", "left_semi"), method))
+            others = unsettled.where(~in_crowd).select(*members.columns)
+            unsettled = _unsettled(others.union(_buckets(keyed, steps)), roots, steps)
         if unsettled.isEmpty():
-            _log.info("all buckets settled after %d steps", step)
+            _log.info("all buckets settled after %d turns", turn)
             return roots
-        drawn = draw("node") * F.col("strays") < float(_PIVOT_GROWTH**step - 1)
+
+        drawn = draw("node") * F.col("strays") < float(_PIVOT_GROWTH**turn - 1)
         is_pivot = F.expr("node = centre") | (F.expr("root != main") & drawn)
-        marked = stored(classed.join(unsettled, "key").withColumn("pivot", is_pivot))
-        pairs = _pivot_pairs(marked).join(rejected, ["node", "other"], "left_anti")
-        verdicts = stored(_align(pairs, words, method))
+        pairs = _pivot_pairs(unsettled, is_pivot).join(rejected, ["node", "other"], "left_anti")
+        verdicts = _align(steps.store(pairs), words, method)
         links = verdicts.where("similar").drop("similar")
         if not links.isEmpty():
-            roots = connected_components(links.union(roots))
+            roots = steps.lookup(connected_components(links.union(roots)))
         rejected = rejected.union(verdicts.where("NOT similar").drop("similar"))
-        members = marked.where("NOT pivot").select(*members.columns)
+        members = unsettled.where(~is_pivot).select(*members.columns)
 
 
-def _summaries(classed: DataFrame) -> DataFrame:
-    """For each bucket with several classes: its centre, its largest class and its size."""
+def _unsettled(members: DataFrame, roots: DataFrame, steps: Steps) -> DataFrame:
+    """The members of buckets with several classes, beside the bucket's centre and largest class."""
+    classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     per_class = classed.groupBy("key", "root").agg(
-        F.count("*").alias("n"), F.max("centrality").alias("centrality"), F.min("node").alias("node")
+        F.count("*").alias("n"),
+        F.max("centrality").alias("centrality"),
+        F.min("node").alias("node"),
     )
-    return (
-        per_class.groupBy("key")
-        .agg(
-            F.expr("max_by(node, struct(centrality, -node)) AS centre"),
-            F.expr("max_by(root, struct(n, -centrality, node)) AS main"),
-            F.expr("sum(n) - max(n) AS strays"),
-            F.expr(f"int(sum(n) div {_MEMBERS_PER_SALT}) + 1 AS salts"),
-        )
-        .where("strays > 0")
+    summaries = per_class.groupBy("key").agg(
+        F.expr("max_by(node, struct(centrality, -node)) AS centre"),
+        F.expr("max_by(root, struct(n, -centrality, node)) AS main"),
+        F.expr("sum(n) - max(n) AS strays"),
+        F.expr(f"int(sum(n) div {_MEMBERS_PER_SALT}) + 1 AS salts"),
     )
+    return steps.store(classed.join(steps.lookup(summaries.where("strays > 0")), "key"))
 
 
-def _pivot_pairs(marked: DataFrame) -> DataFrame:
-    salted = marked.selectExpr("key", "pmod(hash(node), salts) AS salt", "node", "root")
-    pivots = marked.where("pivot").selectExpr(
+def _pivot_pairs(unsettled: DataFrame, is_pivot: Column) -> DataFrame:
+    salted = unsettled.selectExpr("key", "pmod(hash(node), salts) AS salt", "node", "root")
+    pivots = unsettled.where(is_pivot).selectExpr(
         "key", "explode(sequence(0, salts - 1)) AS salt", "node AS other", "root AS other_root"
     )
     met = salted.join(pivots, ["key", "salt"]).where("root != other_root")
@@ -224,7 +243,10 @@ def _align(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFram
             similar = [method.similar(shingles(a.as_py()), shingles(b.as_py())) for a, b in sides]
             yield {"node": batch["node"], "other": batch["other"], "similar": similar}
 
-    both = pairs.join(words, "node").join(words.toDF("other", "other_words"), "other")
+    steps = Steps.sized_for(pairs, _PAIRS_PER_TASK)
+    involved = steps.lookup(pairs.selectExpr("explode(array(node, other)) AS node").distinct())
+    needed = words.join(involved, "node", "left_semi")
+    both = pairs.join(needed, "node").join(needed.toDF("other", "other_words"), "other")
     # A pivot's pairs leave the joins together, and aligning them is the expensive part.
-    spread = both.repartition("node", "other")
-    return map_batches(spread, compare, "node bigint, other bigint, similar boolean")
+    spread = both.repartition(steps.tasks, "node", "other")
+    return steps.store(map_batches(spread, compare, "node bigint, other bigint, similar boolean"))
