@@ -3,9 +3,9 @@
 Copies are collapsed first. The distinct texts then meet in buckets of equal sketches, and two kinds
 of large bucket must not cost all their pairs:
 
-* Real groups of near copies. Members are aligned with a few pivots at a time, and never with a text
-  that is already in their class, so a bucket usually settles after one alignment per member.
-* Texts that only share boilerplate. If the first pivot leaves a crowd of them, they are bucketed
+* Real groups of near copies. Each text first tries a single partner, the most central one it
+  meets, and never one that is already in its class. That usually settles the group.
+* Texts that only share boilerplate. If that first try leaves a crowd of them, they are bucketed
   again by their rarest shingles, of which any two similar texts share one. That loses no link and
   clears most of them.
 """
@@ -43,7 +43,7 @@ ship_by_value(__name__)
 CROWDED = 32
 
 _PIVOT_GROWTH = 64
-_MEMBERS_PER_SALT = 256
+_TILE_SIDE = 256
 _TEXTS_PER_TASK = 20_000
 _PAIRS_PER_TASK = 3_000
 _log = logging.getLogger(__name__)
@@ -64,10 +64,10 @@ def duplicate_classes(
 
 def drop_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One row of each class, unchanged. Rows with a null id all stay."""
-    classes = stored(_classify(docs, method, CROWDED).where("NOT kept OR repeated"))
+    classes = stored(_classify(docs, method, CROWDED).where(~F.col("kept") | F.col("repeated")))
     leaving = Steps.sized_for(classes).lookup(classes.select("doc_id"))
     untouched = docs.join(leaving, docs["doc_id"] == leaving["doc_id"], "left_anti")
-    repeated_ids = classes.where("kept").select("doc_id")
+    repeated_ids = classes.where(F.col("kept")).select("doc_id")
     if repeated_ids.isEmpty():
         return untouched
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _version())
@@ -80,18 +80,19 @@ def _version() -> Column:
 
 
 def _classify(docs: DataFrame, method: OrderMinHash, crowded: int) -> DataFrame:
-    texts = docs.select("doc_id", "text", _version()).where("doc_id IS NOT NULL")
+    texts = docs.select("doc_id", "text", _version()).where(F.col("doc_id").isNotNull())
     sketches = stored(_sketches(texts, method).withColumn("row", F.monotonically_increasing_id()))
     steps = Steps.sized_for(sketches, _TEXTS_PER_TASK)
     ids = steps.store(_collapse_copies(sketches, steps))
-    members = _buckets(ids.where("node = doc_id"), steps)
+    members = _buckets(ids.where(F.col("node") == F.col("doc_id")), steps)
     candidates = steps.lookup(members.select(F.col("node").alias("doc_id")).distinct())
     words = steps.store(_word_arrays(texts.join(candidates, "doc_id", "left_semi")))
     roots = _settle(members, words, method, crowded, steps)
     return (
         ids.join(roots, "node", "left")
         .withColumn("class_id", F.coalesce("root", "node"))
-        .selectExpr("doc_id", "class_id", "doc_id = class_id AS kept", "repeated")
+        .withColumn("kept", F.col("doc_id") == F.col("class_id"))
+        .select("doc_id", "class_id", "kept", "repeated")
     )
 
 
@@ -121,11 +122,17 @@ def _collapse_copies(sketches: DataFrame, steps: Steps) -> DataFrame:
     rows_of_id = sketches.groupBy("doc_id").agg(
         F.min_by("row", "version").alias("chosen"), F.count("*").alias("rows")
     )
-    marked = sketches.join(steps.lookup(rows_of_id.where("rows > 1")), "doc_id", "left")
-    single = marked.where("chosen IS NULL OR row = chosen")
+    repeated_ids = steps.lookup(rows_of_id.where(F.col("rows") > 1))
+    single = sketches.join(repeated_ids, "doc_id", "left").where(
+        F.col("chosen").isNull() | (F.col("row") == F.col("chosen"))
+    )
     copies = single.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("ids"))
-    return single.join(steps.lookup(copies.where("ids > 1")), "digest", "left").selectExpr(
-        "doc_id", "coalesce(node, doc_id) AS node", "isnotnull(chosen) AS repeated", "keys", "needed"
+    return single.join(steps.lookup(copies.where(F.col("ids") > 1)), "digest", "left").select(
+        "doc_id",
+        F.coalesce("node", "doc_id").alias("node"),
+        F.col("chosen").isNotNull().alias("repeated"),
+        "keys",
+        "needed",
     )
 
 
@@ -165,14 +172,16 @@ def _buckets(keyed: DataFrame, steps: Steps) -> DataFrame:
     entries = keyed.withColumn("n_keys", F.size("keys")).select(
         "node", "needed", "n_keys", F.explode("keys").alias("key")
     )
-    sizes = steps.lookup(entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    counted = entries.groupBy("key").agg(F.count("*").alias("size"))
+    sizes = steps.lookup(counted.where(F.col("size") > 1))
     own = Window.partitionBy("node").orderBy(F.desc("size"), "key")
     whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     centrality = F.sum("size").over(whole) / F.col("n_keys")
     ranked = entries.join(sizes, "key").withColumns(
         {"place": F.row_number().over(own), "centrality": centrality}
     )
-    return steps.store(ranked.where("place >= needed").select("key", "node", "centrality"))
+    staying = ranked.where(F.col("place") >= F.col("needed"))
+    return steps.store(staying.select("key", "node", "centrality"))
 
 
 def _settle(
@@ -180,33 +189,38 @@ def _settle(
 ) -> DataFrame:
     """The components of all similar pairs that share a bucket, as ``(node, root)``.
 
-    A pivot is aligned with every member of another class and then leaves its bucket. Pivots are
-    the most central member and a growing share of the strays, those outside the bucket's largest
-    class. A bucket is settled once a single class is left in it.
+    After the opening turn, a pivot is aligned with every member of another class and then leaves
+    its bucket. Pivots are the most central member and a growing share of the strays, those outside
+    the bucket's largest class. A bucket is settled once a single class is left in it.
     """
     roots = members.select("node", F.col("node").alias("root")).limit(0)
     rejected = roots.toDF("node", "other")
+    in_crowd = F.col("strays") > crowded
     for turn in count():
         unsettled = _unsettled(members, roots, steps)
-        in_crowd = F.col("strays") > crowded
         if turn == 1 and not unsettled.where(in_crowd).isEmpty():
             crowd = steps.lookup(unsettled.where(in_crowd).select("node").distinct())
             keyed = steps.store(_shingle_keys(words.join(crowd, "node", "left_semi"), method))
-            others = unsettled.where(~in_crowd).select(*members.columns)
+            # The new buckets cover all pairs within the crowd. An old one matters for others only.
+            mixed = steps.lookup(unsettled.join(crowd, "node", "left_anti").select("key").distinct())
+            others = unsettled.join(mixed, "key", "left_semi").select(*members.columns)
             unsettled = _unsettled(others.union(_buckets(keyed, steps)), roots, steps)
         if unsettled.isEmpty():
             _log.info("all buckets settled after %d turns", turn)
             return roots
 
-        drawn = draw("node") * F.col("strays") < float(_PIVOT_GROWTH**turn - 1)
-        is_pivot = F.expr("node = centre") | (F.expr("root != main") & drawn)
-        pairs = _pivot_pairs(unsettled, is_pivot).join(rejected, ["node", "other"], "left_anti")
+        if turn == 0:
+            pairs = _opening_pairs(unsettled)
+        else:
+            drawn = draw("node") * F.col("strays") < float(_PIVOT_GROWTH**turn - 1)
+            is_pivot = (F.col("node") == F.col("centre")) | ((F.col("root") != F.col("main")) & drawn)
+            pairs = _pivot_pairs(unsettled, is_pivot).join(rejected, ["node", "other"], "left_anti")
+            members = unsettled.where(~is_pivot).select(*members.columns)
         verdicts = _align(steps.store(pairs), words, method)
-        links = verdicts.where("similar").drop("similar")
+        links = verdicts.where(F.col("similar")).drop("similar")
         if not links.isEmpty():
             roots = steps.lookup(connected_components(links.union(roots)))
-        rejected = rejected.union(verdicts.where("NOT similar").drop("similar"))
-        members = unsettled.where(~is_pivot).select(*members.columns)
+        rejected = rejected.union(verdicts.where(~F.col("similar")).drop("similar"))
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, steps: Steps) -> DataFrame:
@@ -218,35 +232,70 @@ def _unsettled(members: DataFrame, roots: DataFrame, steps: Steps) -> DataFrame:
         F.min("node").alias("node"),
     )
     summaries = per_class.groupBy("key").agg(
-        F.expr("max_by(node, struct(centrality, -node)) AS centre"),
-        F.expr("max_by(root, struct(n, -centrality, node)) AS main"),
-        F.expr("sum(n) - max(n) AS strays"),
-        F.expr(f"int(sum(n) div {_MEMBERS_PER_SALT}) + 1 AS salts"),
+        F.max_by("node", F.struct("centrality", -F.col("node"))).alias("centre"),
+        F.max("centrality").alias("pull"),
+        F.max_by("root", F.struct("n", -F.col("centrality"), "node")).alias("main"),
+        (F.sum("n") - F.max("n")).alias("strays"),
+        F.ceil(F.sum("n") / _TILE_SIDE).alias("salts"),
+    )
+    return steps.store(classed.join(steps.lookup(summaries.where(F.col("strays") > 0)), "key"))
+
+
+def _opening_pairs(unsettled: DataFrame) -> DataFrame:
+    """Each node with the most central text of all its buckets."""
+    rank = F.struct("pull", -F.col("centre"), "salts")
+    chosen = unsettled.groupBy("node").agg(F.max_by(F.struct("centre", "salts"), rank).alias("best"))
+    centre, salt = F.col("best.centre"), F.pmod(F.hash("node"), F.col("best.salts"))
+    return chosen.where(F.col("node") != centre).select(
+        F.least("node", centre).alias("node"),
+        F.greatest("node", centre).alias("other"),
+        F.xxhash64(centre, salt).alias("tile"),
     )
-    return steps.store(classed.join(steps.lookup(summaries.where("strays > 0")), "key"))
 
 
 def _pivot_pairs(unsettled: DataFrame, is_pivot: Column) -> DataFrame:
-    salted = unsettled.selectExpr("key", "pmod(hash(node), salts) AS salt", "node", "root")
-    pivots = unsettled.where(is_pivot).selectExpr(
-        "key", "explode(sequence(0, salts - 1)) AS salt", "node AS other", "root AS other_root"
+    """Each pivot with the members of other classes, in tiles of bounded members and pivots."""
+    salt = F.pmod(F.hash("node"), F.col("salts"))
+    salted = unsettled.select("key", salt.alias("salt"), "node", "root")
+    pivots = unsettled.where(is_pivot).select(
+        "key",
+        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+        F.pmod(F.hash("node"), F.ceil(F.col("strays") / _TILE_SIDE)).alias("block"),
+        F.col("node").alias("other"),
+        F.col("root").alias("other_root"),
+    )
+    return (
+        salted.join(pivots, ["key", "salt"])
+        .where(F.col("root") != F.col("other_root"))
+        .groupBy(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+        .agg(F.xxhash64(F.min(F.struct("key", "salt", "block"))).alias("tile"))
     )
-    met = salted.join(pivots, ["key", "salt"]).where("root != other_root")
-    return met.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
 
 
 def _align(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Whether each pair is ``similar``. A text travels once per tile, ahead of the tile's pairs."""
+
     def compare(batches: Batches) -> Iterator[Columns]:
-        shingles = lru_cache(8)(lambda array: method.shingles(np.frombuffer(array, WORD_TYPE)))
+        current, texts = None, {}
+        shingles = lru_cache(16)(lambda node: method.shingles(np.frombuffer(texts[node], WORD_TYPE)))
         for batch in batches:
-            sides = zip(batch["words"], batch["other_words"])
-            similar = [method.similar(shingles(a.as_py()), shingles(b.as_py())) for a, b in sides]
-            yield {"node": batch["node"], "other": batch["other"], "similar": similar}
+            similar = []
+            for row in batch.to_pylist():
+                if row["tile"] != current:
+                    current, texts = row["tile"], {}
+                if row["other"] is None:
+                    texts[row["node"]] = row["words"]
+                else:
+                    similar.append(method.similar(shingles(row["node"]), shingles(row["other"])))
+            judged = batch.filter(batch["other"].is_valid())
+            yield {"node": judged["node"], "other": judged["other"], "similar": similar}
 
     steps = Steps.sized_for(pairs, _PAIRS_PER_TASK)
-    involved = steps.lookup(pairs.selectExpr("explode(array(node, other)) AS node").distinct())
-    needed = words.join(involved, "node", "left_semi")
-    both = pairs.join(needed, "node").join(needed.toDF("other", "other_words"), "other")
-    # A pivot's pairs leave the joins together, and aligning them is the expensive part.
-    spread = both.repartition(steps.tasks, "node", "other")
-    return steps.store(map_batches(spread, compare, "node bigint, other bigint, similar boolean"))
+    seats = pairs.select("tile", F.explode(F.array("node", "other")).alias("node")).distinct()
+    tiles = (
+        words.join(steps.lookup(seats), "node")
+        .unionByName(pairs, allowMissingColumns=True)
+        .repartition(steps.tasks, "tile")
+        .sortWithinPartitions("tile", F.asc_nulls_first("other"))
+    )
+    return steps.store(map_batches(tiles, compare, "node bigint, other bigint, similar boolean"))
