@@ -4,6 +4,8 @@ Both sides are read twice, as written and as templates, and cut into hashed wind
 windows are joined, matches that line up are gathered into passages, and a passage counts if it is
 long enough and fills the item's slots consistently. A Bloom filter of the benchmark's windows keeps
 nearly all of the corpus out of the join without changing its result.
+
+Texts as templates, in which numbers, names and units are typed slots.
 """
 
 from __future__ import annotations
@@ -14,18 +16,30 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.llm.frames import Steps
 from factorloom.llm.tasks import Columns, bounds_of, map_batches, per_worker, small_batches, strings
-from factorloom.llm.templates import KIND_MASK, NAME, NUMBER, UNIT, Tokens, as_template, as_written
-from factorloom.llm.words import Words, window_hashes
+from factorloom.llm.words import (
+    CLASSES,
+    DIGIT,
+    IS_LOWER,
+    IS_UPPER,
+    HashSet,
+    Words,
+    mix,
+    run_hashes,
+    window_hashes,
+)
 from factorloom.operators.vectors import Batches, ship_by_value
 from factorloom.sources.scratch import stored
 
 ship_by_value(__name__)
 
+LITERAL, NUMBER, NAME, UNIT = range(4)
+KIND_MASK = 3
+
 # Given a reading, a window size and all window hashes, the positions of the windows to emit.
 Chooser = Callable[[Tokens, int, np.ndarray], np.ndarray]
 
@@ -35,6 +49,98 @@ _FILTER_SHIFTS = (16, 22, 28, 34)
 _FILTER_ADDRESS_BITS = (16, 23)  # From 512 KB up to 64 MB.
 
 
+def _lexicon(words: str) -> HashSet:
+    return HashSet(Words([words]).hashes)
+
+
+_NUMBER_WORDS = _lexicon(
+    """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion dozen"""
+)
+# Units of length, mass, volume, time, money and proportion.
+_UNIT_WORDS = _lexicon(
+    """millimeter millimeters centimeter centimeters meter meters metre metres kilometer kilometers
+    kilometre kilometres inch inches foot feet yard yards mile miles mm cm km mph
+    gram grams kilogram kilograms ounce ounces pound pounds ton tons mg kg oz lb lbs
+    liter liters litre litres gallon gallons pint pints cup cups ml
+    seconds minute minutes hour hours day days week weeks month months year years
+    dollar dollars cent cents euro euros yen yuan rupee rupees usd eur percent degree degrees"""
+)
+# These are units only straight after a number.
+_UNIT_SYMBOLS = _lexicon("m ft yd mi g t l s sec second min h hr hrs")
+# Words that are capitalized because they open a sentence.
+_OPENERS = _lexicon(
+    """the an this that these those there each every all some he she it we you they his her its
+    their our my if when while after before then now later today yesterday since because so but and
+    or in on at for from to with by of as how what which who where why is are was were do does did
+    can could would find compute calculate suppose given let"""
+)
+_NAME_JOINTS = [ord(char) for char in " -"]
+_NUMBER_JOINTS = [ord(char) for char in " -.,:/"]
+_PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """One reading of several texts. Text ``i`` has the tokens ``bounds[i]:bounds[i + 1]``.
+
+    ``slots`` is 0 for a literal word. Otherwise it is a hash of what the placeholder stands for,
+    with the slot's kind in the bits of ``KIND_MASK``. A token covers the words from its entry in
+    ``first_words`` up to the next one.
+    """
+
+    hashes: np.ndarray
+    slots: np.ndarray
+    first_words: np.ndarray
+    bounds: np.ndarray
+
+
+def as_written(words: Words) -> Tokens:
+    """Every word as itself, which matches copies whatever their case."""
+    count = len(words.hashes)
+    return Tokens(words.hashes, np.zeros(count, np.uint64), np.arange(count + 1), words.bounds)
+
+
+def as_template(words: Words) -> Tokens:
+    """Placeholders for numbers, names and units. "1,250.5" and "Mary Ann" are one slot each."""
+    kinds = _kinds(words)
+    first_words = np.append(np.flatnonzero(~_continues_slot(words, kinds)), len(kinds))
+    kinds, hashes = kinds[first_words[:-1]], words.hashes[first_words[:-1]]
+    filled = np.flatnonzero(kinds)
+    values = run_hashes(words.hashes, first_words[filled], first_words[filled + 1])
+    slots = np.zeros(len(hashes), np.uint64)
+    slots[filled] = values << KIND_MASK.bit_length() | kinds[filled]
+    hashes[filled] = _PLACEHOLDERS[kinds[filled]]
+    return Tokens(hashes, slots, first_words, first_words.searchsorted(words.bounds))
+
+
+def _kinds(words: Words) -> np.ndarray:
+    points, starts = words.layout.points, words.layout.starts
+    first, second = points[starts], points[starts + 1]
+    capitalized = IS_UPPER.take(first, mode="clip") & IS_LOWER.take(second, mode="clip")
+    kinds = capitalized.astype(np.uint8) * NAME
+    kinds[_OPENERS.positions_in(words.hashes)] = LITERAL
+    kinds[CLASSES.take(first, mode="clip") == DIGIT] = NUMBER
+    kinds[_NUMBER_WORDS.positions_in(words.hashes)] = NUMBER
+    kinds[_UNIT_WORDS.positions_in(words.hashes)] = UNIT
+    symbols = np.setdiff1d(_UNIT_SYMBOLS.positions_in(words.hashes), words.bounds)
+    kinds[symbols[kinds[symbols - 1] == NUMBER]] = UNIT
+    return kinds
+
+
+def _continues_slot(words: Words, kinds: np.ndarray) -> np.ndarray:
+    layout = words.layout
+    alike = np.flatnonzero((kinds[1:] == kinds[:-1]) & (kinds[1:] != LITERAL)) + 1
+    alike = np.setdiff1d(alike[layout.starts[alike] == layout.ends[alike - 1] + 1], words.bounds)
+    joint = layout.points[layout.ends[alike - 1]]
+    continues = np.zeros(len(kinds), bool)
+    continues[alike] = np.where(
+        kinds[alike] == NAME, np.isin(joint, _NAME_JOINTS), np.isin(joint, _NUMBER_JOINTS)
+    )
+    return continues
+
+
 @dataclass(frozen=True)
 class Overlap:
     """When a passage gives a benchmark item away.
@@ -88,7 +194,12 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overl
     changed = F.exists("bindings", lambda binding: binding.original != binding.found)
     # A template whose slots are all unchanged is already found as written.
     return passages.where(long_enough & consistent & (changed | ~F.col("templated"))).select(
-        "doc_id", "item_id", "start", "end", coverage.alias("coverage"), changed.alias("reparameterized")
+        "doc_id",
+        "item_id",
+        "start",
+        "end",
+        coverage.alias("coverage"),
+        changed.alias("reparameterized"),
     )
 
 
@@ -159,7 +270,8 @@ def _bloom_chooser(items: DataFrame) -> Chooser:
     """Chooses every window that the benchmark has, and very few others."""
     address_bits = int(np.clip(items.count().bit_length(), *_FILTER_ADDRESS_BITS))
     shift = 64 - address_bits
-    marks = [F.expr(f"shiftleft(1L, int(shiftright(key, {by}) & 63))") for by in _FILTER_SHIFTS]
+    bits = [F.shiftright("key", by).bitwiseAND(63).cast("int") for by in _FILTER_SHIFTS]
+    marks = [F.call_function("shiftleft", F.lit(1).cast("bigint"), bit) for bit in bits]
     filled = (
         items.groupBy(F.shiftrightunsigned("key", shift).alias("address"))
         .agg(F.bit_or(reduce(lambda a, b: a.bitwiseOR(b), marks)).alias("marks"))
@@ -217,3 +329,10 @@ def _surplus(side: str, *kinds: int) -> Column:
     """How many more bindings of these kinds there are than values on one side of them."""
     own = F.filter("bindings", lambda binding: binding.original.bitwiseAND(KIND_MASK).isin(*kinds))
     return F.size(own) - F.size(F.array_distinct(own[side]))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark each document that repeats a benchmark item, word for word or with other values."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return flag_documents(docs, benchmark)

@@ -8,34 +8,41 @@ one pair of subtrees. Tasks report counts and local components, never the pairs
 The result is exact whatever the sample. The cost depends on the data's intrinsic dimension: radii
 prune nearly everything for clustered vectors, and little for directions spread evenly over dozens of
 dimensions, where the work approaches a blocked comparison of all vectors.
+
+Cover trees over the directions of vectors, and the threshold join of two such trees.
+
+After Beygelzimer, Kakade and Langford (2006), in the simplified form that separates siblings only.
+On unit vectors a cosine of at least ``t`` is a distance of at most ``sqrt(2 - 2t)``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.components import connected_components
-from factorloom.llm.cover_tree import (
-    NODE,
-    TOLERANCE,
-    CoverTree,
-    build_tree,
-    directions,
-    distance,
-    linked_nodes,
-)
-from factorloom.llm.frames import Steps, draw
-from factorloom.llm.tasks import Columns, bounds_of, map_batches, per_worker
+from factorloom.llm.frames import Steps, connected_components, draw
+from factorloom.llm.tasks import Columns, bounds_of, map_batches, per_worker, ranges
 from factorloom.operators.vectors import Batches, ship_by_value, split_by
 from factorloom.sources.scratch import stored
 
 ship_by_value(__name__)
 
+# A node covers the points from ``first`` on, the first of which is its centre.
+NODE = np.dtype(
+    [("first", "<i4"), ("size", "<i4"), ("child", "<i4"), ("children", "<i4"), ("radius", "<f8")]
+)
+# Distances come from cosines, which loses half of the digits near zero.
+TOLERANCE = 1e-6
+
+_SMALLEST_RADIUS = 2.0**-6
+_TILE_CELLS = 1 << 18
+
 _BLOCKS = """cell bigint, block bigint, dim int,
     ids binary, weights binary, vectors binary, nodes binary"""
 _SAMPLE_PER_CELL = 8
@@ -43,6 +50,135 @@ _SAMPLE_PER_CELL = 8
 _CELL_BITS = 32
 
 
+class CoverTree(NamedTuple):
+    """Vectors in tree order, their directions, and the nodes, of which the first is the root."""
+
+    vectors: np.ndarray
+    units: np.ndarray
+    nodes: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray, nodes: np.ndarray) -> CoverTree:
+        """The tree of vectors that are already in the order which ``build_tree`` gave."""
+        return cls(vectors, directions(vectors), nodes)
+
+    def points(self, nodes: np.ndarray) -> np.ndarray:
+        """All points under the given nodes, one node after the other."""
+        return ranges(self.nodes["first"][nodes], self.nodes["size"][nodes])
+
+    def descend(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes' children, a leaf being its own, and the index of each child's parent."""
+        counts = self.nodes["children"][nodes]
+        return ranges(self.nodes["child"][nodes], counts), np.repeat(np.arange(len(nodes)), counts)
+
+
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Doubles scaled by a power of two, which is exact and keeps their squares in range."""
+    return np.ldexp(vectors.astype(float), -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+
+
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Finite, nonzero vectors at length one."""
+    scaled = _rescaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def distance(cosine: np.ndarray | float) -> np.ndarray:
+    """How far apart two unit vectors with that cosine are."""
+    return np.sqrt(np.maximum(2 - 2 * cosine, 0))
+
+
+def build_tree(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the points and the nodes of their tree. Each level halves the radius."""
+    order, spans, nodes = np.arange(len(units)), [(0, len(units))], []
+    for number, (first, size) in enumerate(spans):
+        if size == 1:
+            nodes.append((first, 1, number, 1, 0.0))
+            continue
+        members = order[first : first + size]
+        radius = float(distance((units[members] @ units[members[0]]).min()))
+        if radius <= _SMALLEST_RADIUS:
+            centres = np.arange(size)
+        else:
+            centres = _net(units[members], 2.0 ** math.ceil(math.log2(radius - TOLERANCE) - 1))
+        members[:] = members[np.argsort(centres, kind="stable")]
+        sizes = np.unique(centres, return_counts=True)[1]
+        nodes.append((first, size, len(spans), len(sizes), radius))
+        spans += zip((first + np.cumsum(sizes) - sizes).tolist(), sizes.tolist())
+    return order, np.array(nodes, NODE)
+
+
+def _net(units: np.ndarray, radius: float) -> np.ndarray:
+    """For each point a centre within ``radius``; centres are further apart than that."""
+    centres = np.full(len(units), -1)
+    while len(waiting := np.flatnonzero(centres < 0)):
+        near = units[waiting[:128]] @ units[waiting].T >= 1 - radius**2 / 2
+        for point, row in zip(waiting.tolist(), near):
+            if centres[point] < 0:
+                covered = waiting[row]
+                centres[covered[centres[covered] < 0]] = point
+    return centres
+
+
+def linked_nodes(a: CoverTree, b: CoverTree, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of node pairs that together hold each pair of points at the threshold exactly once.
+
+    Both trees are descended together. A pair of nodes is dropped if even its nearest points must be
+    too far apart, and reported whole if even its farthest points must be near enough.
+    """
+    reach = distance(threshold)
+    root = np.zeros(1, int)
+    pending = [((root, root), (root, root), np.ones((1, 1), bool))]
+    while pending:
+        (nodes_a, rows), (nodes_b, columns), undecided = pending.pop()
+        centres_b = b.units[b.nodes["first"][nodes_b]]
+        step = max(_TILE_CELLS // len(nodes_b), 1)
+        # With s the sum of reach and radii, "distance <= s" is "cosine + s * s / 2 >= 1". Two
+        # extra coordinates let one matrix product give the left side for all pairs.
+        reach_b = b.nodes["radius"][nodes_b] + reach + TOLERANCE
+        lifted_b = np.column_stack([centres_b, reach_b, reach_b**2 / 2]).T
+        for low in range(0, len(nodes_a), step):
+            tile = nodes_a[low : low + step]
+            radii = a.nodes["radius"][tile]
+            lifted = np.column_stack([a.units[a.nodes["first"][tile]], radii, np.ones(len(tile))])
+            products = lifted @ lifted_b
+            near = np.flatnonzero(products >= (1 - radii**2 / 2)[:, None])
+            i, j = np.divmod(near, len(nodes_b))
+            inherited = undecided[rows[low + i], columns[j]]
+            i, j = i[inherited], j[inherited]
+
+            cosines = products[i, j] - (radii[i] + reach_b[j] / 2) * reach_b[j]
+            left, right = tile[i], nodes_b[j]
+            leaves = (a.nodes["size"][left] == 1) & (b.nodes["size"][right] == 1)
+            farthest = distance(cosines) + radii[i] + b.nodes["radius"][right]
+            linked = farthest <= reach - TOLERANCE
+            close = np.flatnonzero(leaves & ~linked)
+            linked[close] = _cosines(a, b, left[close], right[close]) >= threshold
+            if linked.any():
+                yield left[linked], right[linked]
+
+            # Leaves meet only the few inner nodes, so they are kept out of the wider rectangle.
+            inner = a.nodes["size"][left] > 1
+            for part in ~linked & inner, ~linked & ~inner & ~leaves:
+                if part.any():
+                    pending.append(_children_of(a, b, left[part], right[part]))
+
+
+def _cosines(a: CoverTree, b: CoverTree, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Cosines of leaves from the vectors as given, for the pairs that rounding could decide."""
+    x, y = _rescaled(a.vectors[a.nodes["first"][left]]), _rescaled(b.vectors[b.nodes["first"][right]])
+    return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+
+
+def _children_of(a: CoverTree, b: CoverTree, left: np.ndarray, right: np.ndarray) -> tuple:
+    """Both sides one level down, and a matrix that marks the given pairs among their parents."""
+    rows, i = np.unique(left, return_inverse=True)
+    columns, j = np.unique(right, return_inverse=True)
+    marked = np.zeros((len(rows), len(columns)), bool)
+    marked[i, j] = True
+    return a.descend(rows), b.descend(columns), marked
+
+
 def duplicate_components(
     embeddings: DataFrame, threshold: float = 0.9, block_size: int = 4096, sample_size: int = 65_536
 ) -> DataFrame:
@@ -84,9 +220,9 @@ def duplicate_components(
     pairs = steps.store(_block_pairs(blocks, _touching(cells, centres, threshold)))
     found = _traverse(blocks, pairs, threshold)
 
-    totals = found.groupBy("node").agg((F.sum("linked") - 1).alias("n_links")).where("n_links > 0")
+    totals = found.groupBy("node").agg((F.sum("linked") - 1).alias("n_links"))
     roots = connected_components(steps.store(found.select("node", "other").distinct()))
-    counted = distinct.select("digest", "node").join(totals, "node")
+    counted = distinct.select("digest", "node").join(totals.where(F.col("n_links") > 0), "node")
     linked = steps.lookup(counted.join(roots, "node", "left"))
     component = F.coalesce("root", "node", "vec_id")
     return vectors.join(linked, "digest", "left").select(
@@ -188,7 +324,8 @@ def _block_pairs(blocks: DataFrame, touching: DataFrame) -> DataFrame:
     """The blocks of touching cells, each pair once."""
     names = blocks.select("cell", "block")
     # The direction is chosen so that all blocks get equally many partners.
-    forward = (F.col("block") < F.col("other_block")) == F.expr("(block ^ other_block) & 1 = 1")
+    block, other_block = F.col("block"), F.col("other_block")
+    forward = (block < other_block) == (block.bitwiseXOR(other_block).bitwiseAND(1) == 1)
     return (
         touching.join(names, "cell")
         .join(names.toDF("other_cell", "other_block"), "other_cell")
@@ -252,3 +389,8 @@ def _unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
         while (labels != labels[labels]).any():
             labels[:] = labels[labels]
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings that a chain of cosines of 0.9 or more connects; one of each is kept."""
+    return duplicate_components(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.9)

@@ -1,4 +1,4 @@
-"""Small DataFrame helpers that the corpus operators share."""
+"""Steps over ids and links that several corpus jobs need: running totals and components."""
 
 from __future__ import annotations
 
@@ -78,3 +78,32 @@ class Steps:
 def _sum_before(value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of ``(node, other)`` but the roots, the smallest of each.
+
+    In each pass a node hooks on to its smallest neighbour, hands its other small neighbours over to
+    that one, and skips ahead to its grandparent. Only minima and joins are used, so a hub's edges
+    combine before the shuffle or are split by adaptive execution. ``links`` is read three times
+    and should be stored.
+    """
+    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
+    edges = links.where(F.col("node") != F.col("other")).select(*ends)
+    steps = Steps.sized_for(edges)
+    while True:
+        parents = steps.lookup(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        handed_over = (
+            edges.join(parents, "node")
+            .where(F.col("root") != F.col("parent"))
+            .select("root", "parent", F.lit(True))
+            .distinct()
+        )
+        skipped = parents.join(parents.toDF("parent", "grandparent"), "parent", "left").select(
+            "node",
+            F.coalesce("grandparent", "parent").alias("root"),
+            F.isnotnull("grandparent").alias("moved"),
+        )
+        edges = steps.store(skipped.union(handed_over))
+        if edges.where(F.col("moved")).isEmpty():
+            return edges.drop("moved")

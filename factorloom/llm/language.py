@@ -205,3 +205,18 @@ class LanguageModel:
         verdict = self.predict("text")
         wanted = list(self.samples.keys() - {UNDETERMINED} if languages is None else languages)
         return docs.where(verdict["lang"].isin(wanted) & (verdict["score"] >= min_score))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language. A quarter is held out of training, to measure accuracy."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = LanguageModel.fit(docs.where(~held_out))
+    judged = docs.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("found"))
+    return judged.select(
+        "doc_id",
+        "held_out",
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        "found.bits_per_byte",
+    )

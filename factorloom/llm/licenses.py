@@ -6,16 +6,17 @@ rather than with the whole text, keeps a template's words unique however long th
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.alignment import Match, patience_matches
 from factorloom.llm.license_templates import CATEGORIES, PROPRIETARY, TEMPLATES, Template
 from factorloom.llm.tasks import per_worker, strings, text_function
 from factorloom.llm.words import HashSet, Layout, Words, window_hashes
@@ -23,11 +24,58 @@ from factorloom.operators.vectors import ship_by_value
 
 ship_by_value(__name__)
 
+Match = tuple[int, int]
+
 _SEED_WORDS = 3
 _FINDINGS = """array<struct<
     license: string, category: string, coverage: double, words: int, start: bigint, end: bigint>>"""
 
 
+def patience_matches(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
+    """Ascending pairs of positions that hold equal items.
+
+    Items that occur once in both are anchors, of which the longest run in common order is kept.
+    The gaps between them are aligned the same way, as more items are unique there, after equal
+    items next to an anchor have been matched directly.
+    """
+    matches: list[Match] = []
+    gaps = [(0, len(a), 0, len(b))]
+    while gaps:
+        a_low, a_high, b_low, b_high = gaps.pop()
+        while 0 < a_low < a_high and b_low < b_high and a[a_low] == b[b_low]:
+            matches.append((a_low, b_low))
+            a_low, b_low = a_low + 1, b_low + 1
+        while a_low < a_high < len(a) and b_low < b_high and a[a_high - 1] == b[b_high - 1]:
+            a_high, b_high = a_high - 1, b_high - 1
+            matches.append((a_high, b_high))
+        in_a, in_b = _unique_positions(a, a_low, a_high), _unique_positions(b, b_low, b_high)
+        if anchors := _longest_increasing([(i, in_b[x]) for x, i in in_a.items() if x in in_b]):
+            matches += anchors
+            posts = [(a_low - 1, b_low - 1), *anchors, (a_high, b_high)]
+            gaps += [(i + 1, next_i, j + 1, next_j) for (i, j), (next_i, next_j) in pairwise(posts)]
+    return sorted(matches)
+
+
+def _unique_positions(items: Sequence[Hashable], low: int, high: int) -> dict[Hashable, int]:
+    counts = Counter(items[low:high])
+    return {items[i]: i for i in range(low, high) if counts[items[i]] == 1}
+
+
+def _longest_increasing(pairs: list[Match]) -> list[Match]:
+    """Patience sorting: each pile's top is the best end of a run of that length."""
+    tops: list[int] = []
+    chains: list[tuple | None] = [None]
+    for pair in pairs:
+        pile = bisect_left(tops, pair[1])
+        tops[pile : pile + 1] = [pair[1]]
+        chains[pile + 1 : pile + 2] = [(pair, chains[pile])]
+    run, chain = [], chains[-1]
+    while chain:
+        pair, chain = chain
+        run.append(pair)
+    return run[::-1]
+
+
 class Finding(NamedTuple):
     """A licence, the share and number of its template's words that were found, and where."""
 
@@ -134,3 +182,13 @@ def governing(findings: str | Column) -> Column:
         return F.struct(finding.category != PROPRIETARY, strictness, finding.words, finding.alias("it"))
 
     return F.array_max(F.transform(findings, rank))["it"]
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document's governing licence, if it states any, and the names of all it states."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = docs.select("doc_id", find_licenses("text").alias("found"))
+    names = F.array_join(F.array_sort(F.array_distinct("found.license")), ",")
+    return found.withColumn("governing", governing("found")).select(
+        "doc_id", "governing.*", names.alias("licenses")
+    )

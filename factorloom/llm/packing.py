@@ -2,18 +2,21 @@
 
 Pieces of equal length are interchangeable, so the whole corpus is planned at once from its
 histogram of lengths. Spark numbers the pieces of each length and looks their places up in the plan.
+
+Bin packing on a histogram of lengths, so that the work depends on the capacity alone.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.bin_plan import Pattern, plan_bins
 from factorloom.llm.frames import Steps, draw
 from factorloom.llm.tasks import Columns, binary_runs, map_batches, ranges, small_batches
 from factorloom.llm.tokens import ENCODE_BYTES, Vocabulary
@@ -28,6 +31,84 @@ _PLAN = """length bigint, first_rank bigint, last_rank bigint, copies bigint,
     first_sequence bigint, first_offset bigint, dominant boolean"""
 
 
+class Pattern(NamedTuple):
+    """``count`` equal bins, each filled with runs of ``(length, copies)``."""
+
+    runs: tuple[tuple[int, int], ...]
+    count: int
+
+
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> tuple[list[Pattern], list[Pattern]]:
+    """The bins that dominance fixes, and those that best fit makes of the other items."""
+    if not all(1 <= length <= capacity for length in histogram):
+        raise ValueError(f"lengths must lie between 1 and {capacity}")
+    counts = np.zeros(capacity + 1, np.int64)
+    counts[list(histogram)] = list(histogram.values())
+    return _reduce(counts), _best_fit(counts)
+
+
+def _reduce(counts: np.ndarray) -> list[Pattern]:
+    """Take out bins that some optimal packing contains (Martello and Toth, 1990).
+
+    A bin dominates another if the other's items can be merged into groups that are each no larger
+    than a different item of its own. Removing items leaves fewer rivals, so a dominating bin is
+    repeated for as long as its items last, and passes go on until none is found.
+    """
+    fixed: list[Pattern] = []
+    while True:
+        before = len(fixed)
+        for length in np.flatnonzero(counts)[::-1].tolist():
+            while counts[length] and (partners := _dominating_partners(counts, length)) is not None:
+                runs = tuple(Counter([length, *partners]).items())
+                repeats = min(int(counts[size]) // copies for size, copies in runs)
+                for size, copies in runs:
+                    counts[size] -= copies * repeats
+                fixed.append(Pattern(runs, repeats))
+        if len(fixed) == before:
+            return fixed
+
+
+def _dominating_partners(counts: np.ndarray, length: int) -> list[int] | None:
+    """Up to two items that fill the bin of ``length`` provably best, or None."""
+    room = len(counts) - 1 - length
+    others = counts[: room + 1].copy()
+    others[length : length + 1] -= 1
+    if others[room]:
+        return [room]
+    # No test below looks at more than three items of one length.
+    fitting = np.repeat(np.arange(room + 1), np.minimum(others, 3))
+    if len(fitting) < 2 or fitting[:2].sum() > room:
+        return fitting[-1:].tolist()
+    if len(fitting) > 2 and fitting[:3].sum() <= room:
+        return None
+
+    largest = int(fitting[-1])
+    mates = fitting.searchsorted(room - fitting, "right") - 1
+    smaller = np.flatnonzero(mates > np.arange(len(fitting)))
+    if (fitting[smaller] + fitting[mates[smaller]]).max() <= largest:
+        return [largest]
+    second = int(fitting[smaller[-1]])
+    return [largest, second] if largest + second <= room else None
+
+
+def _best_fit(counts: np.ndarray) -> list[Pattern]:
+    """Best fit decreasing, with bins of equal content handled together."""
+    capacity = len(counts) - 1
+    bins: list[tuple[int, Pattern]] = [(capacity, Pattern((), int(counts.sum())))]
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        waiting = int(counts[length])
+        while waiting:
+            room, (runs, available) = bins.pop(bisect_left(bins, length, key=lambda bin: bin[0]))
+            # The tightest bin stays the tightest until the length no longer fits.
+            copies = min(room // length, waiting)
+            used = min(available, waiting // copies)
+            waiting -= used * copies
+            insort(bins, (room - copies * length, Pattern((*runs, (length, copies)), used)))
+            if used < available:
+                insort(bins, (room, Pattern(runs, available - used)))
+    return [pattern for _, pattern in bins if pattern.runs]
+
+
 def token_pieces(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_LENGTH
 ) -> DataFrame:
@@ -80,13 +161,14 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     steps = Steps.sized_for(rows)
     blocks, order = rows.withColumn("block", steps.block_of(F.col("draw"))), ["draw", "tie_break"]
     ranked = steps.total_before(blocks, ["length"], ["block"], order, F.lit(1), "rank")
+    number = F.col("rank") - F.col("first_rank")
     return (
         ranked.join(F.broadcast(plan), "length")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-        .selectExpr(
+        .select(
             "row.*",
-            "first_sequence + (rank - first_rank) div copies AS sequence_id",
-            "first_offset + (rank - first_rank) % copies * length AS offset",
+            (F.col("first_sequence") + F.floor(number / F.col("copies"))).alias("sequence_id"),
+            (F.col("first_offset") + number % F.col("copies") * F.col("length")).alias("offset"),
             "dominant",
         )
     )
@@ -114,3 +196,14 @@ def _places(fixed: list[Pattern], fitted: list[Pattern]) -> Iterator[tuple]:
             yield length, first, taken[length] - 1, copies, sequence, offset, number < len(fixed)
             offset += length * copies
         sequence += count
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Each piece's place among sequences of 4,096 tokens, with a checksum of its ids."""
+    pieces = token_pieces(docs, Vocabulary.load("word_bpe_49k.json", end_id=1))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into as few training sequences as possible, cutting only overlong ones."""
+    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm.tasks import strings, text_function
@@ -255,3 +255,15 @@ def as_text(spans: str | Column) -> Column:
     """Spans written as ``kind:start:end`` and joined by commas."""
     written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
     return F.array_join(written, ",")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """List each document's personal data. Counts and digest cover the kinds known by shape."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = docs.select("doc_id", find_spans("text").alias("found"))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds("found", kind)).cast("long").alias(f"n_{kind}") for kind in SHAPE_KINDS),
+        F.sha2(as_text(of_kinds("found", *SHAPE_KINDS)), 256).alias("base_sha256"),
+        as_text("found").alias("spans"),
+    )

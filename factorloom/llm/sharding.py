@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm.frames import Steps, draw
@@ -30,7 +30,8 @@ def links_within_groups(docs: DataFrame, group: str) -> DataFrame:
         F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id")
     )
     hubs = Steps.sized_for(members).lookup(spans.where(F.col("other_id") < F.col("last_id")))
-    return members.join(hubs, "group").where("doc_id != other_id").select("doc_id", "other_id")
+    spokes = members.join(hubs, "group").where(F.col("doc_id") != F.col("other_id"))
+    return spokes.select("doc_id", "other_id")
 
 
 def assign_shards(
@@ -87,17 +88,16 @@ class _Propagation:
     """The links in both directions, and in ``placed`` each linked document's weight and shard."""
 
     def __init__(self, rows: DataFrame, links: DataFrame, shards: int) -> None:
-        pairs = links.select("doc_id", "other_id").where("doc_id != other_id")
-        both = F.array(F.array("doc_id", "other_id"), F.array("other_id", "doc_id"))
-        ends = stored(pairs.select(F.explode(both).alias("ends")))
-        edges = ends.selectExpr("ends[0] AS node", "ends[1] AS neighbour").distinct()
-        self._steps = Steps.sized_for(ends)
-        self._edges = self._steps.store(edges)
+        pairs = links.select("doc_id", "other_id").where(F.col("doc_id") != F.col("other_id"))
+        both_ways = F.stack(F.lit(2), "doc_id", "other_id", "other_id", "doc_id")
+        edges = stored(pairs.select(both_ways.alias("node", "neighbour")))
+        self._steps = Steps.sized_for(edges)
+        self._edges = self._steps.store(edges.distinct())
         linked = (
             rows.join(self._steps.lookup(self._edges.select("node").distinct()), "node")
             .groupBy("node")
             .agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
-            .where("rows = 1")
+            .where(F.col("rows") == 1)
         )
         shard = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
         self.placed = self._steps.lookup(linked.select("node", "weight", shard.alias("shard")))
@@ -116,11 +116,12 @@ class _Propagation:
         # Gains add up unless a neighbour leaves a document's target or enters its home. Of two such
         # neighbours the one with fewer links goes first, so that hubs stay put and gather the rest.
         plans = wishes.select("node", F.struct("shard", "target", "turn").alias("own"))
+        own, other = F.col("own"), F.col("other")
         waiting = (
             self._edges.join(plans, "node")
             .join(plans.toDF("neighbour", "other"), "neighbour")
-            .where("other.turn < own.turn")
-            .where("other.shard = own.target OR other.target = own.shard")
+            .where(other["turn"] < own["turn"])
+            .where((other["shard"] == own["target"]) | (other["target"] == own["shard"]))
         )
         movers = wishes.join(waiting.select("node").distinct(), "node", "left_anti")
         admitted = self._steps.lookup(self._admit(movers, "target", room).select("node", "target"))
@@ -152,7 +153,7 @@ class _Propagation:
 
     def _votes(self) -> DataFrame:
         """Beside each placed document, how many of its neighbours each ``target`` shard holds."""
-        homes = self.placed.selectExpr("node AS neighbour", "shard AS target")
+        homes = self.placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
         votes = self._edges.join(homes, "neighbour").groupBy("node", "target").count()
         counted = self._steps.lookup(votes.withColumnRenamed("count", "votes"))
         return self.placed.join(counted, "node", "left")
@@ -169,18 +170,18 @@ class _Propagation:
                 F.sum("votes").alias("degree"),
             )
         )
-        return tallies.where("best.votes > at_home").selectExpr(
+        return tallies.where(F.col("best.votes") > F.col("at_home")).select(
             "node",
             "weight",
             "shard",
             "best.target",
-            "(best.votes - at_home) / weight AS gain",
-            "struct(degree, xxhash64(node, at_home), node) AS turn",
+            ((F.col("best.votes") - F.col("at_home")) / F.col("weight")).alias("gain"),
+            F.struct("degree", F.xxhash64("node", "at_home"), "node").alias("turn"),
         )
 
 
 def _of_shard(values: Sequence[int], shard: str) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[{shard}]")
+    return F.lit(list(values)).cast("array<bigint>")[F.col(shard)]
 
 
 def _at_home() -> Column:
@@ -190,17 +191,42 @@ def _at_home() -> Column:
 def _fill(rows: DataFrame, placed: DataFrame, room: Sequence[int], steps: Steps) -> DataFrame:
     """Lay all other rows end to end, in hash order, along the room that the shards have left."""
     joined = steps.store(rows.join(placed.select("node", "shard"), "node", "left"))
-    loose = joined.where("shard IS NULL")
+    loose = joined.where(F.col("shard").isNull())
     laid = steps.total_before(loose, [], ["block"], _HASH_ORDER, F.col("weight"), "ahead")
-    shard = F.expr(_search("ahead + weight div 2", list(accumulate(room)), 0, len(room) - 1))
+    middle = F.col("ahead") + F.shiftright("weight", 1)
+    shard = _search(middle, list(accumulate(room)), 0, len(room) - 1)
     spread = laid.withColumn("shard", shard).select(*joined.columns)
-    return joined.where("shard IS NOT NULL").unionByName(spread)
+    return joined.where(F.col("shard").isNotNull()).unionByName(spread)
 
 
-def _search(place: str, ends: Sequence[int], low: int, high: int) -> str:
-    """SQL that bisects for the first of ``ends`` above ``place``."""
+def _search(place: Column, ends: Sequence[int], low: int, high: int) -> Column:
+    """Bisect for the first of ``ends`` above ``place``."""
     if low == high:
-        return str(low)
+        return F.lit(low)
     middle = (low + high) // 2
     below, above = _search(place, ends, low, middle), _search(place, ends, middle + 1, high)
-    return f"if({place} < {ends[middle]}L, {below}, {above})"
+    return F.when(place < ends[middle], below).otherwise(above)
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Deal the documents into shards of equal row counts, keeping equal texts together."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    text = F.coalesce("text", F.lit(""))
+    described = stored(
+        docs.select(
+            "doc_id",
+            (F.octet_length(text).cast("bigint") + 16).alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.unhex(F.sha2(text, 256)).alias("content"),
+        )
+    )
+    links = links_within_groups(described, "content")
+    return assign_shards(described.drop("content"), links, shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -2,31 +2,52 @@
 
 Each task attempt writes files under names of its own. Only those of successful attempts reach the
 manifest, which Spark commits last, so lost or speculative tasks cannot damage the result.
+
+A file of token ids, stored as compressed byte planes.
+
+The ids are cut into blocks of a fixed size. Each block is transposed, so that all lowest bytes come
+first, then all second bytes, and so on, and each plane becomes a Zstandard frame with a checksum.
+High planes are very regular, and one that is all zero takes no space. A file consists of::
+
+    frames       the planes of block 0, then those of block 1, ...
+    chunk index  for each block, the sizes of its four frames
+    documents    for each document, its id and its number of ids
+    trailer      block size, number of blocks, number of documents, magic bytes
+
+All numbers are little-endian. Any range of ids can be read without touching the other blocks.
 """
 
 from __future__ import annotations
 
+import struct
 import uuid
 from collections.abc import Iterator
 from itertools import chain, count
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm.frames import Steps
-from factorloom.llm.plane_format import PlaneReader, PlaneWriter
-from factorloom.llm.tasks import Columns, binary_runs, map_batches, runs, small_batches
-from factorloom.llm.tokens import ENCODE_BYTES, Vocabulary
+from factorloom.llm.tasks import Columns, binary_runs, bounds_of, map_batches, runs, small_batches
+from factorloom.llm.tokens import ENCODE_BYTES, ID_TYPE, Vocabulary
 from factorloom.operators.vectors import Batches, ship_by_value
 from factorloom.sources.files import Folder
-from factorloom.sources.scratch import stored
+from factorloom.sources.scratch import new_folder, stored
 
 ship_by_value(__name__)
 
+_MAGIC = b"IDPLANE1"
+_TRAILER = "<QQQ8s"
+_PLANES = ID_TYPE.itemsize
+_FRAME_SIZE = np.dtype("<u4")
+_DOCUMENT = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("n_tokens", "<u4")])
+
 MANIFEST = "manifest"
 
 _FILES = """task int, part int, file string, n_documents bigint, n_tokens bigint,
@@ -35,6 +56,78 @@ _DOCUMENTS_PER_FILE = 1 << 20
 _IDS_PER_READ = 1 << 20
 
 
+class PlaneWriter:
+    """Appends documents to a stream, holding back less than one block of ids."""
+
+    def __init__(self, stream: pa.NativeFile, block_ids: int, level: int) -> None:
+        self._stream, self._block_ids = stream, block_ids
+        self._compressor = zstandard.ZstdCompressor(level, write_checksum=True)
+        self._pending = np.empty(0, ID_TYPE)
+        self._frame_sizes: list[int] = []
+        self._documents: list[bytes] = []
+        self.n_documents = self.n_tokens = 0
+
+    def append(self, doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> None:
+        """Add documents whose ids lie between consecutive ``bounds``."""
+        fields = [doc_ids.fill_null(0), doc_ids.is_null(), np.diff(bounds)]
+        self._documents.append(np.rec.fromarrays(fields, dtype=_DOCUMENT).tobytes())
+        self.n_documents += len(doc_ids)
+        self.n_tokens += len(ids)
+        self._pending = np.concatenate([self._pending, ids])
+        while len(self._pending) >= self._block_ids:
+            self._write_block()
+
+    def finish(self) -> None:
+        """Write the last block and the indexes."""
+        if len(self._pending):
+            self._write_block()
+        blocks = len(self._frame_sizes) // _PLANES
+        self._stream.write(np.array(self._frame_sizes, _FRAME_SIZE).tobytes())
+        self._stream.write(b"".join(self._documents))
+        self._stream.write(struct.pack(_TRAILER, self._block_ids, blocks, self.n_documents, _MAGIC))
+
+    def _write_block(self) -> None:
+        block, self._pending = np.split(self._pending, [self._block_ids])
+        for plane in block.view(np.uint8).reshape(-1, _PLANES).T.copy():
+            frame = self._compressor.compress(plane) if plane.max() else b""
+            self._stream.write(frame)
+            self._frame_sizes.append(len(frame))
+
+
+class PlaneReader:
+    """Random access to a file. Document ``i`` has the ids ``bounds[i]:bounds[i + 1]``."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file = file
+        self._decompressor = zstandard.ZstdDecompressor()
+        trailer_at = file.size() - struct.calcsize(_TRAILER)
+        trailer = file.read_at(struct.calcsize(_TRAILER), max(trailer_at, 0))
+        if trailer_at < 0 or not trailer.endswith(_MAGIC):
+            raise ValueError("not a complete token file")
+        self._block_ids, blocks, count, _ = struct.unpack(_TRAILER, trailer)
+
+        index_bytes = blocks * _PLANES * _FRAME_SIZE.itemsize
+        footer_bytes = index_bytes + count * _DOCUMENT.itemsize
+        footer = file.read_at(footer_bytes, trailer_at - footer_bytes)
+        self._frames = bounds_of(np.frombuffer(footer[:index_bytes], _FRAME_SIZE))
+        documents = np.frombuffer(footer[index_bytes:], _DOCUMENT)
+        self.doc_ids = pa.array(documents["doc_id"].copy(), mask=documents["id_is_null"].copy())
+        self.bounds = bounds_of(documents["n_tokens"])
+
+    def read(self, start: int, end: int) -> np.ndarray:
+        """The ids from ``start`` up to ``end``, counted within this file."""
+        first, last = start // self._block_ids, -(-end // self._block_ids)
+        frames = self._frames[first * _PLANES : last * _PLANES + 1]
+        data = self._file.read_at(frames[-1] - frames[0], frames[0])
+        frames = frames - frames[0]
+        blocks = np.zeros((last - first, self._block_ids, _PLANES), np.uint8)
+        for i in np.flatnonzero(np.diff(frames)):
+            plane = self._decompressor.decompress(data[frames[i] : frames[i + 1]])
+            blocks[i // _PLANES, : len(plane), i % _PLANES] = np.frombuffer(plane, np.uint8)
+        skipped = first * self._block_ids
+        return blocks.reshape(-1).view(ID_TYPE)[start - skipped : end - skipped]
+
+
 def write_tokens(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -118,3 +211,11 @@ def _open(folder: str) -> tuple[FileSystem, str]:
     if folder.startswith("/"):
         return FileSystem.from_uri(folder)
     return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1).replace(" ", "%20"))
+
+
+def token_file_contents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write all documents as binary token files, and describe each one as it is read back."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    output = output or new_folder(spark, "tokens")
+    write_tokens(docs, Vocabulary.load("byte_bpe_50k.json", end_id=0), output)
+    return read_tokens(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

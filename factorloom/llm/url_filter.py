@@ -1,22 +1,34 @@
 """Judging URLs by explicit rules and, where none applies, by boosted trees on how they look.
 
 Parsing, features, training and scoring are all column expressions; no Python runs on executors.
+
+Gradient-boosted trees for a yes-or-no label, trained and applied with column expressions.
+
+Each level of a tree takes one aggregation: the gradients of the logistic loss, summed per node,
+feature and bin. Only those sums leave the cluster. A fitted model is a sum of nested conditions.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.boosting import BoostedTrees, Boosting, fit_trees
 from factorloom.llm.frames import Steps, draw
 from factorloom.sources.scratch import stored
 
+# Gradients are summed as integers, so that the model does not depend on the order of the rows.
+_UNIT = 1 << 24
+
+# Per bin in ascending order: its upper edge, and its sums of gradients and of curvatures.
+Histogram = list[tuple[float, float, float]]
+
 ALLOW, BLOCK = "allow", "block"
 
 # Words in host names that mark gambling, adult, pharmacy, advertising and spam sites.
@@ -35,6 +47,127 @@ _SUFFIXES = {"tld": r"\.([^.:]++)(?::\d*)?\z", "domain": r"(?:^|\.)([^.]++\.[^.:
 _MIN_SUFFIX_URLS = 20
 
 
+@dataclass(frozen=True)
+class Boosting:
+    """How many trees are grown, and how cautiously."""
+
+    trees: int = 12
+    depth: int = 3
+    bins: int = 32
+    learning_rate: float = 0.5
+    l2: float = 1.0
+    min_gain: float = 0.1
+    max_step: float = 3.0
+
+
+@dataclass
+class Tree:
+    """Node 1 is the root. A row goes from node ``n`` to ``2n`` if it is at most the threshold."""
+
+    splits: dict[int, tuple[str, float]] = field(default_factory=dict)
+    values: dict[int, float] = field(default_factory=dict)
+
+    def leaf(self, of_values: bool = True, node: int = 1) -> Column:
+        """The value, or else the number, of the leaf that a row reaches."""
+        if node not in self.splits:
+            return F.lit(self.values[node] if of_values else node)
+        feature, threshold = self.splits[node]
+        low, high = (self.leaf(of_values, child) for child in (2 * node, 2 * node + 1))
+        return F.when(F.col(feature) <= threshold, low).otherwise(high)
+
+
+@dataclass
+class BoostedTrees:
+    """The log odds of the label are ``bias`` plus the values of all trees."""
+
+    bias: float
+    trees: list[Tree]
+
+    def probability(self) -> Column:
+        """The label's probability, from columns named like the features."""
+        return 1 / (1 + F.exp(-sum((tree.leaf() for tree in self.trees), F.lit(self.bias))))
+
+
+def fit_trees(
+    examples: DataFrame, features: Sequence[str], label: str, settings: Boosting = Boosting()
+) -> BoostedTrees:
+    """Fit on numeric features and a boolean label, none of them null.
+
+    If the examples are all of one class, or there are none, the model is a constant.
+    """
+    shares = [step / settings.bins for step in range(settings.bins)]
+    quantiles = [F.percentile(name, shares) for name in features]
+    total, positive, *edges = examples.agg(F.count("*"), F.count_if(label), *quantiles).first()
+    model = BoostedTrees(math.log((positive + 1) / (total - positive + 1)), [])
+    if positive in (0, total):
+        return model
+
+    upper_edges = [_upper_edge(name, sorted(set(own))) for name, own in zip(features, edges)]
+    binned = examples.groupBy(*upper_edges, F.col(label).cast("int")).count()
+    cells = Steps.sized_for(examples).store(binned)
+    margin, p = F.lit(model.bias), F.col("p")
+    for _ in range(settings.trees):
+        weighted = cells.withColumn("p", 1 / (1 + F.exp(-margin))).select(
+            *features,
+            (F.col("count") * ((F.col(label) - p) * _UNIT).cast("bigint")).alias("gradient"),
+            (F.col("count") * (p * (1 - p) * _UNIT).cast("bigint")).alias("curvature"),
+        )
+        tree = _grow(weighted, features, settings)
+        if not tree.splits:
+            break
+        model.trees.append(tree)
+        margin += tree.leaf()
+    return model
+
+
+def _upper_edge(name: str, edges: Sequence[float]) -> Column:
+    value = F.col(name)
+    return F.coalesce(*(F.when(value <= edge, edge) for edge in edges), F.lit(math.inf)).alias(name)
+
+
+def _grow(weighted: DataFrame, features: Sequence[str], settings: Boosting) -> Tree:
+    tree, frontier = Tree(), [1]
+    for _ in range(settings.depth):
+        sums = (
+            weighted.withColumn("node", tree.leaf(of_values=False))
+            .where(F.col("node").isin(frontier))
+            .select("node", F.posexplode(F.array(*features)), "gradient", "curvature")
+            .groupBy("node", "pos", "col")
+            .agg(F.sum("gradient") / _UNIT, F.sum("curvature") / _UNIT)
+        )
+        histograms: dict[int, dict[str, Histogram]] = defaultdict(lambda: defaultdict(list))
+        # There is one sum per node, feature and bin, however many examples there are.
+        for node, position, *cell in sorted(sums.coalesce(1).collect()):
+            histograms[node][features[position]].append(tuple(cell))
+        divided = [node for node in histograms if _split(tree, node, histograms[node], settings)]
+        frontier = [child for node in divided for child in (2 * node, 2 * node + 1)]
+        if not frontier:
+            break
+    return tree
+
+
+def _split(tree: Tree, node: int, histograms: Mapping[str, Histogram], settings: Boosting) -> bool:
+    """Divide a leaf where that lowers the loss most, if it does so enough."""
+    best = settings.min_gain
+    for feature, histogram in histograms.items():
+        _, gradient, curvature = map(sum, zip(*histogram))
+        low_gradient = low_curvature = 0.0
+        for edge, more_gradient, more_curvature in histogram[:-1]:
+            low_gradient += more_gradient
+            low_curvature += more_curvature
+            sides = (
+                (low_gradient, low_curvature + settings.l2),
+                (gradient - low_gradient, curvature - low_curvature + settings.l2),
+            )
+            gain = sum(g * g / h for g, h in sides) - gradient**2 / (curvature + settings.l2)
+            if gain > best:
+                best, tree.splits[node] = gain, (feature, edge)
+                for child, (g, h) in enumerate(sides, 2 * node):
+                    step = max(-settings.max_step, min(g / h, settings.max_step))
+                    tree.values[child] = settings.learning_rate * step
+    return node in tree.splits
+
+
 class Rule(NamedTuple):
     """Applies to ``host`` and its subdomains, if the URL's path starts with ``path``."""
 
@@ -188,3 +321,17 @@ def _decisive_rule(rules: Sequence[Rule]) -> Column:
         for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
     ]
     return F.coalesce(*cases, F.lit(None).cast("struct<name: string, verdict: string>"))
+
+
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page: by rule, or else by trees that learned the look of bad hosts."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return UrlFilter.fit(label_by_host_words(pages)).judge(pages, URL_RULES).drop("url")

@@ -2,8 +2,12 @@
 
 import pytest
 
-from factorloom.llm import queries
-from factorloom.llm.decontamination import drop_contaminated, flag_documents, leaked_passages
+from factorloom.llm.decontamination import (
+    contaminated_documents,
+    drop_contaminated,
+    flag_documents,
+    leaked_passages,
+)
 from tests.llm.corpus import documents, edited, frame, prose, sample_folder, with_clashes
 
 QUESTION = (
@@ -79,9 +83,10 @@ def test_empty_tables(spark):
 
 
 def test_sample_documents_match_a_plain_search(spark):
-    docs, items = (queries.table(spark, sample_folder(), t) for t in ("documents", "benchmark"))
+    docs = spark.read.parquet(f"{sample_folder()}/documents.parquet")
+    items = spark.read.parquet(f"{sample_folder()}/benchmark.parquet")
     passages = [row.text.casefold() for row in items.collect()]
     folded = {row.doc_id: row.text.casefold() for row in docs.collect()}
     expected = {i for i, text in folded.items() if any(passage in text for passage in passages)}
-    flagged = queries.contaminated_documents(spark, sample_folder()).where("contaminated")
+    flagged = contaminated_documents(spark, sample_folder()).where("contaminated")
     assert expected and {row.doc_id for row in flagged.collect()} == expected

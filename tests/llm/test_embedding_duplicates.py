@@ -6,8 +6,13 @@ import numpy as np
 import pytest
 
 from factorloom.llm import embedding_duplicates
-from factorloom.llm.cover_tree import CoverTree, build_tree, directions, linked_nodes
-from factorloom.llm.embedding_duplicates import duplicate_components
+from factorloom.llm.embedding_duplicates import (
+    CoverTree,
+    build_tree,
+    directions,
+    duplicate_components,
+    linked_nodes,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import frame, with_clashes
 

@@ -7,8 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factorloom.llm import queries
-from factorloom.llm.language import CrossParser, LanguageModel, normalize
+from factorloom.llm.language import CrossParser, LanguageModel, document_languages, normalize
 from tests.llm.corpus import SYLLABLES, documents, frame, prose, sample_folder, with_clashes
 
 
@@ -71,8 +70,8 @@ def test_empty_tables(spark, model):
 
 
 def test_accuracy_on_held_out_documents(spark):
-    docs = queries.table(spark, sample_folder(), "documents")
-    rows = queries.document_languages(spark, sample_folder()).join(docs, "doc_id").collect()
+    docs = spark.read.parquet(f"{sample_folder()}/documents.parquet")
+    rows = document_languages(spark, sample_folder()).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.98

@@ -3,9 +3,8 @@
 import pyarrow as pa
 import pytest
 
-from factorloom.llm import queries
 from factorloom.llm.license_templates import TEMPLATES
-from factorloom.llm.licenses import LicenseScanner, find_licenses, governing
+from factorloom.llm.licenses import LicenseScanner, document_licenses, find_licenses, governing
 from tests.llm.corpus import documents, edited, prose, sample_folder, with_clashes
 
 SCANNER = LicenseScanner()
@@ -74,8 +73,8 @@ def test_sample_documents_match_a_plain_search(spark):
         "cc by-nc": "CC-BY-NC-4.0",
         "all rights reserved": "All-Rights-Reserved",
     }
-    docs = queries.table(spark, sample_folder(), "documents")
-    rows = queries.document_licenses(spark, sample_folder()).join(docs, "doc_id").collect()
+    docs = spark.read.parquet(f"{sample_folder()}/documents.parquet")
+    rows = document_licenses(spark, sample_folder()).join(docs, "doc_id").collect()
     assert any(row.license for row in rows)
     for row in rows:
         assert row.license == next((marks[mark] for mark in marks if mark in row.text.lower()), None)

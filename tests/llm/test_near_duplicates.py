@@ -4,9 +4,13 @@ import random
 
 import pytest
 
-from factorloom.llm import near_duplicates, queries
-from factorloom.llm.components import connected_components
-from factorloom.llm.near_duplicates import drop_duplicates, duplicate_classes
+from factorloom.llm import near_duplicates
+from factorloom.llm.frames import connected_components
+from factorloom.llm.near_duplicates import (
+    drop_duplicates,
+    duplicate_classes,
+    near_duplicate_classes,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, frame, prose, sample_folder, with_clashes
 
@@ -28,8 +32,8 @@ def test_components_of_a_shuffled_path_a_hub_and_repeated_links(spark):
 
 def test_sample_documents_match_brute_force(spark):
     folder = sample_folder("sf0.001")
-    texts = dict(queries.table(spark, folder, "documents").select("doc_id", "text").collect())
-    found = classes_of(queries.near_duplicate_classes(spark, folder))
+    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    found = classes_of(near_duplicate_classes(spark, folder))
     assert found == brute_force.duplicate_classes(texts)
 
 

@@ -11,9 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from factorloom.llm import queries
-from factorloom.llm.bin_plan import plan_bins
-from factorloom.llm.packing import assemble, pack, token_pieces
+from factorloom.llm.packing import (
+    assemble,
+    pack,
+    pack_documents,
+    packed_sequences,
+    plan_bins,
+    token_pieces,
+)
 from factorloom.llm.tokens import Vocabulary
 from tests.llm.corpus import documents, frame, prose, sample_folder, with_clashes
 
@@ -80,11 +85,11 @@ def assert_gapless(rows, capacity):
 def test_sample_documents(spark):
     tokenizer = Tokenizer.from_str(Vocabulary.load("word_bpe_49k.json", 1).definition)
     expected = []
-    for row in queries.table(spark, sample_folder(), "documents").collect():
+    for row in spark.read.parquet(f"{sample_folder()}/documents.parquet").collect():
         ids = np.array([*tokenizer.encode(row.text, add_special_tokens=False).ids, 1], "<u4")
         for piece, own in enumerate(np.split(ids, range(4096, len(ids), 4096))):
             expected.append((row.doc_id, piece, piece * 4096, len(own), zlib.crc32(own)))
-    rows = queries.packed_sequences(spark, sample_folder()).collect()
+    rows = packed_sequences(spark, sample_folder()).collect()
     assert sorted(row[:5] for row in rows) == sorted(expected)
     ends = assert_gapless(rows, 4096)
     assert len(ends) <= math.ceil(ends.total() / 4096) + 1
@@ -115,4 +120,4 @@ def test_impossible_lengths_are_refused(spark, length):
 
 
 def test_no_documents(spark):
-    assert queries.pack_documents(documents(spark, [])).collect() == []
+    assert pack_documents(documents(spark, [])).collect() == []

@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factorloom.llm import pii, queries
+from factorloom.llm import pii
+from factorloom.llm.pii import personal_data_spans
 from tests.llm.corpus import documents, prose, sample_folder, with_clashes
 
 SCANNER = pii.Scanner()
@@ -99,9 +100,9 @@ def test_odd_rows(spark):
 
 
 def test_sample_documents_match_the_patterns(spark):
-    docs = queries.table(spark, sample_folder(), "documents")
+    docs = spark.read.parquet(f"{sample_folder()}/documents.parquet")
     texts = dict(docs.select("doc_id", "text").collect())
-    rows = queries.personal_data_spans(spark, sample_folder()).collect()
+    rows = personal_data_spans(spark, sample_folder()).collect()
     assert len(rows) == len(texts) and any("secret" in row.spans for row in rows)
     for row in rows:
         spans = [":".join(map(str, span)) for span in by_patterns(texts[row.doc_id])]

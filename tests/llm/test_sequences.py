@@ -7,8 +7,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factorloom.llm.alignment import banded_distance, patience_matches
-from factorloom.llm.order_minhash import OrderMinHash, with_occurrences
+from factorloom.llm.licenses import patience_matches
+from factorloom.llm.near_duplicates import OrderMinHash, banded_distance, with_occurrences
 from factorloom.llm.words import HashSet, Words
 from tests.llm.brute_force import edit_distance
 

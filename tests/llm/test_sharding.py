@@ -4,8 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
-from factorloom.llm import queries
-from factorloom.llm.sharding import assign_shards, links_within_groups
+from factorloom.llm.sharding import assign_shards, document_shards, links_within_groups
 from tests.llm.corpus import frame, sample_folder, with_clashes
 
 LINKS = "doc_id bigint, other_id bigint"
@@ -21,9 +20,9 @@ def sizes_of(rows, shards):
 
 
 def test_sample_documents(spark):
-    docs = queries.table(spark, sample_folder(), "documents")
+    docs = spark.read.parquet(f"{sample_folder()}/documents.parquet")
     texts = {row.doc_id: row.text.encode() for row in docs.collect()}
-    rows = queries.document_shards(spark, sample_folder()).collect()
+    rows = document_shards(spark, sample_folder()).collect()
     assert sizes_of(rows, 40) == [len(texts) // 40] * 40
     expected = [(i, len(text) + 16, zlib.crc32(text), "rows") for i, text in texts.items()]
     assert sorted(row[:4] for row in rows) == sorted(expected)

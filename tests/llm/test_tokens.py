@@ -13,9 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from factorloom.llm import queries
-from factorloom.llm.plane_format import PlaneReader, PlaneWriter
-from factorloom.llm.token_files import read_tokens, write_tokens
+from factorloom.llm.token_files import (
+    PlaneReader,
+    PlaneWriter,
+    read_tokens,
+    token_file_contents,
+    write_tokens,
+)
 from factorloom.llm.tokens import ID_TYPE, Encoder, Vocabulary
 from tests.llm.corpus import documents, prose, sample_folder, with_clashes
 
@@ -119,8 +123,8 @@ def test_no_documents(spark, tmp_path):
 
 def test_sample_documents(spark):
     folder, expected, start = sample_folder("sf0.001"), [], 0
-    for row in queries.table(spark, folder, "documents").orderBy("doc_id").collect():
+    for row in spark.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id").collect():
         ids = np.array(plain_ids(both(BYTE_LEVEL)[1], row.text), "<u4")
         expected.append((row.doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert sorted(queries.token_file_contents(spark, folder).collect()) == expected
+    assert sorted(token_file_contents(spark, folder).collect()) == expected

@@ -6,9 +6,19 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.llm import queries
-from factorloom.llm.boosting import Boosting, fit_trees
-from factorloom.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter, host_of, lexical_features, path_of
+from factorloom.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    URL_RULES,
+    Boosting,
+    Rule,
+    UrlFilter,
+    fit_trees,
+    host_of,
+    lexical_features,
+    path_of,
+    url_verdicts,
+)
 from tests.llm.corpus import frame, sample_folder, with_clashes, words
 
 LABELLED = "url string, blocked boolean"
@@ -34,7 +44,7 @@ def untrained(spark):
 
 def test_rules_on_odd_rows(spark, untrained):
     pages = frame(spark, [(url,) for url in [*CASES] * 2], "url string")
-    judged = untrained.judge(with_clashes(pages, "Host", "entropy", "row"), queries.URL_RULES)
+    judged = untrained.judge(with_clashes(pages, "Host", "entropy", "row"), URL_RULES)
     rows = judged.collect()
     assert len(rows) == 2 * len(CASES) and {row.entropy for row in rows} == {"extra"}
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == CASES
@@ -76,7 +86,7 @@ def test_accuracy_on_unseen_urls_that_no_single_feature_separates(spark):
 
 
 def test_sample_pages_without_python_on_executors(spark):
-    judged = queries.url_verdicts(spark, sample_folder())
+    judged = url_verdicts(spark, sample_folder())
     unruled = [row for row in judged.collect() if row.rule is None]
     assert {row.verdict for row in unruled} == {ALLOW, BLOCK}
     assert all((row.verdict == BLOCK) == ("-" in row.host) for row in unruled)
