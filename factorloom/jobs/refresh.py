@@ -102,7 +102,8 @@ class StoredPanel:
                 rows = self._panel_rows(flow.trades, flow.trades, reports, axis)
             cell = F.concat_ws("-", "year", self._bucket())
             written = update.replace("panel", rows, cell, STOCK_DAY)
-            report_days = written.where("effective_date = trade_date").select(*STOCK_DAY)
+            takes_effect = F.col("effective_date") == F.col("trade_date")
+            report_days = written.where(takes_effect).select(*STOCK_DAY)
             update.append("report_days", report_days, self._bucket(), combine=_distinct)
 
     def _bucket(self) -> Column:

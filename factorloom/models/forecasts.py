@@ -130,6 +130,7 @@ def loss_chances(
         .join(outcomes, ["stock_id", "year_later"], "left")
         .select(*REPORT_KEY, "next_loss", in_training.alias("in_training"), *bounded)
     )
-    model = logistic_regression(rows.where("in_training"), "next_loss", LOSS_FEATURES, penalty)
+    training = rows.where(F.col("in_training"))
+    model = logistic_regression(training, "next_loss", LOSS_FEATURES, penalty)
     chance = F.lit(None) if model is None else sigmoid(linear_score(model, LOSS_FEATURES))
     return rows.withColumn("probability", chance.cast("double")).drop(*LOSS_FEATURES)

@@ -53,10 +53,10 @@ def minimum_variance(
     ``portfolio_beta`` is 1 for a held stock and at least 1 for the others. A year that has not
     reached its minimum after ``max_steps`` is an error.
     """
-    december = universe.where("investable AND month(month_start) = 12")
+    december = universe.where(F.col("investable") & (F.month("month_start") == 12))
     candidates = december.select("stock_id", F.year("month_start").alias("year"))
     stocks = materialize(
-        loadings.where("residual_sd > 0")
+        loadings.where(F.col("residual_sd") > 0)
         .join(candidates, ["stock_id", "year"], "left_semi")
         .select("year", "stock_id", cells_of([*(f"beta_{name}" for name in FACTORS), "residual_sd"]))
     )

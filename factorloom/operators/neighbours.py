@@ -134,11 +134,16 @@ def _audit_tiles(rows: DataFrame, sizes: dict, search: Search) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), others - 1))
         return df.select("*", F.pmod(F.hash("id"), own).alias("own"), every.alias("every"))
 
-    hosts = spread(rows, shards, lanes).selectExpr(
-        *rows.columns, "xxhash64(own, every) AS tile", "false AS visits", "true AS hosts"
+    hosts = spread(rows, shards, lanes).select(
+        *rows.columns,
+        F.xxhash64("own", "every").alias("tile"),
+        F.lit(False).alias("visits"),
+        F.lit(True).alias("hosts"),
     )
-    visitors = spread(rows.where(_is_audited(sizes, search)), lanes, shards)
-    return hosts.union(visitors.selectExpr(*rows.columns, "xxhash64(every, own)", "true", "false"))
+    visitors = spread(rows.where(_is_audited(sizes, search)), lanes, shards).select(
+        *rows.columns, F.xxhash64("every", "own"), F.lit(True), F.lit(False)
+    )
+    return hosts.union(visitors)
 
 
 def _bucket_tiles(rows: DataFrame, sizes: dict, number: int, search: Search) -> DataFrame:
@@ -166,8 +171,8 @@ def _bucket_tiles(rows: DataFrame, sizes: dict, number: int, search: Search) ->
 
 def _neighbourhood_tiles(rows: DataFrame, close: DataFrame) -> DataFrame:
     """A bucket per vector, of itself and of those that it has chosen or been chosen by."""
-    ends = "inline(array(struct(id, peer_id), struct(peer_id AS id, id AS peer_id)))"
-    neighbours = close.selectExpr("group", ends).toDF("group", "id", "bucket")
+    both_ways = F.stack(F.lit(2), "id", "peer_id", "peer_id", "id")
+    neighbours = close.select("group", both_ways.alias("id", "bucket"))
     places = neighbours.union(close.select("group", "id", "id")).distinct()
     return _fill_tiles(rows, stored(places), 64, 0)
 
@@ -178,8 +183,8 @@ def _fill_tiles(rows: DataFrame, places: DataFrame, limit: int, seed: int) -> Da
     crowded = places.groupBy(*key).count().where(F.col("count") > limit)
     part = F.pmod(F.xxhash64("id", "bucket", F.lit(seed)), F.ceil(F.col("count") / limit))
     tiles = places.join(crowded, key, "left").withColumn("tile", F.xxhash64("bucket", part))
-    return tiles.join(rows, ["group", "id"]).selectExpr(
-        *rows.columns, "tile", "true AS visits", "true AS hosts"
+    return tiles.join(rows, ["group", "id"]).select(
+        *rows.columns, "tile", F.lit(True).alias("visits"), F.lit(True).alias("hosts")
     )
 
 

@@ -157,11 +157,12 @@ def _log_loss(
             "curvature": chance * (1 - chance),
         }
     )
-    terms = ["1", *features]
-    loss, *means = rows.selectExpr(
-        "avg(loss)",
-        *(f"avg(error * {term})" for term in terms),
-        *(f"avg(curvature * {a} * {b})" for a, b in combinations_with_replacement(terms, 2)),
+    terms = [F.lit(1.0), *map(F.col, features)]
+    error, curvature = F.col("error"), F.col("curvature")
+    loss, *means = rows.agg(
+        F.avg("loss"),
+        *(F.avg(error * term) for term in terms),
+        *(F.avg(curvature * a * b) for a, b in combinations_with_replacement(terms, 2)),
     ).first()
     upper = np.zeros((len(terms), len(terms)))
     upper[np.triu_indices(len(terms))] = means[len(terms) :]

@@ -51,7 +51,7 @@ def trim_outliers(
     while True:
         ranked = groups.rank(remaining, keys, value, tie_break)
         outcomes = materialize(_trim_summaries(ranked, keys, value, sigmas, tail_rows))
-        finished.append(outcomes.where("stable"))
+        finished.append(outcomes.where(F.col("stable")))
         unstable = outcomes.where(~F.col("stable"))
         if unstable.isEmpty():
             columns = ["n_values", "n_kept", "n_rounds", "kept_mean", "kept_min", "kept_max"]

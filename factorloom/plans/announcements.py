@@ -28,7 +28,7 @@ def drop_overtaken(reports: DataFrame, day: str) -> DataFrame:
     newest_first = Window.partitionBy(*STOCK).orderBy(F.desc("period_end"))
     overtaken_on = F.min(day).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     marked = reports.withColumn("_news", F.coalesce(F.col(day) < overtaken_on, F.lit(True)))
-    return marked.where("_news").drop("_news")
+    return marked.where(F.col("_news")).drop("_news")
 
 
 def validity_intervals(dated: DataFrame, calendar: DataFrame) -> DataFrame:

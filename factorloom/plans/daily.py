@@ -57,7 +57,7 @@ def _with_arrivals(days: DataFrame, reports: DataFrame, config: PanelConfig) ->
 def _carry_reports(arrivals: DataFrame, config: PanelConfig) -> DataFrame:
     carried = [*REPORT_DATES, *CARRIED] if config.corrected else CARRIED
     rows = forward_fill(arrivals.select("*", "report.*"), STOCK, ["trade_date", "traded"], carried)
-    return rows.where("traded").drop("traded", "report")
+    return rows.where(F.col("traded")).drop("traded", "report")
 
 
 def with_rolling_values(days: DataFrame, axis: DataFrame, config: PanelConfig) -> DataFrame:

@@ -95,7 +95,7 @@ class PanelFlow:
         if self.config.corrected:
             variants, groups = self.essential_variants
             return reports_as_published(materialize(variants), groups)
-        return self.periods.where("counts")
+        return self.periods.where(F.col("counts"))
 
     @cached_property
     def factors(self) -> DataFrame:

@@ -20,8 +20,8 @@ from factorloom.operators.groups import Groups
 from factorloom.operators.reshape import union_all
 from factorloom.sources.market_data import MarketData
 from factorloom.sources.schemas import (
-    AMOUNT_TABLES,
     AMOUNTS,
+    AMOUNT_TABLES,
     BALANCE_SHEETS,
     REPORT_KEY,
     STATEMENTS,
@@ -64,8 +64,8 @@ def amount_tables(data: MarketData) -> list[DataFrame]:
 def longest_history(tables: Sequence[DataFrame]) -> float:
     """The most variants that any one stock has over all periods, counted from the keys alone."""
     keys = union_all(df.select(*REPORT_KEY, F.lit(i).alias("table")) for i, df in enumerate(tables))
-    variants = " * ".join(f"greatest(count_if(table = {i}), 1d)" for i in range(len(tables)))
-    reports = keys.groupBy(*REPORT_KEY).agg(F.expr(variants).alias("n"))
+    repeats = [F.greatest(F.count_if(F.col("table") == i), F.lit(1.0)) for i in range(len(tables))]
+    reports = keys.groupBy(*REPORT_KEY).agg(math.prod(repeats).alias("n"))
     longest = reports.groupBy(*STOCK).agg(F.sum("n").alias("n")).orderBy(F.desc("n")).first()
     return longest.n if longest else 0
 

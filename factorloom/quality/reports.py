@@ -94,7 +94,8 @@ def value_changes(paired_days: DataFrame) -> DataFrame:
             F.count_if((before != after) & ~F.coalesce(close, F.lit(False))).alias("n_changed"),
         )
     )
-    return counts.withColumn("n_same", F.expr("n_days - n_gained - n_lost - n_changed"))
+    differing = F.col("n_gained") + F.col("n_lost") + F.col("n_changed")
+    return counts.withColumn("n_same", F.col("n_days") - differing)
 
 
 def staleness(report_values: DataFrame) -> DataFrame:

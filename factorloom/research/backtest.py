@@ -40,8 +40,11 @@ def backtest(
     )
     growth = _growth_within_months(returns)
     closing = growth.groupBy(*STOCK_MONTH).agg(F.max_by("after", "trade_date").alias("after"))
-    positions = holdings.join(closing, STOCK_MONTH, "left").selectExpr(
-        *STOCK_MONTH, "inline(portfolios)", "size", "size * coalesce(after, 1) AS drifted"
+    positions = holdings.join(closing, STOCK_MONTH, "left").select(
+        *STOCK_MONTH,
+        F.inline("portfolios"),
+        "size",
+        (F.col("size") * F.coalesce("after", F.lit(1.0))).alias("drifted"),
     )
     # One row per portfolio and month, so its size is bounded by the calendar.
     months = materialize(
@@ -56,8 +59,8 @@ def backtest(
         .select("*", F.inline("portfolios"))
         .groupBy(*PORTFOLIO, "trade_date")
         .agg(
-            F.expr("sum(size * (after - before)) AS gain"),
-            F.expr("count_if(after = 0 AND before > 0) AS n_ruined"),
+            F.sum(F.col("size") * (F.col("after") - F.col("before"))).alias("gain"),
+            F.count_if((F.col("after") == 0) & (F.col("before") > 0)).alias("n_ruined"),
         )
     )
     days = (
@@ -88,18 +91,17 @@ def _growth_within_months(returns: DataFrame) -> DataFrame:
 
 def _turnover(positions: DataFrame, months: DataFrame) -> DataFrame:
     """Per portfolio and month, how far the reset moved the weights from where they had drifted."""
-    legs = positions.join(F.broadcast(months), _PORTFOLIO_MONTH).selectExpr(
-        *PORTFOLIO,
-        "stock_id",
-        """stack(2, month_start, size / bought, add_months(month_start, 1), -try_divide(drifted, left))
-        AS (month_start, change)""",
+    bought = F.col("month_start"), F.col("size") / F.col("bought")
+    sold = F.add_months("month_start", 1), -F.try_divide("drifted", "left")
+    legs = positions.join(F.broadcast(months), _PORTFOLIO_MONTH).select(
+        *PORTFOLIO, "stock_id", F.stack(F.lit(2), *bought, *sold).alias("month_start", "change")
     )
     net = legs.groupBy(*_PORTFOLIO_MONTH, "stock_id").agg(F.abs(F.sum("change")).alias("change"))
     return net.groupBy(*_PORTFOLIO_MONTH).agg(F.sum("change").alias("turnover"))
 
 
 def _portfolio_days(months: DataFrame, calendar: DataFrame, last_date: date) -> DataFrame:
-    span = F.sequence(F.min("month_start"), F.lit(last_date), F.expr("INTERVAL 1 MONTH"))
+    span = F.sequence(F.min("month_start"), F.lit(last_date), F.make_ym_interval(months=F.lit(1)))
     spans = months.groupBy(*PORTFOLIO).agg(span.alias("months"))
     days = with_month(calendar.select("trade_date").where(F.col("trade_date") <= last_date))
     every_month = spans.select(*PORTFOLIO, F.explode("months").alias("month_start"))

@@ -69,7 +69,8 @@ class ResearchFlow(PanelFlow):
         """The investable stocks, sorted by size and earnings yield. No other value is computed."""
         days = daily.with_report_values(self.returns, self.effective_reports, self.config)
         valued = factors.month_end_valuations(self._without_warm_up(days))
-        stocks = valued.join(self.universe.where("investable"), monthly.STOCK_MONTH, "left_semi")
+        investable = self.universe.where(F.col("investable"))
+        stocks = valued.join(investable, monthly.STOCK_MONTH, "left_semi")
         return factors.double_sort(stocks, self.cross_sections, "ep")
 
     @cached_property
@@ -83,7 +84,7 @@ class ResearchFlow(PanelFlow):
         """The daily turnover factor. Only the corrected mode's abnormal turnover measures that."""
         corrected = self.config.in_mode(corrected=True)
         days = daily.with_rolling_values(self.stock_days, self.trade_axis, corrected)
-        investable = self.universe.where("investable")
+        investable = self.universe.where(F.col("investable"))
         stocks = investable.join(factors.month_end_turnover(days), monthly.STOCK_MONTH)
         members = factors.double_sort(stocks, self.cross_sections, "abnormal_turnover")
         return factors.turnover_factor(factors.portfolio_returns(members, self.returns))

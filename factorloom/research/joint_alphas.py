@@ -43,7 +43,7 @@ def joint_alpha_tests(
     monthly = compound_by_month(three_factors, FACTORS)
     monthly = materialize(monthly.join(compound_by_month(turnover_factor, ["pmo"]), "month_start"))
     excess = monthly.join(monthly_interest(rates, monthly), "month_start")
-    factors = excess.withColumn("mkt", F.expr("mkt - interest")).toArrow().to_pandas()
+    factors = excess.withColumn("mkt", F.col("mkt") - F.col("interest")).toArrow().to_pandas()
     earned = spreads.withColumn("month_start", F.add_months("month_start", 1)).toArrow().to_pandas()
     wide = earned.pivot(index="month_start", columns="characteristic", values="spread")
     months = pd.concat([wide, factors.set_index("month_start")], axis=1).dropna().sort_index()

@@ -87,12 +87,14 @@ def _trading_activity(returns: DataFrame, calendar: DataFrame) -> DataFrame:
     looks back a year then runs over a dozen monthly rows instead of hundreds of daily ones.
     """
     end_no = F.max("day_no").over(Window.partitionBy("month_start"))
+    days_back = F.col("end_no") - F.col("day_no")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), days_back)
     months = (
         returns.join(F.broadcast(with_month(calendar).withColumn("end_no", end_no)), "trade_date")
         .groupBy(*STOCK_MONTH, "end_no")
         .agg(
             *last_values(["size"], "trade_date"),
-            F.expr("bit_or(shiftleft(1L, end_no - day_no))").alias("mask"),
+            F.bit_or(day_bit).alias("mask"),
         )
     )
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +71,8 @@ def neutralize_size(standardized: DataFrame, groups: Groups) -> DataFrame:
         mean_score=F.avg("z_score"),
         slope=F.regr_slope("z_score", "log_size"),
     ).where((F.col("n") >= MIN_STOCKS) & (F.col("smallest") < F.col("largest")))
-    residual = F.expr("z_score - mean_score - slope * (log_size - mean_size)")
+    size_effect = F.col("slope") * (F.col("log_size") - F.col("mean_size"))
+    residual = F.col("z_score") - F.col("mean_score") - size_effect
     return fitted.select(*STOCK_MONTH, "characteristic", snap_zero(residual).alias("neutral_score"))
 
 
@@ -94,12 +94,11 @@ def mean_correlations(standardized: DataFrame) -> DataFrame:
     names = sorted(CHARACTERISTICS)
     columns = {name: name for name in names}
     wide = to_wide(standardized, STOCK_MONTH, "characteristic", "clipped", columns)
-    index_pairs = ", ".join(f"({a}, {b})" for a, b in combinations(range(len(names)), 2))
     pairs = (
         wide.select("month_start", F.array(*names).alias("clipped"))
-        .select("*", F.inline(F.expr(f"array({index_pairs})")).alias("a", "b"))
-        .selectExpr("month_start", "a", "b", "clipped[a] AS x", "clipped[b] AS y")
-        .where(F.isnotnull("x") & F.isnotnull("y"))
+        .select("*", F.posexplode("clipped").alias("a", "x"))
+        .select("month_start", "a", "x", F.posexplode("clipped").alias("b", "y"))
+        .where((F.col("a") < F.col("b")) & F.isnotnull("x") & F.isnotnull("y"))
     )
     monthly = F.when(F.count("*") >= MIN_STOCKS, correlation(F.col("x"), F.col("y")))
     months = pairs.groupBy("month_start", "a", "b").agg(monthly.alias("correlation"))

@@ -54,6 +54,11 @@ def price_responses(
     )
     long = to_long(matched, ["size_group", "surprise"], MEASURES, "measure", "response")
     fits = least_squares(long, ["size_group", "measure"], "response", ["surprise"])
-    return fits.where(F.col("n") >= MIN_EVENTS).selectExpr(
-        "size_group", "measure", "n AS n_events", "intercept", "slope_surprise AS slope", "r_squared"
+    return fits.where(F.col("n") >= MIN_EVENTS).select(
+        "size_group",
+        "measure",
+        F.col("n").alias("n_events"),
+        "intercept",
+        F.col("slope_surprise").alias("slope"),
+        "r_squared",
     )

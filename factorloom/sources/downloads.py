@@ -52,7 +52,7 @@ def read_downloads(spark: SparkSession, root: str) -> DataFrame:
         "csv_text",
         "n_bytes",
     )
-    if twin := files.groupBy("dataset", "file_id").count().where("count > 1").first():
+    if twin := files.groupBy("dataset", "file_id").count().where(F.col("count") > 1).first():
         raise ExportError(f"several {twin.dataset} downloads have the number {twin.file_id}")
     return files
 
@@ -111,7 +111,8 @@ def with_announcement_status(lines: DataFrame) -> DataFrame:
 
     ``lines`` is read twice. The winners are joined back by line, a key that cannot be hot.
     """
-    first = lines.where("readable").groupBy(*REPORT_KEY).agg(F.min(F.struct(*LINE)).alias("line"))
+    readable = lines.where(F.col("readable"))
+    first = readable.groupBy(*REPORT_KEY).agg(F.min(F.struct(*LINE)).alias("line"))
     kept = first.select("line.*", F.lit(True).alias("kept"))
     status = F.when(F.col("kept"), "kept").when(F.col("readable"), "repeated").otherwise("rejected")
     return lines.join(kept, LINE, "left").withColumn("status", status).drop("kept", "readable")

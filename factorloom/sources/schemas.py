@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.sources.scratch import local_frame
 
@@ -44,14 +45,12 @@ class Table:
 
     def readable(self, df: DataFrame) -> DataFrame:
         """Give a frame of the declared schema its readable names, and turn NaN into null."""
-        return df.selectExpr(
-            *(
-                f"nanvl({field.source}, NULL) AS {field.name}"
-                if field.type == "double"
-                else f"{field.source} AS {field.name}"
-                for field in self.fields
-            )
-        )
+        missing = F.lit(None)
+        columns = [
+            F.nanvl(field.source, missing) if field.type == "double" else field.source
+            for field in self.fields
+        ]
+        return df.select(*columns).toDF(*(field.name for field in self.fields))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without any rows."""
