@@ -168,7 +168,9 @@ class LanguageModel:
         if not sizes:
             return cls({})
 
-        shares = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, 2 * excerpts / n)))
+        # Far more texts are drawn than needed, so that no language falls short by chance.
+        drawn = 2 * excerpts + 30
+        shares = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, drawn / n)))
         place = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
         chosen = (
             usable.withColumn("draw", draw("text"))
@@ -180,7 +182,7 @@ class LanguageModel:
         )
         parts: dict[str, list[str]] = {}
         for lang, _, text in sorted(chosen.select("lang", "n", "text").collect()):
-            parts.setdefault(lang, []).append(text)
+            parts.setdefault(lang, []).append(text.casefold()[:excerpt_chars])
         return cls({lang: normalize([" ".join(texts)])[0] for lang, texts in parts.items()})
 
     def predict(self, text: str | Column) -> Column:

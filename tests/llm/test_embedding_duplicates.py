@@ -66,11 +66,11 @@ def test_blocks_together_equal_brute_force(spark, monkeypatch, dim, spread, clus
     linked = (units @ units.T >= 0.9) & ~np.eye(600, dtype=bool)
     roots = brute_force.components(range(600), np.argwhere(linked).tolist())
 
-    seen, traverse = [], embedding_duplicates._traverse
+    seen, block_pairs = [], embedding_duplicates._block_pairs
     monkeypatch.setattr(
         embedding_duplicates,
-        "_traverse",
-        lambda blocks, cells, cosine: seen.extend(cells.collect()) or traverse(blocks, cells, cosine),
+        "_block_pairs",
+        lambda blocks, cells: seen.extend(cells.collect()) or block_pairs(blocks, cells),
     )
     found = duplicate_components(embeddings(spark, enumerate(vectors), "float"), block_size=25)
     assert sorted(found.collect()) == [(i, linked[i].sum(), roots[i], roots[i] == i) for i in roots]

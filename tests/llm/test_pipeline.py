@@ -35,7 +35,7 @@ def folder(spark, tmp_path_factory):
 
 
 def test_stages_on_odd_rows(spark, folder):
-    rows = [(i, text, "aa", "web", text and len(text)) for i, text in TEXTS.items()]
+    rows = [(i, text, "aa", "web", len(text or "")) for i, text in TEXTS.items()]
     rows += [rows[2], (None, prose(14, 80), None, None, None)]
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "score", "kept", "item_id", "length")
     kept, results = docs, []
