@@ -47,7 +47,7 @@ def test_stages_on_odd_rows(spark, folder):
     ids = [sorted(row.doc_id or 0 for row in result.collect()) for result in results[:-1]]
     assert ids == [sorted([*range(11), 3]), [*range(9)], [*range(8)], [*range(8)]]
     masked = f"{prose(7, 40)} [EMAIL]"
-    for row in results[3].dropna().collect():
+    for row in results[3].dropna(subset="doc_id").collect():
         assert row.text == (masked if row.doc_id == 7 else TEXTS[row.doc_id])
         assert row.n_chars == len(row.text)
 
