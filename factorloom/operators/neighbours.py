@@ -4,7 +4,8 @@ The search goes in passes. Each hashes the vectors into buckets of similar direc
 grows with the data, compares within them, and then lets every vector's close neighbours meet each
 other. How many passes that takes depends on the data, so it is measured: a sample of the vectors is
 searched exactly, and a group is finished once the passes have found nearly all of that sample's
-close neighbours. The effort doubles from pass to pass.
+close neighbours. The effort doubles from pass to pass. Where close pairs are so rare that the sample
+cannot tell how many are being missed, the group is searched exactly.
 
 All comparisons happen in *tiles*, each a bounded number of vectors in one task.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 from typing import NamedTuple
 
@@ -29,6 +30,7 @@ ship_by_value(__name__)
 
 _TILE_ROWS = 2_048
 _FIRST_TABLES = 4
+_MIN_AUDITED_PAIRS = 30
 _log = logging.getLogger(__name__)
 
 
@@ -74,6 +76,13 @@ def nearest_neighbours(vectors: DataFrame, group: str, entity: str, search: Sear
 
     found = audit.limit(0)
     unfinished = {key: n for key, n in sizes.items() if _audited_share(n, search) < 1}
+    evidence = dict(wanted.groupBy("group").count().collect()) if unfinished else {}
+    sparse = {key: n for key, n in unfinished.items() if evidence.get(key, 0) < _MIN_AUDITED_PAIRS}
+    if sparse:
+        everything = replace(search, audited=max(sparse.values()))
+        grid = _audit_tiles(rows.where(F.col("group").isin(*sparse)), sparse, everything)
+        audit = audit.union(tiles.compare(grid))
+        unfinished = {key: n for key, n in unfinished.items() if key not in sparse}
     for number in count():
         if not unfinished:
             break
