@@ -1,12 +1,14 @@
 -- Every holding on every day, added up to each quintile portfolio's net value.
--- uses: quintile_members, stock_day_means, trading_calendar
+-- uses: quintile_members, month_end_panel, stock_day_means, trading_calendar
 WITH days AS (
     SELECT trade_date, CAST(date_trunc('month', trade_date) AS DATE) AS held
     FROM trading_calendar WHERE year(trade_date) <= 2024
 ), bought AS (
     SELECT characteristic, quintile, stock_id, CAST(month_start + INTERVAL 1 MONTH AS DATE) AS held,
            size / sum(size) OVER (PARTITION BY characteristic, quintile, month_start) AS weight
-    FROM quintile_members WHERE size > 0
+    FROM quintile_members
+    JOIN (SELECT stock_id, month_start, size FROM month_end_panel) USING (stock_id, month_start)
+    WHERE size > 0
 ), holdings AS (
     SELECT characteristic, quintile, stock_id, held, trade_date,
            weight * product(greatest(1 + coalesce(ret, 0), 0)) OVER (

@@ -131,24 +131,24 @@ def test_the_universe_at_its_thresholds(flow_of):
 
 
 def test_double_sort_with_ties_at_the_cuts_and_its_factors(spark):
-    signals = [-1, 2, 2, 2, 5, 5, 8, 8, 9, -3, None]
+    signals = [-1, 2, 2, 2, 5, 8, 8, 8, 9, -3, None]
     rows = [(stock, JANUARY, 1 if stock <= 6 else 2, s) for stock, s in enumerate(signals, 1)]
     stocks = local_frame(spark, rows, "stock_id bigint, month_start date, size double, ep double")
     members = factors.double_sort(stocks, WholeGroups(), "ep")
-    groups = ["low", "low", "middle", "middle", "middle", "middle", "middle", "high", "high", "low"]
+    groups = ["low", "low", "middle", "middle", "middle", "middle", "high", "high", "high", "low"]
     assert_rows(
         members.select("stock_id", "size_group", "signal_group"),
         [(stock, "small" if stock <= 5 else "big", group) for stock, group in enumerate(groups, 1)],
     )
 
-    # Small: low 0.015, middle 0.04. Big: low 0.1, middle 0.2 / 3, high 0.085. Only February counts.
+    # Small: low 0.015, middle 0.04. Big: low 0.1, middle 0.06, high 0.08. Only February counts.
     day = date(2020, 2, 3)
     earned = [(stock, d, stock / 100) for stock in range(1, 12) for d in (DAYS[5], day, DAYS[50])]
     returns = local_frame(spark, earned, "stock_id bigint, trade_date date, ret double")
     held = factors.portfolio_returns(members, returns)
-    smb = 0.0275 - (0.1 + 0.2 / 3 + 0.085) / 3
-    assert_rows(factors.size_value_factors(held), [(day, 10, 0.89 / 14, smb, 0.085 - 0.0575)])
-    assert_rows(factors.turnover_factor(held), [(day, 0.0575, 0.085, -0.0275)])
+    smb = 0.0275 - (0.1 + 0.06 + 0.08) / 3
+    assert_rows(factors.size_value_factors(held), [(day, 10, 0.89 / 14, smb, 0.08 - 0.0575)])
+    assert_rows(factors.turnover_factor(held), [(day, 0.0575, 0.08, -0.0225)])
 
 
 def test_quintiles_their_returns_and_their_moves(spark):
