@@ -25,6 +25,17 @@ Columns = dict[str, Any]
 
 SLICE_BYTES = 1 << 19
 _ROW_OVERHEAD = 128
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 2 MB at a time, unless the session names a size of its own.
+
+    Several copies of a batch are alive at once, so Spark's 64 MB cost some 300 MB per running task.
+    The setting has to stay, because the frames are computed later.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "2m")
 
 
 def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
@@ -82,6 +93,7 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
 
 def text_function(kernel: Callable[[pa.Array], Any], result: str) -> Callable[..., Column]:
     """A column function whose ``kernel`` gives one value of type ``result`` per text."""
+    _prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
@@ -96,6 +108,7 @@ def map_batches(
     df: DataFrame, kernel: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a kernel that yields columns by name, which are cast to ``schema``."""
+    _prefer_small_batches(df.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Batches) -> Batches:

@@ -101,7 +101,7 @@ class Encoder:
         settings = json.loads(vocabulary.definition)
         self._added = [token["content"] for token in settings["added_tokens"]]
         self._word_marks = _word_marks(settings)
-        self._memory = _WordMemory(remembered_words)
+        self._memory = _WordMemory(remembered_words, max(self._tokenizer.get_vocab().values()))
 
     @property
     def wordwise(self) -> bool:
@@ -164,21 +164,29 @@ class _WordMemory:
     A slot holds the word's exact spelling, the number of its ids, and those ids.
     """
 
-    def __init__(self, slots: int) -> None:
-        self._table = np.zeros((slots, _SPELLING_CELLS + 1 + _REMEMBERED_IDS), ID_TYPE)
+    def __init__(self, slots: int, largest_id: int) -> None:
+        entry = [
+            ("spelling", ID_TYPE, _SPELLING_CELLS),
+            ("count", np.uint16),
+            ("ids", np.min_scalar_type(largest_id), _REMEMBERED_IDS),
+        ]
+        self._table = np.zeros(slots, entry)
 
     def recall(self, spellings: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """Which words are known, and the ids in each word's slot."""
-        entries = self._table.take(self._slots(spellings), axis=0)
-        stored, counts, ids = np.hsplit(entries, [_SPELLING_CELLS, _SPELLING_CELLS + 1])
-        found = binary_runs(ids[np.arange(_REMEMBERED_IDS) < counts], bounds_of(counts))
-        return (stored == spellings).all(axis=1), found
+        entries = self._table.take(self._slots(spellings))
+        ids = entries["ids"][np.arange(_REMEMBERED_IDS) < entries["count"][:, None]]
+        found = binary_runs(ids.astype(ID_TYPE), bounds_of(entries["count"]))
+        return (entries["spelling"] == spellings).all(axis=1), found
 
     def keep(self, spellings: np.ndarray, encoded: pa.Array) -> None:
         """Remember the words whose spelling and ids fit into a slot."""
         ids, counts = _padded(encoded, ID_TYPE, _REMEMBERED_IDS)
         fits = (counts <= _REMEMBERED_IDS) & (spellings.view(np.uint8)[:, -1] < _SPELLING_BYTES)
-        self._table[self._slots(spellings[fits])] = np.column_stack([spellings, counts, ids])[fits]
+        entries = np.empty(np.count_nonzero(fits), self._table.dtype)
+        for name, values in ("spelling", spellings), ("count", counts), ("ids", ids):
+            entries[name] = values[fits]
+        self._table.put(self._slots(spellings[fits]), entries)
 
     def _slots(self, spellings: np.ndarray) -> np.ndarray:
         hashes = reduce(lambda so_far, part: mix(so_far ^ part), spellings.view(np.uint64).T, 0)
