@@ -55,6 +55,7 @@ CROWDED = 32
 
 _PIVOT_GROWTH = 64
 _TILE_SIDE = 256
+_COMMON_SHINGLE = 128
 _TEXTS_PER_TASK = 20_000
 _PAIRS_PER_TASK = 3_000
 _log = logging.getLogger(__name__)
@@ -206,7 +207,7 @@ def _classify(docs: DataFrame, method: OrderMinHash, crowded: int) -> DataFrame:
     sketches = stored(_sketches(texts, method).withColumn("row", F.monotonically_increasing_id()))
     steps = Steps.sized_for(sketches, _TEXTS_PER_TASK)
     ids = steps.store(_collapse_copies(sketches, steps))
-    members = _buckets(ids.where(F.col("node") == F.col("doc_id")), steps)
+    members = _sketch_buckets(ids.where(F.col("node") == F.col("doc_id")), steps)
     candidates = steps.lookup(members.select(F.col("node").alias("doc_id")).distinct())
     words = steps.store(_word_arrays(texts.join(candidates, "doc_id", "left_semi")))
     roots = _settle(members, words, method, crowded, steps)
@@ -285,7 +286,7 @@ def _shingle_keys(words: DataFrame, method: OrderMinHash) -> DataFrame:
     return map_batches(words.toDF("node", "text"), label, schema)
 
 
-def _buckets(keyed: DataFrame, steps: Steps) -> DataFrame:
+def _sketch_buckets(keyed: DataFrame, steps: Steps) -> DataFrame:
     """The buckets in which a node must be looked at, if a partner shares ``needed`` of its keys.
 
     With keys ordered by how many nodes have them, the rarest key of a pair is followed by at least
@@ -306,6 +307,44 @@ def _buckets(keyed: DataFrame, steps: Steps) -> DataFrame:
     return steps.store(staying.select("key", "node", "centrality"))
 
 
+def _rare_shingle_buckets(keyed: DataFrame, steps: Steps) -> DataFrame:
+    """The buckets of each node's rarest shingles: all but its ``needed - 1`` most frequent ones.
+
+    Any order of the shingles loses no link, as long as all nodes use the same. Those that very many
+    texts have simply come last, ordered by hash, so that no hot shingle takes part in a join.
+    """
+    entries = keyed.select("node", F.explode("keys").alias("key"))
+    counted = steps.store(
+        entries.groupBy("key")
+        .agg(F.count("*").alias("size"), F.min("node").alias("node"))
+        .where(F.col("size") <= _COMMON_SHINGLE)
+    )
+    unique = F.col("size") == 1
+    rare = (
+        entries.join(steps.lookup(counted.where(~unique).drop("node")), "key")
+        .unionByName(counted.where(unique))
+        .groupBy("node")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("size", "key")))["key"].alias("rare"),
+            F.count_if(unique).alias("n_unique"),
+        )
+    )
+    ordered = keyed.join(rare, "node", "left").select(
+        "node",
+        F.array_union(F.coalesce("rare", F.array()), F.sort_array("keys")).alias("keys"),
+        F.coalesce("n_unique", F.lit(0)).cast("int").alias("n_unique"),
+        (F.size("keys") - F.col("needed") + 1).alias("n_rarest"),
+    )
+    # A shingle that no other text has leads to no partner.
+    n_shared = F.col("n_rarest") - F.col("n_unique")
+    members = ordered.where(n_shared > 0).select(
+        F.explode(F.slice("keys", F.col("n_unique") + 1, n_shared)).alias("key"),
+        "node",
+        (n_shared / F.col("n_rarest")).alias("centrality"),
+    )
+    return steps.store(members)
+
+
 def _settle(
     members: DataFrame, words: DataFrame, method: OrderMinHash, crowded: int, steps: Steps
 ) -> DataFrame:
@@ -326,7 +365,7 @@ def _settle(
             # The new buckets cover all pairs within the crowd. An old one matters for others only.
             mixed = steps.lookup(unsettled.join(crowd, "node", "left_anti").select("key").distinct())
             others = unsettled.join(mixed, "key", "left_semi").select(*members.columns)
-            unsettled = _unsettled(others.union(_buckets(keyed, steps)), roots, steps)
+            unsettled = _unsettled(others.union(_rare_shingle_buckets(keyed, steps)), roots, steps)
         if unsettled.isEmpty():
             _log.info("all buckets settled after %d turns", turn)
             return roots

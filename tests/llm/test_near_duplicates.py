@@ -88,8 +88,9 @@ def test_large_groups_and_boilerplate_cost_few_alignments(spark, monkeypatch):
     assert sum(aligned) < 3 * len(texts)
 
 
-@pytest.mark.parametrize("crowded", [2, 1000])
-def test_no_link_is_lost_in_a_group_without_a_centre(spark, crowded):
+@pytest.mark.parametrize(("crowded", "common"), [(2, 128), (2, 4), (1000, 128)])
+def test_no_link_is_lost_in_a_group_without_a_centre(spark, monkeypatch, crowded, common):
+    monkeypatch.setattr(near_duplicates, "_COMMON_SHINGLE", common)
     generator, base = random.Random(1), prose(1, 64)
     texts = {i: edited(base, *generator.sample(range(0, 64, 3), 3)) for i in range(70)}
     expected = brute_force.duplicate_classes(texts)
