@@ -37,6 +37,7 @@ from factorloom.llm.tasks import (
     binary_runs,
     bounds_of,
     map_batches,
+    per_worker,
     ranges,
     small_batches,
     strings,
@@ -56,6 +57,7 @@ CROWDED = 32
 _PIVOT_GROWTH = 64
 _TILE_SIDE = 256
 _COMMON_SHINGLE = 128
+_RANKED_SHINGLES = 100_000
 _TEXTS_PER_TASK = 20_000
 _PAIRS_PER_TASK = 3_000
 _log = logging.getLogger(__name__)
@@ -311,17 +313,27 @@ def _rare_shingle_buckets(keyed: DataFrame, steps: Steps) -> DataFrame:
     """The buckets of each node's rarest shingles: all but its ``needed - 1`` most frequent ones.
 
     Any order of the shingles loses no link, as long as all nodes use the same. Those that very many
-    texts have simply come last, ordered by hash, so that no hot shingle takes part in a join.
+    texts have come last and are ranked from a bounded table, so that no hot shingle is joined.
     """
     entries = keyed.select("node", F.explode("keys").alias("key"))
     counted = steps.store(
-        entries.groupBy("key")
-        .agg(F.count("*").alias("size"), F.min("node").alias("node"))
-        .where(F.col("size") <= _COMMON_SHINGLE)
+        entries.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("node"))
     )
-    unique = F.col("size") == 1
+    unique, common = F.col("size") == 1, F.col("size") > _COMMON_SHINGLE
+    hottest = counted.where(common).orderBy(F.desc("size"), "key").limit(_RANKED_SHINGLES)
+    sizes = dict(hottest.select("key", "size").collect())
+    shared = per_worker(keyed.sparkSession, lambda: sizes)
+
+    def hottest_last(batches: Batches) -> Iterator[Columns]:
+        size_of = shared().get
+        for batch in batches:
+            lists = batch["keys"].to_pylist()
+            keys = [sorted(own, key=lambda key: (size_of(key, 0), key)) for own in lists]
+            yield {"node": batch["node"], "keys": keys, "needed": batch["needed"]}
+
+    ranked = map_batches(keyed, hottest_last, "node bigint, keys array<bigint>, needed int")
     rare = (
-        entries.join(steps.lookup(counted.where(~unique).drop("node")), "key")
+        entries.join(steps.lookup(counted.where(~unique & ~common).drop("node")), "key")
         .unionByName(counted.where(unique))
         .groupBy("node")
         .agg(
@@ -329,9 +341,9 @@ def _rare_shingle_buckets(keyed: DataFrame, steps: Steps) -> DataFrame:
             F.count_if(unique).alias("n_unique"),
         )
     )
-    ordered = keyed.join(rare, "node", "left").select(
+    ordered = ranked.join(rare, "node", "left").select(
         "node",
-        F.array_union(F.coalesce("rare", F.array()), F.sort_array("keys")).alias("keys"),
+        F.array_union(F.coalesce("rare", F.array()), "keys").alias("keys"),
         F.coalesce("n_unique", F.lit(0)).cast("int").alias("n_unique"),
         (F.size("keys") - F.col("needed") + 1).alias("n_rarest"),
     )
