@@ -7,7 +7,9 @@ import uuid
 from typing import Any
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from py4j.java_gateway import JavaObject
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
 from factorloom.operators.vectors import ship_by_value
@@ -21,13 +23,27 @@ def arrow_location(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri, safe=":/@"))
 
 
+def arrow_can_open(path: str) -> bool:
+    """Whether Arrow finds an existing path too. It knows fewer file systems than Spark does."""
+    try:
+        files, location = arrow_location(path)
+        return files.get_file_info(location).type != FileType.NotFound
+    except (OSError, ArrowException):
+        return False
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that Spark itself uses for a path, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 class Folder:
     """A folder of JSON records, each of which appears complete or not at all."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._path = hadoop_path(spark, path)
 
     @property
     def location(self) -> str:

@@ -4,18 +4,29 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from pathlib import Path
+from typing import NamedTuple, ParamSpec
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from factorloom.sources.files import hadoop_path
+
+Arguments = ParamSpec("Arguments")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FIELD_BYTES = 8
+_own_tables: ContextVar[list[str] | None] = ContextVar("own_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -52,9 +63,64 @@ def stored(df: DataFrame) -> DataFrame:
     """
     path = new_folder(df.sparkSession, "table")
     df.write.parquet(path)
+    if (made := _own_tables.get()) is not None:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Measured(NamedTuple):
+    """A stored frame, its number of rows, and about how many bytes they take in memory."""
+
+    frame: DataFrame
+    rows: int
+    size: int
+
+
+def measured(df: DataFrame) -> Measured:
+    """Store a frame and take its size on the way, which spares a second job."""
+    fields = [_bytes_of(df[i], field.dataType) for i, field in enumerate(df.schema)]
+    seen = Observation()
+    table = stored(df.observe(seen, F.count("*").alias("rows"), F.sum(sum(fields)).alias("size")))
+    return Measured(table, seen.get["rows"], seen.get["size"] or 0)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    content = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        content += F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda n, x: n + _bytes_of(x, kind.elementType))
+    elif isinstance(kind, StructType):
+        content += sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
+
+
+@contextmanager
+def own_tables_released(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that a block made with ``stored`` when it ends, and nothing else."""
+    made: list[str] = []
+    outer = _own_tables.set(made)
+    try:
+        yield
+    finally:
+        _own_tables.reset(outer)
+        for table in made:
+            files, path = hadoop_path(spark, table)
+            files.delete(path, True)
+
+
+def self_cleaning(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job store its result and then remove the tables that it stored on the way there."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        caller = copy_context()
+        with own_tables_released(SparkSession.active()):
+            return caller.run(stored, job(*args, **kwargs))
+
+    return run
+
+
 def join_side(df: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Materialize a narrow frame that is usually small, and broadcast it only if it really is.
 
