@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorloom.sources.scratch import stored
+from factorloom.sources.scratch import measured, stored
 
 _ROWS_PER_TASK = 1_000_000
 _BLOCKS_PER_TASK = 8
-_MAX_BROADCAST_ROWS = 500_000
+_MAX_BROADCAST_BYTES = 8 << 20
 
 
 def draw(*columns: str | Column) -> Column:
@@ -30,23 +30,27 @@ class Steps:
 
     tasks: int
 
+    @classmethod
+    def for_rows(cls, spark: SparkSession, rows: int, rows_per_task: int = _ROWS_PER_TASK) -> Steps:
+        """Every core gets a task, and more rows get more."""
+        return cls(max(spark.sparkContext.defaultParallelism, rows // rows_per_task))
+
     @classmethod
     def sized_for(cls, df: DataFrame, rows_per_task: int = _ROWS_PER_TASK) -> Steps:
-        """Count a stored frame. Every core gets a task, and larger frames get more."""
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        return cls(max(cores, df.count() // rows_per_task))
+        """The steps for the rows of a stored frame, which are counted."""
+        return cls.for_rows(df.sparkSession, df.count(), rows_per_task)
 
     def store(self, df: DataFrame) -> DataFrame:
         """Compute a frame now and cut its lineage."""
         return stored(df.coalesce(self.tasks))
 
     def lookup(self, df: DataFrame) -> DataFrame:
-        """Store a narrow frame for joining, and broadcast it only if it is counted to be small.
+        """Store a narrow frame for joining, and broadcast it only if it measures 8 MB or less.
 
         A larger one is joined by shuffle, where adaptive execution splits hot keys.
         """
-        table = self.store(df)
-        return F.broadcast(table) if table.count() <= _MAX_BROADCAST_ROWS else table
+        table, _, size = measured(df.coalesce(self.tasks))
+        return F.broadcast(table) if size <= _MAX_BROADCAST_BYTES else table
 
     def block_of(self, drawn: Column) -> Column:
         """Cut drawn numbers into consecutive blocks, each a fraction of a task's share of rows."""

@@ -1,106 +1,76 @@
 """Classes of near-duplicate documents: Order MinHash proposes, banded alignment decides.
 
-Copies are collapsed first. The distinct texts then meet in buckets of equal sketches, and two kinds
-of large bucket must not cost all their pairs:
-
-* Real groups of near copies. Each text first tries a single partner, the most central one it
-  meets, and never one that is already in its class. That usually settles the group.
-* Texts that only share boilerplate. If that first try leaves a crowd of them, they are bucketed
-  again by their rarest shingles, of which any two similar texts share one. That loses no link and
-  clears most of them.
+Order MinHash (Marçais, DeBlasio, Pandey and Kingsford, 2019) labels each shingle with how often it
+has occurred before, samples the smallest few, and hashes them in the order in which they stand in
+the text. Two sketches therefore agree only if content, repetition and order all do.
 
-Order MinHash (Marçais, DeBlasio, Pandey and Kingsford, 2019) over shingles of words.
+Copies are collapsed first. Texts with an equal sketch form a bucket, and buckets with the same
+shortest text form a *circle*. Every pair within a circle is decided, but pairs never become rows:
+texts travel in tiles of bounded size, and a tile returns only which of its classes merge.
 
-Plain MinHash sees a text as a set. Here each shingle is labelled with how often it has occurred
-before, several smallest ones are sampled, and they are hashed in the order in which they stand in
-the text. Two sketches therefore agree only if content, repetition and order all do.
+1. Each text visits one of its circles. That settles the groups of near copies, however large.
+2. Each circle that still has several classes meets in full, in blocks if it is too large for a tile.
+3. What is left are large crowds, mostly of texts that share boilerplate. Counting runs of words over
+   the whole crowd shows most of them to be alone. The others visit the blocks that they have missed.
 """
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.frames import Steps, connected_components, draw
+from factorloom.llm.edit_similarity import ROUNDING, RUN_LENGTHS, labelled_runs, merge_classes
+from factorloom.llm.frames import Steps, connected_components
 from factorloom.llm.tasks import (
     Columns,
     binary_runs,
     bounds_of,
     map_batches,
-    per_worker,
-    ranges,
     small_batches,
+    sorted_groups,
     strings,
 )
-from factorloom.llm.words import Words, mix, window_hashes
+from factorloom.llm.words import Words, mix
 from factorloom.operators.vectors import Batches, ship_by_value
-from factorloom.sources.scratch import stored
+from factorloom.sources.scratch import measured, self_cleaning
 
 ship_by_value(__name__)
 
 WORD_TYPE = np.dtype("<u4")
+BLOCK_WORDS = 1 << 19
 
 _LARGEST_RANK = (1 << 32) - 1
-
-CROWDED = 32
-
-_PIVOT_GROWTH = 64
-_TILE_SIDE = 256
-_COMMON_SHINGLE = 128
-_RANKED_SHINGLES = 100_000
 _TEXTS_PER_TASK = 20_000
-_PAIRS_PER_TASK = 3_000
-_log = logging.getLogger(__name__)
+_SEAT = ["circle", "node", "n_words"]
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """What makes two texts near duplicates, and how they are found.
 
-    Their similarity, one minus the edit distance of their sequences of shingles over the longer
-    one's length, must reach ``threshold``. They are compared if ``agreements`` of their
-    ``sketches`` are equal, each of which samples ``sampled`` shingles. With the defaults, long
-    texts right at the threshold are missed about once in 10,000 times.
+    Their similarity, one minus the edit distance of their words over the longer one's length, must
+    reach ``threshold``. They are compared if one of their ``sketches`` is equal, each of which
+    samples ``sampled`` shingles. With the defaults and edits scattered at random, that holds for
+    nine in ten pairs right at the threshold and for over 99 in 100 from a similarity of 0.86.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    sketches: int = 40
-    sampled: int = 3
-    agreements: int = 3
-
-    def edit_limit(self, shingles: int) -> int:
-        """How many edits the longer text of a pair allows."""
-        return math.floor((1 - self.threshold) * shingles + 1e-9)
-
-    def shingles(self, words: np.ndarray) -> np.ndarray:
-        """The shingles that start at each word, as far as they are complete."""
-        return window_hashes(mix(words.astype(np.uint64)), self.shingle_words)
-
-    def similar(self, a: np.ndarray, b: np.ndarray) -> bool:
-        """Whether two sequences of shingles reach the threshold."""
-        longer = max(len(a), len(b))
-        limit, known = self.edit_limit(longer), np.sort(b)
-        shared = np.count_nonzero(known.take(known.searchsorted(a), mode="clip") == a)
-        return longer - shared <= limit and banded_distance(a, b, limit) is not None
+    sketches: int = 64
+    sampled: int = 2
 
     def sketch(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which texts have a shingle, and a row of sketches for each that has."""
-        sizes = np.diff(bounds) - self.shingle_words + 1
+        items, sizes = labelled_runs(words, bounds, self.shingle_words)
         sketched = sizes > 0
         sizes = sizes[sketched]
         owners = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-        items = with_occurrences(self.shingles(words)[ranges(bounds[:-1][sketched], sizes)], owners)
         short = items.astype(np.uint32)
 
         # Only ranks below a text's bar are sorted. It nearly always leaves enough of them.
@@ -123,73 +93,27 @@ class OrderMinHash:
         return sketched, keys
 
 
-def with_occurrences(shingles: np.ndarray, owners: np.ndarray | None = None) -> np.ndarray:
-    """Hash each shingle together with the number of its earlier occurrences in the same text."""
-    tagged = shingles if owners is None else shingles + owners
-    order = np.argsort(tagged)
-    repeats = np.flatnonzero(np.diff(tagged[order]) == 0)
-    repeated = np.union1d(order[repeats], order[repeats + 1])
-    repeated = repeated[np.argsort(tagged[repeated], kind="stable")]
-    occurrences = np.zeros(len(shingles), np.uint64)
-    occurrences[repeated] = ranges(0, np.unique(tagged[repeated], return_counts=True)[1])
-    return mix(shingles + occurrences)
-
-
-def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
-    """The edit distance if it is at most ``limit``, else None (Ukkonen, 1985).
-
-    For each number of edits it keeps how far every diagonal has got. The band holds the diagonals
-    that are reachable and can still reach the end in time, so similar sequences are cheap at any
-    length.
-    """
-    n, m = len(a), len(b)
-    goal = m - n
-    if abs(goal) > limit or not n or not m:
-        return abs(goal) if abs(goal) <= limit else None
-    reached = np.full(2 * limit + 3, -n - m - 2)
-    reached[limit + 1] = -1
-    for edits in range(limit + 1):
-        spare = limit - edits
-        low, high = max(-edits, goal - spare, -n), min(edits, goal + spare, m)
-        diagonals = np.arange(low, high + 1)
-        band = reached[limit + low : limit + high + 3]
-        rows = np.maximum(np.maximum(band[1:-1], band[2:]) + 1, band[:-2])
-        ends = np.minimum(n, m - diagonals)
-        equal = a.take(rows, mode="clip") == b.take(rows + diagonals, mode="clip")
-        for i in np.flatnonzero(equal & (rows < ends)).tolist():
-            rows[i] += _common_prefix(a[rows[i] : ends[i]], b[rows[i] + low + i : ends[i] + low + i])
-        band[1:-1] = np.minimum(rows, ends)
-        if reached[limit + 1 + goal] == n:
-            return edits
-    return None
-
-
-def _common_prefix(a: np.ndarray, b: np.ndarray) -> int:
-    done, step = 0, 256
-    while done < len(a):
-        differs = a[done : done + step] != b[done : done + step]
-        if differs[first := differs.argmax()]:
-            return done + first
-        done, step = done + step, 2 * step
-    return len(a)
-
-
 def duplicate_classes(
-    docs: DataFrame, method: OrderMinHash = OrderMinHash(), crowded: int = CROWDED
+    docs: DataFrame, method: OrderMinHash = OrderMinHash(), block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """For each ``doc_id``: ``class_id``, the smallest id that links lead to, and ``kept`` if equal.
 
-    Whole texts are compared as words, ignoring case and punctuation. A text too short for a shingle
-    links only with the same words, and one without words only with an identical text; null counts
-    as empty. An id that occurs in several rows gets one row, for one of its texts that is chosen by
-    hash. Rows with a null id are left out, and other columns are ignored.
+    Whole texts of any length are compared as words, ignoring case and punctuation. A text too short
+    for a shingle links only with the same words, and one without words only with an identical text;
+    null counts as empty. An id that occurs in several rows gets one row, for one of its texts that
+    is chosen by hash. Rows with a null id are left out, other columns are ignored, and an empty
+    table gives no rows. ``block_words`` bounds a task's memory and does not change the result.
     """
-    return _classify(docs, method, crowded).select("doc_id", "class_id", "kept")
+    return _classify(docs, method, block_words).select("doc_id", "class_id", "kept")
 
 
 def drop_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """One row of each class, unchanged. Rows with a null id all stay."""
-    classes = stored(_classify(docs, method, CROWDED).where(~F.col("kept") | F.col("repeated")))
+    """One row of each class of ``duplicate_classes``, with all its columns unchanged.
+
+    An id stands for one document: of rows that share one, at most one stays even if their texts
+    differ. Rows with a null id all stay.
+    """
+    classes = _classify(docs, method, BLOCK_WORDS).where(~F.col("kept") | F.col("repeated"))
     leaving = Steps.sized_for(classes).lookup(classes.select("doc_id"))
     untouched = docs.join(leaving, docs["doc_id"] == leaving["doc_id"], "left_anti")
     repeated_ids = classes.where(F.col("kept")).select("doc_id")
@@ -204,25 +128,33 @@ def _version() -> Column:
     return F.xxhash64("text").alias("version")
 
 
-def _classify(docs: DataFrame, method: OrderMinHash, crowded: int) -> DataFrame:
+@self_cleaning
+def _classify(docs: DataFrame, method: OrderMinHash, block_words: int) -> DataFrame:
     texts = docs.select("doc_id", "text", _version()).where(F.col("doc_id").isNotNull())
-    sketches = stored(_sketches(texts, method).withColumn("row", F.monotonically_increasing_id()))
-    steps = Steps.sized_for(sketches, _TEXTS_PER_TASK)
-    ids = steps.store(_collapse_copies(sketches, steps))
-    members = _sketch_buckets(ids.where(F.col("node") == F.col("doc_id")), steps)
-    candidates = steps.lookup(members.select(F.col("node").alias("doc_id")).distinct())
-    words = steps.store(_word_arrays(texts.join(candidates, "doc_id", "left_semi")))
-    roots = _settle(members, words, method, crowded, steps)
-    return (
-        ids.join(roots, "node", "left")
-        .withColumn("class_id", F.coalesce("root", "node"))
-        .withColumn("kept", F.col("doc_id") == F.col("class_id"))
-        .select("doc_id", "class_id", "kept", "repeated")
+    numbered = _sketches(texts, method).withColumn("row", F.monotonically_increasing_id())
+    sketches, count, _ = measured(numbered)
+    steps = Steps.for_rows(docs.sparkSession, count, _TEXTS_PER_TASK)
+    ids = _collapse_copies(sketches, steps)
+    seats = _seats(ids.where(F.col("node") == F.col("doc_id")), steps)
+    first_seats = steps.store(seats.groupBy("node", "n_words").agg(F.min("circle").alias("circle")))
+    seated = steps.lookup(first_seats.select(F.col("node").alias("doc_id")))
+    words = steps.store(_word_arrays(texts.join(seated, "doc_id", "left_semi")))
+
+    classes = _Classes(words, method.threshold, block_words, steps)
+    classes.merge_within_blocks(first_seats)
+    crowds = classes.merge_within_blocks(classes.undecided(seats))
+    if not crowds.isEmpty():
+        classes.merge_across_blocks(classes.without_loners(classes.undecided(crowds)))
+    return classes.with_roots(ids).select(
+        "doc_id",
+        F.col("root").alias("class_id"),
+        (F.col("doc_id") == F.col("root")).alias("kept"),
+        "repeated",
     )
 
 
 def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each row's sketches as keys, with how many of them a similar text is expected to have too."""
+    """Each row's sketches as ``keys``, beside a digest and the number of its words."""
 
     def sketch(batches: Batches) -> Iterator[Columns]:
         for batch in small_batches(batches):
@@ -235,10 +167,10 @@ def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
                 "version": batch["version"],
                 "digest": list(map(xxhash.xxh3_128_digest, contents)),
                 "keys": pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64)),
-                "needed": np.full(len(batch), method.agreements),
+                "n_words": np.diff(words.bounds),
             }
 
-    schema = "doc_id bigint, version bigint, digest binary, keys array<bigint>, needed int"
+    schema = "doc_id bigint, version bigint, digest binary, keys array<bigint>, n_words bigint"
     return map_batches(texts, sketch, schema)
 
 
@@ -257,7 +189,7 @@ def _collapse_copies(sketches: DataFrame, steps: Steps) -> DataFrame:
         F.coalesce("node", "doc_id").alias("node"),
         F.col("chosen").isNotNull().alias("repeated"),
         "keys",
-        "needed",
+        "n_words",
     )
 
 
@@ -274,204 +206,142 @@ def _word_arrays(texts: DataFrame) -> DataFrame:
     return arrays.groupBy("node").agg(F.min_by("words", "version").alias("words"))
 
 
-def _shingle_keys(words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Every labelled shingle as a key, with how many of them a similar text must have too."""
+def _own_circle() -> Column:
+    """The name of the circle that a text would lead. Shorter texts have smaller ones."""
+    return F.shiftleft("n_words", 32) + F.shiftrightunsigned(F.xxhash64("node"), 32)
 
-    def label(batches: Batches) -> Iterator[Columns]:
-        for batch in small_batches(batches):
-            arrays = (np.frombuffer(array, WORD_TYPE) for array in batch["text"].to_pylist())
-            keys = [with_occurrences(method.shingles(array)).view(np.int64) for array in arrays]
-            needed = [len(own) - method.edit_limit(len(own)) for own in keys]
-            yield {"node": batch["node"], "keys": keys, "needed": needed}
 
-    schema = "node bigint, keys array<bigint>, needed int"
-    return map_batches(words.toDF("node", "text"), label, schema)
+def _seats(distinct_texts: DataFrame, steps: Steps) -> DataFrame:
+    """The circles of every text that shares a sketch with another one."""
+    entries = distinct_texts.select("node", "n_words", F.explode("keys").alias("key"))
+    buckets = entries.groupBy("key").agg(
+        F.min(_own_circle()).alias("circle"), F.count("*").alias("size")
+    )
+    shared = steps.lookup(buckets.where(F.col("size") > 1).drop("size"))
+    return steps.store(entries.join(shared, "key").select(*_SEAT).distinct())
+
+
+class _Classes:
+    """The classes found so far, and the steps that merge them. Each step takes a frame of seats."""
+
+    def __init__(self, words: DataFrame, threshold: float, block_words: int, steps: Steps) -> None:
+        self._words, self._threshold = words, threshold
+        self._block_words, self._steps = block_words, steps
+        self._roots = words.select("node", F.col("node").alias("root")).limit(0)
+
+    def with_roots(self, df: DataFrame) -> DataFrame:
+        """Add ``root``, the smallest node of the class of ``node``."""
+        return df.join(self._roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    def undecided(self, seats: DataFrame) -> DataFrame:
+        """The seats of the circles that have several classes."""
+        mixed = (F.min("root") < F.max("root")).alias("mixed")
+        circles = self.with_roots(seats).groupBy("circle").agg(mixed).where(F.col("mixed"))
+        return seats.join(self._steps.lookup(circles), "circle", "left_semi")
+
+    def merge_within_blocks(self, seats: DataFrame) -> DataFrame:
+        """Deal each circle into blocks, all with its leader. Returns the circles that needed more."""
+        sizes = seats.groupBy("circle").agg(self._blocks_for(F.sum("n_words")).alias("blocks"))
+        dealt, blocks = seats.join(self._steps.lookup(sizes), "circle"), F.col("blocks")
+        leads = F.col("circle") == _own_circle()
+        visited = F.when(leads, _all_below(blocks)).otherwise(F.array(_one_below(blocks)))
+        self._merge(dealt, F.transform(visited, lambda block: F.xxhash64("circle", block)))
+        return dealt.where(blocks > 1).select(*_SEAT)
+
+    def without_loners(self, seats: DataFrame) -> DataFrame:
+        """Leave out the texts with more runs that no other class has than edits can explain."""
+        texts = self._words.join(self._steps.lookup(self.with_roots(seats)), "node")
+        holders = _runs(texts).groupBy("circle", "size", "run").agg(
+            (F.min("root") == F.max("root")).alias("private"),
+            F.array_distinct(F.array(F.min("node"), F.max("node"))).alias("nodes"),
+        )
+        # Crediting only a run's first and last holder counts too few, but needs no join on runs.
+        private = (
+            holders.where(F.col("private"))
+            .groupBy("circle", "size", "nodes")
+            .count()
+            .withColumn("node", F.explode("nodes"))
+            .groupBy("circle", "node")
+            .agg(F.greatest(*map(_edits_to_spoil, RUN_LENGTHS)).alias("edits"))
+        )
+        alone = F.col("edits") > (1 - self._threshold) * F.col("n_words") + ROUNDING
+        judged = seats.join(self._steps.lookup(private), ["circle", "node"], "left")
+        return self._steps.store(judged.where(F.isnull("edits") | ~alone).select(*_SEAT))
+
+    def merge_across_blocks(self, seats: DataFrame) -> None:
+        """Let each block of strays, the texts outside a circle's main class, meet every block."""
+        classed = self.with_roots(seats)
+        sizes = classed.groupBy("circle", "root").agg(F.sum("n_words").alias("n"))
+        layouts = sizes.groupBy("circle").agg(
+            F.max_by("root", "n").alias("main"),
+            self._blocks_for(F.max("n")).alias("main_blocks"),
+            self._blocks_for(F.sum("n") - F.max("n")).alias("stray_blocks"),
+        )
+        strays, mains = F.col("stray_blocks"), F.col("main_blocks")
+        in_main = F.col("root") == F.col("main")
+        own = F.when(in_main, strays + _one_below(mains)).otherwise(_one_below(strays))
+        met = F.array_remove(_all_below(F.when(in_main, strays).otherwise(strays + mains)), own)
+        tiles = F.transform(met, lambda b: F.xxhash64("circle", F.least(own, b), F.greatest(own, b)))
+        self._merge(classed.join(self._steps.lookup(layouts.where(strays > 0)), "circle"), tiles)
+
+    def _blocks_for(self, words: Column) -> Column:
+        return F.ceil(words / self._block_words)
+
+    def _merge(self, seats: DataFrame, tiles: Column) -> None:
+        """Send each text to its ``tiles``, and merge the classes that any tile finds linked."""
+        visits = self.with_roots(seats.select("node", "n_words", F.explode(tiles).alias("tile")))
+        tiled = (
+            self._words.join(self._steps.lookup(visits), "node")
+            .repartition(self._steps.tasks, "tile")
+            .sortWithinPartitions("tile", _own_circle())
+        )
+        links, count, _ = measured(_tile_links(tiled, self._threshold).coalesce(self._steps.tasks))
+        if count:
+            self._roots = self._steps.lookup(connected_components(links.union(self._roots)))
+
 
+def _one_below(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "circle", blocks), blocks)
 
-def _sketch_buckets(keyed: DataFrame, steps: Steps) -> DataFrame:
-    """The buckets in which a node must be looked at, if a partner shares ``needed`` of its keys.
 
-    With keys ordered by how many nodes have them, the rarest key of a pair is followed by at least
-    ``needed - 1`` others. Every node can therefore leave that many of its fullest buckets.
-    """
-    entries = keyed.withColumn("n_keys", F.size("keys")).select(
-        "node", "needed", "n_keys", F.explode("keys").alias("key")
-    )
-    counted = entries.groupBy("key").agg(F.count("*").alias("size"))
-    sizes = steps.lookup(counted.where(F.col("size") > 1))
-    own = Window.partitionBy("node").orderBy(F.desc("size"), "key")
-    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    centrality = F.sum("size").over(whole) / F.col("n_keys")
-    ranked = entries.join(sizes, "key").withColumns(
-        {"place": F.row_number().over(own), "centrality": centrality}
-    )
-    staying = ranked.where(F.col("place") >= F.col("needed"))
-    return steps.store(staying.select("key", "node", "centrality"))
+def _all_below(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
 
 
-def _rare_shingle_buckets(keyed: DataFrame, steps: Steps) -> DataFrame:
-    """The buckets of each node's rarest shingles: all but its ``needed - 1`` most frequent ones.
+def _edits_to_spoil(size: int) -> Column:
+    return F.sum(F.when(F.col("size") == size, F.col("count"))) / size
 
-    Any order of the shingles loses no link, as long as all nodes use the same. Those that very many
-    texts have come last and are ranked from a bounded table, so that no hot shingle is joined.
-    """
-    entries = keyed.select("node", F.explode("keys").alias("key"))
-    counted = steps.store(
-        entries.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("node"))
-    )
-    unique, common = F.col("size") == 1, F.col("size") > _COMMON_SHINGLE
-    hottest = counted.where(common).orderBy(F.desc("size"), "key").limit(_RANKED_SHINGLES)
-    sizes = dict(hottest.select("key", "size").collect())
-    shared = per_worker(keyed.sparkSession, lambda: sizes)
-
-    def hottest_last(batches: Batches) -> Iterator[Columns]:
-        size_of = shared().get
-        for batch in batches:
-            lists = batch["keys"].to_pylist()
-            keys = [sorted(own, key=lambda key: (size_of(key, 0), key)) for own in lists]
-            yield {"node": batch["node"], "keys": keys, "needed": batch["needed"]}
-
-    ranked = map_batches(keyed, hottest_last, "node bigint, keys array<bigint>, needed int")
-    rare = (
-        entries.join(steps.lookup(counted.where(~unique & ~common).drop("node")), "key")
-        .unionByName(counted.where(unique))
-        .groupBy("node")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("size", "key")))["key"].alias("rare"),
-            F.count_if(unique).alias("n_unique"),
-        )
-    )
-    ordered = ranked.join(rare, "node", "left").select(
-        "node",
-        F.array_union(F.coalesce("rare", F.array()), "keys").alias("keys"),
-        F.coalesce("n_unique", F.lit(0)).cast("int").alias("n_unique"),
-        (F.size("keys") - F.col("needed") + 1).alias("n_rarest"),
-    )
-    # A shingle that no other text has leads to no partner.
-    n_shared = F.col("n_rarest") - F.col("n_unique")
-    members = ordered.where(n_shared > 0).select(
-        F.explode(F.slice("keys", F.col("n_unique") + 1, n_shared)).alias("key"),
-        "node",
-        (n_shared / F.col("n_rarest")).alias("centrality"),
-    )
-    return steps.store(members)
 
+def _arrays(words: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(packed, WORD_TYPE) for packed in words.to_pylist()]
 
-def _settle(
-    members: DataFrame, words: DataFrame, method: OrderMinHash, crowded: int, steps: Steps
-) -> DataFrame:
-    """The components of all similar pairs that share a bucket, as ``(node, root)``.
 
-    After the opening turn, a pivot is aligned with every member of another class and then leaves
-    its bucket. Pivots are the most central member and a growing share of the strays, those outside
-    the bucket's largest class. A bucket is settled once a single class is left in it.
-    """
-    roots = members.select("node", F.col("node").alias("root")).limit(0)
-    rejected = roots.toDF("node", "other")
-    in_crowd = F.col("strays") > crowded
-    for turn in count():
-        unsettled = _unsettled(members, roots, steps)
-        if turn == 1 and not unsettled.where(in_crowd).isEmpty():
-            crowd = steps.lookup(unsettled.where(in_crowd).select("node").distinct())
-            keyed = steps.store(_shingle_keys(words.join(crowd, "node", "left_semi"), method))
-            # The new buckets cover all pairs within the crowd. An old one matters for others only.
-            mixed = steps.lookup(unsettled.join(crowd, "node", "left_anti").select("key").distinct())
-            others = unsettled.join(mixed, "key", "left_semi").select(*members.columns)
-            unsettled = _unsettled(others.union(_rare_shingle_buckets(keyed, steps)), roots, steps)
-        if unsettled.isEmpty():
-            _log.info("all buckets settled after %d turns", turn)
-            return roots
-
-        if turn == 0:
-            pairs = _opening_pairs(unsettled)
-        else:
-            drawn = draw("node") * F.col("strays") < float(_PIVOT_GROWTH**turn - 1)
-            is_pivot = (F.col("node") == F.col("centre")) | ((F.col("root") != F.col("main")) & drawn)
-            pairs = _pivot_pairs(unsettled, is_pivot).join(rejected, ["node", "other"], "left_anti")
-            members = unsettled.where(~is_pivot).select(*members.columns)
-        verdicts = _align(steps.store(pairs), words, method)
-        links = verdicts.where(F.col("similar")).drop("similar")
-        if not links.isEmpty():
-            roots = steps.lookup(connected_components(links.union(roots)))
-        rejected = rejected.union(verdicts.where(~F.col("similar")).drop("similar"))
-
-
-def _unsettled(members: DataFrame, roots: DataFrame, steps: Steps) -> DataFrame:
-    """The members of buckets with several classes, beside the bucket's centre and largest class."""
-    classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    per_class = classed.groupBy("key", "root").agg(
-        F.count("*").alias("n"),
-        F.max("centrality").alias("centrality"),
-        F.min("node").alias("node"),
-    )
-    summaries = per_class.groupBy("key").agg(
-        F.max_by("node", F.struct("centrality", -F.col("node"))).alias("centre"),
-        F.max("centrality").alias("pull"),
-        F.max_by("root", F.struct("n", -F.col("centrality"), "node")).alias("main"),
-        (F.sum("n") - F.max("n")).alias("strays"),
-        F.ceil(F.sum("n") / _TILE_SIDE).alias("salts"),
-    )
-    return steps.store(classed.join(steps.lookup(summaries.where(F.col("strays") > 0)), "key"))
-
-
-def _opening_pairs(unsettled: DataFrame) -> DataFrame:
-    """Each node with the most central text of all its buckets."""
-    rank = F.struct("pull", -F.col("centre"), "salts")
-    chosen = unsettled.groupBy("node").agg(F.max_by(F.struct("centre", "salts"), rank).alias("best"))
-    centre, salt = F.col("best.centre"), F.pmod(F.hash("node"), F.col("best.salts"))
-    return chosen.where(F.col("node") != centre).select(
-        F.least("node", centre).alias("node"),
-        F.greatest("node", centre).alias("other"),
-        F.xxhash64(centre, salt).alias("tile"),
-    )
+def _runs(texts: DataFrame) -> DataFrame:
+    """One row per seat and labelled run of words, for each of the short lengths."""
 
+    def label(batches: Batches) -> Iterator[Columns]:
+        for batch in small_batches(batches):
+            words = np.concatenate(_arrays(batch["text"]))
+            for size in RUN_LENGTHS:
+                runs, counts = labelled_runs(words, bounds_of(batch["n_words"].to_numpy()), size)
+                seats = {name: np.repeat(batch[name], counts) for name in ("circle", "node", "root")}
+                yield {**seats, "size": np.full(len(runs), size), "run": runs.view(np.int64)}
 
-def _pivot_pairs(unsettled: DataFrame, is_pivot: Column) -> DataFrame:
-    """Each pivot with the members of other classes, in tiles of bounded members and pivots."""
-    salt = F.pmod(F.hash("node"), F.col("salts"))
-    salted = unsettled.select("key", salt.alias("salt"), "node", "root")
-    pivots = unsettled.where(is_pivot).select(
-        "key",
-        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
-        F.pmod(F.hash("node"), F.ceil(F.col("strays") / _TILE_SIDE)).alias("block"),
-        F.col("node").alias("other"),
-        F.col("root").alias("other_root"),
-    )
-    return (
-        salted.join(pivots, ["key", "salt"])
-        .where(F.col("root") != F.col("other_root"))
-        .groupBy(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        .agg(F.xxhash64(F.min(F.struct("key", "salt", "block"))).alias("tile"))
-    )
+    schema = "circle bigint, node bigint, root bigint, size int, run bigint"
+    return map_batches(texts.withColumnRenamed("words", "text"), label, schema)
 
 
-def _align(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Whether each pair is ``similar``. A text travels once per tile, ahead of the tile's pairs."""
-
-    def compare(batches: Batches) -> Iterator[Columns]:
-        current, texts = None, {}
-        shingles = lru_cache(16)(lambda node: method.shingles(np.frombuffer(texts[node], WORD_TYPE)))
-        for batch in batches:
-            similar = []
-            for row in batch.to_pylist():
-                if row["tile"] != current:
-                    current, texts = row["tile"], {}
-                if row["other"] is None:
-                    texts[row["node"]] = row["words"]
-                else:
-                    similar.append(method.similar(shingles(row["node"]), shingles(row["other"])))
-            judged = batch.filter(batch["other"].is_valid())
-            yield {"node": judged["node"], "other": judged["other"], "similar": similar}
-
-    steps = Steps.sized_for(pairs, _PAIRS_PER_TASK)
-    seats = pairs.select("tile", F.explode(F.array("node", "other")).alias("node")).distinct()
-    tiles = (
-        words.join(steps.lookup(seats), "node")
-        .unionByName(pairs, allowMissingColumns=True)
-        .repartition(steps.tasks, "tile")
-        .sortWithinPartitions("tile", F.asc_nulls_first("other"))
-    )
-    return steps.store(map_batches(tiles, compare, "node bigint, other bigint, similar boolean"))
+def _tile_links(tiled: DataFrame, threshold: float) -> DataFrame:
+    """For each class that a tile merges into a smaller one, a single link between their roots."""
+
+    def merge(batches: Batches) -> Iterator[Columns]:
+        for tile in sorted_groups(batches, "tile"):
+            before = tile["root"].to_numpy()
+            after = merge_classes(_arrays(tile["words"]), before, threshold)
+            if merged := dict(zip(before[before != after], after[before != after])):
+                yield {"node": list(merged), "other": list(merged.values())}
+
+    return map_batches(tiled, merge, "node bigint, other bigint")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,29 @@ def small_batches(batches: Batches, budget: int = SLICE_BYTES) -> Batches:
     return (batch[part] for batch in batches for part in text_slices(batch["text"], budget))
 
 
+def sorted_groups(batches: Batches, key: str) -> Iterator[pa.Table]:
+    """The rows of each value of an integer ``key``, by which the batches must be sorted."""
+    parts: list[pa.RecordBatch] = []
+    current = None
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        for low, high in pairwise([*run_starts(keys), len(keys)]):
+            if parts and keys[low] != current:
+                yield pa.Table.from_batches(parts)
+                parts = []
+            current = keys[low]
+            parts.append(batch[low:high])
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    begins = np.ones(len(values), bool)
+    begins[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(begins)
+
+
 def strings(texts: pa.Array) -> list[str]:
     """Python strings, with the empty one for null."""
     return texts.fill_null("").to_numpy(zero_copy_only=False).tolist()

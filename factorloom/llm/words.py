@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 
-from factorloom.llm.tasks import bounds_of
+from factorloom.llm.tasks import bounds_of, runs
 from factorloom.operators.vectors import ship_by_value
 
 ship_by_value(__name__)
@@ -24,6 +24,8 @@ _UNSPACED = [(0x0E00, 0x0E80), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x3
 _CATEGORIES = np.array([unicodedata.category(chr(point)) for point in range(0x33501)])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+# Arrays with eight bytes per character cover at most about this many characters at a time.
+_STRETCH = 1 << 20
 
 
 def _classes() -> np.ndarray:
@@ -60,10 +62,16 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each ``values[start:end]`` that does not depend on where the run lies."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(_powers(_BASE, len(values)) * values, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(values))[starts])
+    """A hash of each ``values[start:end]`` wherever it lies. Runs ascend and do not overlap."""
+    hashes = np.empty(len(starts), np.uint64)
+    for part in runs(np.diff(starts, append=len(values)), _STRETCH):
+        origin = starts[part.start]
+        stretch = values[origin : ends[part.stop - 1]]
+        low, high = starts[part] - origin, ends[part] - origin
+        sums = np.zeros(len(stretch) + 1, np.uint64)
+        np.cumsum(_powers(_BASE, len(stretch)) * stretch, out=sums[1:])
+        hashes[part] = mix((sums[high] - sums[low]) * _powers(_INVERSE, len(stretch))[low])
+    return hashes
 
 
 def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
@@ -76,8 +84,14 @@ def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+def classes_of(points: np.ndarray) -> np.ndarray:
+    """Whether each code point is a ``LETTER``, a ``DIGIT``, a ``SIGN`` or something ``OTHER``."""
+    stretches = np.split(points, range(_STRETCH, len(points), _STRETCH))
+    return np.concatenate([CLASSES.take(stretch, mode="clip") for stretch in stretches])
+
+
 def _word_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    classes = CLASSES.take(points, mode="clip")
+    classes = classes_of(points)
     before, after = classes[:-1], classes[1:]
     edge = (before != after) | (after == SIGN)
     return np.flatnonzero(edge & (after != OTHER)) + 1, np.flatnonzero(edge & (before != OTHER)) + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
@@ -26,17 +27,18 @@ def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
     return labels
 
 
+def similar(a: Sequence, b: Sequence) -> bool:
+    longer = max(len(a), len(b))
+    shared = (Counter(a) & Counter(b)).total()
+    return 5 * shared >= 4 * longer and (a == b or 5 * edit_distance(a, b) <= longer)
+
+
 def duplicate_classes(texts: dict[int, str | None]) -> dict[int, int]:
     words = {i: regex.findall(r"\pL+|\d+", (text or "").casefold()) for i, text in texts.items()}
-    shingles = {i: list(zip(*(own[k:] for k in range(5)))) for i, own in words.items()}
-    sets = {i: set(own) for i, own in shingles.items()}
 
     def linked(i: int, j: int) -> bool:
-        if not shingles[i] or not shingles[j]:
+        if min(len(words[i]), len(words[j])) < 5:
             return (words[i] or texts[i] or "") == (words[j] or texts[j] or "")
-        longer = max(len(shingles[i]), len(shingles[j]))
-        if sets[i].isdisjoint(sets[j]) or 5 * sum(x in sets[j] for x in shingles[i]) < 4 * longer:
-            return False
-        return words[i] == words[j] or 5 * edit_distance(shingles[i], shingles[j]) <= longer
+        return similar(words[i], words[j])
 
     return components(texts, [pair for pair in combinations(texts, 2) if linked(*pair)])

@@ -11,6 +11,8 @@ from factorloom.llm.near_duplicates import (
     duplicate_classes,
     near_duplicate_classes,
 )
+from factorloom.sources.files import Folder
+from factorloom.sources.scratch import shared_folder
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, frame, prose, sample_folder, with_clashes
 
@@ -38,14 +40,14 @@ def test_sample_documents_match_brute_force(spark):
 
 
 def test_threshold_chains_order_and_odd_rows(spark):
-    base, other, long = prose(1, 104), prose(2, 104), prose(3, 150_000)
+    base, other, long = prose(1, 100), prose(2, 100), prose(3, 150_000)
     halves = prose(4, 60), prose(5, 60)
     rows = [
         (1, base),
-        (2, edited(base, 10, 20, 30, 40)),  # 20 of 100 shingles differ: just similar.
-        (3, edited(base, 10, 20, 30, 40, 60, 70, 80)),  # Similar only to the one before.
+        (2, edited(base, *range(0, 40, 2))),  # 20 of 100 words differ: just similar.
+        (3, edited(base, *range(0, 70, 2))),  # Similar only to the one before.
         (4, other),
-        (5, edited(other, 0, 10, 20, 30, 40)),  # 21 differ.
+        (5, edited(other, *range(0, 42, 2))),  # 21 differ.
         (6, " ".join(halves)),
         (7, " ".join(halves[::-1])),
         (8, long),
@@ -73,31 +75,37 @@ def test_dropping_leaves_one_row_per_class(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 3, 4]
 
 
-def test_large_groups_and_boilerplate_cost_few_alignments(spark, monkeypatch):
+def test_large_groups_and_boilerplate_cost_few_visits(spark, monkeypatch):
     generator, base, passage = random.Random(0), prose(1, 80), prose(2, 60)
     variants = [edited(base, *generator.sample(range(80), 1 + i % 3)) for i in range(150)]
-    texts = dict(enumerate([*variants, base, *(f"{passage} {prose(i, 25)}" for i in range(9, 300))]))
-    aligned, align = [], near_duplicates._align
+    texts = dict(enumerate([*variants, base, *(f"{passage} {prose(i, 45)}" for i in range(9, 600))]))
+    visits, tile_links = [], near_duplicates._tile_links
     monkeypatch.setattr(
         near_duplicates,
-        "_align",
-        lambda pairs, *rest: aligned.append(pairs.count()) or align(pairs, *rest),
+        "_tile_links",
+        lambda tiled, *rest: visits.append(tiled.count()) or tile_links(tiled, *rest),
     )
-    found = classes_of(duplicate_classes(documents(spark, texts.items())))
+    found = classes_of(duplicate_classes(documents(spark, texts.items()), block_words=2_000))
     assert found == {i: 0 if i <= len(variants) else i for i in texts}
-    assert sum(aligned) < 3 * len(texts)
+    assert visits[0] < 1.2 * len(texts) and visits[2] < len(texts)
 
 
-@pytest.mark.parametrize(("crowded", "common"), [(2, 128), (2, 4), (1000, 128)])
-def test_no_link_is_lost_in_a_group_without_a_centre(spark, monkeypatch, crowded, common):
-    monkeypatch.setattr(near_duplicates, "_COMMON_SHINGLE", common)
+@pytest.mark.parametrize("block_words", [700, 1_000_000])
+def test_no_link_is_lost_in_a_group_without_a_centre(spark, block_words):
     generator, base = random.Random(1), prose(1, 64)
-    texts = {i: edited(base, *generator.sample(range(0, 64, 3), 3)) for i in range(70)}
+    texts = {i: edited(base, *generator.sample(range(40), 14)) for i in range(70)}
     expected = brute_force.duplicate_classes(texts)
     assert 5 < len(set(expected.values())) < 60
-    found = duplicate_classes(documents(spark, texts.items()), crowded=crowded)
+    found = duplicate_classes(documents(spark, texts.items()), block_words=block_words)
     assert classes_of(found) == expected
 
 
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    folder = Folder(spark, shared_folder(spark))
+    before = len(folder.names())
+    found = duplicate_classes(documents(spark, [(1, prose(1, 50)), (2, edited(prose(1, 50), 3))]))
+    assert classes_of(found) == {1: 1, 2: 1} and len(folder.names()) <= before + 1
+
+
 def test_no_documents(spark):
     assert duplicate_classes(documents(spark, [])).collect() == []

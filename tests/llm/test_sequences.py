@@ -1,16 +1,19 @@
 """Words, alignments and sketches against their textbook definitions."""
 
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from factorloom.llm import edit_similarity, words
+from factorloom.llm.edit_similarity import banded_distance, merge_classes, with_occurrences
 from factorloom.llm.licenses import patience_matches
-from factorloom.llm.near_duplicates import OrderMinHash, banded_distance, with_occurrences
+from factorloom.llm.near_duplicates import OrderMinHash
 from factorloom.llm.words import HashSet, Words
-from tests.llm.brute_force import edit_distance
+from tests.llm.brute_force import components, edit_distance, similar
 
 symbols = st.lists(st.integers(0, 3), max_size=14)
 thorough = settings(max_examples=300, deadline=None, database=None)
@@ -32,6 +35,13 @@ def test_folding_never_changes_the_number_of_words():
     assert split.layout.starts.searchsorted(split.layout.origins).tolist() == split.bounds.tolist()
 
 
+def test_long_texts_are_hashed_in_stretches_with_the_same_result(monkeypatch):
+    texts = ["one two three " * 40, "", "x" * 500 + " two"]
+    whole = Words(texts).hashes
+    monkeypatch.setattr(words, "_STRETCH", 16)
+    assert Words(texts).hashes.tolist() == whole.tolist()
+
+
 def test_layout_points_into_the_text_as_written():
     text = "Straße 12b, 漢字!"
     layout = Words([text]).layout
@@ -52,6 +62,41 @@ def test_banded_distance_equals_the_full_table(a, b, limit):
     assert found == (distance if distance <= limit else None)
 
 
+@thorough
+@given(symbols, symbols, st.integers(0, 15), st.integers(1, 3))
+def test_a_moving_band_gives_the_same_distance(a, b, limit, strip):
+    a, b = np.array([*a, *b, *a]), np.array([*b, *a, *a])
+    distance = edit_distance(a, b)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(edit_similarity, "_STRIP_WORDS", strip)
+        assert banded_distance(a, b, limit) == (distance if distance <= limit else None)
+
+
+@thorough
+@given(st.lists(st.lists(st.integers(0, 2), min_size=5, max_size=11), min_size=1, max_size=25))
+def test_merged_classes_equal_those_of_all_pairs(texts):
+    ids = range(len(texts))
+    before = [i - (i % 7 == 1) for i in ids]
+    links = [(i, j) for i, j in combinations(ids, 2) if similar(texts[i], texts[j])]
+    found = merge_classes([np.array(text) for text in texts], np.array(before), 0.8)
+    assert dict(enumerate(found)) == components(ids, [*links, *enumerate(before)])
+
+
+@pytest.mark.parametrize("changed", [4, 10, 11, 12, 13, 25])
+def test_alignments_grow_with_a_group_and_not_with_its_pairs(monkeypatch, changed):
+    generator, aligned = np.random.default_rng(changed), []
+    monkeypatch.setattr(
+        edit_similarity, "banded_distance", lambda *pair: aligned.append(1) or banded_distance(*pair)
+    )
+    for size in (200, 800):
+        texts = np.tile(np.arange(104), (size, 1))
+        for text in texts:
+            text[generator.permutation(104)[:changed]] = generator.integers(200, 1 << 30, changed)
+        aligned.clear()
+        merge_classes(texts, np.arange(size), 0.8)
+        assert len(aligned) < size
+
+
 def test_banded_distance_of_long_sequences():
     a = np.arange(1_000_000)
     b = np.insert(np.delete(a, [5, 70_000]), [400_000, 999_000], -1)
@@ -77,9 +122,9 @@ def test_repeated_shingles_get_their_own_labels():
     assert with_occurrences(np.array([700, 700], np.uint64)).tolist() == labels[[0, 2]].tolist()
 
 
-def agreement(a, b):
-    words = np.concatenate([a, b]).astype(np.uint32)
-    _, keys = OrderMinHash(sketches=1000).sketch(words, np.array([0, len(a), len(words)]))
+def agreement(a, b, method=OrderMinHash(sketches=1000, sampled=3)):
+    both = np.concatenate([a, b]).astype(np.uint32)
+    _, keys = method.sketch(both, np.array([0, len(a), len(both)]))
     return (keys[0] == keys[1]).mean()
 
 
@@ -94,3 +139,13 @@ def test_sketches_notice_order_and_repetition():
     # Three samples keep their order only if they come from the same half.
     assert abs(agreement(text, np.roll(text, 1000)) - 0.25) < 0.06
     assert agreement(text[:100], np.tile(text[:100], 5)) < 0.05
+
+
+@pytest.mark.parametrize(("changed", "recall"), [(100, 0.88), (70, 0.99), (50, 1)])
+def test_sketches_propose_the_pairs_with_scattered_edits(changed, recall):
+    generator, proposed = np.random.default_rng(0), []
+    for _ in range(400):
+        text = generator.integers(0, 1 << 30, 500)
+        variant = text + (generator.permutation(500) < changed)
+        proposed.append(agreement(text, variant, OrderMinHash()) > 0)
+    assert np.mean(proposed) >= recall
