@@ -6,9 +6,12 @@ import os
 import random
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.definitions import statement
 from factorloom.sources.scratch import local_frame
 
 SYLLABLES = {
@@ -48,3 +51,15 @@ def with_clashes(df: DataFrame, *names: str) -> DataFrame:
 
 def sample_folder(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def sample_table(spark: SparkSession, name: str) -> DataFrame:
+    return spark.read.parquet(f"{sample_folder()}/{name}.parquet")
+
+
+def by_definition(name: str, **tables: DataFrame) -> pa.Table:
+    """What the SQL definition of a result gives for these tables."""
+    database = duckdb.connect()
+    for table, rows in tables.items():
+        database.register(table, rows.toArrow())
+    return pa.table(database.sql(statement(name)))
