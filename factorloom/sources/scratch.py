@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from factorloom.functions.names import quoted
 from factorloom.sources.files import hadoop_path
 
 Arguments = ParamSpec("Arguments")
@@ -78,7 +79,7 @@ class Measured(NamedTuple):
 
 def measured(df: DataFrame) -> Measured:
     """Store a frame and take its size on the way, which spares a second job."""
-    fields = [_bytes_of(df[i], field.dataType) for i, field in enumerate(df.schema)]
+    fields = map(_bytes_of, map(F.col, quoted(df.columns)), (field.dataType for field in df.schema))
     seen = Observation()
     table = stored(df.observe(seen, F.count("*").alias("rows"), F.sum(sum(fields)).alias("size")))
     return Measured(table, seen.get["rows"], seen.get["size"] or 0)

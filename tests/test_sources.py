@@ -10,10 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.sources.exports import ExportError, read_csv, read_trades, scan_tree
+from factorloom.session import settings_applied
+from factorloom.sources.exports import ExportError, read_csv, read_trades
+from factorloom.sources.scans import scan_csv, scan_tree
 from factorloom.sources.schemas import ANNOUNCEMENTS, DISCLOSED_INDICATORS
-from factorloom.sources.scratch import materialize, shared_folder
+from factorloom.sources.scratch import materialize, measured, self_cleaning, shared_folder, stored
 from factorloom.sources.store import TableStore
+from tests.probes import only_for_spark
 
 
 @pytest.fixture
@@ -53,6 +56,18 @@ def test_line_order_survives_split_and_multiple_files(spark, tmp_path):
     assert len(rows["seq"].unique()) == 6_000
 
 
+def test_a_quoted_line_break_leaves_the_other_files_splittable(spark, tmp_path):
+    for part, remark in enumerate(["plain", '"two\nlines"', '"a ""quoted"", comma"']):
+        lines = [f"{part * 2_000 + i},2020-03-31,1,{remark}" for i in range(2_000)]
+        (tmp_path / f"第 {part} 份 100%.csv").write_text("\n".join(["Stkcd,Accper,F020101,R", *lines]))
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        split, whole = scan_csv(spark, str(tmp_path))
+        tasks = [df.groupBy(F.spark_partition_id()).count().count() for df in (split, whole)]
+        assert tasks[0] > 10 and tasks[1] == 1 and (split.count(), whole.count()) == (4_000, 2_000)
+        rows = read_csv(spark, str(tmp_path), DISCLOSED_INDICATORS).toArrow().sort_by("seq")
+    assert rows["stock_id"].to_pylist() == list(range(6_000))
+
+
 def test_a_missing_required_column_is_an_error(read):
     with pytest.raises(ExportError, match="annodt"):
         read(ANNOUNCEMENTS, "Stkcd,Accper\n1,2020-03-31\n")
@@ -106,6 +121,7 @@ def test_trade_files_as_pandas_writes_them(spark, tmp_path):
         (7, date(2017, 10, 15), times[0].as_py(), 2),
         (8, date(2020, 1, 3), times[1].as_py(), None),
     ]
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
 
 
 def test_trade_files_may_disagree_on_types(spark, tmp_path):
@@ -116,6 +132,20 @@ def test_trade_files_may_disagree_on_types(spark, tmp_path):
     assert sorted(rows.collect()) == [(stock, day) for stock in (1, 2, 3, 4)]
 
 
+def test_mixed_types_load_from_a_path_that_only_spark_can_open(spark, tmp_path):
+    day = date(2020, 1, 2)
+    write_parquet(tmp_path / "旧 [1]" / "a.pq", Stkcd=["01", "02"], Trddt=[str(day)] * 2, **PRICES)
+    write_parquet(tmp_path / "b.pq", Stkcd=[3, 4], Trddt=[day] * 2, **PRICES)
+    write_parquet(tmp_path / "c.pq", Trddt=[day] * 2, Stkcd=[5, 6], **PRICES)
+    root = only_for_spark(spark, tmp_path)
+    rows = read_trades(spark, root).select("stock_id", "trade_date")
+    assert sorted(rows.collect()) == [(stock, day) for stock in range(1, 7)]
+
+    sizes = sorted(file.stat().st_size for file in tmp_path.rglob("*.pq"))
+    for small_bytes in (0, sizes[0]):
+        assert sorted(df.count() for df in scan_tree(spark, root, [".pq"], small_bytes)) == [2, 4]
+
+
 def test_the_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path):
     day, context, jobs = date(2020, 1, 2), spark.sparkContext, []
     write_parquet(tmp_path / "odd 100%.pq", Stkcd=["01", "02"], Trddt=[day] * 2, **PRICES)
@@ -195,8 +225,26 @@ def test_the_second_of_two_simultaneous_updates_is_refused(spark, tmp_path):
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.iterdir())
-    stored = materialize(spark.range(3))
-    assert set(folder.iterdir()) - before and ids(stored) == [0, 1, 2]
+    rows = materialize(spark.range(3))
+    assert set(folder.iterdir()) - before and ids(rows) == [0, 1, 2]
+
+
+def test_a_stored_frame_is_measured_by_its_content_and_not_by_its_files(spark):
+    rows = spark.range(100).selectExpr("id", "array(struct(repeat('a', 1000)), NULL) AS `a.b`")
+    assert measured(rows)[1:] == (100, 100 * 1_048) and measured(rows.limit(0))[1:] == (0, 0)
+
+
+def test_a_job_releases_its_own_steps_and_nothing_else(spark):
+    given, steps = stored(spark.range(3)), []
+
+    @self_cleaning
+    def job(rows):
+        steps.append(stored(rows))
+        return steps[0]
+
+    result = job(given)
+    assert ids(result) == ids(given) == [0, 1, 2]
+    assert not any(Path(file.removeprefix("file:")).exists() for file in steps[0].inputFiles())
 
 
 def session_like(master, settings):
