@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.config import PanelConfig
-from factorloom.plans.daily import panel_rows, shared_values
+from factorloom.plans.daily import key_profile, panel_rows, shared_values
 from factorloom.plans.flow import PanelFlow
 from factorloom.sources.files import Folder
 from factorloom.sources.scratch import local_frame, new_folder
@@ -60,8 +60,11 @@ class Backfill:
         for years in batched(pending, years_per_step):
             wanted = F.col("year").isin(*years)
             span = F.col("trade_date").between(date(years[0], 1, 1), date(years[-1], 12, 31))
-            rows = panel_rows(flow.trades.where(span & wanted), values.where(wanted), config)
-            panel_writer(rows, keep_other_years=True).parquet(self._panel)
+            trades = flow.trades.where(span & wanted)
+            keys = key_profile(trades)
+            rows = panel_rows(trades, values.where(wanted), config, keys)
+            writer = panel_writer(rows, keys).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self._panel, mode="overwrite")
             for year in years:
                 if f"year={year}" not in with_rows:
                     nothing = rows.drop("year").limit(0)

@@ -10,11 +10,12 @@ from factorloom.functions import formulas
 from factorloom.functions.names import quoted
 from factorloom.functions.numeric import snap_zero
 from factorloom.operators.axis import with_slots
+from factorloom.operators.balance import KeyProfile
 from factorloom.operators.groups import forward_fill
 from factorloom.operators.reshape import union_all
 from factorloom.operators.rolling import Rolling
 from factorloom.plans.reports import CARRIED, REPORT_DATES
-from factorloom.sources.schemas import STOCK, STOCK_DAY
+from factorloom.sources.schemas import PANEL_KEY, STOCK, STOCK_DAY
 
 VALUATION = ["size", "ep", "bm", "cp"]
 FUNDAMENTAL = ["roe", "investment", "accrual", "accrual_component", "noa"]
@@ -25,33 +26,51 @@ CHARACTERISTICS = [*VALUATION, *FUNDAMENTAL, *LIQUIDITY, *ROLLING]
 DERIVED = [*REPORT_DATES, *CARRIED, *VALUATION, *LIQUIDITY, *ROLLING]
 
 
-def with_report_values(days: DataFrame, reports: DataFrame, config: PanelConfig) -> DataFrame:
+def with_report_values(
+    days: DataFrame, reports: DataFrame, config: PanelConfig, buckets: int | None = None
+) -> DataFrame:
     """Add to each stock-day the report values in force. Each column is carried on its own.
 
     By default a report is picked up only if the stock has a row on its effective date and that date
     lies in the report's fiscal year; the report's dates show on that one day. The corrected mode is
     a true as-of join and shows the dates on every day.
+
+    If the days are stored in ``buckets`` of stocks, they stay there and only the reports move.
     """
-    return _carry_reports(_with_arrivals(days, reports, config), config)
+    return _carry_reports(_with_arrivals(days, reports, config, buckets), config)
 
 
 def with_all_values(
-    days: DataFrame, reports: DataFrame, axis: DataFrame, config: PanelConfig
+    days: DataFrame,
+    reports: DataFrame,
+    axis: DataFrame,
+    config: PanelConfig,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add both report and rolling values, in one shuffle and with rows kept narrow until last."""
-    arrivals = _with_arrivals(days, reports, config)
+    arrivals = _with_arrivals(days, reports, config, buckets)
     return _carry_reports(with_rolling_values(arrivals, axis, config), config)
 
 
-def _with_arrivals(days: DataFrame, reports: DataFrame, config: PanelConfig) -> DataFrame:
+def _with_arrivals(
+    days: DataFrame, reports: DataFrame, config: PanelConfig, buckets: int | None
+) -> DataFrame:
     """Place each report on its effective date, as one struct that is null on all other rows."""
     traded = days.withColumn("traded", F.lit(True))
     report = F.struct(*REPORT_DATES, *CARRIED).alias("report")
     arrival = [*STOCK, F.col("effective_date").alias("trade_date"), report]
     if config.corrected:
-        return union_all([traded, reports.select(*arrival, F.lit(False).alias("traded"))])
+        events = reports.select(*arrival, F.lit(False).alias("traded"))
+        # A union of equally bucketed frames stays bucketed, unless it begins with a catalog table.
+        return union_all([events.repartition(buckets, *STOCK), traded] if buckets else [traded, events])
     same_year = reports.where(F.year("effective_date") == F.year("period_end"))
-    return traded.join(same_year.select(*arrival), STOCK_DAY, "left")
+    if not buckets:
+        return traded.join(same_year.select(*arrival), STOCK_DAY, "left")
+    # With the date as a second join key, Spark would shuffle the days. A stock has few reports.
+    same_day = F.datediff("trade_date", "report.effective_date") == 0
+    own = same_year.repartition(buckets, *STOCK).select(F.col("stock_id").alias("reporter"), report)
+    joined = traded.join(own, (F.col("stock_id") == F.col("reporter")) & same_day, "left")
+    return joined.drop("reporter")
 
 
 def _carry_reports(arrivals: DataFrame, config: PanelConfig) -> DataFrame:
@@ -109,11 +128,21 @@ def shared_values(day_values: DataFrame, config: PanelConfig) -> DataFrame:
     return day_values.select(F.year("trade_date").alias("year"), *STOCK_DAY, *shared)
 
 
-def panel_rows(trades: DataFrame, shared: DataFrame, config: PanelConfig) -> DataFrame:
+def key_profile(
+    trades: DataFrame, n_rows: int | None = None, busiest_day: int | None = None
+) -> KeyProfile:
+    """How trade rows, and so the panel's, are spread over years, stocks and dates."""
+    dated = trades.withColumn("year", F.year("trade_date"))
+    return KeyProfile(dated, PANEL_KEY, "received_at", n_rows, busiest_day)
+
+
+def panel_rows(
+    trades: DataFrame, shared: DataFrame, config: PanelConfig, keys: KeyProfile | None = None
+) -> DataFrame:
     """Give every trade row, repeats included, its stock-day's ``shared`` values and its own ratios.
 
-    The date in the join key spreads a busy stock over all tasks, and adaptive execution splits a
-    single overfull day.
+    The date in the join key spreads a busy stock over all tasks. A single day with more than
+    ``max_group_rows`` is split, as found by ``keys`` or else by a new profile of the trades.
     """
-    joined = trades.join(shared, ["year", *STOCK_DAY], "left")
+    joined = (keys or key_profile(trades)).left_join(trades, shared, config.max_group_rows)
     return joined.withColumns(same_day_terms(config)).select(*quoted(trades.columns), *DERIVED)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.config import DEFAULT, PanelConfig
+from factorloom.operators.balance import KeyProfile
 from factorloom.operators.groups import Groups, groups_for
 from factorloom.plans import daily, reports, statements, trades
 from factorloom.plans.announcements import date_reports
@@ -22,7 +23,8 @@ from factorloom.sources.scratch import materialize
 class PanelFlow:
     """Every step is a property that is built on first use and shared from then on.
 
-    Asking for a step builds only what that step depends on.
+    Asking for a step builds only what that step depends on. Sizes and stock-days that were stored
+    when the tables were prepared are taken from there, and are otherwise worked out here.
     """
 
     def __init__(self, data: MarketData, config: PanelConfig = DEFAULT) -> None:
@@ -52,7 +54,8 @@ class PanelFlow:
     @cached_property
     def longest_history(self) -> float:
         """The most variants that any one stock has."""
-        return statements.longest_history(self.amount_tables)
+        recorded = self.data.statement_facts.get("longest_history")
+        return statements.longest_history(self.amount_tables) if recorded is None else recorded
 
     @cached_property
     def histories(self) -> Groups:
@@ -115,17 +118,28 @@ class PanelFlow:
     @cached_property
     def stock_days(self) -> DataFrame:
         """One row per stock and date, with the newest version's values and means of all."""
-        return trades.to_stock_days(self.trades)
+        if not self.stock_buckets:
+            return trades.to_stock_days(self.trades)
+        days = self.data.prepared.read_buckets(self.data.trade_facts["stock_days"])
+        return trades.tidy(days, self.calendar, self.config).drop("year")
+
+    @cached_property
+    def stock_buckets(self) -> int | None:
+        """In how many buckets of stocks the stock-days are stored, if they are."""
+        return self.data.trade_facts.get("stock_days", {}).get("n")
 
     @cached_property
     def trade_axis(self) -> DataFrame:
         """The slots on which rolling windows are counted."""
+        if self.stock_buckets:
+            return trades.day_axis(self.stock_days)
         return trades.trade_axis(self.trades)
 
     @cached_property
     def report_values(self) -> DataFrame:
         """The stock-days with the report values in force."""
-        return daily.with_report_values(self.stock_days, self.effective_reports, self.config)
+        inputs = self.stock_days, self.effective_reports
+        return daily.with_report_values(*inputs, self.config, self.stock_buckets)
 
     @cached_property
     def rolling_values(self) -> DataFrame:
@@ -135,17 +149,23 @@ class PanelFlow:
     @cached_property
     def day_values(self) -> DataFrame:
         """The stock-days of the output years with both report and rolling values."""
-        return self._without_warm_up(
-            daily.with_all_values(
-                self.stock_days, self.effective_reports, self.trade_axis, self.config
-            )
-        )
+        inputs = self.stock_days, self.effective_reports, self.trade_axis
+        days = daily.with_all_values(*inputs, self.config, self.stock_buckets)
+        return self._without_warm_up(days)
+
+    @cached_property
+    def panel_keys(self) -> KeyProfile:
+        """How the panel's rows are spread, read off two columns of the trades."""
+        rows = self._without_warm_up(self.data[DAILY_TRADES].where(trades.in_sample(self.config)))
+        facts = self.data.trade_facts
+        return daily.key_profile(rows, facts.get("n_rows"), facts.get("busiest_day"))
 
     @cached_property
     def panel(self) -> DataFrame:
         """The panel: every trade row of the output years with all characteristics."""
         shared = daily.shared_values(self.day_values, self.config)
-        return daily.panel_rows(self._without_warm_up(self.trades), shared, self.config)
+        rows = self._without_warm_up(self.trades)
+        return daily.panel_rows(rows, shared, self.config, self.panel_keys)
 
     @cached_property
     def latest_panel(self) -> DataFrame:

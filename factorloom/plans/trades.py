@@ -40,12 +40,13 @@ def _series() -> dict[str, Column]:
     }
 
 
-def to_stock_days(trades: DataFrame) -> DataFrame:
+def to_stock_days(trades: DataFrame, *further: Column) -> DataFrame:
     """One row per stock and date: the newest version's values and, as ``day_*``, means of all."""
     return trades.groupBy(*STOCK_DAY).agg(
         *last_values(DAILY_TRADES.amounts, "received_at"),
         *(F.avg(value).alias(name) for name, value in _series().items()),
         F.avg("float_cap_k").alias("day_float_cap_k"),
+        *further,
     )
 
 
@@ -55,8 +56,13 @@ def trade_axis(trades: DataFrame) -> DataFrame:
     They are read off the trade rows, where each task reduces to its dates, instead of the
     stock-days, which would take a second full shuffle.
     """
+    return day_axis(trades.withColumns(_series()))
+
+
+def day_axis(stock_days: DataFrame) -> DataFrame:
+    """The same slots from stock-days that are already stored."""
     return slot_axis(
-        trades.withColumns(_series()),
+        stock_days,
         "trade_date",
         ret_slot="day_ret",
         turnover_slot="day_turnover",

@@ -21,7 +21,9 @@ class ResearchFlow(PanelFlow):
     @cached_property
     def cross_sections(self) -> Groups:
         """How to work through the stocks of one date, given how many stocks there are."""
-        n_stocks = self.data[DAILY_TRADES].agg(F.approx_count_distinct("stock_id")).first()[0]
+        n_stocks = self.data.trade_facts.get("n_stocks")
+        if n_stocks is None:
+            n_stocks = self.data[DAILY_TRADES].agg(F.approx_count_distinct("stock_id")).first()[0]
         return groups_for(n_stocks, self.config.max_group_rows)
 
     @cached_property

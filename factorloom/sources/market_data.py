@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.sources.schemas import Table
+from factorloom.sources.prepared import Prepared
+from factorloom.sources.schemas import AMOUNT_TABLES, DAILY_TRADES, Table
+
+STATEMENT_FACTS = "statements", AMOUNT_TABLES
+TRADE_FACTS = "trades", (DAILY_TRADES,)
 
 
 class MarketData:
@@ -16,18 +21,32 @@ class MarketData:
     A job therefore needs only the tables that it reads.
     """
 
-    def __init__(self, load: Callable[[Table], DataFrame]) -> None:
+    def __init__(self, load: Callable[[Table], DataFrame], prepared: Prepared | None = None) -> None:
         self._load = cache(load)
+        self.prepared = prepared
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._load(table)
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, folder: str) -> MarketData:
-        """Typed tables of the declared schemas, each at ``<folder>/<table>.parquet``."""
+    def from_tables(cls, spark: SparkSession, folder: str, prepared: str | None = None) -> MarketData:
+        """Typed tables of the declared schemas, each at ``<folder>/<table>.parquet``.
+
+        What ``jobs.prepare`` found out is kept in the folder ``prepared``, by default inside theirs.
+        """
 
         def load(table: Table) -> DataFrame:
             reader = spark.read.schema(table.source_schema)
             return table.readable(reader.parquet(f"{folder}/{table.name}.parquet"))
 
-        return cls(load)
+        return cls(load, Prepared(spark, folder, prepared))
+
+    @cached_property
+    def statement_facts(self) -> dict[str, Any]:
+        """The statements' ``longest_history``, if they were prepared as they are now."""
+        return self.prepared.recall(*STATEMENT_FACTS) if self.prepared else {}
+
+    @cached_property
+    def trade_facts(self) -> dict[str, Any]:
+        """Likewise the trades' ``n_rows``, ``n_stocks``, ``busiest_day`` and ``stock_days``."""
+        return self.prepared.recall(*TRADE_FACTS) if self.prepared else {}

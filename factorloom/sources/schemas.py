@@ -159,4 +159,5 @@ AMOUNTS = [name for table in AMOUNT_TABLES for name in table.amounts]
 STOCK = ["stock_id"]
 REPORT_KEY = ["stock_id", "period_end"]
 STOCK_DAY = ["stock_id", "trade_date"]
+PANEL_KEY = ["year", "stock_id", "trade_date"]
 TRADE_VERSION = ["stock_id", "trade_date", "received_at"]

@@ -1,14 +1,69 @@
-"""Writing results as Parquet tables."""
+"""Writing results as Parquet tables, so that a failed write never costs the earlier version."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from factorloom.functions.names import quoted
+from factorloom.operators.balance import KeyProfile
+from factorloom.sources.files import Folder, hadoop_path
 from factorloom.sources.market_data import MarketData
-from factorloom.sources.schemas import STOCK_DAY, Table
+from factorloom.sources.schemas import Table
+
+SUPERSEDED = "_superseded"
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A draft folder beside ``path``, which takes its place if the block ends without an error.
+
+    Until then readers see the earlier version, so the block may even read it. That version is not
+    removed but moves to ``_superseded`` beside it, for ``restore`` or a retention rule. The swap is
+    two renames, which object stores carry out as copies.
+    """
+    parent, name = _split(spark, path)
+    path, draft = f"{parent}/{name}", f"{parent}/_{name}-draft-{uuid.uuid4().hex}"
+    retired = f"{parent}/{SUPERSEDED}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    try:
+        yield draft
+        replaces = name in Folder(spark, parent)
+        if replaces:
+            _move(spark, path, retired)
+        try:
+            _move(spark, draft, path)
+        except BaseException:
+            if replaces:
+                restore(spark, path)
+            raise
+    finally:
+        files, leftover = hadoop_path(spark, draft)
+        files.delete(leftover, True)
+
+
+def restore(spark: SparkSession, path: str) -> bool:
+    """Put the newest superseded version back if ``path`` is missing, as after a crash in a swap."""
+    parent, name = _split(spark, path)
+    versions = Folder(spark, f"{parent}/{SUPERSEDED}/{name}")
+    if name in Folder(spark, parent) or not versions.names():
+        return False
+    _move(spark, f"{versions.location}/{versions.names()[-1]}", path)
+    return True
+
+
+def _split(spark: SparkSession, path: str) -> tuple[str, str]:
+    parent, _, name = Folder(spark, path).location.rpartition("/")
+    return parent, name
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (files, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    if files.exists(new) or not (files.mkdirs(new.getParent()) and files.rename(old, new)):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def create_table(df: DataFrame, path: str) -> DataFrame:
@@ -18,8 +73,9 @@ def create_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a table in place of its earlier version and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a table in place of its earlier version, as ``replacing`` does, and return its rows."""
+    with replacing(df.sparkSession, path) as draft:
+        df.write.parquet(draft)
     return read_back(df, path)
 
 
@@ -37,12 +93,9 @@ def write_tables(data: MarketData, tables: Iterable[Table], folder: str) -> None
         create_table(rows, f"{folder}/{table.name}.parquet")
 
 
-def panel_writer(panel: DataFrame, keep_other_years: bool = False) -> DataFrameWriter:
-    """A writer for one folder per year, each file a range of stocks sorted by stock and date."""
-    return (
-        panel.repartitionByRange("year", *STOCK_DAY)
-        .sortWithinPartitions("year", *STOCK_DAY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_years else "static")
-        .partitionBy("year")
-    )
+def panel_writer(panel: DataFrame, keys: KeyProfile) -> DataFrameWriter:
+    """A writer for one folder per year, each file a range of stocks sorted by stock and date.
+
+    The ranges come from ``keys``, the profile of the panel's trades, so the panel is computed once.
+    """
+    return keys.in_ranges(panel).write.partitionBy("year")

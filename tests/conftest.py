@@ -20,10 +20,11 @@ from tests.compare import Expected
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Daylight saving time used to skip midnight here; no result may depend on the zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -31,7 +31,7 @@ def test_build_stores_sorted_files_in_place_of_the_earlier_panel(spark, odd, tmp
     spark.range(1).write.parquet(str(output / "panel" / "year=1999"))
     panel = build_panel(spark, str(exports), str(output))
     assert_same_rows(panel.toArrow(), odd.expected["daily_panel"])
-    files = sorted(output.rglob("*.parquet"))
+    files = sorted((output / "panel").rglob("*.parquet"))
     for file in files:
         keys = pq.read_table(file, columns=["stock_id", "trade_date"])
         assert keys == keys.sort_by([("stock_id", "ascending"), ("trade_date", "ascending")])
@@ -41,7 +41,7 @@ def test_build_stores_sorted_files_in_place_of_the_earlier_panel(spark, odd, tmp
         export.write("x1,1990-12-31,B,0,,1\n")
     with pytest.raises(ExportError, match="cannot read 'x1'"):
         build_panel(spark, str(exports), str(output))
-    assert sorted(output.rglob("*.parquet")) == files
+    assert sorted((output / "panel").rglob("*.parquet")) == files
 
 
 class StopsAt2022(Backfill):

@@ -247,13 +247,18 @@ def test_the_three_factors_build_stock_days_once_and_roll_nothing(odd, capsys, m
     assert not re.search("ret_slot|stddev", "".join(plans))
 
 
+def with_overfull_day(trades):
+    """Half as many rows again, all of them exact copies of one made-up trade."""
+    copy = made_up.trade(2, date(2023, 3, 1), year=2023, market_type=1, trade_status=1)
+    types = dict(trades.dtypes)
+    copies = trades.withColumns({name: F.lit(value).cast(types[name]) for name, value in copy.items()})
+    return materialize(union_all([trades, trades, copies]).repartition(48))
+
+
 def test_one_overfull_stock_day_is_joined_by_several_tasks(spark, odd, unmerged_partitions):
     """Spark's size limits for a skewed partition are scaled down along with the data."""
     flow = odd.flow()
-    copies = flow.trades.withColumns(
-        {"stock_id": F.lit(2), "trade_date": F.lit(date(2023, 3, 1)), "year": F.lit(2023)}
-    )
-    trades = materialize(union_all([flow.trades, flow.trades, copies]).repartition(16))
+    trades = with_overfull_day(flow.trades)
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
@@ -268,6 +273,25 @@ def test_one_overfull_stock_day_is_joined_by_several_tasks(spark, odd, unmerged_
     assert tasks.value_counts(normalize=True).max() < 0.1
 
 
+def test_an_overfull_stock_day_is_split_without_adaptive_execution(spark, odd):
+    flow, config = odd.flow(), PanelConfig(max_group_rows=500)
+    trades = with_overfull_day(flow.trades)
+    shared = materialize(daily.shared_values(flow.day_values, config))
+    rigid = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with settings_applied(spark, rigid):
+        split, whole = (
+            daily.panel_rows(trades, shared, own).withColumn("task", F.spark_partition_id()).toArrow()
+            for own in (config, flow.config)
+        )
+    largest = [rows["task"].to_pandas().value_counts(normalize=True).max() for rows in (split, whole)]
+    assert largest[0] < 0.1 and largest[1] > 0.33
+    assert_same_rows(split.drop_columns("task"), whole.drop_columns("task"))
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError):
         Frame(size=20, skip=1, min_obs=21)
