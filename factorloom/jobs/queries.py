@@ -1,4 +1,4 @@
-"""The loading jobs, each as a query over a folder of typed tables.
+"""The jobs that load and export, each as a query over a folder of typed tables.
 
 Without an ``output`` folder they write to a new one in the shared checkpoint folder.
 """
@@ -6,9 +6,13 @@ Without an ``output`` folder they write to a new one in the shared checkpoint fo
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.config import DEFAULT, PanelConfig
+from factorloom.functions.numeric import snap_zero
 from factorloom.jobs import ingest, upserts
+from factorloom.jobs.block_matrix import BLOCK_WIDTH, BlockMatrix
+from factorloom.jobs.prepare import prepare_tables
 from factorloom.plans.announcements import validity_intervals
 from factorloom.plans.flow import PanelFlow
 from factorloom.sources.downloads import parse_income
@@ -49,3 +53,24 @@ def report_validity_intervals(
     flow = PanelFlow.open(spark, folder, config)
     path = f"{output or new_folder(spark, 'history')}/report_intervals"
     return replace_table(validity_intervals(flow.announced, flow.calendar), path)
+
+
+def export_full_return_matrix(
+    spark: SparkSession,
+    folder: str,
+    config: PanelConfig = DEFAULT,
+    output: str | None = None,
+    block_width: int = BLOCK_WIDTH,
+) -> DataFrame:
+    """Store all stocks' returns as column blocks in ``<output>/return_matrix``; read them back."""
+    days, ret = PanelFlow.open(spark, folder, config).stock_days, snap_zero(F.col("day_ret"))
+    path = f"{output or new_folder(spark, 'matrix')}/return_matrix"
+    return BlockMatrix.write(days, ret, path, block_width).cells().withColumnRenamed("value", "ret")
+
+
+def prepared_daily_panel(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT, output: str | None = None
+) -> DataFrame:
+    """Store the trades by stock in ``<output>/prepared``, and build the panel from there."""
+    prepared = f"{output or new_folder(spark, 'tables')}/prepared"
+    return PanelFlow(prepare_tables(spark, folder, prepared), config).panel

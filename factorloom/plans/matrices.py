@@ -26,7 +26,8 @@ def all_stocks(trades: DataFrame) -> list[int]:
     widest = int(trades.sparkSession.conf.get(setting))
     stocks = trades.where(F.isnotnull("ret")).select(*STOCK).distinct().take(widest + 1)
     if len(stocks) > widest:
-        raise ValueError(f"over {widest} stocks have returns: request some, or raise {setting}")
+        advice = "request some, or store them all with export_full_return_matrix"
+        raise ValueError(f"one table cannot hold over {widest} stocks ({setting}): {advice}")
     return sorted(row.stock_id for row in stocks)
 
 
