@@ -57,6 +57,11 @@ def clip(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def dot(a: Column, b: Column) -> Column:
+    """The scalar product of two arrays of equal length."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
 def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean over the rows that have both a value and a weight."""
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.config import DEFAULT, PanelConfig
 from factorloom.models import forecasts, styles
+from factorloom.models.completion import complete_scores
 from factorloom.models.fixed_effects import two_way_slopes
 from factorloom.models.latent_factors import latent_factors
 from factorloom.models.minimum_variance import minimum_variance
+from factorloom.models.risk_model import fit_risk_model
 from factorloom.models.robust_beta import huber_betas
 from factorloom.models.stock_years import return_peers
 from factorloom.plans.daily import CHARACTERISTICS
 from factorloom.research.flow import ResearchFlow
 from factorloom.research.market import daily_returns
 from factorloom.research.pricing import yearly_loadings
-from factorloom.research.scores import rank_features
+from factorloom.research.scores import rank_features, rank_scores
 from factorloom.sources.scratch import materialize, new_folder
 from factorloom.sources.sinks import create_table
 
@@ -99,3 +101,27 @@ def minimum_variance_portfolio(
     flow = ResearchFlow.open(spark, folder, config)
     factors = materialize(flow.factor_returns)
     return minimum_variance(yearly_loadings(flow.returns, factors), flow.universe, factors)
+
+
+def characteristic_risk_model(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT, output: str | None = None
+) -> DataFrame:
+    """Every stock's common and specific risk at each month's end, from the characteristics.
+
+    The model itself goes to ``<output>/factor_returns`` and ``<output>/factor_covariances``.
+    """
+    flow = ResearchFlow.open(spark, folder, config)
+    exposures = materialize(rank_features(flow.month_ends, flow.cross_sections, CHARACTERISTICS))
+    model, output = fit_risk_model(exposures, flow.returns), output or new_folder(spark, "risk")
+    create_table(model.factor_returns, f"{output}/factor_returns")
+    create_table(model.covariances, f"{output}/factor_covariances")
+    return model.risks
+
+
+def complete_characteristics(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
+    """All rank scores with the missing ones estimated, and a tenth held out to test that."""
+    flow = ResearchFlow.open(spark, folder, config)
+    scores = rank_scores(flow.month_ends, flow.cross_sections, CHARACTERISTICS)
+    return complete_scores(scores, hold_out_every=10)

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.config import DEFAULT, PanelConfig
 from factorloom.operators.trimming import trim_outliers
+from factorloom.plans.announcements import validity_intervals
 from factorloom.plans.statements import trailing_profits
 from factorloom.research import market, monthly, portfolios, pricing, scores
 from factorloom.research.backtest import backtest
 from factorloom.research.flow import ResearchFlow
 from factorloom.research.joint_alphas import joint_alpha_tests
+from factorloom.research.signal_search import accounting_signals, judge_signals, newest_amounts
 from factorloom.research.surprises import earnings_surprises, price_responses
 from factorloom.sources.schemas import INCOME_STATEMENTS, RISK_FREE_RATES
+from factorloom.sources.scratch import materialize
 
 
 def monthly_returns(spark: SparkSession, folder: str, config: PanelConfig = DEFAULT) -> DataFrame:
@@ -212,3 +215,17 @@ def factor_model_test(spark: SparkSession, folder: str, config: PanelConfig = DE
     flow = ResearchFlow.open(spark, folder, config)
     spreads, rates = portfolios.size_weighted(flow.spreads), flow.data[RISK_FREE_RATES]
     return joint_alpha_tests(spreads, flow.factor_returns, flow.turnover_factor_returns, rates)
+
+
+def accounting_signal_search(
+    spark: SparkSession, folder: str, config: PanelConfig = DEFAULT
+) -> DataFrame:
+    """Which ratios of the statements' amounts predict returns, corrected for testing so many."""
+    flow = ResearchFlow.open(spark, folder, config)
+    signals = accounting_signals(
+        flow.universe.where("investable"),
+        validity_intervals(flow.announced, flow.calendar),
+        materialize(newest_amounts(flow.amount_tables)),
+        monthly.compound_months(flow.returns.withColumnRenamed("ret", "day_ret")),
+    )
+    return judge_signals(signals, flow.cross_sections)

@@ -49,11 +49,16 @@ def percentile_ranks(latest_panel: DataFrame, groups: Groups) -> DataFrame:
     return shares.withColumnsRenamed({name: f"{name}_rank" for name in CHARACTERISTICS})
 
 
-def rank_features(month_ends: DataFrame, groups: Groups, names: Sequence[str]) -> DataFrame:
-    """Per stock and month, ``next_ret`` and the named rank scores; a missing one is a neutral 0."""
+def rank_scores(month_ends: DataFrame, groups: Groups, names: Sequence[str]) -> DataFrame:
+    """Per stock and month, ``next_ret`` and the named rank scores, null where a value is missing."""
     values = month_ends.select(*STOCK_MONTH, "next_ret", *names)
     shares = groups.rank_shares(values, "month_start", names, "stock_id", spare=1)
-    return shares.withColumns({name: F.coalesce(F.col(name) - 0.5, F.lit(0.0)) for name in names})
+    return shares.withColumns({name: F.col(name) - 0.5 for name in names})
+
+
+def rank_features(month_ends: DataFrame, groups: Groups, names: Sequence[str]) -> DataFrame:
+    """The ``rank_scores`` with a neutral 0 for a missing one."""
+    return rank_scores(month_ends, groups, names).fillna(0.0, subset=list(names))
 
 
 def neutralize_size(standardized: DataFrame, groups: Groups) -> DataFrame:
