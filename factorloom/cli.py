@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.config import DEFAULT, PanelConfig
 from factorloom.jobs import queries as job_queries
 from factorloom.jobs.backfill import Backfill
+from factorloom.jobs.block_matrix import BLOCK_WIDTH
 from factorloom.jobs.build import build_panel
 from factorloom.jobs.ingest import load_downloads
+from factorloom.jobs.prepare import prepare_tables
 from factorloom.jobs.refresh import STOCK_BUCKETS, StoredPanel
 from factorloom.models import queries as model_queries
 from factorloom.plans import queries as plan_queries
 from factorloom.plans import series
 from factorloom.plans.flow import PanelFlow
 from factorloom.quality import queries as quality_queries
+from factorloom.quality.reconcile import Tolerance, reconcile
 from factorloom.research import queries as research_queries
 from factorloom.session import build_session
 from factorloom.sources.exports import ExportError, read_exports
@@ -97,16 +100,36 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert raw exports and downloads into the typed tables that queries and streams read."""
     tables = [LOADABLE[name] for name in args.tables]
     write_tables(read_exports(spark, args.input, dict(args.location), tables), tables, args.output)
+    prepare_tables(spark, args.output, buckets=args.buckets)
     print(f"{len(tables)} tables in {args.output}")
     if args.downloads:
         files = load_downloads(spark, f"{args.input}/{args.downloads}", args.output)
         print(f"{files.count()} downloads in {args.output}")
 
 
+def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Record the sizes of typed tables and store their trades by stock, as load does."""
+    facts = prepare_tables(spark, args.input, buckets=args.buckets).trade_facts
+    print(f"{facts.get('n_rows', 0)} trade rows prepared in {args.input}")
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List in OUTPUT/differences how the panel stored at --new differs from that at INPUT."""
+    years = args.years and range(args.years[0], args.years[1] + 1)
+    found = reconcile(spark, args.input, args.new, Tolerance(args.absolute, args.relative), years)
+    counts = create_table(found, f"{args.output}/differences").groupBy("status").count().collect()
+    print(", ".join(f"{n} {status}" for status, n in sorted(counts)) or "the panels agree")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over typed tables into OUTPUT/NAME."""
     query = named_queries()[args.name]
-    offered = {"config": args.config, "output": args.output, "stock_ids": args.stocks}
+    offered = {
+        "config": args.config,
+        "output": args.output,
+        "stock_ids": args.stocks,
+        "block_width": args.block_width,
+    }
     options = {name: offered[name] for name in offered.keys() & inspect.signature(query).parameters}
     result = create_table(query(spark, args.input, **options), f"{args.output}/{args.name}")
     print(f"{result.count()} rows in {args.output}/{args.name}")
@@ -154,15 +177,21 @@ def _parser() -> argparse.ArgumentParser:
         help="where an export lies within INPUT, if not under its usual name",
     )
 
+    buckets = argparse.ArgumentParser(add_help=False)
+    buckets.add_argument("--buckets", type=int, help="of stocks; default: the shuffle partitions")
+
     parser = argparse.ArgumentParser(prog="factorloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        run: Callable, *parents: argparse.ArgumentParser, in_place: bool = False
+    ) -> argparse.ArgumentParser:
         name, about = run.__name__.lstrip("_"), run.__doc__
         sub = commands.add_parser(name, parents=parents, help=about, description=about)
         sub.add_argument("--input", required=True, help="folder to read")
-        sub.add_argument("--output", required=True, help="folder to write")
+        if not in_place:
+            sub.add_argument("--output", required=True, help="folder to write")
         sub.set_defaults(run=run)
         return sub
 
@@ -174,14 +203,23 @@ def _parser() -> argparse.ArgumentParser:
         "--tables", nargs="+", choices=TABLES, default=list(TABLES), help="what it contains"
     )
     refresh.add_argument("--buckets", type=int, default=STOCK_BUCKETS, help="of stocks, per year")
-    load = command(_load, exports)
+    load = command(_load, exports, buckets)
     load.add_argument(
         "--tables", nargs="*", choices=LOADABLE, default=list(TABLES), help="default: the panel's"
     )
     load.add_argument("--downloads", help="folder within INPUT with files such as income/a (1).csv")
+    command(_prepare, buckets, in_place=True)
+    compare = command(_reconcile)
+    compare.add_argument("--new", required=True, help="the second stored panel")
+    compare.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="default all")
+    for name, default in vars(Tolerance()).items():
+        compare.add_argument(f"--{name}", type=float, default=default, help="tolerance for doubles")
     query = command(_query, mode, sample)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--stocks", nargs="+", type=int, help="for stock_return_matrix; default all")
+    query.add_argument(
+        "--block-width", type=int, default=BLOCK_WIDTH, help="for export_full_return_matrix"
+    )
     stream = command(_stream, sample)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the feeds' files arrive")
