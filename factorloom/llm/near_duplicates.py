@@ -142,9 +142,9 @@ def _classify(docs: DataFrame, method: OrderMinHash, block_words: int) -> DataFr
 
     classes = _Classes(words, method.threshold, block_words, steps)
     classes.merge_within_blocks(first_seats)
-    crowds = classes.merge_within_blocks(classes.undecided(seats))
+    crowds = classes.merge_within_blocks(classes.undecided(seats, first_seats))
     if not crowds.isEmpty():
-        classes.merge_across_blocks(classes.without_loners(classes.undecided(crowds)))
+        classes.merge_across_blocks(classes.without_loners(classes.undecided(crowds, first_seats)))
     return classes.with_roots(ids).select(
         "doc_id",
         F.col("root").alias("class_id"),
@@ -233,11 +233,16 @@ class _Classes:
         """Add ``root``, the smallest node of the class of ``node``."""
         return df.join(self._roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    def undecided(self, seats: DataFrame) -> DataFrame:
-        """The seats of the circles that have several classes."""
+    def undecided(self, seats: DataFrame, first_seats: DataFrame) -> DataFrame:
+        """The seats of the circles that have several classes.
+
+        Each joins the first circle of its leader, with which it usually shares most of its texts.
+        """
         mixed = (F.min("root") < F.max("root")).alias("mixed")
         circles = self.with_roots(seats).groupBy("circle").agg(mixed).where(F.col("mixed"))
-        return seats.join(self._steps.lookup(circles), "circle", "left_semi")
+        leaders = first_seats.select(_own_circle().alias("circle"), F.col("circle").alias("wider"))
+        widened = seats.join(self._steps.lookup(circles.join(leaders, "circle")), "circle")
+        return self._steps.store(widened.withColumn("circle", F.col("wider")).select(*_SEAT).distinct())
 
     def merge_within_blocks(self, seats: DataFrame) -> DataFrame:
         """Deal each circle into blocks, all with its leader. Returns the circles that needed more."""

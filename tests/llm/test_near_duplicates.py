@@ -78,7 +78,7 @@ def test_dropping_leaves_one_row_per_class(spark):
 def test_large_groups_and_boilerplate_cost_few_visits(spark, monkeypatch):
     generator, base, passage = random.Random(0), prose(1, 80), prose(2, 60)
     variants = [edited(base, *generator.sample(range(80), 1 + i % 3)) for i in range(150)]
-    texts = dict(enumerate([*variants, base, *(f"{passage} {prose(i, 45)}" for i in range(9, 600))]))
+    texts = dict(enumerate([*variants, base, *(f"{passage} {prose(i, 60)}" for i in range(9, 600))]))
     visits, tile_links = [], near_duplicates._tile_links
     monkeypatch.setattr(
         near_duplicates,
