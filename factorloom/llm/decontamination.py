@@ -1,11 +1,12 @@
 """Finding benchmark items in a corpus, even with other numbers, names and units filled in.
 
-Both sides are read twice, as written and as templates, and cut into hashed windows of tokens. The
-windows are joined, matches that line up are gathered into passages, and a passage counts if it is
-long enough and fills the item's slots consistently. A Bloom filter of the benchmark's windows keeps
-nearly all of the corpus out of the join without changing its result.
+Both sides are read twice: as written, and as templates in which numbers, names and units are typed
+slots. Each reading is cut into hashed windows of tokens. The windows are joined, matches that line
+up are gathered into passages, and a passage counts if it says enough about the item and fills the
+item's slots consistently.
 
-Texts as templates, in which numbers, names and units are typed slots.
+The join stays proportional to the corpus. A Bloom filter keeps nearly all of the corpus out of it,
+items with the same wording enter it once, and so does a window that an item repeats.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +30,24 @@ from factorloom.llm.words import (
     IS_UPPER,
     HashSet,
     Words,
+    earlier_occurrences,
     mix,
     run_hashes,
     window_hashes,
 )
 from factorloom.operators.vectors import Batches, ship_by_value
-from factorloom.sources.scratch import stored
+from factorloom.sources.scratch import measured, self_cleaning
 
 ship_by_value(__name__)
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 KIND_MASK = 3
 
-_WINDOWS = """id bigint, templated boolean, key bigint, position int, size int, n_tokens int,
+_READINGS = """item_id bigint, templated boolean, wording bigint, size int,
+    keys array<bigint>, originals array<bigint>"""
+_HITS = """doc_id bigint, key bigint, position int, occurrence int,
     start bigint, end bigint, slots array<bigint>"""
+_ITEMS_PER_TASK = 20_000
 _FILTER_SHIFTS = (16, 22, 28, 34)
 _FILTER_ADDRESS_BITS = (16, 23)  # From 512 KB up to 64 MB.
 
@@ -93,8 +99,8 @@ class Tokens:
     bounds: np.ndarray
 
 
-# Given a reading, a window size and all window hashes, the positions of the windows to emit.
-Chooser = Callable[[Tokens, int, np.ndarray], np.ndarray]
+# Given the keys of windows, the positions of those that the benchmark may have.
+Chooser = Callable[[np.ndarray], np.ndarray]
 
 
 def as_written(words: Words) -> Tokens:
@@ -147,17 +153,23 @@ class Overlap:
     """When a passage gives a benchmark item away.
 
     Shared windows of ``window`` tokens must cover ``min_tokens`` of the item or ``min_coverage`` of
-    it, and may shift against each other by ``max_drift`` inserted or deleted tokens at a time.
-    Items shorter than a window must appear whole; those under ``min_item_tokens`` identify nothing.
+    it, and may shift against each other by ``max_drift`` inserted or deleted tokens at a time. A
+    window that ``n`` differently worded items have counts for ``1 / n``, so an instruction that
+    opens them all is no leak of any. With other values, a passage needs ``min_literals`` words.
+
+    An item shorter than a window must appear whole. With fewer than ``min_quoted_tokens`` it would
+    turn up in running text by chance, so it must be the document's whole text.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_coverage: float = 0.8
-    min_item_tokens: int = 5
+    min_literals: int = 3
+    min_quoted_tokens: int = 5
     max_drift: int = 4
 
 
+@self_cleaning
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """One row for each passage of ``docs`` (doc_id, text) that repeats an item (item_id, text).
 
@@ -166,48 +178,51 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overl
     the same one throughout, and different names must stay different. So must a repeated number,
     with one exception allowed, since two quantities can be equal by chance.
 
-    Null and empty texts match nothing, and texts of any length are searched whole. Rows that share
-    an id, null included, are searched as one. Other columns are ignored.
+    Texts that are null or have no word match nothing, and texts of any length are searched whole.
+    Documents that share an id, null included, are searched as one, and repeated items count once.
+    Other columns are ignored. If either table is empty, so is the result.
     """
-    short_sizes = range(min(rule.min_item_tokens, rule.window), rule.window + 1)
-
-    def whole_or_full(tokens: Tokens, size: int, keys: np.ndarray) -> np.ndarray:
-        whole = tokens.bounds[:-1][np.diff(tokens.bounds) == size]
-        return np.arange(len(keys)) if size == rule.window else whole
-
-    windows = stored(_windows(benchmark, "item_id", short_sizes, whole_or_full))
-    steps = Steps.sized_for(windows)
-    items = steps.store(windows.distinct())
-    sizes = [row.size for row in items.select("size").distinct().collect()]
-    described = F.struct("id", "position", "n_tokens", "slots").alias("item")
-    matches = _windows(docs, "doc_id", sizes, _bloom_chooser(items)).join(
-        steps.lookup(items.select("templated", "key", described)), ["templated", "key"]
-    )
-
-    passages = _gather(matches, rule.max_drift)
-    coverage = F.col("covered") / F.col("n_tokens")
-    long_enough = (F.col("covered") >= rule.min_tokens) | (coverage >= rule.min_coverage)
+    readings, count, _ = measured(_item_readings(benchmark, rule.window).distinct())
+    steps = Steps.for_rows(docs.sparkSession, count, _ITEMS_PER_TASK)
+    windows = steps.lookup(_telling_windows(readings))
+    sizes = [row.size for row in windows.select("size").distinct().collect()]
+    matches = _hits(docs, sizes, rule, _bloom_chooser(windows)).join(windows, "key")
+    items = readings.drop("keys", "size").join(_extents(windows), "wording")
+    passages = _gather(matches, rule.max_drift).join(steps.lookup(items), "wording")
+
+    def bind(filled: Column) -> Column:
+        original = F.col("originals")[filled["token"]]
+        return F.struct(original.alias("original"), filled["found"].alias("found"))
+
+    enough = F.least(F.lit(rule.min_tokens), rule.min_coverage * F.col("full"))
+    bindings = F.array_distinct(F.transform("filled", bind))
+    bound = passages.where(F.col("strength") >= enough).withColumn("bindings", bindings)
+    literals = F.size(F.filter("tokens", lambda token: F.col("originals")[token] == 0))
     consistent = (
         (_surplus("original", NAME, UNIT) == 0)
         & (_surplus("found", NAME) == 0)
         & (_surplus("original", NUMBER) <= 1)
     )
-    changed = F.exists("bindings", lambda binding: binding.original != binding.found)
     # A template whose slots are all unchanged is already found as written.
-    return passages.where(long_enough & consistent & (changed | ~F.col("templated"))).select(
+    changed = F.exists("bindings", lambda binding: binding.original != binding.found)
+    reparameterized = changed & consistent & (literals >= rule.min_literals)
+    return bound.where(~F.col("templated") | reparameterized).select(
         "doc_id",
         "item_id",
         "start",
         "end",
-        coverage.alias("coverage"),
-        changed.alias("reparameterized"),
+        (F.size("tokens") / F.col("n_tokens")).alias("coverage"),
+        F.col("templated").alias("reparameterized"),
     )
 
 
 def flag_documents(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
-    """For every row: ``contaminated``, the number of items in it, and the best covered one."""
+    """For every row: whether it has ``leaked_passages``, of how many items, and the best covered.
+
+    Of equally covered items, one that is repeated as written comes first, and then the smallest id.
+    """
     best = F.min(F.struct(-F.col("coverage"), "reparameterized", "item_id", "coverage"))
-    passages = stored(leaked_passages(docs, benchmark, rule))
+    passages = leaked_passages(docs, benchmark, rule)
     leaks = Steps.sized_for(passages).lookup(
         passages.groupBy(F.col("doc_id").alias("leaked_id")).agg(
             F.size(F.collect_set(F.struct("item_id"))).cast("bigint").alias("n_items"),
@@ -225,46 +240,108 @@ def flag_documents(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overla
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose id has no leaked passage."""
-    passages = stored(leaked_passages(docs, benchmark, rule).select("doc_id"))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns unchanged, whose id has no leaked passage."""
+    passages = leaked_passages(docs, benchmark, rule).select("doc_id")
     leaked = Steps.sized_for(passages).lookup(passages.distinct())
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 
-def _windows(df: DataFrame, id_column: str, sizes: Iterable[int], choose: Chooser) -> DataFrame:
+def _readings(words: Words) -> list[tuple[bool, Tokens]]:
+    return [(False, as_written(words)), (True, as_template(words))]
+
+
+def _keys(hashes: np.ndarray, size: int, templated: bool) -> np.ndarray:
+    """The key of every window. The two readings never share one."""
+    return window_hashes(hashes, size) + templated
+
+
+def _item_readings(benchmark: DataFrame, window: int) -> DataFrame:
+    """Both readings of each item: its windows, its slots, and a hash of its ``wording``."""
+
+    def read(batches: Batches) -> Iterator[Columns]:
+        for batch in small_batches(batches):
+            for templated, tokens in _readings(Words(strings(batch["text"]))):
+                rows = np.flatnonzero(np.diff(tokens.bounds))
+                starts, ends = tokens.bounds[rows], tokens.bounds[rows + 1]
+                parts, sizes = list(map(slice, starts, ends)), np.minimum(ends - starts, window)
+                keys = (_keys(tokens.hashes[part], n, templated) for part, n in zip(parts, sizes))
+                yield {
+                    "item_id": batch["item_id"].take(rows),
+                    "templated": np.full(len(rows), templated),
+                    "wording": (run_hashes(tokens.hashes, starts, ends) + templated).view(np.int64),
+                    "size": sizes,
+                    "keys": [own.view(np.int64) for own in keys],
+                    "originals": [tokens.slots[part].view(np.int64) for part in parts],
+                }
+
+    return map_batches(benchmark.select("item_id", "text"), read, _READINGS)
+
+
+def _telling_windows(readings: DataFrame) -> DataFrame:
+    """Each wording's distinct windows, with their ``positions`` in it and their ``weight``.
+
+    Its most widely shared windows are no part of an item while together they weigh less than one
+    window of its own, and less than a tenth of all of them.
+    """
+    windows = (
+        readings.dropDuplicates(["wording"])
+        .select("wording", "size", F.posexplode("keys").alias("position", "key"))
+        .groupBy("wording", "size", "key")
+        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    )
+    weights = windows.groupBy("key").agg((1 / F.count("*")).alias("weight"))
+    total, own = F.sum(F.col("weight") * F.size("positions")), Window.partitionBy("wording")
+    telling = total.over(own.orderBy("weight")) >= F.least(F.lit(1), total.over(own) / 10)
+    weighed = windows.join(weights, "key").withColumn("telling", telling)
+    return weighed.where("telling").drop("telling")
+
+
+def _covered(position: Column) -> Column:
+    return F.sequence(position, position + F.col("size") - 1)
+
+
+def _united(values: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(values)))
+
+
+def _extents(windows: DataFrame) -> DataFrame:
+    """The tokens that a complete copy of each wording covers, and the ``full`` strength it has."""
+    every = windows.withColumn("position", F.explode("positions")).groupBy("wording")
+    n_tokens = F.size(_united(_covered(F.col("position"))))
+    return every.agg(n_tokens.alias("n_tokens"), (n_tokens * F.avg("weight")).alias("full"))
+
+
+def _hits(docs: DataFrame, sizes: Iterable[int], rule: Overlap, choose: Chooser) -> DataFrame:
+    """The windows of the documents that the benchmark may have, and how often each came before."""
+
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in small_batches(batches):
             words = Words(strings(batch["text"]))
-            for templated, tokens in (False, as_written(words)), (True, as_template(words)):
-                for size in sizes:
-                    keys = window_hashes(tokens.hashes, size)
-                    rows, columns = _describe(words, tokens, size, keys, choose(tokens, size, keys))
-                    flags = np.full(len(rows), templated)
-                    yield {"id": batch["id"].take(rows), "templated": flags, **columns}
-
-    return map_batches(df.select(F.col(id_column).alias("id"), "text"), cut, _WINDOWS)
-
-
-def _describe(
-    words: Words, tokens: Tokens, size: int, keys: np.ndarray, chosen: np.ndarray
-) -> tuple[np.ndarray, Columns]:
-    """The chosen windows that lie within one text and are at least half literal words."""
-    rows = tokens.bounds.searchsorted(chosen, "right") - 1
-    slots = tokens.slots[chosen[:, None] + np.arange(size)].view(np.int64)
-    counts = np.count_nonzero(slots, axis=1)
-    telling = (chosen + size <= tokens.bounds[rows + 1]) & (2 * counts <= size)
-    chosen, rows, slots, counts = chosen[telling], rows[telling], slots[telling], counts[telling]
-    layout = words.layout
-    return rows, {
-        "key": keys[chosen].view(np.int64),
-        "position": chosen - tokens.bounds[rows],
-        "size": np.full(len(rows), size),
-        "n_tokens": np.diff(tokens.bounds)[rows],
-        "start": layout.starts[tokens.first_words[chosen]] - layout.origins[rows],
-        "end": layout.ends[tokens.first_words[chosen + size] - 1] - layout.origins[rows],
-        "slots": pa.ListArray.from_arrays(bounds_of(counts), slots[slots != 0]),
-    }
+            layout = words.layout
+            for (templated, tokens), size in product(_readings(words), sizes):
+                keys = _keys(tokens.hashes, size, templated)
+                chosen = choose(keys)
+                rows = tokens.bounds.searchsorted(chosen, "right") - 1
+                fits = chosen + size <= tokens.bounds[rows + 1]
+                if size < min(rule.min_quoted_tokens, rule.window):
+                    fits &= np.diff(tokens.bounds)[rows] == size
+                chosen, rows = chosen[fits], rows[fits]
+                slots = tokens.slots[chosen[:, None] + np.arange(size)].view(np.int64).ravel()
+                first, last = tokens.first_words[chosen], tokens.first_words[chosen + size] - 1
+                yield {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "key": keys[chosen].view(np.int64),
+                    "position": chosen - tokens.bounds[rows],
+                    "occurrence": earlier_occurrences(keys[chosen] + mix(rows.astype(np.uint64))),
+                    "start": layout.starts[first] - layout.origins[rows],
+                    "end": layout.ends[last] - layout.origins[rows],
+                    "slots": pa.ListArray.from_arrays(range(0, slots.size + 1, size), slots),
+                }
+
+    return map_batches(docs.select("doc_id", "text"), cut, _HITS)
 
 
 def _bloom_chooser(items: DataFrame) -> Chooser:
@@ -282,7 +359,7 @@ def _bloom_chooser(items: DataFrame) -> Chooser:
     table[filled["address"].to_numpy()] = filled["marks"].to_numpy().view(np.uint64)
     shared = per_worker(items.sparkSession, lambda: table)
 
-    def choose(tokens: Tokens, size: int, keys: np.ndarray) -> np.ndarray:
+    def choose(keys: np.ndarray) -> np.ndarray:
         cells = shared()[(keys >> shift).view(np.int64)]
         chosen = np.flatnonzero(cells != 0)
         for by in _FILTER_SHIFTS:
@@ -293,35 +370,34 @@ def _bloom_chooser(items: DataFrame) -> Chooser:
 
 
 def _gather(matches: DataFrame, max_drift: int) -> DataFrame:
-    """Merge the matches of a document and an item that lie on neighbouring diagonals."""
-    pair = ["doc_id", "item_id", "n_tokens", "templated"]
+    """Merge the matches of a document and a wording that lie on neighbouring diagonals.
+
+    If both repeat a window, its occurrences are paired off in turn, not each with each.
+    """
+    pair = ["doc_id", "wording"]
+    place = F.col("positions")[F.col("occurrence") % F.size("positions")]
+    slots = F.arrays_zip(_covered(place).alias("token"), F.col("slots").alias("found"))
     placed = matches.select(
-        F.col("id").alias("doc_id"),
-        F.col("item.id").alias("item_id"),
-        "item.n_tokens",
-        "templated",
+        *pair,
         "start",
         "end",
-        (F.col("position") - F.col("item.position")).alias("diagonal"),
-        F.sequence("item.position", F.col("item.position") + F.col("size") - 1).alias("tokens"),
-        F.zip_with(
-            "item.slots", "slots", lambda a, b: F.struct(a.alias("original"), b.alias("found"))
-        ).alias("bindings"),
+        "weight",
+        (F.col("position") - place).alias("diagonal"),
+        _covered(place).alias("tokens"),
+        F.filter(slots, lambda slot: slot["found"] != 0).alias("filled"),
     )
     along = Window.partitionBy(*pair).orderBy("diagonal")
     jump = F.col("diagonal") - F.lag("diagonal").over(along) > max_drift
-
-    def united(name: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(name)))
-
+    tokens = _united(F.col("tokens"))
     return (
         placed.withColumn("passage", F.count_if(jump).over(along))
         .groupBy(*pair, "passage")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.size(united("tokens")).alias("covered"),
-            united("bindings").alias("bindings"),
+            tokens.alias("tokens"),
+            (F.size(tokens) * F.avg("weight")).alias("strength"),
+            _united(F.col("filled")).alias("filled"),
         )
     )
 

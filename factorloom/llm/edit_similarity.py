@@ -3,8 +3,8 @@
 The similarity of two sequences is one minus their edit distance over the longer one's length. Two
 exact bounds spare nearly all alignments that would fail:
 
-* An edit spoils at most ``q`` runs of ``q`` words (Ukkonen, 1992). A text with too many runs that no
-  other class has is similar to none of them.
+* An edit spoils at most ``q`` runs of ``q`` words (Ukkonen, 1992). A text with too many runs that
+  no other class has is similar to none of them.
 * Similar texts share most of their words, and so one of the rarest few of each (Xiao, Wang, Lin and
   Yu, 2008). Only texts that do are looked at together.
 """
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from factorloom.llm.tasks import bounds_of, ranges, run_starts
-from factorloom.llm.words import mix, window_hashes
+from factorloom.llm.words import earlier_occurrences, mix, window_hashes
 from factorloom.operators.vectors import ship_by_value
 
 ship_by_value(__name__)
@@ -29,7 +29,9 @@ _STRIP_WORDS = 256
 _STRIP_CELLS = 1 << 22
 
 
-def labelled_runs(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def labelled_runs(
+    words: np.ndarray, bounds: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Every run of ``size`` words, labelled by its occurrence, and how many each text has."""
     counts = np.maximum(np.diff(bounds) - size + 1, 0)
     runs = window_hashes(mix(words.astype(np.uint64) + size), size)[ranges(bounds[:-1], counts)]
@@ -39,14 +41,7 @@ def labelled_runs(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.
 
 def with_occurrences(shingles: np.ndarray, owners: np.ndarray | None = None) -> np.ndarray:
     """Hash each shingle together with the number of its earlier occurrences in the same text."""
-    tagged = shingles if owners is None else shingles + owners
-    order = np.argsort(tagged)
-    repeats = np.flatnonzero(np.diff(tagged[order]) == 0)
-    repeated = np.union1d(order[repeats], order[repeats + 1])
-    repeated = repeated[np.argsort(tagged[repeated], kind="stable")]
-    occurrences = np.zeros(len(shingles), np.uint64)
-    occurrences[repeated] = ranges(0, np.unique(tagged[repeated], return_counts=True)[1])
-    return mix(shingles + occurrences)
+    return mix(shingles + earlier_occurrences(shingles if owners is None else shingles + owners))
 
 
 def banded_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int | None:
@@ -104,7 +99,8 @@ def similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
         return False
     mine, theirs = np.sort(a), np.sort(b)
     repeat = np.arange(len(mine)) - mine.searchsorted(mine)
-    shared = np.count_nonzero(theirs.searchsorted(mine) + repeat < theirs.searchsorted(mine, "right"))
+    available = theirs.searchsorted(mine, "right") - theirs.searchsorted(mine)
+    shared = np.count_nonzero(repeat < available)
     return longer - shared <= limit and banded_distance(a, b, limit) is not None
 
 

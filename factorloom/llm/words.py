@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 
-from factorloom.llm.tasks import bounds_of, runs
+from factorloom.llm.tasks import bounds_of, ranges, run_starts, runs
 from factorloom.operators.vectors import ship_by_value
 
 ship_by_value(__name__)
@@ -84,6 +84,19 @@ def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+def earlier_occurrences(values: np.ndarray) -> np.ndarray:
+    """How often each value has occurred before. Only the repeated ones need a stable sort."""
+    order = np.argsort(values)
+    repeats = np.flatnonzero(np.diff(values[order]) == 0)
+    is_repeated = np.zeros(len(values), bool)
+    is_repeated[order[repeats]] = is_repeated[order[repeats + 1]] = True
+    repeated = np.flatnonzero(is_repeated)
+    repeated = repeated[np.argsort(values[repeated], kind="stable")]
+    occurrences = np.zeros(len(values), np.uint64)
+    occurrences[repeated] = ranges(0, np.diff(run_starts(values[repeated]), append=len(repeated)))
+    return occurrences
+
+
 def classes_of(points: np.ndarray) -> np.ndarray:
     """Whether each code point is a ``LETTER``, a ``DIGIT``, a ``SIGN`` or something ``OTHER``."""
     stretches = np.split(points, range(_STRETCH, len(points), _STRETCH))

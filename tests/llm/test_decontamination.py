@@ -1,7 +1,11 @@
 """Benchmark items are caught as written and with other values. The questions are made up."""
 
+import random
+import re
+
 import pytest
 
+from factorloom.llm import decontamination
 from factorloom.llm.decontamination import (
     contaminated_documents,
     drop_contaminated,
@@ -16,6 +20,10 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Tom", "Ann", "Tom", 3, 12, "miles")
 DENSE = "{0} gave {1} 4 red pens, and {2} gave back 2 of them to {3} on 1 rainy evening at home."
+RACE = (
+    "{0} ran {2} km in {3} hours, {1} ran {4} km in {5} hours, and {0} rested {6} minutes. "
+    "Who was faster?"
+)
 PASSAGE = prose(1, 40, "bb")
 ITEMS = [
     (1, ORIGINAL),
@@ -25,6 +33,9 @@ ITEMS = [
     (5, None),
     (6, DENSE.format("Tom", "Ann", "Ann", "Tom")),
     (2, PASSAGE),
+    (7, RACE.format("Tom", "Ann", 5, 2, 8, 3, 10)),
+    (8, "Who wrote Moby Dick?"),
+    (9, "Add 1; 2; 3; 4; 5; 6; 7; 8; 9; 10; 11; 12; 13; 14; 15"),
 ]
 # Each document with the item that it gives away, and whether with other values.
 CASES = {
@@ -36,6 +47,9 @@ CASES = {
     "at the end of a long text": (f"{prose(4, 200_000)} {PASSAGE}", 2, False),
     "short item": ("So, what gives saffron its colour?", 3, False),
     "consistent names": (DENSE.format("Eve", "Bob", "Bob", "Eve"), 6, True),
+    "mostly slots": (RACE.format("Eve", "Bob", 7, 4, 9, 6, 25), 7, True),
+    "a tiny item as the whole text": ("who wrote moby dick", 8, False),
+    "a mere row of numbers": ("; ".join(map(str, range(100, 130))), None, None),
     "one name becomes two": (DENSE.format("Eve", "Bob", "Max", "Eve"), None, None),
     "two names become one": (DENSE.format("Eve", "Eve", "Eve", "Eve"), None, None),
     "a few words only": (" ".join(PASSAGE.split()[:10]), None, None),
@@ -77,6 +91,82 @@ def test_dropping_keeps_clean_rows_as_they_are(spark):
     assert sorted(kept.collect()) == sorted(docs.where("doc_id > 1").collect())
 
 
+def test_equal_coverage_goes_to_the_item_as_written_and_then_to_the_smallest_id(spark):
+    other = QUESTION.format("Eve", "Bob", "Eve", 5, 9, "km")
+    items = benchmark(spark, [(1, other), (3, ORIGINAL), (2, ORIGINAL)])
+    row = flag_documents(documents(spark, [(1, ORIGINAL)]), items).first()
+    assert (row.n_items, row.item_id, row.coverage, row.reparameterized) == (3, 2, 1, False)
+
+
+@pytest.fixture
+def join_rows(monkeypatch):
+    counts, gather = [], decontamination._gather
+    monkeypatch.setattr(
+        decontamination,
+        "_gather",
+        lambda matches, drift: counts.append(matches.count()) or gather(matches, drift),
+    )
+    return counts
+
+
+@pytest.mark.parametrize("n_items", [3, 200])
+def test_an_instruction_that_all_items_share_is_no_leak(spark, join_rows, n_items):
+    prompt = prose(1, 16)
+    questions = [f"{prompt} {prose(100 + i, 4 + i % 20)}" for i in range(n_items)]
+    items = benchmark(spark, enumerate(questions))
+    texts = [f"{prompt} {prose(102, 6)}", *(f"{prompt} {prose(i, 30, 'cc')}" for i in range(300))]
+    found = leaked_passages(documents(spark, enumerate(texts)), items).collect()
+    assert [(row.doc_id, row.item_id, row.coverage) for row in found] == [(0, 2, 1)]
+    assert n_items < 200 or join_rows[0] < 50
+
+
+def test_repetitive_texts_cost_a_join_row_per_window(spark, join_rows):
+    items = benchmark(spark, [(1, "tick tock " * 50)])
+    row = flag_documents(documents(spark, [(1, "tick tock " * 10_000)]), items).first()
+    assert row.coverage == 1 and join_rows[0] <= 2 * 20_000
+
+
+def test_generated_variants_match_a_plain_template_matcher(spark):
+    generator = random.Random(0)
+    names, units = ["Eve", "Bob", "Li", "Omar", "Ines"], ["km", "hours", "cups", "euros"]
+    blanks = ["{a}", "{b}", "{c}", "{x} {u}", "{y} {v}"]
+    templates = [
+        " ".join(f"{word} {generator.choice(blanks)}" for word in prose(seed, 3 + seed % 2).split())
+        for seed in range(30)
+    ]
+
+    def fill(template, faithful):
+        values = dict(zip("abcuv", generator.sample(names, 3) + generator.sample(units, 2)))
+        numbers = iter(generator.sample(range(1000), 9))
+
+        def value(blank):
+            if blank[1] in "xy":
+                return str(next(numbers))
+            slip = generator.choice(names if blank[1] in "abc" else units)
+            return values[blank[1]] if faithful or generator.random() < 0.6 else slip
+
+        return re.sub(r"\{(.)\}", value, template)
+
+    def is_variant(item, text):
+        shapes = dict.fromkeys(names, "name") | dict.fromkeys(units, "unit")
+        ours, theirs = (
+            ["number" if word.isdigit() else shapes.get(word, word) for word in own.split()]
+            for own in (item, text)
+        )
+        for start in (i for i in range(len(theirs)) if theirs[i : i + len(ours)] == ours):
+            pairs = {pair for pair in zip(item.split(), text.split()[start:]) if pair[0] in shapes}
+            people = [found for original, found in pairs if original in names]
+            if len(dict(pairs)) == len(pairs) and len(set(people)) == len(people):
+                return True
+        return False
+
+    items = [fill(template, True) for template in templates]
+    texts = [f"{prose(i, 9, 'cc')} {fill(templates[i % 30], False)} fin" for i in range(300)]
+    expected = {(d, i) for d in range(300) for i in range(30) if is_variant(items[i], texts[d])}
+    found = leaked_passages(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert {row[:2] for row in found.collect()} == expected and 100 < len(expected) < 270
+
+
 def test_empty_tables(spark):
     assert flag_documents(documents(spark, []), benchmark(spark)).collect() == []
     assert drop_contaminated(documents(spark, [(1, PASSAGE)]), benchmark(spark, [])).count() == 1
