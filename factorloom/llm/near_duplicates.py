@@ -9,20 +9,23 @@ shortest text form a *circle*. Every pair within a circle is decided, but pairs
 texts travel in tiles of bounded size, and a tile returns only which of its classes merge.
 
 1. Each text visits one of its circles. That settles the groups of near copies, however large.
-2. Each circle that still has several classes meets in full, in blocks if it is too large for a tile.
-3. What is left are large crowds, mostly of texts that share boilerplate. Counting runs of words over
-   the whole crowd shows most of them to be alone. The others visit the blocks that they have missed.
+2. Each circle that still has several classes meets in full, in blocks if one tile cannot hold it.
+3. What is left are large crowds, mostly of texts that share boilerplate. Counting runs of words
+   over a crowd shows most of them to be alone, and the others split up by their rarest words.
+4. Whatever still fills several blocks visits the blocks that it has missed.
+
+Steps 2 to 4 are exact, so the size of a crowd changes the work and never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.llm.edit_similarity import ROUNDING, RUN_LENGTHS, labelled_runs, merge_classes
@@ -144,7 +147,8 @@ def _classify(docs: DataFrame, method: OrderMinHash, block_words: int) -> DataFr
     classes.merge_within_blocks(first_seats)
     crowds = classes.merge_within_blocks(classes.undecided(seats, first_seats))
     if not crowds.isEmpty():
-        classes.merge_across_blocks(classes.without_loners(classes.undecided(crowds, first_seats)))
+        suspects = classes.without_loners(classes.undecided(crowds, first_seats))
+        classes.merge_across_blocks(classes.split_by_rare_words(suspects))
     return classes.with_roots(ids).select(
         "doc_id",
         F.col("root").alias("class_id"),
@@ -242,10 +246,10 @@ class _Classes:
         circles = self.with_roots(seats).groupBy("circle").agg(mixed).where(F.col("mixed"))
         leaders = first_seats.select(_own_circle().alias("circle"), F.col("circle").alias("wider"))
         widened = seats.join(self._steps.lookup(circles.join(leaders, "circle")), "circle")
-        return self._steps.store(widened.withColumn("circle", F.col("wider")).select(*_SEAT).distinct())
+        return self._steps.store(widened.select("wider", "node", "n_words").toDF(*_SEAT).distinct())
 
     def merge_within_blocks(self, seats: DataFrame) -> DataFrame:
-        """Deal each circle into blocks, all with its leader. Returns the circles that needed more."""
+        """Deal each circle into blocks, all with its leader. Returns those that needed several."""
         sizes = seats.groupBy("circle").agg(self._blocks_for(F.sum("n_words")).alias("blocks"))
         dealt, blocks = seats.join(self._steps.lookup(sizes), "circle"), F.col("blocks")
         leads = F.col("circle") == _own_circle()
@@ -255,8 +259,8 @@ class _Classes:
 
     def without_loners(self, seats: DataFrame) -> DataFrame:
         """Leave out the texts with more runs that no other class has than edits can explain."""
-        texts = self._words.join(self._steps.lookup(self.with_roots(seats)), "node")
-        holders = _runs(texts).groupBy("circle", "size", "run").agg(
+        runs = self._runs(seats, RUN_LENGTHS)
+        holders = runs.groupBy("circle", "size", "run").agg(
             (F.min("root") == F.max("root")).alias("private"),
             F.array_distinct(F.array(F.min("node"), F.max("node"))).alias("nodes"),
         )
@@ -273,21 +277,66 @@ class _Classes:
         judged = seats.join(self._steps.lookup(private), ["circle", "node"], "left")
         return self._steps.store(judged.where(F.isnull("edits") | ~alone).select(*_SEAT))
 
+    def split_by_rare_words(self, seats: DataFrame) -> DataFrame:
+        """Replace a circle by one for each of its texts' rarest words, where that moves less.
+
+        Similar texts share most of their words, so the rarest that they share is followed by at
+        least that many more. Each text can therefore pass over all but a few of its words.
+        """
+        layouts = self._steps.store(self._layouts(seats))
+        n_rare = (1 - self._threshold) * F.col("mean_words")
+        costly = layouts.where(F.col("stray_blocks") > n_rare).select("circle", "traffic")
+        if costly.isEmpty():
+            return seats
+        words = self._runs(seats.join(self._steps.lookup(costly), "circle", "left_semi"), [1])
+        holders = words.groupBy("circle", "run").agg(
+            F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("contested")
+        )
+        commonest_first = Window.partitionBy("circle", "node").orderBy(F.desc("n"), "run")
+        place = F.row_number().over(commonest_first)
+        parts = self._steps.store(
+            words.join(self._steps.lookup(holders.where("contested")), ["circle", "run"])
+            .withColumn("rare", place >= self._threshold * F.col("n_words") - ROUNDING)
+            .where("rare")
+            .select(F.xxhash64("circle", "run"), "node", "n_words", "circle")
+            .toDF(*_SEAT, "whole")
+        )
+        moved = self._layouts(parts, "whole").groupBy("whole").agg(F.sum("traffic").alias("split"))
+        both = moved.join(costly.toDF("whole", "traffic"), "whole", "right").fillna(0)
+        chosen = self._steps.lookup(both.where(F.col("split") < F.col("traffic")).select("whole"))
+        unsplit = seats.join(chosen.toDF("circle"), "circle", "left_anti")
+        return unsplit.unionByName(parts.join(chosen, "whole", "left_semi").drop("whole"))
+
     def merge_across_blocks(self, seats: DataFrame) -> None:
         """Let each block of strays, the texts outside a circle's main class, meet every block."""
-        classed = self.with_roots(seats)
-        sizes = classed.groupBy("circle", "root").agg(F.sum("n_words").alias("n"))
-        layouts = sizes.groupBy("circle").agg(
-            F.max_by("root", "n").alias("main"),
-            self._blocks_for(F.max("n")).alias("main_blocks"),
-            self._blocks_for(F.sum("n") - F.max("n")).alias("stray_blocks"),
-        )
         strays, mains = F.col("stray_blocks"), F.col("main_blocks")
         in_main = F.col("root") == F.col("main")
         own = F.when(in_main, strays + _one_below(mains)).otherwise(_one_below(strays))
         met = F.array_remove(_all_below(F.when(in_main, strays).otherwise(strays + mains)), own)
-        tiles = F.transform(met, lambda b: F.xxhash64("circle", F.least(own, b), F.greatest(own, b)))
-        self._merge(classed.join(self._steps.lookup(layouts.where(strays > 0)), "circle"), tiles)
+
+        def tile(block: Column) -> Column:
+            return F.xxhash64("circle", F.least(own, block), F.greatest(own, block))
+
+        placed = self.with_roots(seats).join(self._steps.lookup(self._layouts(seats)), "circle")
+        self._merge(placed, F.transform(met, tile))
+
+    def _layouts(self, seats: DataFrame, *kept: str) -> DataFrame:
+        """The blocks of each circle with several classes, and the words that they move."""
+        sizes = self.with_roots(seats).groupBy(*kept, "circle", "root").agg(
+            F.sum("n_words").alias("n"), F.count("*").alias("texts")
+        )
+        stray_blocks = self._blocks_for(F.sum("n") - F.max("n"))
+        layouts = sizes.groupBy(*kept, "circle").agg(
+            F.max_by("root", "n").alias("main"),
+            self._blocks_for(F.max("n")).alias("main_blocks"),
+            stray_blocks.alias("stray_blocks"),
+            (F.sum("n") / F.sum("texts")).alias("mean_words"),
+            (F.sum("n").cast("double") * stray_blocks).alias("traffic"),
+        )
+        return layouts.where(F.col("stray_blocks") > 0)
+
+    def _runs(self, seats: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        return _runs(self._words.join(self._steps.lookup(self.with_roots(seats)), "node"), sizes)
 
     def _blocks_for(self, words: Column) -> Column:
         return F.ceil(words / self._block_words)
@@ -321,18 +370,18 @@ def _arrays(words: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(packed, WORD_TYPE) for packed in words.to_pylist()]
 
 
-def _runs(texts: DataFrame) -> DataFrame:
-    """One row per seat and labelled run of words, for each of the short lengths."""
+def _runs(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """One row per seat and labelled run of words, for each of the given sizes."""
 
     def label(batches: Batches) -> Iterator[Columns]:
         for batch in small_batches(batches):
             words = np.concatenate(_arrays(batch["text"]))
-            for size in RUN_LENGTHS:
+            for size in sizes:
                 runs, counts = labelled_runs(words, bounds_of(batch["n_words"].to_numpy()), size)
-                seats = {name: np.repeat(batch[name], counts) for name in ("circle", "node", "root")}
+                seats = {name: np.repeat(batch[name], counts) for name in (*_SEAT, "root")}
                 yield {**seats, "size": np.full(len(runs), size), "run": runs.view(np.int64)}
 
-    schema = "circle bigint, node bigint, root bigint, size int, run bigint"
+    schema = "circle bigint, node bigint, n_words bigint, root bigint, size int, run bigint"
     return map_batches(texts.withColumnRenamed("words", "text"), label, schema)
 
 

@@ -34,7 +34,8 @@ def test_components_of_a_shuffled_path_a_hub_and_repeated_links(spark):
 
 def test_sample_documents_match_brute_force(spark):
     folder = sample_folder("sf0.001")
-    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    texts = dict(docs.select("doc_id", "text").collect())
     found = classes_of(near_duplicate_classes(spark, folder))
     assert found == brute_force.duplicate_classes(texts)
 
@@ -75,22 +76,38 @@ def test_dropping_leaves_one_row_per_class(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 3, 4]
 
 
-def test_large_groups_and_boilerplate_cost_few_visits(spark, monkeypatch):
-    generator, base, passage = random.Random(0), prose(1, 80), prose(2, 60)
-    variants = [edited(base, *generator.sample(range(80), 1 + i % 3)) for i in range(150)]
-    texts = dict(enumerate([*variants, base, *(f"{passage} {prose(i, 60)}" for i in range(9, 600))]))
-    visits, tile_links = [], near_duplicates._tile_links
+@pytest.fixture
+def visits(monkeypatch):
+    """How many texts each step sends to tiles."""
+    counts, tile_links = [], near_duplicates._tile_links
     monkeypatch.setattr(
         near_duplicates,
         "_tile_links",
-        lambda tiled, *rest: visits.append(tiled.count()) or tile_links(tiled, *rest),
+        lambda tiled, *rest: counts.append(tiled.count()) or tile_links(tiled, *rest),
     )
+    return counts
+
+
+def test_large_groups_and_boilerplate_cost_few_visits(spark, visits):
+    generator, base, passage = random.Random(0), prose(1, 80), prose(2, 60)
+    variants = [edited(base, *generator.sample(range(80), 1 + i % 3)) for i in range(150)]
+    crowd = [f"{passage} {prose(i, 60)}" for i in range(9, 600)]
+    texts = dict(enumerate([*variants, base, *crowd]))
     found = classes_of(duplicate_classes(documents(spark, texts.items()), block_words=2_000))
     assert found == {i: 0 if i <= len(variants) else i for i in texts}
     assert visits[0] < 1.2 * len(texts) and visits[2] < len(texts)
 
 
-@pytest.mark.parametrize("block_words", [700, 1_000_000])
+def test_a_crowd_of_hundreds_of_blocks_is_split_instead_of_paired(spark, visits):
+    """With so much boilerplate, no text looks alone. Unsplit, each would visit 286 tiles."""
+    texts = {i: f"{prose(0, 60)} {prose(i, 25)}" for i in range(1, 2_001)}
+    texts |= {-i: edited(texts[i], *range(61, 85, 2)) for i in range(1, 21)}
+    found = classes_of(duplicate_classes(documents(spark, texts.items()), block_words=600))
+    assert found == {i: -abs(i) if abs(i) <= 20 else i for i in texts}
+    assert 0 < visits[2] < 50 * len(texts)
+
+
+@pytest.mark.parametrize("block_words", [100, 700, 1_000_000])
 def test_no_link_is_lost_in_a_group_without_a_centre(spark, block_words):
     generator, base = random.Random(1), prose(1, 64)
     texts = {i: edited(base, *generator.sample(range(40), 14)) for i in range(70)}
