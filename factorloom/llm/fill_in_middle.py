@@ -3,8 +3,8 @@
 Where a text's tokens begin grows almost linearly with their rank. Its *boundary index* holds a few
 straight segments that are never off by more than a set error (Ferragina and Vinciguerra, 2020), and
 one byte per boundary that says by how much. A cut is predicted from its segment and corrected with
-that byte. Only the fit needs Python; a stored index serves any number of epochs, each with a seed of
-its own, by column expressions alone.
+that byte. Only the fit needs Python; a stored index serves any number of epochs, each with a seed
+of its own, by column expressions alone.
 """
 
 from __future__ import annotations
@@ -144,14 +144,14 @@ class FillInMiddle:
         plain = (n == 0) | (chance % 100 >= self.percent)
         for mark in self._marks:
             plain |= text.contains(mark)
-        form = F.when(plain, PLAIN).when(order % 100 < self.suffix_first_percent, SPM).otherwise(PSM)
+        suffix_first = order % 100 < self.suffix_first_percent
+        form = F.when(plain, PLAIN).when(suffix_first, SPM).otherwise(PSM)
         cuts = one % (n + 1), other % (n + 1)
         drawn = rows.withColumns({"form": form, "low": F.least(*cuts), "high": F.greatest(*cuts)})
 
         is_cut, low, high = F.col("form") != PLAIN, F.col("low"), F.col("high")
-        located = drawn.withColumns(
-            {end: F.when(is_cut, offset_after(F.col("index"), F.col(end))) for end in ("low", "high")}
-        )
+        offsets = {end: offset_after(F.col("index"), F.col(end)) for end in ("low", "high")}
+        located = drawn.withColumns({end: F.when(is_cut, at) for end, at in offsets.items()})
         prefix = F.concat(F.lit(self.prefix_mark), F.substr(text, F.lit(1), low))
         middle = F.concat(F.lit(self.middle_mark), F.substr(text, low + 1, high - low))
         suffix = F.concat(F.lit(self.suffix_mark), F.substr(text, high + 1))

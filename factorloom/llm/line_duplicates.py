@@ -89,7 +89,7 @@ class LineIndex:
     ) -> LineIndex:
         """Count the lines of every row's ``text`` into a new shared folder.
 
-        Each row is a document, repeated ones too, and counts once for a line however often it has it.
+        Each row is a document, repeated ones too, and counts once for each of its distinct lines.
         """
 
         def count(batches: Batches) -> Iterator[Columns]:
@@ -104,7 +104,8 @@ class LineIndex:
             return pa.table({"shard": rows["shard"][:1], "arrays": [table.to_bytes()]})
 
         spark = docs.sparkSession
-        partial = map_batches(docs.select("text"), count, "high bigint, low bigint, documents bigint")
+        schema = "high bigint, low bigint, documents bigint"
+        partial = map_batches(docs.select("text"), count, schema)
         totals = partial.groupBy(*KEY.names).agg(F.sum("documents").alias("documents"))
         with own_tables_released(spark):
             lines, n_lines, _ = measured(totals)
@@ -138,10 +139,11 @@ class LineIndex:
         """
         if min_documents < 1:
             raise ValueError("min_documents must be at least 1")
-        text = F.coalesce("text", F.lit("")).alias("text")
-        rows = docs.drop(*_ADDED).select(F.struct("*").withField("text", F.lit("")).alias("row"), text)
+        others = F.struct("*").withField("text", F.lit("")).alias("row")
+        rows = docs.drop(*_ADDED).select(others, F.coalesce("text", F.lit("")).alias("text"))
         if self.n_bytes <= worker_bytes and arrow_can_open(self.folder):
-            marked = rows.withColumn("dropped", self._probe_in_place(docs.sparkSession, min_documents))
+            dropped = self._probe_in_place(docs.sparkSession, min_documents)
+            marked = rows.withColumn("dropped", dropped)
         else:
             dropped = self._probe_at_shards(rows, min_documents)
             marked = rows.withColumn("content", _content()).join(dropped, "content", "left")
@@ -169,7 +171,7 @@ class LineIndex:
 
         def probe(texts: pa.Array) -> pa.Array:
             owners, numbers, keys = _lines(texts, self.min_chars)
-            shards, common = keys["high"].astype(np.int64) % self.n_shards, np.zeros(len(keys), bool)
+            shards, common = _halves(keys)["high"] % self.n_shards, np.zeros(len(keys), bool)
             for shard in tables().keys() & shards.tolist():
                 own = shards == shard
                 common[own] = tables()[shard].lookup(keys[own]) >= min_documents

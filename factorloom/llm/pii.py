@@ -228,7 +228,11 @@ class Scanner:
 
 
 def find_spans(text: str | Column) -> Column:
-    """An array of ``(kind, start, end)`` for a whole text of any length; empty for null."""
+    """An array of ``(kind, start, end)`` for a whole text of any length; empty for null.
+
+    Each row is scanned on its own, so repeated rows get the same spans, other columns play no part,
+    and an empty table gives no rows.
+    """
 
     def scan(texts: pa.Array) -> list[list[Span]]:
         return list(map(Scanner().spans, strings(texts)))

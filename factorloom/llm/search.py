@@ -1,12 +1,12 @@
 """Ranked lexical search: the exact best documents by BM25, from sequential reads alone.
 
 The corpus is indexed in *segments* of bounded size, so that no term's list is ever long. A list
-names the segment's documents that hold a term, in falling order of the term's impact on their score.
+names the segment's documents that hold a term, in falling order of its impact on their score.
 Spark joins the lists with the queries' terms, and each segment answers a block of queries by the
 no-random-access algorithm (Fagin, Lotem and Naor, 2003).
 
 That happens twice. The heads of the lists first give each query a *floor*, a score that enough
-documents are certain to reach. With it, most segments then see early that they have nothing to offer.
+documents are certain to reach. With it, most segments see early that they have nothing to offer.
 """
 
 from __future__ import annotations
@@ -46,6 +46,7 @@ SEGMENT_BYTES = 1 << 24
 DIRECTORY = ""
 
 _INDEX = "segment bigint, term string, df int, places binary, impacts binary, doc_ids array<bigint>"
+_HITS = "query bigint, doc_id bigint, score bigint"
 _PLACE_TYPE, _IMPACT_TYPE = np.dtype("<u2"), np.dtype("<u4")
 _PLACE_BITS, _IMPACT_BITS = 16, 20
 _FIRST_READ = 64
@@ -127,8 +128,8 @@ def no_random_access(lists: Lists, n_places: int, k: int, floor: int = 1) -> Ans
 
 def terms_of(text: str | Column) -> Column:
     """A text's distinct terms: runs without ASCII punctuation or spaces, with A to Z lowered."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(TERM), 0))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_distinct(F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(TERM), 0))
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -151,7 +152,8 @@ def build_index(
     whole. One that is null or has no term counts in no statistic and is never found. Other columns
     are ignored, and an empty table gives an empty index. ``docs`` is read twice and not shuffled.
     """
-    lengths = docs.select(text_function(lambda texts: _split(texts)[1], "bigint")("text").alias("n"))
+    count_terms = text_function(lambda texts: _split(texts)[1], "bigint")
+    lengths = docs.select(count_terms("text").alias("n"))
     n_documents, n_terms = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
 
     def index(batches: Batches) -> Iterator[Columns]:
@@ -188,7 +190,8 @@ def _invert(
         return
     ids = pa.concat_arrays([batch["doc_id"] for batch in segment])
     by_id = pc.sort_indices(ids)
-    yield {"term": [DIRECTORY], "df": [np.count_nonzero(lengths)], "doc_ids": [ids.take(by_id).tolist()]}
+    directory = ids.take(by_id).tolist()
+    yield {"term": [DIRECTORY], "df": [np.count_nonzero(lengths)], "doc_ids": [directory]}
 
     terms = pa.concat_arrays(parts).dictionary_encode()
     pairs = terms.indices.to_numpy().astype(np.int64) << _PLACE_BITS
@@ -250,7 +253,7 @@ def top_documents(
         hits = (
             lists.join(steps.lookup(requests), "term")
             .groupBy("segment", "block")
-            .applyInArrow(lambda rows: _answer(rows, k), "query bigint, doc_id bigint, score bigint")
+            .applyInArrow(lambda rows: _answer(rows, k), _HITS)
         )
         order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
         return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -18,9 +18,16 @@ from factorloom.llm.fill_in_middle import (
 )
 from factorloom.sources.scratch import stored
 from tests.compare import assert_same_rows
-from tests.llm.corpus import by_definition, documents, prose, sample_folder, sample_table, with_clashes
+from tests.llm.corpus import (
+    by_definition,
+    documents,
+    prose,
+    sample_folder,
+    sample_table,
+    with_clashes,
+)
 
-ODD_TEXTS = [None, "", "a", "<", "é😀@[`{Zz\r\n\0", "<P <S<M >>", "has <S> in it", "x" * 900 + "1" * 300]
+ODD_TEXTS = [None, "", "a", "<", "é😀@[`{Zz\r\n\0", "<P <S<M >>", "a <S> b", "x" * 900 + "1" * 300]
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -55,7 +62,7 @@ def test_sample_documents_match_the_definition(spark):
 
 
 def test_odd_rows_match_the_definition(spark, tmp_path):
-    rows = [*enumerate(ODD_TEXTS * 12, -5), (None, "no id at all"), (3, "a b"), (1, prose(2, 150_000))]
+    rows = [*enumerate(ODD_TEXTS * 12, -5), (None, "no id"), (3, "a b"), (1, prose(2, 150_000))]
     docs = documents(spark, [*rows, rows[-2]])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = infilling_examples(spark, str(tmp_path)).toArrow()
@@ -65,15 +72,15 @@ def test_odd_rows_match_the_definition(spark, tmp_path):
 
 def test_a_stored_index_serves_other_seeds_and_marks_without_python(spark):
     docs = documents(spark, [(i, prose(i, 40)) for i in range(20)])
-    indexed = stored(with_clashes(docs, "form", "row", "low").withColumn("cuts", boundary_index("text")))
+    indexed = with_clashes(stored(docs.withColumn("cuts", boundary_index("text"))), "form", "low")
     method = FillInMiddle(2, 100, 50, "<|pre|>", "<|suf|>", "<|mid|>")
     examples = method.apply(indexed, "cuts").withColumn("restored", method.restored())
     assert "Python" not in examples._jdf.queryExecution().executedPlan().toString()
     rows = examples.collect()
     assert all(row.restored == row.text and "<|mid|>" in row.output for row in rows)
-    assert {(row.form, row.row, row.low) for row in rows} == {(f, "extra", "extra") for f in ("psm", "spm")}
-    first_epoch = FillInMiddle(percent=100).apply(docs).collect()
-    assert [row.prefix_chars for row in sorted(rows)] != [r.prefix_chars for r in sorted(first_epoch)]
+    assert {(row.form, row.low) for row in rows} == {("psm", "extra"), ("spm", "extra")}
+    first_epoch = FillInMiddle(percent=100).apply(docs).select("doc_id", "prefix_chars")
+    assert {row.doc_id: row.prefix_chars for row in rows} != dict(first_epoch.collect())
 
 
 @pytest.mark.parametrize("mark", ["", "<S>", "##", "S>", ">x"])

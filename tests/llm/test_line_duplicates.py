@@ -12,7 +12,14 @@ from factorloom.llm.line_duplicates import (
 )
 from factorloom.llm.perfect_hash import KEY, CountTable
 from tests.compare import assert_same_rows
-from tests.llm.corpus import by_definition, documents, prose, sample_folder, sample_table, with_clashes
+from tests.llm.corpus import (
+    by_definition,
+    documents,
+    prose,
+    sample_folder,
+    sample_table,
+    with_clashes,
+)
 
 both_ways = pytest.mark.parametrize("worker_bytes", [WORKER_BYTES, -1])
 
@@ -49,7 +56,7 @@ def test_sample_documents_match_the_definition_without_a_join(spark):
 def test_odd_rows(spark, tmp_path, worker_bytes):
     rows = [
         *((i, f"{prose(i, 4)}\n\n \tAccept COOKIES\r\n\x0b\nÉ{i % 2}\n") for i in range(10)),
-        *((20 + i, f"nine times\nnine times\naccept cookies\n\xa0accept cookies{i}") for i in range(9)),
+        *((20 + i, f"nine\nnine\naccept cookies\n\xa0accept cookies{i}") for i in range(9)),
         *[(40, "A repeated row\né")] * 10,
         (41, "É\n\xa0accept cookies\n\x1caccept cookies"),
         (42, None),
@@ -72,8 +79,8 @@ def test_an_index_cleans_other_documents_at_any_threshold(spark, tmp_path, worke
     LineIndex.build(corpus, str(tmp_path), min_chars=3)
     index = LineIndex.open(spark, str(tmp_path))
     fresh = documents(spark, [(1, "MENU\nnew\nok\nfooter 1\nown 1")])
-    assert index.drop_common_lines(fresh, 300, worker_bytes).first().text == "new\nok\nfooter 1\nown 1"
-    assert index.drop_common_lines(fresh, 1, worker_bytes).first().text == "new\nok"
+    for threshold, kept in [(300, "new\nok\nfooter 1\nown 1"), (1, "new\nok")]:
+        assert index.drop_common_lines(fresh, threshold, worker_bytes).first().text == kept
 
 
 def test_no_documents_and_no_lines(spark, tmp_path):

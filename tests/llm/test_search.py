@@ -30,7 +30,7 @@ ITEMS = "item_id bigint, text string"
 
 
 def lists_of(gains_by_place):
-    entries = [entry for own in gains_by_place for entry in sorted(own.items(), key=lambda e: -e[1])]
+    entries = sum((sorted(own.items(), key=lambda entry: -entry[1]) for own in gains_by_place), [])
     bounds = np.cumsum([0, *map(len, gains_by_place)])
     places, gains = np.array(entries, np.int64).reshape(-1, 2).T
     return Lists(bounds[:-1], bounds[1:], places, gains)
@@ -52,7 +52,7 @@ def test_sequential_reads_resolve_members_ties_and_scores(gains_by_place, k, flo
 
 
 def test_reading_stops_once_the_best_are_certain_or_nothing_can_reach_the_floor():
-    agreeing = lists_of([{place: 10**6 // (place + step) for place in range(9000)} for step in (1, 2)])
+    agreeing = lists_of([{i: 10**6 // (i + step) for i in range(9000)} for step in (1, 2)])
     answer = no_random_access(agreeing, 9000, 3)
     assert answer.places.tolist() == [0, 1, 2] and answer.reads < 200
 
