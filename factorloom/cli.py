@@ -211,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_prepare, buckets, in_place=True)
     compare = command(_reconcile)
     compare.add_argument("--new", required=True, help="the second stored panel")
-    compare.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="default all")
+    compare.add_argument("--years", nargs=2, type=int, metavar="YEAR", help="first and last")
     for name, default in vars(Tolerance()).items():
         compare.add_argument(f"--{name}", type=float, default=default, help="tolerance for doubles")
     query = command(_query, mode, sample)

@@ -36,7 +36,9 @@ class BlockMatrix:
         self._spark, self._folder = spark, folder
 
     @classmethod
-    def write(cls, days: DataFrame, value: Column, folder: str, width: int = BLOCK_WIDTH) -> BlockMatrix:
+    def write(
+        cls, days: DataFrame, value: Column, folder: str, width: int = BLOCK_WIDTH
+    ) -> BlockMatrix:
         """Store one ``value`` per stock-day of ``days``, in place of any earlier matrix.
 
         The matrix has every date and every stock with a non-null value. Stocks fill the blocks in
@@ -89,7 +91,8 @@ class BlockMatrix:
         Only the blocks that hold those stocks are opened.
         """
         codes = list(dict.fromkeys(stock_ids))
-        places = {row.stock_id: row for row in self.index.where(F.col("stock_id").isin(codes)).collect()}
+        listed = self.index.where(F.col("stock_id").isin(codes))
+        places = {row.stock_id: row for row in listed.collect()}
         numbers = sorted({place.column_no for place in places.values()})
         wanted = F.col("block_no").isin([place.block_no for place in places.values()] or [1])
 
@@ -104,8 +107,9 @@ class BlockMatrix:
         return matrix.drop("n")
 
     def _blocks(self, numbers: Iterable[int]) -> DataFrame:
-        fields = ["trade_date date", *(f"{name} double" for name in _names(numbers)), "block_no int"]
-        return self._spark.read.schema(", ".join(fields)).parquet(f"{self._folder}/blocks")
+        values = [f"{name} double" for name in _names(numbers)]
+        schema = ", ".join(["trade_date date", *values, "block_no int"])
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/blocks")
 
 
 def _names(numbers: Iterable[int]) -> list[str]:
@@ -124,12 +128,12 @@ def _places(cells: DataFrame, width: int) -> DataFrame:
 
 
 def _pivot(cells: DataFrame, places: DataFrame, width: int) -> DataFrame:
-    """The wide rows of the blocks in ``places``. One empty cell per block and date completes them."""
+    """The wide rows of the blocks in ``places``, with an empty cell to stand for each date."""
     dates = cells.select(F.collect_set("trade_date")).scalar()
     blocks = places.where(F.col("column_no") == 1).select("block_no", dates.alias("dates"))
     empty = blocks.select("block_no", F.explode("dates").alias("trade_date"), F.lit(0), F.lit(None))
     filled = cells.join(places, STOCK).select("block_no", "trade_date", "column_no", "value")
-    rows = filled.union(empty).repartition("block_no").groupBy("block_no", "trade_date")
-    numbers = list(range(1, width + 1))
+    row, numbers = ["block_no", "trade_date"], list(range(1, width + 1))
+    rows = filled.union(empty).repartition("block_no").groupBy(*row)
     wide = rows.pivot("column_no", numbers).max("value")
-    return wide.toDF("block_no", "trade_date", *_names(numbers)).sortWithinPartitions("block_no", "trade_date")
+    return wide.toDF(*row, *_names(numbers)).sortWithinPartitions(*row)

@@ -24,8 +24,8 @@ def prepare_tables(
     """Record the tables' sizes and store the trades by stock, then open the tables with both.
 
     Trades are stored as stock-days, in ``buckets`` sorted files (default: the shuffle partitions).
-    A stock then has one row a day at most, so a busy one cannot overfill its bucket. Nothing depends
-    on the mode or the sample. Tables that are absent or already prepared are skipped.
+    A stock then has one row a day at most, so a busy one cannot overfill its bucket. Nothing
+    depends on the mode or the sample. Tables that are absent or already prepared are skipped.
     """
     data, files = MarketData.from_tables(spark, folder, prepared), Folder(spark, folder)
 

@@ -27,38 +27,38 @@ NAMES = sorted(CHARACTERISTICS)
 def complete_scores(
     scores: DataFrame, hold_out_every: int | None = None, penalty: float = 1.0
 ) -> DataFrame:
-    """One row per stock-month and characteristic, with its ``role``, ``score`` and ``filled_score``.
+    """Per stock-month and characteristic, its ``role``, ``score`` and ``filled_score``.
 
     ``scores`` has a column from -0.5 to 0.5 per characteristic, null where it is ``missing``. With
     ``hold_out_every``, one in so many of the others is ``held_out``: it is estimated as if it were
     missing, which shows how good the estimates are. The rest are ``known`` and stay as they are.
     """
-    earlier = Window.partitionBy(*STOCK).orderBy("month_start").rowsBetween(Window.unboundedPreceding, -1)
-    roles = [_role(name, number, hold_out_every) for number, name in enumerate(NAMES, 1)]
-    known = [F.when(role == "known", F.col(name)) for name, role in zip(NAMES, roles)]
-    before = {
-        f"last_{name}": F.coalesce(F.last(value, ignorenulls=True).over(earlier), F.lit(0.0))
-        for name, value in zip(NAMES, known)
-    }
-    now = {f"known_{name}": value for name, value in zip(NAMES, known)}
-    entries = F.array(*(F.struct(role.alias("role"), F.col(name).alias("score")) for name, role in zip(NAMES, roles)))
-    rows = materialize(
-        scores.withColumns(now | before).select(*STOCK_MONTH, entries.alias("entries"), *now, *before)
-    )
-
-    vectors = rows.select("month_start", cells_of([*now, *before])).sortWithinPartitions("month_start")
+    along = Window.partitionBy(*STOCK).orderBy("month_start")
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+    entries, now, before = [], {}, {}
+    for number, name in enumerate(NAMES, 1):
+        role = _role(name, number, hold_out_every)
+        known = now[f"known_{name}"] = F.when(role == "known", F.col(name))
+        last = F.last(known, ignorenulls=True).over(earlier)
+        before[f"last_{name}"] = F.coalesce(last, F.lit(0.0))
+        entries.append(F.struct(role.alias("role"), F.col(name).alias("score")))
+    columns = {"entries": F.array(*entries), **now, **before}
+    rows = materialize(scores.withColumns(columns).select(*STOCK_MONTH, *columns))
+
+    vectors = rows.sortWithinPartitions("month_start").select("*", cells_of([*now, *before]))
     sums = sum_vectors(vectors, "month_start", 2 * len(NAMES), _products)
     models, so_far = [], 0.0
     for month in sorted(sums):
         so_far += sums[month]
         models.append((month, _slopes(so_far, penalty).tolist()))
     # One small matrix per month, whatever the number of stocks.
-    monthly = local_frame(scores.sparkSession, models, "month_start date, slopes array<array<double>>")
+    schema = "month_start date, slopes array<array<double>>"
+    monthly = local_frame(scores.sparkSession, models, schema)
 
     features = F.array(*map(F.coalesce, now, before), *before)
     estimates = F.transform("slopes", lambda slopes: dot(slopes, F.col("features")))
     estimated = rows.withColumn("features", features).join(F.broadcast(monthly), "month_start")
-    cells = estimated.select(*STOCK_MONTH, "entries", F.posexplode(estimates).alias("i", "estimate"))
+    cells = estimated.select("*", F.posexplode(estimates).alias("i", "estimate"))
     entry = F.col("entries")[F.col("i")]
     filled = F.when(entry["role"] == "known", entry["score"])
     return cells.select(

@@ -32,11 +32,13 @@ ship_by_value(__name__)
 FACTORS = ["constant", *CHARACTERISTICS]
 
 _NO_RISK = 1e-9
+_DATES = "trade_date date, slopes array<double>, first_month int, last_month int"
+_MATRICES = "month_start date, matrix array<array<double>>"
 
 
 @dataclass(frozen=True)
 class RiskSettings:
-    """The ``penalty`` on squared slopes, the ``window`` of fitted dates, and the days a risk needs."""
+    """The penalty on squared slopes, the window of fitted dates, and the days that a risk needs."""
 
     penalty: float = 0.01
     window: int = 250
@@ -44,7 +46,7 @@ class RiskSettings:
 
 
 class RiskModel(NamedTuple):
-    """A column of returns per factor, each month's covariances in long form, and the daily risks."""
+    """A column of returns per factor, the monthly covariances in long form, and the daily risks."""
 
     factor_returns: DataFrame
     covariances: DataFrame
@@ -66,29 +68,28 @@ def fit_risk_model(
     pairs = days.join(exposures, ["stock_id", "month"])
     fitted = _factor_returns(pairs, settings.penalty)
     months = sorted(row.month_start for row in scores.select("month_start").distinct().collect())
+    dates = local_frame(spark, _with_reach(fitted, months, settings), _DATES)
+    matrices = local_frame(spark, _covariances(fitted, months, settings), _MATRICES)
 
-    dates = local_frame(
-        spark,
-        [(day, slopes, *reach) for (day, slopes), reach in zip(fitted.items(), _reach(fitted, months, settings))],
-        "trade_date date, slopes array<double>, first_month int, last_month int",
-    )
-    matrices = local_frame(
-        spark, _covariances(fitted, months, settings), "month_start date, matrix array<array<double>>"
-    )
     x = F.array(*FACTORS)
     residual = F.col("ret") - dot(x, F.col("slopes"))
     own = _specific_variances(pairs.join(F.broadcast(dates), "trade_date"), residual)
     common = F.greatest(dot(x, F.transform("matrix", lambda row: dot(row, x))), F.lit(0.0))
-    rows = exposures.join(own, ["stock_id", "month"], "left").join(F.broadcast(matrices), "month_start")
-    variances = {"common_sd": F.col("common"), "specific_sd": F.col("specific")}
-    variances["total_sd"] = sum(variances.values())
-    risks = rows.withColumn("common", common).select(
-        *STOCK_MONTH,
-        F.coalesce("n_days", F.lit(0)).cast("int").alias("n_days"),
-        *(
-            F.when(F.col("n_days") >= settings.min_days, snap_zero(F.sqrt(value), _NO_RISK)).alias(name)
-            for name, value in variances.items()
-        ),
+
+    def risk(variance: Column) -> Column:
+        return F.when(F.col("n_days") >= settings.min_days, snap_zero(F.sqrt(variance), _NO_RISK))
+
+    risks = (
+        exposures.join(own, ["stock_id", "month"], "left")
+        .join(F.broadcast(matrices), "month_start")
+        .withColumn("common", common)
+        .select(
+            *STOCK_MONTH,
+            F.coalesce("n_days", F.lit(0)).cast("int").alias("n_days"),
+            risk(F.col("common")).alias("common_sd"),
+            risk(F.col("specific")).alias("specific_sd"),
+            risk(F.col("common") + F.col("specific")).alias("total_sd"),
+        )
     )
     series = (F.col("slopes")[i].alias(name) for i, name in enumerate(FACTORS))
     return RiskModel(dates.select("trade_date", *series), _long_form(matrices), risks)
@@ -101,18 +102,18 @@ def _month(day: date) -> int:
 def _factor_returns(pairs: DataFrame, penalty: float) -> dict[date, np.ndarray]:
     """The fit of every date that has a pair, in ascending order."""
     width = len(FACTORS) + 1
-    vectors = pairs.select("trade_date", cells_of([*FACTORS, "ret"])).sortWithinPartitions("trade_date")
+    vectors = pairs.sortWithinPartitions("trade_date").select("*", cells_of([*FACTORS, "ret"]))
     sums = sum_vectors(vectors, "trade_date", width, lambda day, terms: terms.T @ terms)
     return {day: ridge(sums[day].reshape(width, width), penalty) for day in sorted(sums)}
 
 
-def _reach(
+def _with_reach(
     fitted: dict[date, np.ndarray], months: Sequence[date], settings: RiskSettings
-) -> list[tuple[int, int]]:
-    """For each fitted date, the first and the last month whose window holds it."""
+) -> list[tuple]:
+    """Each fit with the first and the last month whose window holds its date."""
     own = [_month(day) for day in fitted]
     displaced = own[settings.window :] + [_month(months[-1]) + 1 for _ in own[: settings.window]]
-    return [(first, end - 1) for first, end in zip(own, displaced)]
+    return [(*fit, first, end - 1) for fit, first, end in zip(fitted.items(), own, displaced)]
 
 
 def _covariances(
@@ -129,8 +130,8 @@ def _covariances(
 def _specific_variances(pairs: DataFrame, residual: Column) -> DataFrame:
     """Per stock and month, the number and the sample variance of the residuals in the window.
 
-    Days that belong to the same windows are summarized first, so that two dozen parts are pooled for
-    a month instead of a year of days.
+    Days that belong to the same windows are summarized first, so that two dozen parts are pooled
+    for a month instead of a year of days.
     """
     first, last = F.col("first_month"), F.col("last_month")
     part = F.struct(

@@ -1,9 +1,9 @@
 """Sorting and joining a large table evenly, even if a single key holds much of it.
 
 Both need to know how the rows are spread over their keys. Left to itself, Spark finds that out by
-computing a frame twice (for a sort) or only if adaptive execution is on and a partition is huge (for
-a join). A ``KeyProfile`` samples the key columns of the cheap input instead, and serves every frame
-that is derived from it row for row. The sample shapes plans and never changes a result.
+computing a frame twice (for a sort) or only if adaptive execution is on and a partition is huge
+(for a join). A ``KeyProfile`` samples the key columns of the cheap input instead, and serves every
+frame that is derived from it row for row. The sample shapes plans and never changes a result.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ class KeyProfile:
     """How the rows of ``df`` are spread over ``keys``, which must not be null.
 
     Rows with the same key are told apart by the column ``version`` and by the task that holds them.
-    ``n_rows`` and ``busiest``, the rows of the fullest key, spare jobs where upper bounds are known.
+    ``n_rows`` and ``busiest``, the rows of the fullest key, spare jobs if upper bounds are known.
     """
 
     def __init__(
@@ -65,12 +65,12 @@ class KeyProfile:
         """The keys with over ``max_rows`` that could hold up a task, and the parts each needs."""
         if (self.n_rows if self._busiest is None else self._busiest) <= max_rows:
             return {}
-        draws = Counter(self._sample).items()
-        parts = {key: math.ceil(n / self._share / max_rows) for key, n in draws if n >= _FEWEST_DRAWS}
+        draws = {key: n for key, n in Counter(self._sample).items() if n >= _FEWEST_DRAWS}
+        parts = {key: math.ceil(n / self._share / max_rows) for key, n in draws.items()}
         return {key: min(n, 4 * self._tasks) for key, n in parts.items() if n > 1}
 
     def left_join(self, rows: DataFrame, values: DataFrame, max_rows: int) -> DataFrame:
-        """Join on the keys. A heavy key's rows are dealt into parts, each with a copy of its values."""
+        """Join on the keys. A heavy key's rows are dealt into parts, which each get its values."""
         heavy = self.heavy_keys(max_rows)
         if not heavy:
             return rows.join(values, self._keys, "left")

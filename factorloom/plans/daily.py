@@ -61,8 +61,10 @@ def _with_arrivals(
     arrival = [*STOCK, F.col("effective_date").alias("trade_date"), report]
     if config.corrected:
         events = reports.select(*arrival, F.lit(False).alias("traded"))
+        if not buckets:
+            return union_all([traded, events])
         # A union of equally bucketed frames stays bucketed, unless it begins with a catalog table.
-        return union_all([events.repartition(buckets, *STOCK), traded] if buckets else [traded, events])
+        return union_all([events.repartition(buckets, *STOCK), traded])
     same_year = reports.where(F.year("effective_date") == F.year("period_end"))
     if not buckets:
         return traded.join(same_year.select(*arrival), STOCK_DAY, "left")

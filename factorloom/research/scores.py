@@ -50,7 +50,7 @@ def percentile_ranks(latest_panel: DataFrame, groups: Groups) -> DataFrame:
 
 
 def rank_scores(month_ends: DataFrame, groups: Groups, names: Sequence[str]) -> DataFrame:
-    """Per stock and month, ``next_ret`` and the named rank scores, null where a value is missing."""
+    """Per stock and month, ``next_ret`` and the named rank scores, null for missing values."""
     values = month_ends.select(*STOCK_MONTH, "next_ret", *names)
     shares = groups.rank_shares(values, "month_start", names, "stock_id", spare=1)
     return shares.withColumns({name: F.col(name) - 0.5 for name in names})

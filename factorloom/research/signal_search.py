@@ -1,8 +1,8 @@
 """Searching the statements for further predictors of returns, with an honest count of the tries.
 
-Every amount becomes four signals: as a level or as its change over a year, scaled by total assets or
-by market value. Each is scored month by month, and the p-values are adjusted for the false discovery
-rate (Benjamini and Hochberg, 1995).
+Every amount becomes four signals: as a level or as its change over a year, scaled by total assets
+or by market value. Each is scored month by month, and the p-values are adjusted for the false
+discovery rate (Benjamini and Hochberg, 1995).
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ _RESULT = """measure string, form string, scale string, n_months bigint,
 def newest_amounts(tables: Sequence[DataFrame]) -> DataFrame:
     """Each report's last variant, unfilled. Repeats are resolved per table, so none multiply."""
     newest = (
-        keep_last(rows, REPORT_KEY, f"{table.name}_seq") for table, rows in zip(AMOUNT_TABLES, tables)
+        keep_last(rows, REPORT_KEY, f"{table.name}_seq")
+        for table, rows in zip(AMOUNT_TABLES, tables)
     )
     return join_all(newest, REPORT_KEY, "full").select(*REPORT_KEY, *AMOUNTS)
 
@@ -50,21 +51,20 @@ def accounting_signals(
         *STOCK, F.add_months("month_start", -1).alias("month_start"), F.col("ret").alias("next_ret")
     )
     last_day = F.last_day("month_start")
-    valid = (F.col("valid_from") <= last_day) & (F.isnull("valid_to") | (last_day < F.col("valid_to")))
-    year_ago = amounts.select(*STOCK, F.col("period_end").alias("year_ago"), F.struct(*AMOUNTS).alias("old"))
-    reports = amounts.withColumn("year_ago", F.add_months("period_end", -12)).join(
-        year_ago, [*STOCK, "year_ago"], "left"
-    )
+    ended = F.coalesce(F.col("valid_to") <= last_day, F.lit(False))
+    old = amounts.select(*REPORT_KEY, F.struct(*AMOUNTS)).toDF(*STOCK, "year_ago", "old")
+    dated = amounts.withColumn("year_ago", F.add_months("period_end", -12))
+    reports = dated.join(old, [*STOCK, "year_ago"], "left")
     rows = (
         stock_months.select(*STOCK_MONTH, "size")
         .join(following, STOCK_MONTH)
         .join(intervals.join(reports, REPORT_KEY), STOCK)
-        .where(valid)
+        .where((F.col("valid_from") <= last_day) & ~ended)
     )
     signals = {
-        f"{measure} {form} {scale}": amount / positive(F.col(divisor))
+        f"{measure} {form} {scale}": (F.col(measure) - base) / positive(F.col(divisor))
         for measure in AMOUNTS
-        for form, amount in [("level", F.col(measure)), ("change", F.col(measure) - F.col("old")[measure])]
+        for form, base in [("level", 0.0), ("change", F.col("old")[measure])]
         for scale, divisor in [("assets", "total_assets"), ("size", "size")]
     }
     ids = [*STOCK_MONTH, "next_ret"]
@@ -73,7 +73,7 @@ def accounting_signals(
 
 
 def judge_signals(signals: DataFrame, groups: Groups) -> DataFrame:
-    """Per signal with enough monthly rank correlations that vary, how far their mean is from zero."""
+    """Per signal with enough monthly rank correlations that vary, a test of their mean."""
     scores = information_coefficients(signals, groups).groupBy("characteristic")
     summaries = scores.agg(
         F.count("rank_ic").alias("n"), snap_zero(F.avg("rank_ic")), F.stddev("rank_ic").alias("sd")

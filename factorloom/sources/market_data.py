@@ -21,7 +21,9 @@ class MarketData:
     A job therefore needs only the tables that it reads.
     """
 
-    def __init__(self, load: Callable[[Table], DataFrame], prepared: Prepared | None = None) -> None:
+    def __init__(
+        self, load: Callable[[Table], DataFrame], prepared: Prepared | None = None
+    ) -> None:
         self._load = cache(load)
         self.prepared = prepared
 
@@ -29,10 +31,12 @@ class MarketData:
         return self._load(table)
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, folder: str, prepared: str | None = None) -> MarketData:
+    def from_tables(
+        cls, spark: SparkSession, folder: str, prepared: str | None = None
+    ) -> MarketData:
         """Typed tables of the declared schemas, each at ``<folder>/<table>.parquet``.
 
-        What ``jobs.prepare`` found out is kept in the folder ``prepared``, by default inside theirs.
+        What ``jobs.prepare`` found out lies in the folder ``prepared``, by default inside theirs.
         """
 
         def load(table: Table) -> DataFrame:

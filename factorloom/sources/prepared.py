@@ -43,10 +43,11 @@ class Prepared:
         name = f"buckets_{uuid.uuid4().hex}"
         writer = df.repartition(buckets, order[0]).write.bucketBy(buckets, order[0]).sortBy(*order)
         writer.saveAsTable(self._table_name(name), "parquet", path=self._path(name))
-        return {"name": name, "schema": df.schema.toNullable().toDDL(), "order": order, "n": buckets}
+        schema = df.schema.toNullable().toDDL()
+        return {"name": name, "schema": schema, "order": order, "n": buckets}
 
     def read_buckets(self, layout: dict[str, Any]) -> DataFrame:
-        """Bucketed rows. Spark learns of buckets only from its catalog, so they are entered there."""
+        """Bucketed rows. Only its catalog tells Spark of buckets, so they are entered there."""
         table, order = self._table_name(layout["name"]), layout["order"]
         location = self._path(layout["name"]).replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(

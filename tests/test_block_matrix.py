@@ -1,6 +1,7 @@
 """A matrix in column blocks: its files, its index, and that no width loses a stock."""
 
 from datetime import date
+from functools import partial
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -24,11 +25,12 @@ def made_up_days(spark, n_stocks):
 
 @pytest.mark.parametrize("width", [1, 5, 6])
 def test_the_blocks_side_by_side_are_the_grid(odd, tmp_path, width):
-    cells = odd.run(lambda *given: export_full_return_matrix(*given, output=tmp_path, block_width=width))
+    cells = odd.run(partial(export_full_return_matrix, output=tmp_path, block_width=width))
     expected = odd.expected["export_full_return_matrix"]
     assert_same_rows(*(rows.drop_columns(["block_no", "column_no"]) for rows in (cells, expected)))
 
-    grid = odd.frame("dense_return_grid").pivot(index="trade_date", columns="stock_id", values="ret")
+    long = odd.frame("dense_return_grid")
+    grid = long.pivot(index="trade_date", columns="stock_id", values="ret")
     index = pd.read_parquet(tmp_path / "return_matrix" / "index").sort_values("stock_id")
     assert index.stock_id.tolist() == grid.columns.tolist()
     assert ((index.block_no - 1) * width + index.column_no).tolist() == [*range(1, len(index) + 1)]

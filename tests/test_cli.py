@@ -5,7 +5,7 @@ from datetime import date
 import pandas as pd
 import pytest
 
-from factorloom import PanelConfig
+from factorloom import PanelConfig, PanelFlow
 from factorloom.cli import main, named_queries
 from factorloom.jobs.refresh import StoredPanel
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
@@ -71,6 +71,16 @@ def test_the_matrix_takes_a_request(run, tmp_path):
     assert list(matrix) == ["trade_date", "stock_7", "stock_1"]
 
 
+def test_loaded_tables_are_prepared_and_export_a_matrix_in_blocks(spark, run, tmp_path, capsys):
+    run("load", "exports", "tables", *RENAMED, "--buckets", "3")
+    main(["prepare", "--input", str(tmp_path / "tables")])
+    assert f"{len(DAYS)} trade rows prepared" in capsys.readouterr().out
+    assert PanelFlow.open(spark, str(tmp_path / "tables")).stock_buckets == 3
+    run("query", "tables", "out", "export_full_return_matrix", *SAMPLE, "--block-width", "2")
+    block = pd.read_parquet(tmp_path / "out" / "return_matrix" / "blocks" / "block_no=1")
+    assert block.to_dict("list") == {"trade_date": DAYS, "column_1": [0.01] * len(DAYS)}
+
+
 def test_a_folder_of_downloads_reaches_the_parsing_jobs(run, tmp_path):
     texts = {
         "income/下载 100%.csv": "\ufeffStkcd,Accper,Typrep,B002000000\r\n1,2030-03-31,A,5\r\n\r\n",

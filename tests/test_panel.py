@@ -250,8 +250,7 @@ def test_the_three_factors_build_stock_days_once_and_roll_nothing(odd, capsys, m
 def with_overfull_day(trades):
     """Half as many rows again, all of them exact copies of one made-up trade."""
     copy = made_up.trade(2, date(2023, 3, 1), year=2023, market_type=1, trade_status=1)
-    types = dict(trades.dtypes)
-    copies = trades.withColumns({name: F.lit(value).cast(types[name]) for name, value in copy.items()})
+    copies = trades.withColumns({name: F.lit(copy[name]).cast(to) for name, to in trades.dtypes})
     return materialize(union_all([trades, trades, copies]).repartition(48))
 
 
@@ -283,12 +282,10 @@ def test_an_overfull_stock_day_is_split_without_adaptive_execution(spark, odd):
         "spark.sql.shuffle.partitions": "32",
     }
     with settings_applied(spark, rigid):
-        split, whole = (
-            daily.panel_rows(trades, shared, own).withColumn("task", F.spark_partition_id()).toArrow()
-            for own in (config, flow.config)
-        )
-    largest = [rows["task"].to_pandas().value_counts(normalize=True).max() for rows in (split, whole)]
-    assert largest[0] < 0.1 and largest[1] > 0.33
+        panels = [daily.panel_rows(trades, shared, own) for own in (config, flow.config)]
+        split, whole = (df.withColumn("task", F.spark_partition_id()).toArrow() for df in panels)
+    shares = [rows["task"].to_pandas().value_counts(normalize=True) for rows in (split, whole)]
+    assert shares[0].max() < 0.1 and shares[1].max() > 0.33
     assert_same_rows(split.drop_columns("task"), whole.drop_columns("task"))
 
 

@@ -34,8 +34,9 @@ def months_of(days):
 def test_risks_equal_those_of_a_plain_fit(market, tmp_path):
     exposures = rank_scores(market).fillna(0).assign(constant=1.0).reset_index()
     exposures["month"] = months_of(exposures.month_start)
-    days = market.frame("stock_day_means").dropna(subset="ret")
-    pairs = days.assign(month=months_of(days.trade_date) - 1).merge(exposures, on=["stock_id", "month"])
+    days = market.frame("stock_day_means").dropna(subset="ret").copy()
+    days["month"] = months_of(days.trade_date) - 1
+    pairs = days.merge(exposures, on=["stock_id", "month"])
     slopes, penalty = {}, np.diag([0] + [0.01] * 15)
     all_x, all_y = pairs[FACTORS].to_numpy(), pairs.ret.to_numpy()
     for day, rows in sorted(pairs.groupby("trade_date").indices.items()):
@@ -50,20 +51,21 @@ def test_risks_equal_those_of_a_plain_fit(market, tmp_path):
         window = factors[fitted_in <= month].tail(250)
         own = residuals.reindex(index=window.index, columns=stocks.stock_id)
         covariances[month_start] = window.cov() if len(window) > 1 else None
-        for stock, x, n, sd in zip(stocks.stock_id, stocks[FACTORS].to_numpy(), own.count(), own.std()):
+        for stock, x, n, sd in zip(own, stocks[FACTORS].to_numpy(), own.count(), own.std()):
             risks = [None] * 3
             if n >= 120:
                 common = np.sqrt(x @ covariances[month_start].to_numpy() @ x)
                 risks = [risk * (risk >= 1e-9) for risk in (common, sd, np.hypot(common, sd))]
             expected.append((stock, month_start, n, *risks))
-    assert_same_records(market.run(partial(queries.characteristic_risk_model, output=tmp_path)), expected)
+    found = market.run(partial(queries.characteristic_risk_model, output=tmp_path))
+    assert_same_records(found, expected)
 
     stored = pd.read_parquet(tmp_path / "factor_returns").set_index("trade_date").sort_index()
     np.testing.assert_allclose(stored, factors, atol=1e-12)
     cells = pd.read_parquet(tmp_path / "factor_covariances")
     last = cells[cells.month_start == max(covariances)]
-    matrix = last.pivot(index="factor_a", columns="factor_b", values="covariance")
-    np.testing.assert_allclose(matrix.loc[FACTORS, FACTORS], covariances[max(covariances)], atol=1e-14)
+    matrix = last.pivot(index="factor_a", columns="factor_b", values="covariance").loc[FACTORS]
+    np.testing.assert_allclose(matrix[FACTORS], covariances[max(covariances)], atol=1e-14)
 
 
 def benchmark_errors(rows):
@@ -87,7 +89,8 @@ def test_completed_scores_beat_the_benchmark_on_held_out_ones(market):
     scores = rows.pivot(index=STOCK_MONTH, columns="characteristic", values="score")
     pd.testing.assert_frame_equal(scores, rank_scores(market), check_like=True)
 
-    turn = rows.stock_id + months_of(rows.month_start) % 12 + rows.characteristic.map(NAMES.index) + 2
+    month, number = months_of(rows.month_start) % 12 + 1, rows.characteristic.map(NAMES.index) + 1
+    turn = rows.stock_id + month + number
     roles = np.select([rows.score.isna(), turn % 10 == 0], ["missing", "held_out"], "known")
     assert (rows.role == roles).all() and rows.filled_score.between(-0.5, 0.5).all()
     errors = ((rows.filled_score - rows.score) ** 2).groupby(rows.role).mean()
@@ -96,7 +99,8 @@ def test_completed_scores_beat_the_benchmark_on_held_out_ones(market):
 
 def test_estimates_depend_on_neither_later_nor_held_out_scores(spark):
     rng = np.random.default_rng(0)
-    keys = pd.DataFrame([(s, date(2020, m, 1)) for s in range(30) for m in range(1, 7)], columns=STOCK_MONTH)
+    stock_months = [(stock, date(2020, month, 1)) for stock in range(30) for month in range(1, 7)]
+    keys = pd.DataFrame(stock_months, columns=STOCK_MONTH)
     values = rng.uniform(-0.5, 0.5, (len(keys), 15))
     months = np.array([day.month for day in keys.month_start])[:, None]
     hidden = (keys[["stock_id"]].to_numpy() + months + np.arange(1, 16)) % 10 == 0
@@ -109,10 +113,11 @@ def test_estimates_depend_on_neither_later_nor_held_out_scores(spark):
 
 
 def test_adjusted_p_values_by_hand():
-    assert adjusted_p_values([0.04, 0.01, 0.5, 0.03]) == pytest.approx([0.16 / 3, 0.04, 0.5, 0.16 / 3])
+    adjusted = adjusted_p_values([0.04, 0.01, 0.5, 0.03])
+    assert adjusted == pytest.approx([0.16 / 3, 0.04, 0.5, 0.16 / 3])
 
 
 def test_an_empty_market_gives_no_risks_scores_or_signals(spark, tmp_path):
     made_up.write_tables(tmp_path, {})
-    fits = queries.characteristic_risk_model, queries.complete_characteristics, accounting_signal_search
-    assert all(fit(spark, str(tmp_path)).count() == 0 for fit in fits)
+    fits = queries.characteristic_risk_model, queries.complete_characteristics
+    assert all(fit(spark, str(tmp_path)).count() == 0 for fit in (*fits, accounting_signal_search))

@@ -48,13 +48,15 @@ def test_a_swap_that_fails_halfway_is_undone(spark, tmp_path, monkeypatch):
 def test_a_failed_rebuild_leaves_the_earlier_panel_readable(spark, tmp_path):
     days, path = made_up.weekdays("2020-01-01", "2020-01-31"), str(tmp_path / "panel")
     trades = [made_up.trade(1, day) for day in days]
-    data = made_up.market_data(spark, {MARKET_CALENDAR: made_up.calendar(days), DAILY_TRADES: trades})
+    rows = {MARKET_CALENDAR: made_up.calendar(days), DAILY_TRADES: trades}
+    data = made_up.market_data(spark, rows)
     before = sorted(store_panel(PanelFlow(data), path).collect())
 
     # Only the last step reads an extra column, so this fails while the panel is being written.
     failing = data[DAILY_TRADES].withColumn("note", F.raise_error("made-up failure").cast("int"))
+    faulty = MarketData(lambda table: failing if table == DAILY_TRADES else data[table])
     with pytest.raises(Exception, match="made-up failure"):
-        store_panel(PanelFlow(MarketData(lambda t: failing if t == DAILY_TRADES else data[t])), path)
+        store_panel(PanelFlow(faulty), path)
     assert sorted(spark.read.parquet(path).select(*before[0].asDict()).collect()) == before
     assert [entry.name for entry in tmp_path.iterdir()] == ["panel"]
 

@@ -59,7 +59,8 @@ def test_line_order_survives_split_and_multiple_files(spark, tmp_path):
 def test_a_quoted_line_break_leaves_the_other_files_splittable(spark, tmp_path):
     for part, remark in enumerate(["plain", '"two\nlines"', '"a ""quoted"", comma"']):
         lines = [f"{part * 2_000 + i},2020-03-31,1,{remark}" for i in range(2_000)]
-        (tmp_path / f"第 {part} 份 100%.csv").write_text("\n".join(["Stkcd,Accper,F020101,R", *lines]))
+        text = "\n".join(["Stkcd,Accper,F020101,Remark", *lines])
+        (tmp_path / f"第 {part} 份 100%.csv").write_text(text)
     with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
         split, whole = scan_csv(spark, str(tmp_path))
         tasks = [df.groupBy(F.spark_partition_id()).count().count() for df in (split, whole)]
