@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.frames import draw
 from factorloom.llm.tasks import bounds_of, per_worker, strings, text_function
-from factorloom.llm.words import CLASSES, LETTER, SIGN, code_points
+from factorloom.llm.words import LETTER, SIGN, classes_of, code_points
 from factorloom.operators.vectors import ship_by_value
 
 ship_by_value(__name__)
@@ -27,17 +28,24 @@ ship_by_value(__name__)
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
-_LANE = 256
+_LANE = 512
+_RUN_UP = 96
 _PADDING = 0
+_FEWEST_TEXTS = 32
 _SPACE = ord(" ")
 # Phrase costs overstate the evidence; this many bits double the odds of a language.
 _BITS_PER_DOUBLING = 6.0
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text could be in any language at all."""
+    return F.col(text).rlike(_LETTER)
+
+
 def normalize(texts: Sequence[str]) -> list[bytes]:
     """Each text's letters in folded case and UTF-8, with one space for all that is between."""
     points, origins = code_points([text.casefold() for text in texts])
-    classes = CLASSES.take(points, mode="clip")
+    classes = classes_of(points)
     letter = (classes == LETTER) | (classes == SIGN)
     kept = letter | np.roll(letter, 1)
     points = np.where(letter, points, _SPACE)
@@ -75,6 +83,21 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
+class Lanes(NamedTuple):
+    """Texts cut into columns of bytes. Text ``i`` runs down those from ``firsts[i]`` on."""
+
+    columns: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes]) -> Lanes:
+        """The lanes of one or more texts without zero bytes."""
+        counts = np.array([len(text) // _LANE + 1 for text in texts])
+        padded = (text.ljust(n * _LANE, bytes([_PADDING])) for text, n in zip(texts, counts))
+        columns = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, _LANE).T.copy()
+        return cls(columns, bounds_of(counts)[:-1])
+
+
 class CrossParser:
     """One language's suffix automaton as a table that restarts by itself after a mismatch.
 
@@ -101,19 +124,43 @@ class CrossParser:
         self._table = table.ravel()
         self.phrase_bits = np.log2(len(sample))
 
-    def phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of bytes."""
-        symbols = np.frombuffer(lanes.tobytes().translate(self._symbols), np.uint8)
-        state = np.full(lanes.shape[1], self._start, np.int32)
-        count = np.zeros_like(state)
-        for step in symbols.reshape(lanes.shape):
-            state = self._table.take(state + step)
+    def phrases(self, lanes: Lanes) -> np.ndarray:
+        """The number of phrases in each text, exactly as if it were parsed from left to right.
+
+        All lanes advance side by side. Parses that begin a little apart soon fall into step, so a
+        run-up over the end of the lane before nearly always finds the state in which a lane begins.
+        The few lanes for which it did not are then parsed again, in order.
+        """
+        symbols = np.frombuffer(lanes.columns.tobytes().translate(self._symbols), np.uint8)
+        symbols = symbols.reshape(lanes.columns.shape)
+        fresh = np.full(symbols.shape[1], self._start, np.int32)
+        # Every text ends in padding, which leads back to the start.
+        entries = np.roll(self._advance(fresh, symbols[-_RUN_UP:])[0], 1)
+        exits, counts = self._advance(entries, symbols)
+        for lane in np.flatnonzero(entries != np.roll(exits, 1)).tolist():
+            while lane < len(entries) and entries[lane] != exits[lane - 1]:
+                entries[lane] = exits[lane - 1]
+                exits[lane], counts[lane] = self._advance_one(entries[lane], symbols[:, lane])
+                lane += 1
+        return np.add.reduceat(counts, lanes.firsts)
+
+    def _advance(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.zeros_like(states)
+        for step in symbols:
+            states = self._table.take(states + step)
+            counts += states < self._start
+        return states, counts
+
+    def _advance_one(self, entry: np.integer, symbols: np.ndarray) -> tuple[int, int]:
+        table, state, count = self._table.data, int(entry), 0
+        for symbol in symbols.tolist():
+            state = table[state + symbol]
             count += state < self._start
-        return count
+        return state, count
 
 
 class _Judge:
-    """Parses texts against every language, cut into lanes that advance side by side."""
+    """Parses texts against every language."""
 
     def __init__(self, samples: Mapping[str, bytes]) -> None:
         self._names = np.array(list(samples))
@@ -122,12 +169,8 @@ class _Judge:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         plain = normalize(strings(texts))
-        counts = np.array([-(-len(text) // _LANE) for text in plain])
-        padded = b"".join(text.ljust(n * _LANE, bytes([_PADDING])) for text, n in zip(plain, counts))
-        lanes = np.frombuffer(padded, np.uint8).reshape(-1, _LANE).T.copy()
-        phrases = [parser.phrases(lanes) for parser in self._parsers]
-        bits = np.add.reduceat(phrases, bounds_of(counts)[:-1], axis=1)
-        bits = bits * [[parser.phrase_bits] for parser in self._parsers]
+        lanes = Lanes.of(plain)
+        bits = np.array([parser.phrases(lanes) * parser.phrase_bits for parser in self._parsers])
         fewest = bits.min(axis=0)
 
         certainty = 1 / np.exp2((fewest - bits) / _BITS_PER_DOUBLING).sum(axis=0)
@@ -152,16 +195,17 @@ class LanguageModel:
     def fit(
         cls,
         labelled: DataFrame,
-        excerpts: int = 400,
-        excerpt_chars: int = 200,
+        sample_texts: int = 400,
+        sample_chars: int = 80_000,
         max_languages: int = 200,
     ) -> LanguageModel:
         """Learn from ``text`` and ``lang``; rows without a label or a letter teach nothing.
 
-        Each language's sample is bounded: one excerpt of ``excerpt_chars`` from each of at most
-        ``excerpts`` distinct texts, all chosen by hash. More than ``max_languages`` is an error.
+        Each language's sample is bounded: at most ``sample_texts`` distinct whole texts, chosen by
+        hash, and no more of them than fit into ``sample_chars``, though always one. Texts that
+        would take up much of the sample come last. More than ``max_languages`` is an error.
         """
-        usable = labelled.select("lang", "text").dropna().where(F.col("text").rlike(_LETTER))
+        usable = labelled.select("lang", "text").dropna().where(has_letter("text"))
         sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text")).take(max_languages + 1)
         if len(sizes) > max_languages:
             raise ValueError(f"the labels name more than {max_languages} languages")
@@ -169,29 +213,31 @@ class LanguageModel:
             return cls({})
 
         # Far more texts are drawn than needed, so that no language falls short by chance.
-        drawn = 2 * excerpts + 30
+        drawn = 2 * sample_texts + 30
         shares = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, drawn / n)))
-        place = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
+        length = F.length("text")
+        excess = F.greatest(length, F.lit(sample_chars // _FEWEST_TEXTS))
+        order = Window.partitionBy("lang").orderBy(excess, draw("text"))
+        number, chars = F.row_number().over(order), F.sum(length).over(order)
+        taken = (number == 1) | ((number <= sample_texts) & (chars <= sample_chars))
         chosen = (
-            usable.withColumn("draw", draw("text"))
-            .where(F.col("draw") < shares[F.col("lang")])
-            .withColumn("text", F.substring("text", place + 1, excerpt_chars))
+            usable.where(draw("text") < shares[F.col("lang")])
             .distinct()
-            .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-            .where(F.col("n") <= excerpts)
+            .select("lang", F.when(taken, number).alias("number"), "text")
+            .dropna()
         )
         parts: dict[str, list[str]] = {}
-        for lang, _, text in sorted(chosen.select("lang", "n", "text").collect()):
-            parts.setdefault(lang, []).append(text.casefold()[:excerpt_chars])
+        for lang, _, text in sorted(chosen.collect()):
+            parts.setdefault(lang, []).append(text)
         return cls({lang: normalize([" ".join(texts)])[0] for lang, texts in parts.items()})
 
     def predict(self, text: str | Column) -> Column:
         """A struct of ``lang``, ``score`` and the winner's ``bits_per_byte``, for a whole text.
 
         The score, from 0 to 1, is the winner's share of the odds times the share of the text that
-        is written in known letters. Ties go to the first language by name, and a phrase also ends
-        after every 256 bytes. A text that is null or has no letter is ``und`` with score 0, as is
-        every text if nothing was learned. Each row is judged by its text alone.
+        is written in known letters. Ties go to the first language by name. A text that is null or
+        has no letter is ``und`` with score 0, as is every text if nothing was learned. Each row is
+        judged by its text alone, however long it is.
         """
         result = "struct<lang: string, score: double, bits_per_byte: double>"
         samples = dict(sorted(self.samples.items()))

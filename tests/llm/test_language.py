@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factorloom.llm.language import CrossParser, LanguageModel, document_languages, normalize
+from factorloom.llm import language
+from factorloom.llm.language import CrossParser, Lanes, LanguageModel, document_languages, normalize
 from tests.llm.corpus import SYLLABLES, documents, frame, prose, sample_folder, with_clashes
 
 
@@ -21,16 +22,51 @@ def model(spark):
     return LanguageModel.fit(labelled(spark, [*rows, *rows, (None, "x"), ("dd", None), ("ee", "1")]))
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40))
-def test_the_automaton_counts_greedy_phrases(sample, text):
-    expected, phrase = 0, "?"
-    for char in text:
-        phrase += char
+def greedy_phrases(sample, text):
+    count, phrase = 0, b"?"
+    for byte in text:
+        phrase += bytes([byte])
         if phrase not in sample:
-            expected, phrase = expected + 1, char
-    lane = np.frombuffer(text.encode().ljust(50, b"\0"), np.uint8)[:, None]
-    assert CrossParser(sample.encode()).phrases(lane).tolist() == [expected]
+            count, phrase = count + 1, bytes([byte])
+    return count
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.text("abc", min_size=1, max_size=40).map(str.encode),
+    st.lists(st.text("abcd", max_size=40).map(str.encode), min_size=1, max_size=3),
+    st.sampled_from([3, 4, 50]),
+)
+def test_the_automaton_counts_greedy_phrases_across_lanes(sample, texts, lane):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language, "_LANE", lane)
+        patch.setattr(language, "_RUN_UP", 2)
+        found = CrossParser(sample).phrases(Lanes.of(texts))
+    assert found.tolist() == [greedy_phrases(sample, text) for text in texts]
+
+
+def test_predictions_equal_a_plain_greedy_parser(spark, model):
+    texts = [prose(50, 700, lang) for lang in SYLLABLES] + ["kalo mita " * 700, prose(1, 60) * 9]
+    rows = documents(spark, enumerate(texts)).select(model.predict("text")).collect()
+    for (verdict,), text in zip(rows, normalize(texts), strict=True):
+        bits, lang = min(
+            (greedy_phrases(sample, text) * np.log2(len(sample)), lang)
+            for lang, sample in model.samples.items()
+        )
+        assert (verdict.lang, verdict.bits_per_byte) == (lang, pytest.approx(bits / len(text)))
+
+
+def test_held_out_labels_and_sources_change_no_prediction(spark, tmp_path):
+    results = []
+    for name in ("true", "false"):
+        rows = []
+        for i, lang in enumerate([*SYLLABLES] * 20):
+            misled = name == "false" and zlib.crc32(str(i).encode()) % 4 == 2
+            rows.append((i, prose(i, 30, lang), "xx" if misled else lang, name))
+        docs = frame(spark, rows, "doc_id bigint, text string, lang string, source string")
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        results.append(sorted(document_languages(spark, f"{tmp_path}/{name}").collect()))
+    assert results[0] == results[1]
 
 
 def test_only_letters_are_parsed():
@@ -55,10 +91,13 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert documents(spark, [(1, "same")]).select(twins.predict("text")).first()[0][:2] == ("yy", 0.5)
 
 
-def test_samples_are_bounded(spark):
-    rows = labelled(spark, [(lang, prose(seed, 99, lang)) for lang in SYLLABLES for seed in range(40)])
-    small = LanguageModel.fit(rows, excerpts=5, excerpt_chars=20)
-    assert all(20 < len(sample.decode()) <= 5 * 21 + 1 for sample in small.samples.values())
+def test_samples_are_a_bounded_number_of_whole_texts(spark):
+    texts = [(lang, prose(seed, 20, lang)) for lang in SYLLABLES for seed in range(40)]
+    rows = labelled(spark, [*texts, ("aa", prose(99, 5_000))])
+    for bounds, counts in [({"sample_texts": 5}, {5}), ({"sample_chars": 500}, {2, 3, 4})]:
+        for sample in LanguageModel.fit(rows, **bounds).samples.values():
+            whole = sum(text in sample for text in normalize([text for _, text in texts]))
+            assert whole in counts and len(sample.split()) == 20 * whole
     with pytest.raises(ValueError, match="more than 2 languages"):
         LanguageModel.fit(rows, max_languages=2)
 
