@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+from itertools import product
 from typing import NamedTuple
 
 from factorloom.operators.vectors import ship_by_value
 
 ship_by_value(__name__)
 
-# From the freest terms to the strictest.
-CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
-PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = CATEGORIES
+# From the freest terms to the strictest. Terms that are not recognized may be anything.
+CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "unknown", "proprietary")
+PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, UNKNOWN, PROPRIETARY = CATEGORIES
+UNKNOWN_LICENSE = "Unknown"
+
+# Other spellings of the templates' words.
+SPELLINGS = {"licence": "license", "licences": "licenses", "v": "version", "ver": "version"}
+# Words that a one-line statement may add or omit without a change of meaning.
+FILLERS = "a and conditions license of terms the version"
+# Words that narrow a licence if they are put into its text.
+RESTRICTIONS = "except forbidden non noncommercial not only prohibited"
 
 
 class Template(NamedTuple):
@@ -61,42 +71,69 @@ free to copy, modify, publish, use, compile, sell, or distribute this software,
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
-# The GNU licences: abbreviation, qualifier in the full name, and version.
+# The licences whose full text lies in the folder license_texts, with their categories.
+_FULL_TEXTS = {
+    "Apache-2.0": PERMISSIVE,
+    "Artistic-1.0-Perl": COPYLEFT,
+    "CC0-1.0": PUBLIC_DOMAIN,
+    **dict.fromkeys(["GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0"], COPYLEFT),
+    **dict.fromkeys(["LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"], COPYLEFT),
+}
+# The GNU licences: abbreviation, full name, and versions.
 _GNU_FAMILY = [
-    ("GPL", "", "2"),
-    ("GPL", "", "3"),
-    ("LGPL", "Lesser", "2.1"),
-    ("LGPL", "Lesser", "3"),
-    ("AGPL", "Affero", "3"),
+    ("GPL", "GNU General Public License", ["1", "2", "3"]),
+    ("LGPL", "GNU Library General Public License", ["2"]),
+    ("LGPL", "GNU Lesser General Public License", ["2", "2.1", "3"]),
+    ("AGPL", "GNU Affero General Public License", ["3"]),
+    ("GFDL", "GNU Free Documentation License", ["1.1", "1.2", "1.3"]),
 ]
-# The Creative Commons licences: code, spelled-out terms, and category.
-_COMMONS_FAMILY = [
-    ("BY", "Attribution", PERMISSIVE),
-    ("BY-SA", "Attribution-ShareAlike", COPYLEFT),
-    ("BY-ND", "Attribution-NoDerivatives", RESTRICTED),
-    ("BY-NC", "Attribution-NonCommercial", RESTRICTED),
-    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", RESTRICTED),
-    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", RESTRICTED),
+# The Creative Commons licences: their codes and categories, versions, and terms in words.
+_COMMONS_FAMILY = {
+    "BY": PERMISSIVE,
+    "BY-SA": COPYLEFT,
+    **dict.fromkeys(["BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"], RESTRICTED),
+}
+_COMMONS_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
+_COMMONS_TERMS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"],
+    "SA": ["ShareAlike", "Share Alike"],
+}
+# Names that say too little about the terms unless a known version follows.
+_FAMILY_NAMES = [
+    "a Creative Commons",
+    "CC BY",
+    "the Apache License",
+    "the Artistic License",
+    "the BSD License",
+    "the Mozilla Public License",
+    *(f"the {name}" for _, name, _ in _GNU_FAMILY),
 ]
 
 
-def _gnu(short: str, qualifier: str, version: str) -> list[Template]:
-    code, name = f"{short}-{float(version)}", f"GNU {qualifier} General Public License"
-    required = f"GNU {qualifier} {version}"
-    return [
-        Template(code, COPYLEFT, _GNU.format(name=name, version=version), required),
-        Template(code, COPYLEFT, f"under the {name}, version {version}", required),
-    ]
+def _full_text(code: str, category: str) -> Template:
+    file = files(__package__) / "license_texts" / f"{code}.txt"
+    return Template(code, category, file.read_text("utf-8"))
 
 
-def _commons(short: str, terms: str, category: str) -> list[Template]:
-    code, name = f"CC-{short}-4.0", f"Creative Commons {terms} 4.0"
+def _gnu(short: str, name: str, version: str) -> list[Template]:
+    code = f"{short}-{float(version)}"
+    abbreviations = product(["", "the ", "the GNU "], [f"{short}v", f"{short} version "])
     return [
-        Template(code, category, f"under {code}", code),
-        Template(code, category, f"under a {name}", name),
+        Template(code, COPYLEFT, _GNU.format(name=name, version=version), f"{name} {version}"),
+        Template(code, COPYLEFT, f"under the {name}, version {version}"),
+        *(Template(code, COPYLEFT, f"under {the}{stem}{version}") for the, stem in abbreviations),
     ]
 
 
+def _commons(short: str, version: str) -> list[Template]:
+    code = f"CC-{short}-{version}"
+    spellings = product(*map(_COMMONS_TERMS.get, short.split("-")))
+    names = [code, *(f"a Creative Commons {'-'.join(terms)} {version}" for terms in spellings)]
+    return [Template(code, _COMMONS_FAMILY[short], f"under {name}") for name in names]
+
+
 _WORDINGS = [
     Template("MIT", PERMISSIVE, f"{_MIT} {_MIT_DISCLAIMER}"),
     Template("MIT", PERMISSIVE, _MIT),
@@ -104,25 +141,28 @@ _WORDINGS = [
     Template("ISC", PERMISSIVE, _ISC),
     Template("ISC", PERMISSIVE, "under the ISC License"),
     Template("BSD-2-Clause", PERMISSIVE, _BSD),
-    Template("BSD-2-Clause", PERMISSIVE, "under the BSD 2-Clause License", "BSD 2"),
+    Template("BSD-2-Clause", PERMISSIVE, "under the BSD 2-Clause License"),
     Template("BSD-3-Clause", PERMISSIVE, f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse promote"),
-    Template("BSD-3-Clause", PERMISSIVE, "under the BSD 3-Clause License", "BSD 3"),
+    Template("BSD-3-Clause", PERMISSIVE, "under the BSD 3-Clause License"),
     Template("Apache-2.0", PERMISSIVE, _APACHE, "Apache 2"),
-    Template("Apache-2.0", PERMISSIVE, "under the Apache License, Version 2.0", "Apache 2"),
+    Template("Apache-2.0", PERMISSIVE, "under the Apache License, Version 2.0"),
     Template("MPL-2.0", COPYLEFT, _MPL, "Mozilla 2"),
-    Template("MPL-2.0", COPYLEFT, "under the Mozilla Public License, version 2.0", "Mozilla 2"),
-    *(template for member in _GNU_FAMILY for template in _gnu(*member)),
-    *(template for member in _COMMONS_FAMILY for template in _commons(*member)),
-    Template("CC0-1.0", PUBLIC_DOMAIN, "under CC0 1.0 Universal", "CC0 1"),
+    Template("MPL-2.0", COPYLEFT, "under the Mozilla Public License, version 2.0"),
+    Template("MPL-1.1", COPYLEFT, "under the Mozilla Public License, version 1.1"),
+    *(t for short, name, versions in _GNU_FAMILY for v in versions for t in _gnu(short, name, v)),
+    *(t for member in product(_COMMONS_FAMILY, _COMMONS_VERSIONS) for t in _commons(*member)),
+    *(_full_text(code, category) for code, category in _FULL_TEXTS.items()),
+    Template("CC0-1.0", PUBLIC_DOMAIN, "under CC0 1.0 Universal"),
     Template("Unlicense", PUBLIC_DOMAIN, _UNLICENSE),
 ]
 _CATEGORY_OF = {template.license: template.category for template in _WORDINGS}
 
 TEMPLATES = (
-    *_WORDINGS,
+    *dict.fromkeys(_WORDINGS),
     *(
-        Template(code, category, f"SPDX-License-Identifier: {code}", f"SPDX {code}")
+        Template(code, category, f"SPDX-License-Identifier: {code}")
         for code, category in _CATEGORY_OF.items()
     ),
+    *(Template(UNKNOWN_LICENSE, UNKNOWN, f"under {name}") for name in _FAMILY_NAMES),
     Template("All-Rights-Reserved", PROPRIETARY, "All rights reserved"),
 )

@@ -2,11 +2,15 @@
 
 Runs of three words that a template also has point to the places worth aligning. Aligning there,
 rather than with the whole text, keeps a template's words unique however long the text is.
+
+Relatives differ in a word or two, so an alignment is judged from both sides: by how much of the
+template it covers, and by what else stands in between. Doubt gives an unknown licence, never a
+freer one.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import pairwise
@@ -17,7 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.license_templates import CATEGORIES, PROPRIETARY, TEMPLATES, Template
+from factorloom.llm.license_templates import (
+    CATEGORIES,
+    FILLERS,
+    PROPRIETARY,
+    RESTRICTIONS,
+    SPELLINGS,
+    TEMPLATES,
+    UNKNOWN,
+    UNKNOWN_LICENSE,
+    Template,
+)
 from factorloom.llm.tasks import per_worker, strings, text_function
 from factorloom.llm.words import HashSet, Layout, Words, window_hashes
 from factorloom.operators.vectors import ship_by_value
@@ -27,6 +41,8 @@ ship_by_value(__name__)
 Match = tuple[int, int]
 
 _SEED_WORDS = 3
+_STATEMENT_WORDS = 20
+_WORDS_PER_SEED = 10
 _FINDINGS = """array<struct<
     license: string, category: string, coverage: double, words: int, start: bigint, end: bigint>>"""
 
@@ -90,13 +106,18 @@ class Finding(NamedTuple):
 class LicenseScanner:
     """Finds the licences in a batch of texts."""
 
-    def __init__(self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> None:
+    def __init__(
+        self, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8
+    ) -> None:
         self._templates, self._min_coverage = templates, min_coverage
         wordings = Words([template.text for template in templates])
         required = Words([template.required for template in templates])
-        self._words = [wordings.of(i).tolist() for i in range(len(templates))]
         self._required = [set(required.of(i).tolist()) for i in range(len(templates))]
+        self._fillers, self._restrictions = (set(_hashes(text)) for text in (FILLERS, RESTRICTIONS))
+        self._spellings = [_hashes(f"{other} {usual}") for other, usual in SPELLINGS.items()]
         self._uses: dict[int, list[Match]] = defaultdict(list)
+        self._respell(wordings)
+        self._words = [wordings.of(i).tolist() for i in range(len(templates))]
         for number in range(len(templates)):
             for offset, seed in enumerate(window_hashes(wordings.of(number), _SEED_WORDS).tolist()):
                 self._uses[seed].append((number, offset))
@@ -104,43 +125,72 @@ class LicenseScanner:
 
     def __call__(self, texts: pa.Array) -> list[list[Finding]]:
         words = Words(strings(texts))
+        self._respell(words)
         seeds = window_hashes(words.hashes, _SEED_WORDS)
         hits = self._seeds.positions_in(seeds)
         rows = words.bounds.searchsorted(hits, "right") - 1
         findings: list[list[Finding]] = [[] for _ in words.texts]
         for row in np.unique(rows).tolist():
             own = hits[rows == row]
-            origins: dict[int, set[int]] = defaultdict(set)
+            origins: dict[int, list[int]] = defaultdict(list)
             for position, seed in zip((own - words.bounds[row]).tolist(), seeds[own].tolist()):
                 for number, offset in self._uses[seed]:
-                    origins[number].add(position - offset)
-            hashes = words.of(row).tolist()
-            found = [x for number in origins for x in self._align(number, hashes, origins[number])]
-            findings[row] = _locate(found, words.texts[row], len(hashes))
+                    origins[number].append(position - offset)
+            text = words.of(row)
+            found = [x for number in origins for x in self._align(number, text, origins[number])]
+            findings[row] = _locate(found, words.texts[row], len(text))
         return findings
 
-    def _align(self, number: int, text: list[int], origins: set[int]) -> Iterator[Finding]:
-        """Align a template around each word at which a seed says that it would begin."""
-        template, wording = self._templates[number], self._words[number]
-        margin = len(wording) // 4 + 3
-        tried = -np.inf
-        for origin in sorted(origins):
-            if origin - tried < margin // 2:
+    def _respell(self, words: Words) -> None:
+        for other, usual in self._spellings:
+            words.hashes[words.hashes == other] = usual
+
+    def _align(self, number: int, text: np.ndarray, origins: list[int]) -> Iterator[Finding]:
+        """Align a template wherever enough seeds agree on the word at which it would begin."""
+        wording = self._words[number]
+        margin, needed = len(wording) // 4 + 3, len(wording) // _WORDS_PER_SEED
+        if len(origins) < needed:
+            return
+        origins, tried = sorted(origins), -np.inf
+        for origin in origins:
+            near = bisect_right(origins, origin + margin // 2) - bisect_left(origins, origin)
+            if origin - tried < margin // 2 or near < needed:
                 continue
             tried = origin
-            # A short notice that is repeated within the margin has no unique word until that is cut.
+            # A short notice repeated within the margin has no unique word until that is cut.
             for extra in margin, 0:
                 low = max(origin - extra, 0)
-                matches = _densest(patience_matches(wording, text[low : origin + len(wording) + extra]))
-                coverage = len(matches) / len(wording)
-                if coverage >= self._min_coverage and self._required[number] <= {wording[i] for i, _ in matches}:
-                    span = low + matches[0][1], low + matches[-1][1] + 1
-                    yield Finding(template.license, template.category, coverage, len(matches), *span)
+                around = text[low : origin + len(wording) + extra].tolist()
+                matches = _densest(patience_matches(wording, around))
+                if finding := self._judge(number, around, matches):
+                    yield finding._replace(start=low + finding.start, end=low + finding.end)
                     break
 
+    def _judge(self, number: int, text: list[int], matches: list[Match]) -> Finding | None:
+        """What an alignment amounts to, given the words that it leaves out on either side."""
+        template, wording = self._templates[number], self._words[number]
+        if not matches or len(matches) < self._min_coverage * len(wording):
+            return None
+        in_wording, in_text = map(set, zip(*matches))
+        start, end = matches[0][1], matches[-1][1] + 1
+        missing = {word for i, word in enumerate(wording) if i not in in_wording}
+        added = {text[j] for j in range(start, end) if j not in in_text}
+        if len(wording) <= _STATEMENT_WORDS:
+            fits = missing | added <= self._fillers
+        else:
+            fits = len(matches) >= self._min_coverage * (end - start)
+        if not fits or not self._required[number] <= {wording[i] for i in in_wording}:
+            return None
+        terms = (UNKNOWN_LICENSE, UNKNOWN) if added & self._restrictions - missing else template[:2]
+        return Finding(*terms, len(matches) / len(wording), len(matches), start, end)
+
+
+def _hashes(text: str) -> list[int]:
+    return Words([text]).hashes.tolist()
+
 
 def _densest(matches: list[Match]) -> list[Match]:
-    """Without the stray matches at either end, which cost more skipped words than they are worth."""
+    """Without the stray matches at either end, which skip more words than they are worth."""
     if not matches:
         return matches
     balance = 4 * np.arange(len(matches)) - [position for _, position in matches]
@@ -156,8 +206,9 @@ def _locate(found: list[Finding], text: str, n_words: int) -> list[Finding]:
     for finding in sorted(found, key=lambda x: (-x.words * x.coverage, x.license, x.start)):
         if taken[finding.start : finding.end].mean() < 0.5:
             taken[finding.start : finding.end] = True
-            start, end = layout.starts[finding.start], layout.ends[finding.end - 1]
-            kept.append(finding._replace(start=start - layout.origins[0], end=end - layout.origins[0]))
+            start = layout.starts[finding.start] - layout.origins[0]
+            end = layout.ends[finding.end - 1] - layout.origins[0]
+            kept.append(finding._replace(start=start, end=end))
     return sorted(kept, key=lambda finding: finding.start)
 
 
@@ -167,8 +218,12 @@ def find_licenses(
     """An array with every licence in a whole text, in order; empty for a null or empty text.
 
     A finding has at least ``min_coverage`` of a template's words in order, whatever their case and
-    punctuation. Where findings overlap, the one with more words wins, and then the first by name.
-    Templates need three words or more. Each row is judged by its text alone.
+    punctuation, and they make up as much of the passage. A one-line statement may differ in filler
+    words only. A licence with an inserted restriction, or of a version without a template, is
+    ``Unknown``. Where findings overlap, the one with more words wins, and then the first by name.
+
+    Templates need three words or more. Each row is judged by its text alone, whatever its length,
+    so repeated rows, other columns and empty tables need no care.
     """
     scanner = per_worker(SparkSession.active(), lambda: LicenseScanner(templates, min_coverage))
     return text_function(lambda texts: scanner()(texts), _FINDINGS)(text)
@@ -179,7 +234,8 @@ def governing(findings: str | Column) -> Column:
 
     def rank(finding: Column) -> Column:
         strictness = F.array_position(F.lit(list(CATEGORIES)), finding.category)
-        return F.struct(finding.category != PROPRIETARY, strictness, finding.words, finding.alias("it"))
+        granted = finding.category != PROPRIETARY
+        return F.struct(granted, strictness, finding.words, finding.alias("it"))
 
     return F.array_max(F.transform(findings, rank))["it"]
 

@@ -1,5 +1,7 @@
 """Licences are recognized through edits, and told apart from their relatives."""
 
+import re
+
 import pyarrow as pa
 import pytest
 
@@ -22,7 +24,7 @@ def test_every_template_is_recognized_as_itself(template):
     text = f"{FILLER} {template.text} {FILLER}"
     (finding,) = scan(text)
     assert (finding.license, finding.coverage) == (template.license, 1)
-    assert text[finding.start : finding.end] == template.text.rstrip("./")
+    assert text[finding.start : finding.end] == re.sub(r"\A\W+|\W+\Z", "", template.text)
 
 
 def test_edits_lower_the_coverage_until_the_text_no_longer_counts():
@@ -36,8 +38,6 @@ def test_edits_lower_the_coverage_until_the_text_no_longer_counts():
 @pytest.mark.parametrize(
     "text",
     [
-        "Licensed under the Apache License, Version 1.1.",
-        "under the GNU General Public License, version 7",
         "She drove under the bridge to MIT without a license.",
         "All rights were reserved for guests.",
     ],
@@ -46,6 +46,35 @@ def test_near_misses(text):
     assert scan(text) == []
 
 
+COMMONS = "under a Creative Commons Attribution-{} 4.0 International License"
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (COMMONS.format("Non-Commercial"), "CC-BY-NC-4.0"),
+        (COMMONS.format("NoDerivs"), "CC-BY-ND-4.0"),
+        (COMMONS.format("Share Alike"), "CC-BY-SA-4.0"),
+        (COMMONS.format("Educators"), "Unknown"),
+        ("under the Creative Commons Attribution-NonCommercial-Share Alike 3.0", "CC-BY-NC-SA-3.0"),
+        ("under the GNU Lesser General Public License, version 2", "LGPL-2.0"),
+        ("under the terms of the GNU Affero General Public Licence v3", "AGPL-3.0"),
+        ("Licensed under GPLv3.", "GPL-3.0"),
+        ("Licensed under the Apache License, Version 1.1.", "Unknown"),
+        ("under the GNU General Public License, version 7", "Unknown"),
+        (MIT.replace("to any person", "for non-commercial use only, to any person"), "Unknown"),
+    ],
+)
+def test_a_variant_is_itself_or_unknown_and_never_a_freer_relative(text, expected):
+    assert [finding.license for finding in scan(f"{FILLER} {text} {FILLER}")] == [expected]
+
+
+def test_a_full_text_is_recognized_in_a_comment_without_its_appendix():
+    body = max((t.text for t in TEMPLATES if t.license == "LGPL-2.1"), key=len)
+    (finding,) = scan(body.partition("END OF TERMS")[0].replace("\n", "\n# "))
+    assert finding.license == "LGPL-2.1" and 0.9 < finding.coverage < 0.95
+
+
 def test_repeated_notices_are_each_found():
     assert len(scan("All rights reserved. " * 5)) == 5
     assert len(scan(f"{MIT}\n{MIT}")) == 2

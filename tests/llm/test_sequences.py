@@ -1,7 +1,7 @@
 """Words, alignments and sketches against their textbook definitions."""
 
 import re
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -14,6 +14,7 @@ from factorloom.llm.licenses import patience_matches
 from factorloom.llm.near_duplicates import OrderMinHash
 from factorloom.llm.words import HashSet, Words
 from tests.llm.brute_force import components, edit_distance, similar
+from tests.llm.corpus import prose
 
 symbols = st.lists(st.integers(0, 3), max_size=14)
 thorough = settings(max_examples=300, deadline=None, database=None)
@@ -82,12 +83,27 @@ def test_merged_classes_equal_those_of_all_pairs(texts):
     assert dict(enumerate(found)) == components(ids, [*links, *enumerate(before)])
 
 
+@pytest.fixture
+def aligned(monkeypatch):
+    pairs = []
+
+    def counted(*pair):
+        pairs.append(pair)
+        return banded_distance(*pair)
+
+    monkeypatch.setattr(edit_similarity, "banded_distance", counted)
+    return pairs
+
+
+def test_texts_that_share_only_boilerplate_are_never_aligned(aligned):
+    split = Words([f"{prose(2, 60)} {prose(i, 25)}" for i in range(9, 1_009)])
+    classes = merge_classes([split.of(i) for i in range(1_000)], np.arange(1_000), 0.8)
+    assert len(set(classes)) == 1_000 and not aligned
+
+
 @pytest.mark.parametrize("changed", [4, 10, 11, 12, 13, 25])
-def test_alignments_grow_with_a_group_and_not_with_its_pairs(monkeypatch, changed):
-    generator, aligned = np.random.default_rng(changed), []
-    monkeypatch.setattr(
-        edit_similarity, "banded_distance", lambda *pair: aligned.append(1) or banded_distance(*pair)
-    )
+def test_alignments_grow_with_a_group_and_not_with_its_pairs(aligned, changed):
+    generator = np.random.default_rng(changed)
     for size in (200, 800):
         texts = np.tile(np.arange(104), (size, 1))
         for text in texts:
@@ -111,6 +127,39 @@ def test_patience_matches_are_a_common_subsequence(a, b):
     assert all(i < k and j < m for (i, j), (k, m) in pairwise(matches))
 
 
+def plain_patience(a, b, rows, columns):
+    """Every alignment that the recursive definition allows; it leaves ties of anchors open."""
+    if not rows or not columns:
+        return [[]]
+    if rows[0] > 0 and a[rows[0]] == b[columns[0]]:
+        inner = plain_patience(a, b, rows[1:], columns[1:])
+        return [[(rows[0], columns[0]), *rest] for rest in inner]
+    if rows[-1] < len(a) - 1 and a[rows[-1]] == b[columns[-1]]:
+        inner = plain_patience(a, b, rows[:-1], columns[:-1])
+        return [[*rest, (rows[-1], columns[-1])] for rest in inner]
+    equal = [(i, j) for i in rows for j in columns if a[i] == b[j]]
+    unique = [(i, j) for i, j in equal if sum(a[k] == a[i] for k, _ in equal) == 1]
+    runs = [
+        run
+        for size in range(len(unique) + 1)
+        for run in combinations(unique, size)
+        if all(x[1] < y[1] for x, y in pairwise(run))
+    ]
+    alignments = []
+    for run in (run for run in runs if len(run) == len(runs[-1])):
+        posts = pairwise([(rows[0] - 1, columns[0] - 1), *run, (rows[-1] + 1, columns[-1] + 1)])
+        gaps = [(range(i + 1, k), range(j + 1, m)) for (i, j), (k, m) in posts if run]
+        fillings = product(*(plain_patience(a, b, *gap) for gap in gaps))
+        alignments += [sorted(sum(filling, list(run))) for filling in fillings]
+    return alignments
+
+
+@thorough
+@given(*[st.lists(st.integers(0, 6), max_size=12)] * 2)
+def test_patience_matches_follow_the_recursive_definition(a, b):
+    assert patience_matches(a, b) in plain_patience(a, b, range(len(a)), range(len(b)))
+
+
 def test_patience_keeps_the_longest_ordered_anchors_and_fills_the_gaps():
     a, b = "moved A x the y B the C".split(), "A z the w B the C moved".split()
     assert [a[i] for i, _ in patience_matches(a, b)] == ["A", "the", "B", "the", "C"]
