@@ -1,7 +1,10 @@
 """Export readers, the table store and the shared folder. All file contents are made up."""
 
+import csv
+import random
 import shutil
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,8 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.session import settings_applied
+from factorloom.sources import exports
 from factorloom.sources.exports import ExportError, read_csv, read_trades
-from factorloom.sources.scans import scan_csv, scan_tree
+from factorloom.sources.scans import PLACE, scan_csv, scan_tree
 from factorloom.sources.schemas import ANNOUNCEMENTS, DISCLOSED_INDICATORS
 from factorloom.sources.scratch import materialize, measured, self_cleaning, shared_folder, stored
 from factorloom.sources.store import TableStore
@@ -69,6 +73,33 @@ def test_a_quoted_line_break_leaves_the_other_files_splittable(spark, tmp_path):
     assert rows["stock_id"].to_pylist() == list(range(6_000))
 
 
+def test_a_large_file_with_line_breaks_is_split_too(spark, tmp_path, unmerged_partitions):
+    rng, file = random.Random(0), tmp_path / "导出 [1] 100%.csv"
+
+    def field():
+        text = "".join(rng.choices(['""', ",", "\n", "\n", "é"], k=rng.choice([1, 3, 6, 300])))
+        return rng.choice([f'"{text}"', f'"{text}"', "plain", '5" disk'])
+
+    lines = [f"{field()},{number},{field()}" for number in range(400)]
+    file.write_bytes("\r\n".join(['\ufeff"A",b.c,D', *lines, "", ""]).encode())
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        (records,) = scan_csv(spark, str(tmp_path), task_bytes=2_000)
+        found = records.orderBy(*PLACE).drop(*PLACE).collect()
+    with open(file, encoding="utf-8-sig", newline="") as text:
+        header, *expected = filter(None, csv.reader(text))
+    assert list(found[0].asDict()) == header and list(map(list, found)) == expected
+    assert records.select("_split").distinct().count() > 15
+
+
+def test_files_of_all_three_kinds_keep_their_line_order(spark, tmp_path, monkeypatch):
+    for part, remark in enumerate(['"a long\nremark"', "plain", '"\n"', '"another\nlong one"']):
+        lines = [f"{part * 100 + i},2020-03-31,1,{remark}" for i in range(100)]
+        (tmp_path / f"{part}.csv").write_text("\n".join(["Stkcd,Accper,F020101,Remark", *lines]))
+    monkeypatch.setattr(exports, "scan_csv", partial(scan_csv, task_bytes=2_500))
+    rows = read_csv(spark, str(tmp_path), DISCLOSED_INDICATORS).toArrow().sort_by("seq")
+    assert rows["stock_id"].to_pylist() == list(range(400))
+
+
 def test_a_missing_required_column_is_an_error(read):
     with pytest.raises(ExportError, match="annodt"):
         read(ANNOUNCEMENTS, "Stkcd,Accper\n1,2020-03-31\n")
