@@ -1,18 +1,17 @@
 """Exact near duplicates among embeddings, by dual traversal of cover trees.
 
+The trees follow Beygelzimer, Kakade and Langford (2006), in the simplified form that separates
+siblings only. They hold unit vectors, on which a cosine of ``t`` is a distance of ``sqrt(2 - 2t)``.
+
 The top of the tree is a net of centres, chosen farthest first from a bounded sample. Every vector
 goes to its nearest centre, overfull cells are split into blocks, and each block builds its own
-subtree. Spark joins only the blocks whose cells' covering radii let them touch, and a task descends
-one pair of subtrees. Tasks report counts and local components, never the pairs themselves.
+subtree. Only blocks whose cells' covering radii let them touch are descended together. They meet in
+tiles, so a block travels once for many partners, and tasks report counts and local components,
+never the pairs themselves.
 
 The result is exact whatever the sample. The cost depends on the data's intrinsic dimension: radii
-prune nearly everything for clustered vectors, and little for directions spread evenly over dozens of
-dimensions, where the work approaches a blocked comparison of all vectors.
-
-Cover trees over the directions of vectors, and the threshold join of two such trees.
-
-After Beygelzimer, Kakade and Langford (2006), in the simplified form that separates siblings only.
-On unit vectors a cosine of at least ``t`` is a distance of at most ``sqrt(2 - 2t)``.
+prune nearly everything for clustered vectors, and little for directions spread evenly over dozens
+of dimensions, where the work approaches a blocked comparison of all vectors.
 """
 
 from __future__ import annotations
@@ -27,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm.frames import Steps, connected_components, draw
-from factorloom.llm.tasks import Columns, bounds_of, map_batches, per_worker, ranges
+from factorloom.llm.tasks import Columns, bounds_of, map_batches, per_worker, ranges, sorted_groups
 from factorloom.operators.vectors import Batches, ship_by_value, split_by
-from factorloom.sources.scratch import stored
+from factorloom.sources.scratch import self_cleaning, stored
 
 ship_by_value(__name__)
 
@@ -46,6 +45,7 @@ _TILE_CELLS = 1 << 18
 _BLOCKS = """cell bigint, block bigint, dim int,
     ids binary, weights binary, vectors binary, nodes binary"""
 _SAMPLE_PER_CELL = 8
+_LANE_BLOCKS = 16
 # A cell's number has the length of its vectors in the high bits.
 _CELL_BITS = 32
 
@@ -166,7 +166,8 @@ def linked_nodes(a: CoverTree, b: CoverTree, threshold: float) -> Iterator[tuple
 
 def _cosines(a: CoverTree, b: CoverTree, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Cosines of leaves from the vectors as given, for the pairs that rounding could decide."""
-    x, y = _rescaled(a.vectors[a.nodes["first"][left]]), _rescaled(b.vectors[b.nodes["first"][right]])
+    x = _rescaled(a.vectors[a.nodes["first"][left]])
+    y = _rescaled(b.vectors[b.nodes["first"][right]])
     return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
 
 
@@ -179,6 +180,7 @@ def _children_of(a: CoverTree, b: CoverTree, left: np.ndarray, right: np.ndarray
     return a.descend(rows), b.descend(columns), marked
 
 
+@self_cleaning
 def duplicate_components(
     embeddings: DataFrame, threshold: float = 0.9, block_size: int = 4096, sample_size: int = 65_536
 ) -> DataFrame:
@@ -188,9 +190,9 @@ def duplicate_components(
     that links lead to, and ``kept`` if it is that. A vector that is null, empty or zero, or holds a
     null or non-finite value, links with nothing; nor do vectors of different lengths, or rows with
     a null id. An id that occurs in several rows counts once, with its smallest usable vector. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
 
-    A task holds two blocks of about ``block_size`` distinct vectors. At most ``sample_size``
+    A task holds some 32 blocks of about ``block_size`` distinct vectors. At most ``sample_size``
     vectors are used to choose the centres.
     """
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
@@ -335,17 +337,29 @@ def _block_pairs(blocks: DataFrame, touching: DataFrame) -> DataFrame:
 
 
 def _traverse(blocks: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """Per pair of blocks and vector: how many it is ``linked`` with, and one ``other`` of them."""
+    """Per pair of blocks and vector: how many it is ``linked`` with, and one ``other`` of them.
+
+    Blocks are dealt into lanes, and a tile is a pair of lanes. There are enough to busy every core.
+    """
 
     def traverse(batches: Batches) -> Iterator[Columns]:
-        for pair in (pair for batch in batches for pair in zip(batch["own"], batch["partner"])):
-            yield _join_blocks(*(side.as_py() for side in pair), threshold)
-
-    own = blocks.select("block", F.struct("*").alias("own"))
-    partners = pairs.hint("merge").join(own.toDF("other_block", "partner"), "other_block")
-    both = partners.join(own, "block").select("own", "partner")
-    found = map_batches(both, traverse, "node bigint, linked bigint, other bigint")
-    return Steps.sized_for(pairs, rows_per_task=1).store(found)
+        for tile in sorted_groups(batches, "tile"):
+            seated = {block["block"]: block for block in tile.to_pylist()}
+            for own in seated.values():
+                yield from (_join_blocks(own, seated[name], threshold) for name in own["partners"])
+
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    lanes = max(-(-blocks.count() // _LANE_BLOCKS), math.isqrt(2 * cores) + 1)
+    sides = [F.pmod(name, F.lit(lanes)) for name in ("block", "other_block")]
+    tiled = pairs.withColumn("tile", F.least(*sides) * lanes + F.greatest(*sides))
+    seats = tiled.select("tile", "block", "other_block").union(
+        tiled.select("tile", "other_block", F.lit(None))
+    )
+    seats = seats.groupBy("tile", "block").agg(F.collect_list("other_block").alias("partners"))
+    steps = Steps.sized_for(pairs, _LANE_BLOCKS)
+    tiles = blocks.join(steps.lookup(seats), "block").repartition(4 * steps.tasks, "tile")
+    schema = "node bigint, linked bigint, other bigint"
+    return stored(map_batches(tiles.sortWithinPartitions("tile"), traverse, schema))
 
 
 def _join_blocks(own: dict, partner: dict, threshold: float) -> Columns:
