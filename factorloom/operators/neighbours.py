@@ -4,8 +4,9 @@ The search goes in passes. Each hashes the vectors into buckets of similar direc
 grows with the data, compares within them, and then lets every vector's close neighbours meet each
 other. How many passes that takes depends on the data, so it is measured: a sample of the vectors is
 searched exactly, and a group is finished once the passes have found nearly all of that sample's
-close neighbours. The effort doubles from pass to pass. Where close pairs are so rare that the sample
-cannot tell how many are being missed, the group is searched exactly.
+close neighbours. The effort doubles from pass to pass. Where close pairs are so rare that the
+sample cannot tell how many are being missed, a single pass does, as long as losing them all would
+hardly lower the recall of all groups together. Only otherwise is such a group searched exactly.
 
 All comparisons happen in *tiles*, each a bounded number of vectors in one task.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass, replace
-from itertools import count
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,7 @@ ship_by_value(__name__)
 _TILE_ROWS = 2_048
 _FIRST_TABLES = 4
 _MIN_AUDITED_PAIRS = 30
+_NEGLIGIBLE_SHARE = 0.02
 _log = logging.getLogger(__name__)
 
 
@@ -77,7 +79,9 @@ def nearest_neighbours(vectors: DataFrame, group: str, entity: str, search: Sear
     found = audit.limit(0)
     unfinished = {key: n for key, n in sizes.items() if _audited_share(n, search) < 1}
     evidence = dict(wanted.groupBy("group").count().collect()) if unfinished else {}
-    sparse = {key: n for key, n in unfinished.items() if evidence.get(key, 0) < _MIN_AUDITED_PAIRS}
+    unmeasured = [key for key in unfinished if evidence.get(key, 0) < _MIN_AUDITED_PAIRS]
+    negligible = _negligible(unmeasured, evidence, sizes, search)
+    sparse = {key: sizes[key] for key in unmeasured if key not in negligible}
     if sparse:
         everything = replace(search, audited=max(sparse.values()))
         grid = _audit_tiles(rows.where(F.col("group").isin(*sparse)), sparse, everything)
@@ -92,15 +96,27 @@ def nearest_neighbours(vectors: DataFrame, group: str, entity: str, search: Sear
         for _ in range(2):
             close = found.where(pending & (F.col("similarity") >= search.close))
             found = stored(tiles.compare(_neighbourhood_tiles(rows, close), found))
-        recalls = _recalls(wanted, found)
+        recalls = _recalls(wanted, found) | dict.fromkeys(negligible, 1.0)
         _log.info("recall after pass %d: %s", number + 1, recalls)
-        unfinished = {key: n for key, n in unfinished.items() if recalls.get(key, 1) < search.recall}
+        unfinished = {key: sizes[key] for key in unfinished if recalls.get(key, 1) < search.recall}
 
     best = _best(audit.union(found), search.k).withColumnsRenamed({"group": group, "id": entity})
     peers = best.select(group, entity, "peer_rank", "peer_id", "similarity")
     return Neighbours(peers, tiles.comparisons)
 
 
+def _negligible(groups: list, evidence: dict, sizes: dict, search: Search) -> list:
+    """As many of the groups as together hold, at the very most, a sliver of all close pairs."""
+    total = sum(n / _audited_share(sizes[key], search) for key, n in evidence.items())
+    at_most = {
+        key: (math.sqrt(evidence.get(key, 0)) + 2) ** 2 / _audited_share(sizes[key], search)
+        for key in groups
+    }
+    ranked = sorted(groups, key=lambda key: (at_most[key], key))
+    losses = accumulate(map(at_most.get, ranked))
+    return [key for key, lost in zip(ranked, losses) if lost <= _NEGLIGIBLE_SHARE * total]
+
+
 def _directions(vectors: DataFrame, width: int) -> DataFrame:
     """Rows of ``group``, ``id`` and the ``unit`` vector's bytes."""
     named = vectors.toDF("group", "id", "cells")

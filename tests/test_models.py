@@ -261,10 +261,10 @@ def test_peers_of_a_small_market_are_exact(market):
     assert_same_records(market.run(queries.approx_return_peers), expected)
 
 
-def search_among(spark, values, search):
+def search_among(spark, values, search, per_year=1_000_000):
     rows = spark.createDataFrame(pa.table({"id": range(len(values)), "days": list(values)}))
     cells = F.transform("days", lambda value, day: F.struct(day, value)).alias("cells")
-    vectors = rows.select(F.lit(2020).alias("year"), "id", cells)
+    vectors = rows.select((2020 + F.floor(F.col("id") / per_year)).alias("year"), "id", cells)
     return nearest_neighbours(vectors, "year", "id", search)
 
 
@@ -307,3 +307,19 @@ def test_a_larger_market_compares_a_smaller_share_of_its_pairs(spark, cosine):
     if cosine == 0 and not falling:
         pytest.xfail("the few close pairs in pure noise are found only by an exact search")
     assert falling
+
+
+def test_a_year_of_noise_beside_one_with_peers_is_not_searched_exactly(spark):
+    rng, n, width = np.random.default_rng(10), 5_000, 244
+    values = rng.normal(size=(2 * n, width))
+    values[:n] += 1.5 * rng.normal(size=(n // 20, width)).repeat(20, axis=0)
+    peers, comparisons = search_among(spark, values, Search(width, audited=300), per_year=n)
+    found = peers.toArrow().to_pandas()
+    assert len(found) == 10 * n and comparisons < 0.5 * n**2
+
+    unit, close = values / np.linalg.norm(values, axis=1, keepdims=True), set()
+    for first in (0, n):
+        scores = unit[first : first + 500] @ unit[first : first + n].T
+        best = enumerate(np.argsort(-scores)[:, 1:6])
+        close |= {(first + a, first + b) for a, row in best for b in row if scores[a, b] >= 0.3}
+    assert len(close & set(zip(found.id, found.peer_id))) >= 0.9 * len(close)
