@@ -52,6 +52,16 @@ class Steps:
         table, _, size = measured(df.coalesce(self.tasks))
         return F.broadcast(table) if size <= _MAX_BROADCAST_BYTES else table
 
+    def with_copies_apart(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``copy``: the unique ``tie_break`` of rows that share a ``key``, and otherwise null.
+
+        A draw from both spreads a repeated key out, and depends on nothing else for all other rows.
+        """
+        hashed = rows.withColumn("_key", F.xxhash64(key))
+        repeated = self.lookup(hashed.groupBy("_key").count().where(F.col("count") > 1))
+        copy = F.when(F.isnotnull("count"), F.col("tie_break")).alias("copy")
+        return hashed.join(repeated, "_key", "left").select(*rows.columns, copy)
+
     def block_of(self, drawn: Column) -> Column:
         """Cut drawn numbers into consecutive blocks, each a fraction of a task's share of rows."""
         return F.floor(drawn * (self.tasks * _BLOCKS_PER_TASK))

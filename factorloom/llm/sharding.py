@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm.frames import Steps, draw
-from factorloom.sources.scratch import stored
+from factorloom.sources.scratch import self_cleaning, stored
 
 _HASH_ORDER = ("draw", "tie_break")
 _log = logging.getLogger(__name__)
@@ -34,13 +34,13 @@ def links_within_groups(docs: DataFrame, group: str) -> DataFrame:
     return spokes.select("doc_id", "other_id")
 
 
+@self_cleaning
 def assign_shards(
     docs: DataFrame,
     links: DataFrame,
     shards: int,
     weight: str | None = None,
     slack: float = 0.05,
-    passes: int = 10,
 ) -> DataFrame:
     """Add a ``shard`` and a gapless ``slot`` within it, in hash order, to every row of ``docs``.
 
@@ -49,10 +49,11 @@ def assign_shards(
     values below 1 count as 1, totals end within the largest weight of their mean instead.
 
     Shards may overfill by the share ``slack`` while documents move. Every pass cuts fewer links
-    than the one before, and the result is balanced however many of the ``passes`` were needed.
+    than the one before, and passes go on until no document gains by a move that there is room for.
 
     Rows whose id is null or repeated are placed like unlinked ones. Other columns are kept unless
     they are called ``shard`` or ``slot``. They are shuffled along, so leave long texts out.
+    An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -62,7 +63,6 @@ def assign_shards(
             F.struct("*").alias("row"),
             F.col("doc_id").alias("node"),
             size.cast("bigint").alias("weight"),
-            draw("doc_id").alias("draw"),
             F.monotonically_increasing_id().alias("tie_break"),
         )
     )
@@ -71,19 +71,25 @@ def assign_shards(
     quotas = [math.ceil(capacity * (1 + slack)) for capacity in capacities]
 
     graph = _Propagation(rows, links, shards)
-    for number in range(passes):
-        if not graph.move(quotas):
-            _log.info("no document wants to move after %d passes", number)
-            break
+    while graph.move(quotas):
+        _log.info("documents have moved towards their neighbours")
     graph.trim(capacities)
 
     steps = Steps.sized_for(rows)
-    rows = rows.withColumn("block", steps.block_of(F.col("draw")))
-    filled = steps.store(_fill(rows, graph.placed, graph.room(capacities), steps))
+    rows = steps.with_copies_apart(rows, "node")
+    filled = _fill(_shuffled(rows, "fill", steps), graph.placed, graph.room(capacities), steps)
+    # The gaps were filled in hash order, so the same order would crowd a shard into a few blocks.
+    filled = steps.store(_shuffled(filled, "slot", steps))
     numbered = steps.total_before(filled, ["shard"], ["block"], _HASH_ORDER, F.lit(1), "slot")
     return numbered.select("row.*", "shard", "slot")
 
 
+def _shuffled(rows: DataFrame, purpose: str, steps: Steps) -> DataFrame:
+    """Add a hash order for one purpose, in blocks. Rows that share an id are spread out too."""
+    drawn = rows.withColumn("draw", draw(F.lit(purpose), "node", "copy"))
+    return drawn.withColumn("block", steps.block_of(F.col("draw")))
+
+
 class _Propagation:
     """The links in both directions, and in ``placed`` each linked document's weight and shard."""
 
@@ -208,8 +214,12 @@ def _search(place: Column, ends: Sequence[int], low: int, high: int) -> Column:
     return F.when(place < ends[middle], below).otherwise(above)
 
 
+@self_cleaning
 def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
-    """Deal the documents into shards of equal row counts, keeping equal texts together."""
+    """Deal the documents into shards of equal row counts, keeping equal texts together.
+
+    Null counts as the empty text, and texts of any length are compared by a digest of all of them.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     text = F.coalesce("text", F.lit(""))
     described = stored(

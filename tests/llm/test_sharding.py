@@ -3,7 +3,9 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
+from factorloom.llm import sharding
 from factorloom.llm.sharding import assign_shards, document_shards, links_within_groups
 from tests.llm.corpus import frame, sample_folder, with_clashes
 
@@ -33,13 +35,42 @@ def test_propagation_finds_communities(spark, unmerged_partitions):
     generator = random.Random(0)
     links = [(i, i // 10 * 10 + generator.randrange(10)) for i in range(200) for _ in range(4)]
     docs = frame(spark, [(i,) for i in range(202)], "doc_id bigint")
-    rows = assign_shards(docs, frame(spark, links, LINKS), 4, slack=0.15, passes=4).collect()
+    rows = assign_shards(docs, frame(spark, links, LINKS), 4, slack=0.15).collect()
     shard = {row.doc_id: row.shard for row in rows}
     assert sizes_of(rows, 4) == [50, 50, 51, 51]
     # Dealing at random cuts two thirds of these links.
     assert sum(shard[a] != shard[b] for a, b in links) < 0.25 * len(links)
 
 
+def test_every_pass_lowers_the_cut_until_no_single_move_would(spark):
+    generator, quotas = random.Random(3), [12] * 3
+    links = {tuple(sorted(generator.sample(range(30), 2))) for _ in range(50)}
+    rows = frame(spark, [(i, 1) for i in range(30)], "node bigint, weight bigint")
+    graph, cuts = sharding._Propagation(rows, frame(spark, links, LINKS), 3), []
+
+    def cut(shard):
+        return sum(shard[a] != shard[b] for a, b in links)
+
+    while not cuts or graph.move(quotas):
+        shard = {row.node: row.shard for row in graph.placed.collect()}
+        cuts.append(cut(shard))
+    assert len(cuts) > 2 and cuts == sorted(set(cuts), reverse=True)
+    with_room = [target for target in range(3) if Counter(shard.values())[target] < quotas[target]]
+    assert all(cut(shard | {node: target}) >= cuts[-1] for node in shard for target in with_room)
+
+
+def test_a_small_graph_gets_the_best_of_all_even_cuts(spark):
+    links = [(0, 1), (1, 2), (0, 2), (3, 4), (5, 6)]
+    docs = frame(spark, [(i,) for i in range(14)], "doc_id bigint")
+    rows = assign_shards(docs, frame(spark, links, LINKS), 2).collect()
+
+    def cut(half):
+        return sum((a in half) != (b in half) for a, b in links)
+
+    best = min(map(cut, combinations(range(14), 7)))
+    assert sizes_of(rows, 2) == [7, 7] and cut({row.doc_id for row in rows if row.shard}) == best
+
+
 def test_a_group_larger_than_a_shard_and_odd_rows(spark, unmerged_partitions):
     members = [(i, "hot" if i % 3 == 0 else None) for i in range(120)]
     docs = frame(spark, [*members, (None, "hot"), (3, "hot"), (3, "hot")], "doc_id bigint, g string")
