@@ -1,11 +1,9 @@
 """Judging URLs by explicit rules and, where none applies, by boosted trees on how they look.
 
-Parsing, features, training and scoring are all column expressions; no Python runs on executors.
-
-Gradient-boosted trees for a yes-or-no label, trained and applied with column expressions.
-
-Each level of a tree takes one aggregation: the gradients of the logistic loss, summed per node,
-feature and bin. Only those sums leave the cluster. A fitted model is a sum of nested conditions.
+The trees learn from the pages of an earlier crawl which addresses lead to junk, so that the next
+crawl need not fetch them. Each level of a tree takes one aggregation: the gradients of the logistic
+loss, summed per node, feature and bin. Only those sums leave the cluster, and a fitted model is a
+sum of nested conditions. Labels, features, training and scoring are all column expressions.
 """
 
 from __future__ import annotations
@@ -17,11 +15,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.llm.frames import Steps, draw
-from factorloom.sources.scratch import stored
+from factorloom.sources.scratch import measured
 
 # Gradients are summed as integers, so that the model does not depend on the order of the rows.
 _UNIT = 1 << 24
@@ -31,20 +29,14 @@ Histogram = list[tuple[float, float, float]]
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words in host names that mark gambling, adult, pharmacy, advertising and spam sites.
-UNWANTED_WORDS = (
-    *("casino", "poker", "bet", "bets", "betting", "slots"),
-    *("adult", "porn", "xxx", "escort"),
-    *("pills", "viagra"),
-    *("ads", "adserver", "tracker"),
-    *("spam", "warez", "phishing"),
-)
-
+# Elements that hold no content of the page's own, then comments and all other tags.
+_MARKUP = r"(?is)<(head|script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # The last label of a host and its last two, without a port.
 _SUFFIXES = {"tld": r"\.([^.:]++)(?::\d*)?\z", "domain": r"(?:^|\.)([^.]++\.[^.:]++)(?::\d*)?\z"}
 # Rarer suffixes get no statistics, which would only echo their own few labels.
 _MIN_SUFFIX_URLS = 20
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -192,10 +184,21 @@ def path_of(url: str | Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 2), F.lit(""))
 
 
-def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """Weak labels for a crawl without any: ``blocked`` if the host contains a listed word."""
-    host_words = F.split(host_of("url"), "[^a-z]+")
-    return pages.select("url", F.arrays_overlap(host_words, F.lit(list(words))).alias("blocked"))
+def label_by_content(
+    pages: DataFrame, min_words: int = 50, min_variety: float = 0.2, max_symbols: float = 0.1
+) -> DataFrame:
+    """Each ``url`` with ``blocked`` if its ``html`` is thin, repetitive or mostly symbols.
+
+    A page needs ``min_words``, the share ``min_variety`` of which are distinct, and at most
+    ``max_symbols`` characters a word that are not usual in prose. Null html gives a null label.
+    """
+    text = F.regexp_replace(F.regexp_replace("html", _MARKUP, " "), r"&#?\w++;", " ")
+    texts = pages.select("url", F.lower(text).alias("text"))
+    split = texts.withColumn("words", F.regexp_extract_all("text", F.lit(r"\p{L}++"), 0))
+    words, distinct = F.array_size("words"), F.array_size(F.array_distinct("words"))
+    symbols = F.regexp_count("text", F.lit(r"[#$%&*|^~=_]"))
+    junk = (words < min_words) | (distinct < min_variety * words) | (symbols > max_symbols * words)
+    return split.select("url", junk.alias("blocked"))
 
 
 def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Column]:
@@ -238,17 +241,34 @@ def _entropy(text: Column) -> Column:
 
 def _parsed(df: DataFrame, *kept: str | Column) -> DataFrame:
     url = F.coalesce("url", F.lit(""))
-    parts = df.select(*kept, url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
-    return parts.withColumns(
-        {name: F.regexp_extract("host", pattern, 1) for name, pattern in _SUFFIXES.items()}
+    host, path = host_of(url).alias("host"), path_of(url).alias("path")
+    parts = df.select(*kept, url.alias("url"), host, path)
+    suffixes = {name: F.regexp_extract("host", pattern, 1) for name, pattern in _SUFFIXES.items()}
+    return parts.withColumns(suffixes | {"fold": F.pmod(F.hash("host"), F.lit(_FOLDS))})
+
+
+def _out_of_fold(known: DataFrame, suffix: str) -> DataFrame:
+    """Per suffix and fold of hosts, the other folds' URLs with it and their blocked share."""
+    counts = known.groupBy(suffix, F.col("fold").alias("own")).agg(
+        F.count("*").alias("urls"), F.count_if("blocked").alias("blocked")
+    )
+    others = F.explode(F.array_remove(F.lit(list(range(_FOLDS))), F.col("own")))
+    urls = F.sum("urls")
+    return (
+        counts.withColumn("fold", others)
+        .groupBy(suffix, "fold")
+        .agg(urls.alias(f"{suffix}_urls"), (F.sum("blocked") / urls).alias(f"{suffix}_blocked"))
+        .where(F.col(f"{suffix}_urls") >= _MIN_SUFFIX_URLS)
     )
 
 
-def _with_features(parsed: DataFrame, suffixes: dict[str, DataFrame]) -> tuple[DataFrame, list[str]]:
+def _with_features(
+    parsed: DataFrame, suffixes: dict[str, DataFrame]
+) -> tuple[DataFrame, list[str]]:
     features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
     for name, statistics in suffixes.items():
-        parsed = parsed.join(statistics, name, "left")
-        features |= {column: F.coalesce(column, F.lit(-1)) for column in statistics.columns[1:]}
+        parsed = parsed.join(statistics, [name, "fold"], "left")
+        features |= {column: F.coalesce(column, F.lit(-1)) for column in statistics.columns[2:]}
     return parsed.withColumns(features), list(features)
 
 
@@ -263,26 +283,17 @@ class UrlFilter:
     def fit(
         cls, labelled: DataFrame, sample_size: int = 200_000, settings: Boosting = Boosting()
     ) -> UrlFilter:
-        """Learn from ``url`` and ``blocked``. Repeats count once, and rows with a null not at all.
+        """Learn from ``url`` and ``blocked``. Nulls teach nothing; of a URL's labels, blocked wins.
 
-        Suffix statistics cover all labels. The trees see at most ``sample_size``, chosen by hash.
-        Without any blocked example the filter allows everything.
+        Suffix statistics cover all labels, but a host never sees its own in them. The trees learn
+        from at most ``sample_size``, chosen by hash. Without any blocked example, all is allowed.
         """
-        known = stored(_parsed(labelled.select("url", "blocked").dropna().distinct(), "blocked"))
-        steps = Steps.sized_for(known)
-        suffixes = {
-            name: steps.lookup(
-                known.groupBy(name)
-                .agg(
-                    F.count("*").alias(f"{name}_urls"),
-                    F.avg(F.col("blocked").cast("int")).alias(f"{name}_blocked"),
-                )
-                .where(F.col(f"{name}_urls") >= _MIN_SUFFIX_URLS)
-            )
-            for name in _SUFFIXES
-        }
+        distinct = labelled.groupBy("url").agg(F.max("blocked").alias("blocked"))
+        known, count, _ = measured(_parsed(distinct.dropna(), "blocked"))
+        steps = Steps.for_rows(labelled.sparkSession, count)
+        suffixes = {name: steps.lookup(_out_of_fold(known, name)) for name in _SUFFIXES}
         sample = (
-            known.where(draw("url") * known.count() < sample_size)
+            known.where(draw("url") * count < sample_size)
             .orderBy(draw("url"), "blocked")
             .limit(sample_size)
             .repartition("url")
@@ -310,6 +321,16 @@ class UrlFilter:
             {"rule": F.col("decisive.name"), "verdict": F.coalesce("decisive.verdict", learned)}
         ).select("row.*", *added)
 
+    def evaluate(self, labelled: DataFrame, threshold: float = 0.5) -> Row:
+        """The trees' ``precision`` and ``recall`` on labelled URLs, and their ``base_rate``."""
+        judged = self.judge(labelled.select("url", "blocked").dropna(), threshold=threshold)
+        bad, caught = F.col("blocked"), F.col("verdict") == BLOCK
+        return judged.agg(
+            F.try_divide(F.count_if(bad & caught), F.count_if(caught)).alias("precision"),
+            F.try_divide(F.count_if(bad & caught), F.count_if(bad)).alias("recall"),
+            F.avg(bad.cast("int")).alias("base_rate"),
+        ).first()
+
 
 def _decisive_rule(rules: Sequence[Rule]) -> Column:
     dotted_host = F.concat(F.lit("."), "host")
@@ -332,6 +353,7 @@ URL_RULES = (
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page: by rule, or else by trees that learned the look of bad hosts."""
-    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    return UrlFilter.fit(label_by_host_words(pages)).judge(pages, URL_RULES).drop("url")
+    """Allow or block every page: by rule, or else by trees that learned which URLs lead to junk."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    model = UrlFilter.fit(label_by_content(pages))
+    return model.judge(pages.select("page_id", "url"), URL_RULES).drop("url")

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,13 +16,15 @@ from factorloom.llm.url_filter import (
     UrlFilter,
     fit_trees,
     host_of,
+    label_by_content,
     lexical_features,
     path_of,
     url_verdicts,
 )
-from tests.llm.corpus import frame, sample_folder, with_clashes, words
+from tests.llm.corpus import frame, prose, sample_folder, with_clashes, words
 
 LABELLED = "url string, blocked boolean"
+PAGES = "url string, html string"
 CASES = {
     "https://Www.EXAMPLE.net/en/1?a#b": ("www.example.net", "/en/1", "example.net/en/", ALLOW),
     "http://example.net/EN/1": ("example.net", "/EN/1", "net/", BLOCK),
@@ -73,6 +76,69 @@ def test_one_stump_takes_a_newton_step(spark):
     assert stump.values == {2: -1, 3: 1} and 4 <= stump.splits[1][1] < 5
 
 
+def plain_boosting(x, y, settings):
+    """The same trees by trying every split, with no bins and no sums in integers."""
+    margin = np.full(len(y), math.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
+
+    def grow(rows, depth, gradient, curvature):
+        def merit(side):
+            return gradient[side].sum() ** 2 / (curvature[side].sum() + settings.l2)
+
+        sides = [rows & (own <= value) for own in x.T for value in np.unique(own[rows])[:-1]]
+        gains = [merit(low) + merit(rows & ~low) - merit(rows) for low in sides]
+        if not depth or max(gains, default=0) <= settings.min_gain:
+            return rows * gradient[rows].sum() / (curvature[rows].sum() + settings.l2)
+        low = sides[np.argmax(gains)]
+        return sum(grow(side, depth - 1, gradient, curvature) for side in (low, rows & ~low))
+
+    for _ in range(settings.trees):
+        p = 1 / (1 + np.exp(-margin))
+        steps = grow(np.ones(len(y), bool), settings.depth, y - p, p * (1 - p))
+        margin += settings.learning_rate * steps
+    return 1 / (1 + np.exp(-margin))
+
+
+def test_the_trees_equal_those_of_a_plain_booster(spark):
+    generator, settings = np.random.default_rng(0), Boosting(trees=4, depth=2)
+    x = generator.integers(0, 6, (300, 3))
+    y = x[:, 0] * x[:, 1] + generator.normal(0, 4, 300) > 2 * x[:, 2]
+    rows = frame(spark, zip(*x.T.tolist(), y.tolist()), "a int, b int, c int, y boolean")
+    found = rows.select(fit_trees(rows, ["a", "b", "c"], "y", settings).probability()).collect()
+    assert [row[0] for row in found] == pytest.approx(plain_boosting(x, y, settings), abs=1e-5)
+
+
+def page(text):
+    return f"<head><title>{prose(0, 60)}</title></head><script>'</p>'</script><p>{text}&nbsp;</p>"
+
+
+def test_labels_follow_the_visible_text(spark):
+    junk = [prose(1, 49), "buy now " * 40, prose(1, 60) + "$" * 7]
+    texts = {prose(1, 50): False} | dict.fromkeys(junk, True)
+    pages = frame(spark, [*((text, page(text)) for text in texts), ("", None)], PAGES)
+    assert dict(label_by_content(pages).collect()) == texts | {"": None}
+
+
+def test_junk_is_foreseen_on_hosts_that_were_never_crawled(spark):
+    generator, rows = random.Random(1), []
+    for number, name in enumerate(dict.fromkeys(words(1, 700))):
+        generated = number % 4 == 0
+        path = f"{generator.getrandbits(60):x}?s={number}" if generated else f"{name}/{number}"
+        thin = generator.random() < (0.95 if generated else 0.02)
+        rows.append((f"https://{name}.example.org/{path}", page(prose(number, 9 if thin else 70))))
+    crawled, unseen = (frame(spark, part, PAGES) for part in (rows[:400], rows[400:]))
+    model = UrlFilter.fit(label_by_content(crawled), settings=Boosting(trees=3, depth=2))
+    quality = model.evaluate(label_by_content(unseen))
+    assert quality.precision > 0.85 and quality.recall > 0.85 and quality.base_rate < 0.3
+
+
+def test_a_host_never_sees_its_own_labels_in_the_suffix_statistics(spark):
+    rows = [(f"http://h{i % 30}.example.org/{i}", i % 30 == 0) for i in range(900)]
+    shares = UrlFilter.fit(frame(spark, rows, LABELLED), settings=Boosting(trees=0)).suffixes["tld"]
+    own = F.col("fold") == F.pmod(F.hash(F.lit("h0.example.org")), F.lit(5))
+    seen = shares.select(own, F.col("tld_blocked") > 0).collect()
+    assert set(seen) == {(True, False), (False, True)}
+
+
 def test_accuracy_on_unseen_urls_that_no_single_feature_separates(spark):
     generator, rows = random.Random(0), []
     for name in words(0, 600):
@@ -88,6 +154,6 @@ def test_accuracy_on_unseen_urls_that_no_single_feature_separates(spark):
 def test_sample_pages_without_python_on_executors(spark):
     judged = url_verdicts(spark, sample_folder())
     unruled = [row for row in judged.collect() if row.rule is None]
-    assert {row.verdict for row in unruled} == {ALLOW, BLOCK}
-    assert all((row.verdict == BLOCK) == ("-" in row.host) for row in unruled)
+    assert len({row.block_score for row in unruled}) > 10
+    assert all((row.verdict == BLOCK) == (row.block_score > 0.5) for row in unruled)
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
