@@ -1,9 +1,8 @@
 """Packing tokenized documents into as few training sequences as possible.
 
 Pieces of equal length are interchangeable, so the whole corpus is planned at once from its
-histogram of lengths. Spark numbers the pieces of each length and looks their places up in the plan.
-
-Bin packing on a histogram of lengths, so that the work depends on the capacity alone.
+histogram of lengths, and that work depends on the capacity alone. Spark then numbers the pieces of
+each length and looks their places up in the plan.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from factorloom.llm.frames import Steps, draw
 from factorloom.llm.tasks import Columns, binary_runs, map_batches, ranges, small_batches
 from factorloom.llm.tokens import ENCODE_BYTES, Vocabulary
 from factorloom.operators.vectors import Batches, ship_by_value
-from factorloom.sources.scratch import local_frame, stored
+from factorloom.sources.scratch import local_frame, self_cleaning, stored
 
 ship_by_value(__name__)
 
@@ -138,19 +137,20 @@ def token_pieces(
     return map_batches(docs.select("doc_id", "text"), cut, schema)
 
 
+@self_cleaning
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give every row of (doc_id, piece, length) a ``sequence_id`` and a gapless ``offset`` in it.
 
     Sequences that Martello-Toth dominance proves optimal are marked ``dominant``; best fit fills
     the others. Equal lengths are placed by a hash of doc_id and piece, and repeated rows each get a
     place. Other columns are kept unless they bear one of the three new names. A length that is
-    null or outside 1 to ``capacity`` is an error.
+    null or outside 1 to ``capacity`` is an error, and an empty table gives no rows.
     """
     rows = stored(
         pieces.drop("sequence_id", "offset", "dominant").select(
             F.struct("*").alias("row"),
             "length",
-            draw("doc_id", "piece").alias("draw"),
+            F.xxhash64("doc_id", "piece").alias("key"),
             F.monotonically_increasing_id().alias("tie_break"),
         )
     )
@@ -159,7 +159,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     # There are at most a few patterns per length, however many pieces they hold.
     plan = local_frame(pieces.sparkSession, _places(*plan_bins(histogram, capacity)), _PLAN)
     steps = Steps.sized_for(rows)
-    blocks, order = rows.withColumn("block", steps.block_of(F.col("draw"))), ["draw", "tie_break"]
+    drawn = steps.with_copies_apart(rows, "key").withColumn("draw", draw("key", "copy"))
+    blocks, order = drawn.withColumn("block", steps.block_of(F.col("draw"))), ["draw", "tie_break"]
     ranked = steps.total_before(blocks, ["length"], ["block"], order, F.lit(1), "rank")
     number = F.col("rank") - F.col("first_rank")
     return (
@@ -198,10 +199,18 @@ def _places(fixed: list[Pattern], fitted: list[Pattern]) -> Iterator[tuple]:
         sequence += count
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return token_pieces(docs, Vocabulary.load("word_bpe_49k.json", end_id=1))
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Each piece's place among sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = token_pieces(docs, Vocabulary.load("word_bpe_49k.json", end_id=1))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that ``pack_documents`` plans, each with its token ids."""
+    return assemble(pack(_pieces(docs)))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

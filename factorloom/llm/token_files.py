@@ -1,10 +1,5 @@
 """Writing a corpus as binary token files in doc_id order, and reading it back.
 
-Each task attempt writes files under names of its own. Only those of successful attempts reach the
-manifest, which Spark commits last, so lost or speculative tasks cannot damage the result.
-
-A file of token ids, stored as compressed byte planes.
-
 The ids are cut into blocks of a fixed size. Each block is transposed, so that all lowest bytes come
 first, then all second bytes, and so on, and each plane becomes a Zstandard frame with a checksum.
 High planes are very regular, and one that is all zero takes no space. A file consists of::
@@ -15,6 +10,9 @@ High planes are very regular, and one that is all zero takes no space. A file co
     trailer      block size, number of blocks, number of documents, magic bytes
 
 All numbers are little-endian. Any range of ids can be read without touching the other blocks.
+
+Each task attempt writes files under names of its own. Only those of successful attempts reach the
+manifest, which Spark commits last, so lost or speculative tasks cannot damage the result.
 """
 
 from __future__ import annotations
@@ -28,7 +26,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +34,7 @@ from factorloom.llm.frames import Steps
 from factorloom.llm.tasks import Columns, binary_runs, bounds_of, map_batches, runs, small_batches
 from factorloom.llm.tokens import ENCODE_BYTES, ID_TYPE, Vocabulary
 from factorloom.operators.vectors import Batches, ship_by_value
-from factorloom.sources.files import Folder
+from factorloom.sources.files import Folder, arrow_location
 from factorloom.sources.scratch import new_folder, stored
 
 ship_by_value(__name__)
@@ -149,7 +146,7 @@ def write_tokens(
     encoder = vocabulary.on_workers(spark)
 
     def write(batches: Batches) -> Iterator[Columns]:
-        files, root = _open(folder)
+        files, root = arrow_location(folder)
         task, parts = TaskContext.get().partitionId(), count()
         remaining = iter(small_batches(batches, min(ENCODE_BYTES, file_ids)))
         for part, opening in zip(parts, remaining):
@@ -188,7 +185,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def read(batches: Batches) -> Iterator[Columns]:
-        files, root = _open(folder)
+        files, root = arrow_location(folder)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_file(f"{root}/{entry['file']}") as file:
                 reader = PlaneReader(file)
@@ -206,13 +203,6 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(spread, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-def _open(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a folder that is spelled the way Hadoop does."""
-    if folder.startswith("/"):
-        return FileSystem.from_uri(folder)
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1).replace(" ", "%20"))
-
-
 def token_file_contents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all documents as binary token files, and describe each one as it is read back."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -63,7 +63,7 @@ def test_reduction_beats_best_fit_alone():
     items = [45, 40, 33, 28, 27, 27]
     fixed, fitted = map(bins_of, plan_bins(Counter(items), 100))
     assert len(best_fit_loads(items, 100)) == 3
-    assert len(fixed) + len(fitted) <= 3
+    assert len(fixed) + len(fitted) == 2
 
 
 def test_planning_does_not_depend_on_the_number_of_items():
