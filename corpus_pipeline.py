@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
 but the last return the rows that they keep, with the columns of ``documents``.
+
+Every stage reads texts whole, however long they are, and gives an empty table for an empty one.
+Further columns pass through the first four under any name, and are ignored by the last.
 """
 
 from __future__ import annotations
@@ -11,27 +14,38 @@ from pyspark.sql import functions as F
 
 from factorloom.llm import pii
 from factorloom.llm.decontamination import drop_contaminated
-from factorloom.llm.language import LanguageModel
+from factorloom.llm.language import LanguageModel, has_letter
 from factorloom.llm.near_duplicates import drop_duplicates
-from factorloom.llm.packing import pack_documents
-from factorloom.sources.scratch import new_folder
+from factorloom.llm.packing import pack_documents, training_sequences
+from factorloom.sources.scratch import self_cleaning, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
-    A row's own label plays no part in its fate. Without any label, no text can be identified.
+    A row's own label plays no part in its fate, and repeated rows share theirs. Texts without any
+    labelled one among them are an error, since they would all be dropped.
     """
-    return LanguageModel.fit(docs).keep_identified(docs)
+    model = LanguageModel.fit(docs)
+    if not model.samples and not docs.where(has_letter("text")).isEmpty():
+        raise ValueError("no document has a lang to learn from")
+    return model.keep_identified(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep one row, that with the smallest id."""
+    """Of each class of exact and near copies, keep one row, that with the smallest id.
+
+    Null and empty texts are copies of each other. An id stands for one document, so of rows that
+    share one only a single row stays, even if their texts differ. Rows with a null id all stay.
+    """
     return drop_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat an item of ``benchmark``. Null and empty texts stay."""
+    """Drop documents that repeat an item of ``benchmark``.
+
+    Null and empty texts stay. Rows that share an id, null included, go or stay together.
+    """
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -55,11 +69,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet to the shared folder."""
-    output = new_folder(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
-    return docs
+@self_cleaning
+def run(spark: SparkSession, sf_dir: str, sequences: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents`` and return every piece's place.
+
+    Each stage's result is written as Parquet to the shared folder and read again, and is released
+    at the end. Given a new path ``sequences``, the token ids of the sequences are written there.
+    """
+    tables = [spark.read.parquet(f"{sf_dir}/documents.parquet")]
+    for _, stage in STAGES:
+        tables.append(stored(stage(spark, tables[-1], sf_dir)))
+    *_, cleaned, places = tables
+    if sequences:
+        training_sequences(cleaned).write.parquet(sequences)
+    return places
