@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from factorloom.llm.tokens import Vocabulary
 from factorloom.sources.scratch import stored
-from tests.llm.corpus import edited, frame, prose, with_clashes
+from tests.llm.corpus import edited, frame, prose, sample_folder, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose(50, 30)
@@ -57,5 +57,40 @@ def test_stages_on_odd_rows(spark, folder):
     assert sorted(pieces) == [*range(8)] and pieces[7].ids_crc32 == zlib.crc32(tokens)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("near_dedup", [0, 0, 1, 3, 4, 5]),
+        ("decontamination", [0, 0, 1, 2, 3, 4, 4]),
+        ("pii", [0, 0, 1, 2, 3, 4, 4, 5]),
+        ("packing", [0, 0, 1, 2, 3, 4, 4, 5]),
+    ],
+)
+def test_a_later_stage_alone_on_rows_that_the_first_would_drop(spark, folder, name, expected):
+    texts = [(1, None), (2, ""), (3, "!!"), *[(4, prose(1, 9)), (None, None)] * 2]
+    texts.append((5, f"{prose(2, 20_000)} {ITEM}"))
+    rows = [(i, text, None, None, None if text is None else len(text)) for i, text in texts]
+    docs = with_clashes(frame(spark, rows, DOCUMENTS), "root", "wording", "row", "piece")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    kept = (result.where("piece = 0") if name == "packing" else result).collect()
+    assert sorted(row.doc_id or 0 for row in kept) == expected
+    assert name == "packing" or set(kept) <= set(docs.collect())
+
+
+def test_an_unlabelled_corpus_is_refused(spark, folder):
+    docs = frame(spark, [(1, prose(1, 20), None, "web", 0)], DOCUMENTS)
+    with pytest.raises(ValueError, match="no document has a lang"):
+        corpus_pipeline.identify_languages(spark, docs, folder)
+
+
+def test_the_written_sequences_hold_every_piece_at_its_place(spark, tmp_path):
+    places = corpus_pipeline.run(spark, sample_folder("sf0.001"), f"{tmp_path}/sequences").collect()
+    ids = dict(spark.read.parquet(f"{tmp_path}/sequences").select("sequence_id", "ids").collect())
+    assert sum(map(len, ids.values())) == 4 * sum(place.length for place in places) > 0
+    for place in places:
+        own = ids[place.sequence_id][4 * place.offset : 4 * (place.offset + place.length)]
+        assert zlib.crc32(own) == place.ids_crc32
+
+
 def test_an_empty_corpus(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
