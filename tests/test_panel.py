@@ -247,17 +247,18 @@ def test_the_three_factors_build_stock_days_once_and_roll_nothing(odd, capsys, m
     assert not re.search("ret_slot|stddev", "".join(plans))
 
 
-def with_overfull_day(trades):
-    """Half as many rows again, all of them exact copies of one made-up trade."""
-    copy = made_up.trade(2, date(2023, 3, 1), year=2023, market_type=1, trade_status=1)
-    copies = trades.withColumns({name: F.lit(copy[name]).cast(to) for name, to in trades.dtypes})
-    return materialize(union_all([trades, trades, copies]).repartition(48))
+def with_overfull_day(trades, tasks, **same):
+    """Half as many rows again, all on one stock-day and with the ``same`` further values."""
+    values = {"stock_id": 2, "trade_date": date(2023, 3, 1), "year": 2023, **same}
+    types = dict(trades.dtypes)
+    copies = trades.withColumns({name: F.lit(values[name]).cast(types[name]) for name in values})
+    return materialize(union_all([trades, trades, copies]).repartition(tasks))
 
 
 def test_one_overfull_stock_day_is_joined_by_several_tasks(spark, odd, unmerged_partitions):
     """Spark's size limits for a skewed partition are scaled down along with the data."""
     flow = odd.flow()
-    trades = with_overfull_day(flow.trades)
+    trades = with_overfull_day(flow.trades, tasks=16)
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
@@ -274,7 +275,7 @@ def test_one_overfull_stock_day_is_joined_by_several_tasks(spark, odd, unmerged_
 
 def test_an_overfull_stock_day_is_split_without_adaptive_execution(spark, odd):
     flow, config = odd.flow(), PanelConfig(max_group_rows=500)
-    trades = with_overfull_day(flow.trades)
+    trades = with_overfull_day(flow.trades, tasks=48, received_at="2023-03-01 18:00")
     shared = materialize(daily.shared_values(flow.day_values, config))
     rigid = {
         "spark.sql.adaptive.enabled": "false",
