@@ -160,9 +160,10 @@ class LineIndex:
 
     def _probe_in_place(self, spark: SparkSession, min_documents: int) -> Column:
         """The numbers of the common lines of ``text``, from shards that the worker has loaded."""
+        folder, min_chars, n_shards = self.folder, self.min_chars, self.n_shards
 
         def load() -> Mapping[int, CountTable]:
-            files, path = arrow_location(f"{self.folder}/{_SHARDS}")
+            files, path = arrow_location(f"{folder}/{_SHARDS}")
             rows = pq.read_table(path, filesystem=files)
             arrays = (CountTable.from_bytes(own.as_py()) for own in rows["arrays"])
             return dict(zip(rows["shard"].to_pylist(), arrays))
@@ -170,8 +171,8 @@ class LineIndex:
         tables = per_worker(spark, load)
 
         def probe(texts: pa.Array) -> pa.Array:
-            owners, numbers, keys = _lines(texts, self.min_chars)
-            shards, common = _halves(keys)["high"] % self.n_shards, np.zeros(len(keys), bool)
+            owners, numbers, keys = _lines(texts, min_chars)
+            shards, common = _halves(keys)["high"] % n_shards, np.zeros(len(keys), bool)
             for shard in tables().keys() & shards.tolist():
                 own = shards == shard
                 common[own] = tables()[shard].lookup(keys[own]) >= min_documents
@@ -182,10 +183,11 @@ class LineIndex:
 
     def _probe_at_shards(self, rows: DataFrame, min_documents: int) -> DataFrame:
         """The numbers of the common lines as ``dropped``, by the ``content`` of texts with any."""
+        min_chars = self.min_chars
 
         def ask(batches: Batches) -> Iterator[Columns]:
             for batch in small_batches(batches):
-                owners, numbers, keys = _lines(batch["text"], self.min_chars)
+                owners, numbers, keys = _lines(batch["text"], min_chars)
                 yield _halves(keys) | {"content": batch["content"].take(owners), "line": numbers}
 
         def answer(probes: pa.Table, shard: pa.Table) -> pa.Table:
