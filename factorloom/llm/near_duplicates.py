@@ -145,9 +145,11 @@ def _classify(docs: DataFrame, method: OrderMinHash, block_words: int) -> DataFr
 
     classes = _Classes(words, method.threshold, block_words, steps)
     classes.merge_within_blocks(first_seats)
-    crowds = classes.merge_within_blocks(classes.undecided(seats, first_seats))
+    # A circle usually shares most of its texts with its leader's first one, and that with the next.
+    leaders = first_seats.select(_own_circle(), "circle")
+    crowds = classes.merge_within_blocks(classes.undecided(seats, leaders, leaders))
     if not crowds.isEmpty():
-        suspects = classes.without_loners(classes.undecided(crowds, first_seats))
+        suspects = classes.without_loners(classes.undecided(crowds))
         classes.merge_across_blocks(classes.split_by_rare_words(suspects))
     return classes.with_roots(ids).select(
         "doc_id",
@@ -237,16 +239,19 @@ class _Classes:
         """Add ``root``, the smallest node of the class of ``node``."""
         return df.join(self._roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    def undecided(self, seats: DataFrame, first_seats: DataFrame) -> DataFrame:
+    def undecided(self, seats: DataFrame, *mergers: DataFrame) -> DataFrame:
         """The seats of the circles that have several classes.
 
-        Each joins the first circle of its leader, with which it usually shares most of its texts.
+        Each of the ``mergers`` in turn names for every circle the one that it becomes a part of.
         """
         mixed = (F.min("root") < F.max("root")).alias("mixed")
-        circles = self.with_roots(seats).groupBy("circle").agg(mixed).where(F.col("mixed"))
-        leaders = first_seats.select(_own_circle().alias("circle"), F.col("circle").alias("wider"))
-        widened = seats.join(self._steps.lookup(circles.join(leaders, "circle")), "circle")
-        return self._steps.store(widened.select("wider", "node", "n_words").toDF(*_SEAT).distinct())
+        circles = self.with_roots(seats).groupBy("circle").agg(mixed).where("mixed")
+        names = circles.select("circle", F.col("circle").alias("name"))
+        for merger in mergers:
+            merged = names.join(merger.toDF("name", "wider"), "name")
+            names = merged.select("circle", F.col("wider").alias("name"))
+        named = seats.join(self._steps.lookup(names), "circle").select("name", "node", "n_words")
+        return self._steps.store(named.toDF(*_SEAT).distinct())
 
     def merge_within_blocks(self, seats: DataFrame) -> DataFrame:
         """Deal each circle into blocks, all with its leader. Returns those that needed several."""
@@ -258,7 +263,7 @@ class _Classes:
         return dealt.where(blocks > 1).select(*_SEAT)
 
     def without_loners(self, seats: DataFrame) -> DataFrame:
-        """Leave out the texts with more runs that no other class has than edits can explain."""
+        """Leave out each text whose runs that no other class has would take too many edits."""
         runs = self._runs(seats, RUN_LENGTHS)
         holders = runs.groupBy("circle", "size", "run").agg(
             (F.min("root") == F.max("root")).alias("private"),
