@@ -30,7 +30,8 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _LANE = 512
 _RUN_UP = 96
-_PADDING = 0
+_PADDING = b"\0"
+_NEVER_IN_UTF8 = 255
 _FEWEST_TEXTS = 32
 _SPACE = ord(" ")
 # Phrase costs overstate the evidence; this many bits double the odds of a language.
@@ -88,40 +89,41 @@ class Lanes(NamedTuple):
 
     columns: np.ndarray
     firsts: np.ndarray
+    lengths: np.ndarray
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> Lanes:
-        """The lanes of one or more texts without zero bytes."""
-        counts = np.array([len(text) // _LANE + 1 for text in texts])
-        padded = (text.ljust(n * _LANE, bytes([_PADDING])) for text, n in zip(texts, counts))
-        columns = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, _LANE).T.copy()
-        return cls(columns, bounds_of(counts)[:-1])
+        """The lanes of one or more normalized texts, each followed by some padding."""
+        lengths = np.array([len(text) for text in texts])
+        counts = lengths // _LANE + 1
+        padded = b"".join(text.ljust(n * _LANE, _PADDING) for text, n in zip(texts, counts))
+        columns = np.frombuffer(padded, np.uint8).reshape(-1, _LANE).T.copy()
+        return cls(columns, bounds_of(counts)[:-1], lengths)
 
 
 class CrossParser:
-    """One language's suffix automaton as a table that restarts by itself after a mismatch.
+    """One language's suffix automaton, with the rows of its table slid into each other.
 
-    Its first rows stand for "a phrase has just begun with this symbol", so counting phrases is
-    counting visits to them. The automaton's own states follow.
+    Most states have a single move, so full rows would be nearly empty (Tarjan and Yao, 1979). A
+    state is the place where its row begins. The cell for a byte holds the next state and that byte,
+    which tells it from another row's. State 0 has no move, so a phrase begins after it.
     """
 
     def __init__(self, sample: bytes) -> None:
-        alphabet = sorted(set(sample))
-        unseen, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
-        symbols = np.full(256, unseen, np.uint8)
-        symbols[alphabet], symbols[_PADDING] = range(unseen), padding
-        self._symbols, self._start = symbols.tobytes(), width * width
-
-        moves = suffix_automaton(sample.translate(self._symbols))
-        table = np.tile(np.arange(width, dtype=np.int32), (width + len(moves), 1))
-        for state, row in enumerate(moves[1:], width + 1):
-            for symbol, target in row.items():
-                table[state, symbol] = width + target
-        for symbol, target in moves[0].items():
-            table[symbol] = table[width + target]
-        table[:, padding] = width
-        table *= width
-        self._table = table.ravel()
+        moves = suffix_automaton(sample)
+        places, place, taken = [], 0, 0
+        for row in moves:
+            cells = sum(1 << byte for byte in row)
+            place, taken = place + 1, taken >> 1
+            while taken & cells:
+                place, taken = place + 1, taken >> 1
+            taken |= cells
+            places.append(place)
+        self._table = np.full(place + 256, _NEVER_IN_UTF8, np.int64)
+        for place, row in zip(places, moves):
+            for byte, target in row.items():
+                self._table[place + byte] = places[target] << 8 | byte
+        self._restarts = np.array([places[moves[0][b]] if b in moves[0] else 0 for b in range(256)])
         self.phrase_bits = np.log2(len(sample))
 
     def phrases(self, lanes: Lanes) -> np.ndarray:
@@ -131,32 +133,34 @@ class CrossParser:
         run-up over the end of the lane before nearly always finds the state in which a lane begins.
         The few lanes for which it did not are then parsed again, in order.
         """
-        symbols = np.frombuffer(lanes.columns.tobytes().translate(self._symbols), np.uint8)
-        symbols = symbols.reshape(lanes.columns.shape)
-        fresh = np.full(symbols.shape[1], self._start, np.int32)
-        # Every text ends in padding, which leads back to the start.
-        entries = np.roll(self._advance(fresh, symbols[-_RUN_UP:])[0], 1)
-        exits, counts = self._advance(entries, symbols)
+        columns = lanes.columns
+        run_up = self._advance(np.zeros(columns.shape[1], np.int64), columns[-_RUN_UP:])
+        entries = np.roll(run_up[0], 1)
+        exits, moved = self._advance(entries, columns)
         for lane in np.flatnonzero(entries != np.roll(exits, 1)).tolist():
             while lane < len(entries) and entries[lane] != exits[lane - 1]:
                 entries[lane] = exits[lane - 1]
-                exits[lane], counts[lane] = self._advance_one(entries[lane], symbols[:, lane])
+                exits[lane], moved[lane] = self._advance_one(entries[lane], columns[:, lane])
                 lane += 1
-        return np.add.reduceat(counts, lanes.firsts)
-
-    def _advance(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.zeros_like(states)
-        for step in symbols:
-            states = self._table.take(states + step)
-            counts += states < self._start
-        return states, counts
-
-    def _advance_one(self, entry: np.integer, symbols: np.ndarray) -> tuple[int, int]:
-        table, state, count = self._table.data, int(entry), 0
-        for symbol in symbols.tolist():
-            state = table[state + symbol]
-            count += state < self._start
-        return state, count
+        # Every byte either follows a move or begins a phrase.
+        return lanes.lengths - np.add.reduceat(moved, lanes.firsts)
+
+    def _advance(self, states: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        moved = np.empty(columns.shape, bool)
+        for step, moves in zip(columns, moved):
+            cells = self._table.take(states + step)
+            np.equal(cells.astype(np.uint8), step, out=moves)
+            states = np.where(moves, cells >> 8, self._restarts.take(step))
+        return states, moved.sum(axis=0)
+
+    def _advance_one(self, entry: np.integer, column: np.ndarray) -> tuple[int, int]:
+        table, restarts, state, moved = self._table.data, self._restarts.data, int(entry), 0
+        for byte in column.tolist():
+            if (cell := table[state + byte]) & 255 == byte:
+                state, moved = cell >> 8, moved + 1
+            else:
+                state = restarts[byte]
+        return state, moved
 
 
 class _Judge:

@@ -31,7 +31,7 @@ from factorloom.operators.vectors import ship_by_value
 ship_by_value(__name__)
 
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 1 << 21
+ENCODE_BYTES = 1 << 19
 
 _SPELLING_BYTES = 24
 _SPELLING_CELLS = _SPELLING_BYTES // ID_TYPE.itemsize
@@ -91,7 +91,7 @@ class Vocabulary:
 class Encoder:
     """Encodes whole texts without adding special tokens, and appends the end id to each."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered_words: int = 1 << 21) -> None:
+    def __init__(self, vocabulary: Vocabulary, remembered_words: int = 1 << 19) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
