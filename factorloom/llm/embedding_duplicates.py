@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.llm.frames import Steps, connected_components, draw
@@ -40,7 +40,7 @@ NODE = np.dtype(
 TOLERANCE = 1e-6
 
 _SMALLEST_RADIUS = 2.0**-6
-_TILE_CELLS = 1 << 18
+_TILE_CELLS = 1 << 20
 
 _BLOCKS = """cell bigint, block bigint, dim int,
     ids binary, weights binary, vectors binary, nodes binary"""
@@ -134,23 +134,25 @@ def linked_nodes(a: CoverTree, b: CoverTree, threshold: float) -> Iterator[tuple
         centres_b = b.units[b.nodes["first"][nodes_b]]
         step = max(_TILE_CELLS // len(nodes_b), 1)
         # With s the sum of reach and radii, "distance <= s" is "cosine + s * s / 2 >= 1". Two
-        # extra coordinates let one matrix product give the left side for all pairs.
+        # extra coordinates let one matrix product give the left side for all pairs. Single precision
+        # will do, since whatever lies within its margin stays undecided down to the leaves.
         reach_b = b.nodes["radius"][nodes_b] + reach + TOLERANCE
-        lifted_b = np.column_stack([centres_b, reach_b, reach_b**2 / 2]).T
+        lifted_b = np.column_stack([centres_b, reach_b, reach_b**2 / 2]).astype(np.float32).T
+        margin = TOLERANCE * len(lifted_b)
         for low in range(0, len(nodes_a), step):
             tile = nodes_a[low : low + step]
-            radii = a.nodes["radius"][tile]
-            lifted = np.column_stack([a.units[a.nodes["first"][tile]], radii, np.ones(len(tile))])
+            centres, radii = a.units[a.nodes["first"][tile]], a.nodes["radius"][tile]
+            lifted = np.column_stack([centres, radii, np.ones(len(tile))]).astype(np.float32)
+            bounds = (1 - radii**2 / 2 - margin).astype(np.float32)
             products = lifted @ lifted_b
-            near = np.flatnonzero(products >= (1 - radii**2 / 2)[:, None])
-            i, j = np.divmod(near, len(nodes_b))
+            i, j = np.divmod(np.flatnonzero(products >= bounds[:, None]), len(nodes_b))
             inherited = undecided[rows[low + i], columns[j]]
             i, j = i[inherited], j[inherited]
 
             cosines = products[i, j] - (radii[i] + reach_b[j] / 2) * reach_b[j]
             left, right = tile[i], nodes_b[j]
             leaves = (a.nodes["size"][left] == 1) & (b.nodes["size"][right] == 1)
-            farthest = distance(cosines) + radii[i] + b.nodes["radius"][right]
+            farthest = distance(cosines - margin) + radii[i] + b.nodes["radius"][right]
             linked = farthest <= reach - TOLERANCE
             close = np.flatnonzero(leaves & ~linked)
             linked[close] = _cosines(a, b, left[close], right[close]) >= threshold
@@ -316,9 +318,11 @@ def _subtrees(routed: DataFrame, cells: DataFrame, block_size: int) -> DataFrame
         keys = {name: block[name][:1] for name in ("cell", "block", "dim")}
         return pa.table(keys | {name: [array.tobytes()] for name, array in arrays.items()})
 
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / block_size))
     # The sample's bound also bounds the number of cells.
-    split = routed.join(F.broadcast(cells), "cell").withColumn("block", F.xxhash64("cell", part))
+    parts = F.ceil(F.col("size") / block_size)
+    numbered = cells.withColumn("first", F.sum(parts).over(Window.orderBy("cell")) - parts)
+    block = F.col("first") + F.pmod(F.xxhash64("node"), parts)
+    split = routed.join(F.broadcast(numbered), "cell").withColumn("block", block)
     return split.groupBy("block").applyInArrow(grow, _BLOCKS)
 
 
@@ -351,13 +355,15 @@ def _traverse(blocks: DataFrame, pairs: DataFrame, threshold: float) -> DataFram
     cores = blocks.sparkSession.sparkContext.defaultParallelism
     lanes = max(-(-blocks.count() // _LANE_BLOCKS), math.isqrt(2 * cores) + 1)
     sides = [F.pmod(name, F.lit(lanes)) for name in ("block", "other_block")]
-    tiled = pairs.withColumn("tile", F.least(*sides) * lanes + F.greatest(*sides))
+    low, high = F.least(*sides), F.greatest(*sides)
+    tiled = pairs.withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
     seats = tiled.select("tile", "block", "other_block").union(
         tiled.select("tile", "other_block", F.lit(None))
     )
     seats = seats.groupBy("tile", "block").agg(F.collect_list("other_block").alias("partners"))
-    steps = Steps.sized_for(pairs, _LANE_BLOCKS)
-    tiles = blocks.join(steps.lookup(seats), "block").repartition(4 * steps.tasks, "tile")
+    steps = Steps.sized_for(pairs, _LANE_BLOCKS**2)
+    task = (F.col("tile") % (2 * steps.tasks)).cast("int")
+    tiles = blocks.join(steps.lookup(seats), "block").repartitionById(2 * steps.tasks, task)
     schema = "node bigint, linked bigint, other bigint"
     return stored(map_batches(tiles.sortWithinPartitions("tile"), traverse, schema))
 
