@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.frames import Steps, draw
 from factorloom.llm.tasks import Columns, binary_runs, map_batches, ranges, small_batches
-from factorloom.llm.tokens import ENCODE_BYTES, Vocabulary
+from factorloom.llm.tokens import ENCODE_BYTES, REMEMBERED_WORDS, Vocabulary
 from factorloom.operators.vectors import Batches, ship_by_value
 from factorloom.sources.scratch import local_frame, self_cleaning, stored
 
@@ -109,18 +109,21 @@ def _best_fit(counts: np.ndarray) -> list[Pattern]:
 
 
 def token_pieces(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_LENGTH
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_LENGTH, frugal: bool = False
 ) -> DataFrame:
     """Encode each row's ``text``, and cut only those with more than ``capacity`` ids.
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` within the document, its ``length``, and its
     ``ids`` as little-endian 32-bit integers. A null or empty text is the end id alone. Repeated
     rows and null ids are encoded like any other, and further columns are ignored.
+
+    A ``frugal`` worker gives the same ids more slowly, with some 90 MB less of cache and buffers.
     """
-    encoder = vocabulary.on_workers(docs.sparkSession)
+    divisor = 4 if frugal else 1
+    encoder = vocabulary.on_workers(docs.sparkSession, REMEMBERED_WORDS // divisor)
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        for batch in small_batches(batches, ENCODE_BYTES):
+        for batch in small_batches(batches, ENCODE_BYTES // divisor):
             ids, bounds = encoder().encode(batch["text"])
             counts = -(-np.diff(bounds) // capacity)
             rows, piece = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
@@ -199,18 +202,18 @@ def _places(fixed: list[Pattern], fitted: list[Pattern]) -> Iterator[tuple]:
         sequence += count
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    return token_pieces(docs, Vocabulary.load("word_bpe_49k.json", end_id=1))
+def _pieces(docs: DataFrame, frugal: bool) -> DataFrame:
+    return token_pieces(docs, Vocabulary.load("word_bpe_49k.json", end_id=1), frugal=frugal)
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(docs: DataFrame, frugal: bool = False) -> DataFrame:
     """Each piece's place among sequences of 4,096 tokens, with a checksum of its ids."""
-    return pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(_pieces(docs, frugal).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def training_sequences(docs: DataFrame) -> DataFrame:
+def training_sequences(docs: DataFrame, frugal: bool = False) -> DataFrame:
     """The sequences that ``pack_documents`` plans, each with its token ids."""
-    return assemble(pack(_pieces(docs)))
+    return assemble(pack(_pieces(docs, frugal)))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,8 @@ from factorloom.operators.vectors import ship_by_value
 ship_by_value(__name__)
 
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 1 << 19
+ENCODE_BYTES = 1 << 21
+REMEMBERED_WORDS = 1 << 21
 
 _SPELLING_BYTES = 24
 _SPELLING_CELLS = _SPELLING_BYTES // ID_TYPE.itemsize
@@ -83,15 +84,17 @@ class Vocabulary:
         """Read a file in ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id)
 
-    def on_workers(self, spark: SparkSession) -> Callable[[], Encoder]:
+    def on_workers(
+        self, spark: SparkSession, remembered_words: int = REMEMBERED_WORDS
+    ) -> Callable[[], Encoder]:
         """Gives tasks their worker's encoder."""
-        return per_worker(spark, lambda: Encoder(self))
+        return per_worker(spark, lambda: Encoder(self, remembered_words))
 
 
 class Encoder:
     """Encodes whole texts without adding special tokens, and appends the end id to each."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered_words: int = 1 << 19) -> None:
+    def __init__(self, vocabulary: Vocabulary, remembered_words: int = REMEMBERED_WORDS) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
