@@ -57,7 +57,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its place in a training sequence; null counts as empty."""
-    return pack_documents(docs)
+    # The earlier stages have already filled much of the executors' memory.
+    return pack_documents(docs, frugal=True)
 
 
 STAGES = [
@@ -81,5 +82,5 @@ def run(spark: SparkSession, sf_dir: str, sequences: str | None = None) -> DataF
         tables.append(stored(stage(spark, tables[-1], sf_dir)))
     *_, cleaned, places = tables
     if sequences:
-        training_sequences(cleaned).write.parquet(sequences)
+        training_sequences(cleaned, frugal=True).write.parquet(sequences)
     return places
