@@ -20,7 +20,7 @@ from factorloom.sources.scans import PLACE, scan_csv, scan_tree
 from factorloom.sources.schemas import ANNOUNCEMENTS, DISCLOSED_INDICATORS
 from factorloom.sources.scratch import materialize, measured, self_cleaning, shared_folder, stored
 from factorloom.sources.store import TableStore
-from tests.probes import only_for_spark
+from tests.probes import only_for_spark, steps_above
 
 
 @pytest.fixture
@@ -73,7 +73,16 @@ def test_a_quoted_line_break_leaves_the_other_files_splittable(spark, tmp_path):
     assert rows["stock_id"].to_pylist() == list(range(6_000))
 
 
-def test_a_large_file_with_line_breaks_is_split_too(spark, tmp_path, unmerged_partitions):
+def test_files_are_routed_by_their_fields_and_not_by_counting_quotes(spark, tmp_path):
+    (tmp_path / "even.csv").write_text('A,B,C\n5" disk,"two\nlines",8" disk\n')
+    (tmp_path / "odd.csv").write_text('A,B,C\n5" disk,one line,plain\n')
+    split, whole = (df.drop(*PLACE).collect() for df in scan_csv(spark, str(tmp_path)))
+    assert split == [('5" disk', "one line", "plain")]
+    assert whole == [('5" disk', "two\nlines", '8" disk')]
+
+
+@pytest.mark.parametrize("batch_lines", [3, 10_000])
+def test_a_large_file_with_line_breaks_is_split_too(spark, tmp_path, batch_lines):
     rng, file = random.Random(0), tmp_path / "导出 [1] 100%.csv"
 
     def field():
@@ -82,13 +91,26 @@ def test_a_large_file_with_line_breaks_is_split_too(spark, tmp_path, unmerged_pa
 
     lines = [f"{field()},{number},{field()}" for number in range(400)]
     file.write_bytes("\r\n".join(['\ufeff"A",b.c,D', *lines, "", ""]).encode())
-    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_lines),
+    }
+    with settings_applied(spark, sizes):
         (records,) = scan_csv(spark, str(tmp_path), task_bytes=2_000)
-        found = records.orderBy(*PLACE).drop(*PLACE).collect()
+    found = records.orderBy(*PLACE).drop(*PLACE).collect()
     with open(file, encoding="utf-8-sig", newline="") as text:
         header, *expected = filter(None, csv.reader(text))
     assert list(found[0].asDict()) == header and list(map(list, found)) == expected
     assert records.select("_split").distinct().count() > 15
+    bundles, seams = steps_above(records, "Scan parquet")
+    assert "Exchange" not in bundles + seams
+
+
+def test_large_parts_with_different_headers_are_refused(spark, tmp_path):
+    for header in ("A,B", "B,A"):
+        (tmp_path / f"{header}.csv").write_text(f'{header}\n1,"two\nlines"\n')
+    with pytest.raises(ValueError, match="same header"):
+        scan_csv(spark, str(tmp_path), task_bytes=0)
 
 
 def test_files_of_all_three_kinds_keep_their_line_order(spark, tmp_path, monkeypatch):
