@@ -5,7 +5,8 @@ size, and each shard becomes a ``CountTable``. Documents then probe those arrays
 
 * While all shards fit into a worker, each worker loads them once and documents stay where they are.
 * Beyond that, the hashes of each distinct text visit their shards. A shard is copied as often as
-  its load calls for, so a line that is in every document costs no task more than any other.
+  its load calls for, so a line that is in every document costs no task more than any other. The
+  answer for a text is copied likewise, so its copies stay spread over the tasks.
 """
 
 from __future__ import annotations
@@ -37,11 +38,12 @@ from factorloom.sources.scratch import measured, new_folder, own_tables_released
 
 ship_by_value(__name__)
 
-SHARD_LINES = 1 << 21
+SHARD_LINES = 1 << 19
 WORKER_BYTES = 128 << 20
 
 _SHARDS, _SUMMARY = "shards", "summary.json"
 _ADDED = ["n_lines", "n_dropped"]
+_ROW_BYTES = 64
 
 
 def line_hashes(text: str, min_chars: int) -> dict[int, bytes]:
@@ -90,6 +92,7 @@ class LineIndex:
         """Count the lines of every row's ``text`` into a new shared folder.
 
         Each row is a document, repeated ones too, and counts once for each of its distinct lines.
+        The number of shards follows from the lines alone, as each batch of texts probes them all.
         """
 
         def count(batches: Batches) -> Iterator[Columns]:
@@ -109,7 +112,7 @@ class LineIndex:
         totals = partial.groupBy(*KEY.names).agg(F.sum("documents").alias("documents"))
         with own_tables_released(spark):
             lines, n_lines, _ = measured(totals)
-            n_shards = Steps.for_rows(spark, n_lines, shard_lines).tasks
+            n_shards = n_lines // shard_lines + 1
             sharded = lines.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
             shards = sharded.applyInArrow(compact, "shard bigint, arrays binary")
             shards.write.parquet(f"{folder}/{_SHARDS}")
@@ -145,8 +148,7 @@ class LineIndex:
             dropped = self._probe_in_place(docs.sparkSession, min_documents)
             marked = rows.withColumn("dropped", dropped)
         else:
-            dropped = self._probe_at_shards(rows, min_documents)
-            marked = rows.withColumn("content", _content()).join(dropped, "content", "left")
+            marked = self._probe_at_shards(rows.withColumn("content", _content()), min_documents)
 
         lines, dropped = F.col("lines"), F.coalesce("dropped", F.array())
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
@@ -182,7 +184,7 @@ class LineIndex:
         return text_function(probe, "array<int>")("text")
 
     def _probe_at_shards(self, rows: DataFrame, min_documents: int) -> DataFrame:
-        """The numbers of the common lines as ``dropped``, by the ``content`` of texts with any."""
+        """Add ``dropped``, the numbers of the common lines, by each text's ``content``."""
         min_chars = self.min_chars
 
         def ask(batches: Batches) -> Iterator[Columns]:
@@ -198,7 +200,7 @@ class LineIndex:
         steps = Steps.for_rows(spark, self.n_lines)
         mean_lines = self.n_lines // self.n_shards + 1
         shards = spark.read.parquet(f"{self.folder}/{_SHARDS}")
-        texts = rows.select("text", _content().alias("content"))
+        texts = rows.select("text", "content")
         probes = steps.store(
             map_batches(texts, ask, "high bigint, low bigint, content binary, line int")
             .distinct()
@@ -215,7 +217,31 @@ class LineIndex:
             .cogroup(copied.groupBy("shard", "copy"))
             .applyInArrow(answer, "content binary, line int")
         )
-        return steps.lookup(common.groupBy("content").agg(F.collect_list("line").alias("dropped")))
+        dropped = common.groupBy("content").agg(F.collect_list("line").alias("dropped"))
+        return _join_evenly(rows, dropped, steps)
+
+
+def _join_evenly(rows: DataFrame, values: DataFrame, steps: Steps) -> DataFrame:
+    """A left join on ``content``, in which one with over a task's share of the bytes is split.
+
+    Rows are dealt by the task that holds them, so a repeated task deals them the same way.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("size")
+    sizes = steps.store(rows.groupBy("content").agg(size))
+    share = sizes.select(F.sum("size") / tasks).scalar()
+    needed = sizes.select("content", F.ceil(F.col("size") / share).alias("parts"))
+    # Fewer contents than there are tasks can exceed a task's share.
+    heavy = F.broadcast(steps.store(needed.where(F.col("parts") > 1)))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt, copied = (
+        side.join(heavy, "content", "left").select(*side.columns, part.alias("part"))
+        for side, part in [
+            (rows, F.spark_partition_id() % parts),
+            (values, F.explode(F.sequence(F.lit(0), parts - 1))),
+        ]
+    )
+    return dealt.join(steps.lookup(copied), ["content", "part"], "left")
 
 
 def _content() -> Column:

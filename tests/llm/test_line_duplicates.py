@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.llm import frames
 from factorloom.llm.line_duplicates import (
     WORKER_BYTES,
     LineIndex,
@@ -11,6 +12,7 @@ from factorloom.llm.line_duplicates import (
     drop_repeated_lines,
 )
 from factorloom.llm.perfect_hash import KEY, CountTable
+from factorloom.session import settings_applied
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     by_definition,
@@ -83,6 +85,25 @@ def test_an_index_cleans_other_documents_at_any_threshold(spark, tmp_path, worke
         assert index.drop_common_lines(fresh, threshold, worker_bytes).first().text == kept
 
 
+@pytest.mark.parametrize("copied", ["A page that was copied\nmenu", ""])
+def test_a_large_group_of_copies_stays_spread_over_the_tasks(spark, tmp_path, monkeypatch, copied):
+    own = F.format_string("The page with number %d\nmenu", "id")
+    text = F.when(F.col("id") % 2 == 0, copied).otherwise(own)
+    docs = spark.range(0, 6_400, numPartitions=16).select("id", text.alias("text"))
+    index = LineIndex.build(docs, str(tmp_path))
+    monkeypatch.setattr(frames, "_MAX_BROADCAST_BYTES", -1)
+    shuffled = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with settings_applied(spark, shuffled):
+        cleaned = index.drop_common_lines(docs, worker_bytes=-1)
+        rows = cleaned.withColumn("task", F.spark_partition_id()).toPandas().sort_values("id")
+    assert rows.text.tolist() == [f"The page with number {i}" * (i % 2) for i in range(6_400)]
+    assert rows.task.value_counts().max() < 1_200 and index.n_shards == 1
+
+
 def test_no_documents_and_no_lines(spark, tmp_path):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
     index = LineIndex.build(documents(spark, [(1, None)]), str(tmp_path))
