@@ -200,6 +200,18 @@ def test_mixed_types_load_from_a_path_that_only_spark_can_open(spark, tmp_path):
         assert sorted(df.count() for df in scan_tree(spark, root, [".pq"], small_bytes)) == [2, 4]
 
 
+def test_only_files_of_the_rarer_layouts_are_handled_by_name(spark, tmp_path):
+    for number in range(5):
+        write_parquet(tmp_path / f"年={number}" / "usual [1].pq", code=[number], n=[1])
+    write_parquet(tmp_path / "turned.pq", n=[1], code=[5])
+    write_parquet(tmp_path / "年=0" / "text 100%.pq", code=["6"], n=[1])
+    write_parquet(tmp_path / "fraction {a}.pq", code=[7.5], n=[1])
+    common, *others = scan_tree(spark, str(tmp_path), [".pq"])
+    assert sorted(row.code for row in common.collect()) == list(range(6))
+    assert {row.code for df in others for row in df.collect()} == {"6", 7.5}
+    assert "InMemoryFileIndex(1 paths)" in common._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path):
     day, context, jobs = date(2020, 1, 2), spark.sparkContext, []
     write_parquet(tmp_path / "odd 100%.pq", Stkcd=["01", "02"], Trddt=[day] * 2, **PRICES)
