@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.config import DEFAULT, PanelConfig
 from factorloom.jobs import queries as job_queries
 from factorloom.jobs.backfill import Backfill
-from factorloom.jobs.block_matrix import BLOCK_WIDTH
+from factorloom.jobs.block_matrix import BLOCK_WIDTH, BlockMatrix
 from factorloom.jobs.build import build_panel
 from factorloom.jobs.ingest import load_downloads
 from factorloom.jobs.prepare import prepare_tables
@@ -24,7 +24,7 @@ from factorloom.plans import queries as plan_queries
 from factorloom.plans import series
 from factorloom.plans.flow import PanelFlow
 from factorloom.quality import queries as quality_queries
-from factorloom.quality.reconcile import Tolerance, reconcile
+from factorloom.quality.reconcile import Tolerance, read_panel, reconcile
 from factorloom.research import queries as research_queries
 from factorloom.session import build_session
 from factorloom.sources.exports import ExportError, read_exports
@@ -115,12 +115,20 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """List in OUTPUT/differences how the panel stored at --new differs from that at INPUT."""
-    years = args.years and range(args.years[0], args.years[1] + 1)
-    found = reconcile(spark, args.input, args.new, Tolerance(args.absolute, args.relative), years)
+    tolerance = Tolerance(args.absolute, args.relative)
+    found = reconcile(spark, args.input, args.new, tolerance, _years(args))
     counts = create_table(found, f"{args.output}/differences").groupBy("status").count().collect()
     print(", ".join(f"{n} {status}" for status, n in sorted(counts)) or "the panels agree")
 
 
+def _matrices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Spread columns of the panel stored at INPUT into aligned matrices in OUTPUT/matrices."""
+    panel = read_panel(spark, args.input, _years(args))
+    folder = f"{args.output}/matrices"
+    first, *others = BlockMatrix.write_aligned(panel, args.columns, folder, args.width).values()
+    print(f"{1 + len(others)} matrices of {first.index.count()} stocks in {folder}")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over typed tables into OUTPUT/NAME."""
     query = named_queries()[args.name]
@@ -153,6 +161,10 @@ def _config(args: argparse.Namespace) -> PanelConfig:
     return PanelConfig(**{name: value for name, value in given.items() if value is not None})
 
 
+def _years(args: argparse.Namespace) -> range | None:
+    return args.years and range(args.years[0], args.years[1] + 1)
+
+
 def _location(text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
     if table not in LOADABLE or not path:
@@ -179,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
 
     buckets = argparse.ArgumentParser(add_help=False)
     buckets.add_argument("--buckets", type=int, help="of stocks; default: the shuffle partitions")
+    years = argparse.ArgumentParser(add_help=False)
+    years.add_argument("--years", nargs=2, type=int, metavar="YEAR", help="first and last")
 
     parser = argparse.ArgumentParser(prog="factorloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -209,11 +223,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--downloads", help="folder within INPUT with files such as income/a (1).csv")
     command(_prepare, buckets, in_place=True)
-    compare = command(_reconcile)
+    compare = command(_reconcile, years)
     compare.add_argument("--new", required=True, help="the second stored panel")
-    compare.add_argument("--years", nargs=2, type=int, metavar="YEAR", help="first and last")
     for name, default in vars(Tolerance()).items():
         compare.add_argument(f"--{name}", type=float, default=default, help="tolerance for doubles")
+    matrices = command(_matrices, years)
+    matrices.add_argument("--columns", nargs="+", required=True, help="such as ret ep size")
+    matrices.add_argument("--block-width", dest="width", type=int, default=BLOCK_WIDTH)
     query = command(_query, mode, sample)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--stocks", nargs="+", type=int, help="for stock_return_matrix; default all")

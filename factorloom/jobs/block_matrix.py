@@ -8,17 +8,21 @@ blocks. Each block is a small wide table that a matrix tool can read on its own:
     index/               stock_id, block_no, column_no
 
 A block has at most one row per trading day and a fixed number of columns, so a task's share is
-bounded however many stocks there are.
+bounded however many stocks there are. *Aligned* matrices have the same stocks and dates in the same
+places, so their blocks can be combined cell by cell.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factorloom.functions.names import quoted
+from factorloom.functions.numeric import nan_to_null
 from factorloom.operators.groups import SplitGroups
 from factorloom.sources.schemas import STOCK, STOCK_DAY
 from factorloom.sources.scratch import measured, own_tables_released, stored
@@ -27,6 +31,7 @@ from factorloom.sources.sinks import replacing
 BLOCK_WIDTH = 64
 
 _INDEX = "stock_id bigint, block_no int, column_no int"
+_FOLDER_NAME = re.compile(r"[^\W_][\w .-]*")
 
 
 class BlockMatrix:
@@ -45,23 +50,30 @@ class BlockMatrix:
         ascending order, only the last block may be narrower, and every block has a row for every
         date. Blocks and index appear together, or not at all.
         """
-        if width < 1:
-            raise ValueError("a block must be at least one stock wide")
         spark = days.sparkSession
-        with replacing(spark, folder) as draft, own_tables_released(spark):
-            cells = stored(days.select(*STOCK_DAY, value.cast("double").alias("value")).dropna())
-            index, n_stocks, _ = measured(_places(cells, width))
-            index.sortWithinPartitions(*STOCK).write.parquet(f"{draft}/index")
-            full, rest = divmod(n_stocks, width)
-            for places, columns in [
-                (index.where(F.col("block_no") <= full), width),
-                (index.where(F.col("block_no") > full), rest),
-            ]:
-                if columns:
-                    writer = _pivot(cells, places, columns).write.partitionBy("block_no")
-                    writer.parquet(f"{draft}/blocks", mode="append")
+        with replacing(spark, folder) as draft:
+            _store(days.select(*STOCK_DAY, value.cast("double")), [draft], width)
         return cls(spark, folder)
 
+    @classmethod
+    def write_aligned(
+        cls, rows: DataFrame, names: Sequence[str], folder: str, width: int = BLOCK_WIDTH
+    ) -> dict[str, BlockMatrix]:
+        """Store each named column as a matrix under ``folder/<name>``, all or none of them.
+
+        A cell is the mean of a stock-day's rows, leaving out null and NaN. Every matrix has all the
+        dates and stocks that have a value in any of the columns. ``rows`` is read once.
+        """
+        names = list(dict.fromkeys(names))
+        if not names or not all(map(_FOLDER_NAME.fullmatch, names)):
+            raise ValueError(f"expected columns whose names can be those of folders, not {names}")
+        spark = rows.sparkSession
+        means = (F.avg(nan_to_null(F.col(name).cast("double"))) for name in quoted(names))
+        days = rows.groupBy(*STOCK_DAY).agg(*means)
+        with replacing(spark, folder) as draft:
+            _store(days, [f"{draft}/{name}" for name in names], width)
+        return {name: cls(spark, f"{folder}/{name}") for name in names}
+
     @cached_property
     def index(self) -> DataFrame:
         """Each stock's ``block_no`` and its ``column_no`` within the block, both from 1."""
@@ -116,6 +128,28 @@ def _names(numbers: Iterable[int]) -> list[str]:
     return [f"column_{number}" for number in numbers]
 
 
+def _store(days: DataFrame, folders: Sequence[str], width: int) -> None:
+    """Write the columns that follow the stock-day, each as a matrix in one of the ``folders``."""
+    if width < 1:
+        raise ValueError("a block must be at least one stock wide")
+    values = [f"value_{number}" for number in range(len(folders))]
+    with own_tables_released(days.sparkSession):
+        keyed = days.toDF(*STOCK_DAY, *values).dropna(subset=STOCK_DAY)
+        cells = stored(keyed.dropna("all", subset=values))
+        index, n_stocks, _ = measured(_places(cells, width))
+        full, rest = divmod(n_stocks, width)
+        for name, folder in zip(values, folders):
+            index.sortWithinPartitions(*STOCK).write.parquet(f"{folder}/index")
+            own = cells.select(*STOCK_DAY, nan_to_null(F.col(name)).alias("value"))
+            for places, columns in [
+                (index.where(F.col("block_no") <= full), width),
+                (index.where(F.col("block_no") > full), rest),
+            ]:
+                if columns:
+                    writer = _pivot(own, places, columns).write.partitionBy("block_no")
+                    writer.parquet(f"{folder}/blocks", mode="append")
+
+
 def _places(cells: DataFrame, width: int) -> DataFrame:
     """Number the stocks without sending them all through one task, and cut them into blocks."""
     numbered = SplitGroups().number(cells.select(*STOCK).distinct(), [], STOCK, "number")

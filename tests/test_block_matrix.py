@@ -1,5 +1,6 @@
 """A matrix in column blocks: its files, its index, and that no width loses a stock."""
 
+import math
 from datetime import date
 from functools import partial
 
@@ -9,8 +10,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from factorloom.cli import main
 from factorloom.jobs.block_matrix import BlockMatrix
 from factorloom.jobs.queries import export_full_return_matrix
+from factorloom.sources.scratch import local_frame
 from tests.compare import assert_same_rows
 
 
@@ -63,6 +66,41 @@ def test_a_request_reads_only_the_blocks_of_its_stocks(spark, tmp_path):
     assert matrix.columns([]).count() == 3
 
 
+def test_aligned_matrices_share_their_places_and_average_repeated_rows(spark, tmp_path):
+    first, second, third = (date(2020, 1, day) for day in (2, 3, 6))
+    rows = [
+        (1, first, 2020, 1.0, None),
+        (1, first, 2020, 2.0, None),
+        (1, first, 2020, math.nan, 7),
+        (2, second, 2020, None, 8),
+        (3, first, 2020, math.inf, 9),
+        (3, first, 2020, -math.inf, 9),
+        (3, second, 2020, math.inf, None),
+        (4, third, 2020, math.nan, None),
+        (5, date(2019, 1, 2), 2019, 1.0, 1),
+    ]
+    schema = "stock_id bigint, trade_date date, year int, ep double, `high.price` int"
+    local_frame(spark, rows, schema).write.parquet(f"{tmp_path}/panel")
+    folders = [f"--input={tmp_path}/panel", f"--output={tmp_path}", "--years", "2020", "2020"]
+    main(["matrices", *folders, "--block-width=2", "--columns", "ep", "high.price"])
+
+    def blocks(name):
+        files = sorted((tmp_path / "matrices" / name / "blocks").glob("*/*.parquet"))
+        return [list(pq.ParquetFile(file).read().to_pydict().values()) for file in files]
+
+    dates = [first, second]
+    assert blocks("ep") == [[dates, [1.5, None], [None, None]], [dates, [None, math.inf]]]
+    assert blocks("high.price") == [[dates, [7, None], [None, 8]], [dates, [9, None]]]
+    wide = BlockMatrix(spark, f"{tmp_path}/matrices/high.price").columns([3, 2])
+    assert sorted(wide.collect()) == [(first, 9, None), (second, None, 8)]
+
+
+@pytest.mark.parametrize("names", [[], ["../ret"], ["_ret"], ["ret*"]])
+def test_names_that_do_not_suit_a_folder_are_refused(spark, tmp_path, names):
+    with pytest.raises(ValueError, match="folders"):
+        BlockMatrix.write_aligned(made_up_days(spark, 1), names, str(tmp_path / "matrices"))
+
+
 def test_a_new_export_replaces_the_earlier_one_only_if_it_succeeds(spark, tmp_path):
     folder = str(tmp_path / "matrix")
     BlockMatrix.write(made_up_days(spark, 9), F.col("ret"), folder, 2)
