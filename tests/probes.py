@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pytest
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from factorloom.sources.files import arrow_can_open
 
@@ -44,3 +46,25 @@ def steps_above(df: DataFrame, scanned: str) -> list[list[str]]:
             yield from walk(node.children().apply(number), [node.nodeName(), *above])
 
     return list(walk(df._jdf.queryExecution().executedPlan().executedPlan(), []))
+
+
+def shuffles_of(df: DataFrame, column: str) -> int:
+    """How many of the shuffles planned for a frame carry ``column``."""
+    plan = df._jdf.queryExecution()
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(plan, "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    return sum(bool(re.search(rf"\b{column}#", names)) for names in inputs)
+
+
+@contextmanager
+def frames_written() -> Iterator[list[DataFrame]]:
+    """A list of the frames that the block writes as Parquet."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recorded)
+        yield frames
