@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom import MarketData, PanelFlow
+from factorloom import MarketData, PanelConfig, PanelFlow
 from factorloom.jobs.build import store_panel
 from factorloom.session import settings_applied
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
@@ -44,3 +44,9 @@ def test_further_columns_move_once_and_may_be_named_like_helpers(spark, folder,
     assert [shuffles_of(frames[-1], name) for name in ("close", "volatility")] == [1, 0]
     assert all(row[name] == row.stock_id + 1 for row in panel.collect() for name in names)
     assert_same_rows(panel.drop(*names).toArrow(), PanelFlow(data).panel.toArrow())
+
+
+def test_the_corrected_panel_is_stored_where_it_is_computed(spark, folder, tmp_path):
+    with frames_written() as frames:
+        store_panel(PanelFlow.open(spark, folder, PanelConfig(corrected=True)), str(tmp_path / "p"))
+    assert [shuffles_of(frames[-1], name) for name in ("close", "volatility")] == [1, 0]
