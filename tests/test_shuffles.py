@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom import MarketData, PanelConfig, PanelFlow
 from factorloom.jobs.build import store_panel
+from factorloom.quality.reconcile import compare_panels, reconcile
 from factorloom.session import settings_applied
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
 from tests import made_up
@@ -50,3 +51,20 @@ def test_the_corrected_panel_is_stored_where_it_is_computed(spark, folder, tmp_p
     with frames_written() as frames:
         store_panel(PanelFlow.open(spark, folder, PanelConfig(corrected=True)), str(tmp_path / "p"))
     assert [shuffles_of(frames[-1], name) for name in ("close", "volatility")] == [1, 0]
+
+
+def test_large_panels_are_reconciled_span_by_span(spark, tmp_path):
+    old = spark.range(90).selectExpr(
+        "id % 4 AS stock_id",
+        "IF(id = 7, NULL, date_add(DATE '2020-01-01', int(id))) AS trade_date",
+        "TIMESTAMP_NTZ '2024-01-01' AS received_at",
+        "double(id) AS close",
+    )
+    new = old.where("stock_id != 1").withColumn("close", F.expr("close + stock_id"))
+    paths = [str(tmp_path / name) for name in ("old", "new")]
+    for panel, path in zip((old, new), paths):
+        panel.write.parquet(path)
+    with frames_written() as spans:
+        differences = reconcile(spark, *paths, span_rows=60)
+    assert len(spans) == 3
+    assert_same_rows(differences.toArrow(), compare_panels(old, new).toArrow())
