@@ -213,8 +213,10 @@ def test_the_return_matrix_loses_no_stock(spark, tmp_path):
     (row,) = queries.stock_return_matrix(spark, str(tmp_path)).collect()
     assert list(row[1:]) == [trade["ret"] for trade in trades]
     with settings_applied(spark, {"spark.sql.pivotMaxValues": "149"}):
-        with pytest.raises(ValueError, match="request some"):
-            queries.stock_return_matrix(spark, str(tmp_path))
+        blocks = queries.stock_return_matrix(spark, str(tmp_path)).orderBy("block_no").collect()
+    assert [block[:2] for block in blocks] == [(DAYS[0], number) for number in (1, 2, 3)]
+    assert [stock for block in blocks for stock in block.stock_ids] == list(range(150))
+    assert [ret for block in blocks for ret in block[3:]] == [*row[1:], *[None] * 42]
 
 
 def plan_of(df, capsys):
