@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom import MarketData, PanelConfig, PanelFlow
 from factorloom.jobs.build import store_panel
+from factorloom.jobs.refresh import StoredPanel
 from factorloom.quality.reconcile import compare_panels, reconcile
 from factorloom.session import settings_applied
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
@@ -68,3 +69,15 @@ def test_large_panels_are_reconciled_span_by_span(spark, tmp_path):
         differences = reconcile(spark, *paths, span_rows=60)
     assert len(spans) == 3
     assert_same_rows(differences.toArrow(), compare_panels(old, new).toArrow())
+
+
+def test_a_refresh_writes_its_cells_without_moving_computed_rows(spark, folder, tmp_path):
+    data, panel = MarketData.from_tables(spark, folder), StoredPanel(spark, str(tmp_path))
+    early = data[DAILY_TRADES].where(F.col("trade_date") < DAYS[-5])
+    late = data[DAILY_TRADES].where(F.col("trade_date") >= DAYS[-5])
+    with frames_written() as frames:
+        panel.apply("early", MarketData(lambda t: early if t == DAILY_TRADES else data[t]))
+        panel.apply("late", MarketData(lambda t: late if t == DAILY_TRADES else t.empty(spark)))
+    cells = [frame for frame in frames if "volatility" in frame.columns]
+    assert [shuffles_of(frame, "volatility") for frame in cells] == [0, 0]
+    assert_same_rows(panel.read().toArrow(), PanelFlow(data).panel.toArrow())
