@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorloom import MarketData, PanelConfig, PanelFlow
 from factorloom.jobs.build import store_panel
 from factorloom.jobs.refresh import StoredPanel
+from factorloom.operators.buckets import Buckets
 from factorloom.quality.reconcile import compare_panels, reconcile
 from factorloom.session import settings_applied
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
@@ -81,3 +82,11 @@ def test_a_refresh_writes_its_cells_without_moving_computed_rows(spark, folder,
     cells = [frame for frame in frames if "volatility" in frame.columns]
     assert [shuffles_of(frame, "volatility") for frame in cells] == [0, 0]
     assert_same_rows(panel.read().toArrow(), PanelFlow(data).panel.toArrow())
+
+
+def test_buckets_grow_with_the_rows_and_name_the_stocks_that_do_not_fit(spark):
+    rows = spark.range(4_000_000).selectExpr("IF(id % 10 = 0, 0, nullif(id % 999, 5)) AS stock_id")
+    buckets = Buckets.measure(rows, "stock_id", max_rows=1_000_000)
+    assert buckets.n >= 20 and set(buckets.busy) == {0, None}
+    quiet, busy = buckets.quiet_rows(rows).count(), buckets.busy_rows(rows).count()
+    assert quiet + busy == 4_000_000 and 400_000 < busy < 410_000
