@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom import MarketData, PanelConfig, PanelFlow
+from factorloom.jobs.backfill import Backfill
 from factorloom.jobs.build import store_panel
 from factorloom.jobs.refresh import StoredPanel
 from factorloom.operators.buckets import Buckets
@@ -90,3 +91,12 @@ def test_buckets_grow_with_the_rows_and_name_the_stocks_that_do_not_fit(spark):
     assert buckets.n >= 20 and set(buckets.busy) == {0, None}
     quiet, busy = buckets.quiet_rows(rows).count(), buckets.busy_rows(rows).count()
     assert quiet + busy == 4_000_000 and 400_000 < busy < 410_000
+
+
+def test_a_backfill_writes_computed_values_only_into_the_panel(spark, folder, tmp_path):
+    flow = PanelFlow.open(spark, folder, PanelConfig(first_output_year=2019, last_year=2020))
+    with frames_written() as frames:
+        Backfill(spark, str(tmp_path)).run(flow, years_per_step=1)
+    assert [shuffles_of(frame, "volatility") for frame in frames] == [0, 0]
+    panel = spark.read.parquet(str(tmp_path / "panel")).select(flow.panel.columns)
+    assert_same_rows(panel.toArrow(), flow.panel.toArrow())
