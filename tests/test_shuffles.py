@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorloom import MarketData, PanelConfig, PanelFlow
 from factorloom.jobs.backfill import Backfill
 from factorloom.jobs.build import store_panel
+from factorloom.jobs.prepare import prepare_tables
 from factorloom.jobs.refresh import StoredPanel
 from factorloom.operators.buckets import Buckets
 from factorloom.quality.reconcile import compare_panels, reconcile
@@ -100,3 +101,9 @@ def test_a_backfill_writes_computed_values_only_into_the_panel(spark, folder, tm
     assert [shuffles_of(frame, "volatility") for frame in frames] == [0, 0]
     panel = spark.read.parquet(str(tmp_path / "panel")).select(flow.panel.columns)
     assert_same_rows(panel.toArrow(), flow.panel.toArrow())
+
+
+def test_the_prepared_panel_moves_neither_stock_days_nor_computed_values(spark, folder, tmp_path):
+    panel = PanelFlow(prepare_tables(spark, folder, str(tmp_path / "prepared"))).panel
+    assert [shuffles_of(panel, name) for name in ("close", "day_ret", "volatility")] == [1, 0, 0]
+    assert_same_rows(panel.toArrow(), PanelFlow.open(spark, folder).panel.toArrow())
