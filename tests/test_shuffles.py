@@ -107,3 +107,10 @@ def test_the_prepared_panel_moves_neither_stock_days_nor_computed_values(spark,
     panel = PanelFlow(prepare_tables(spark, folder, str(tmp_path / "prepared"))).panel
     assert [shuffles_of(panel, name) for name in ("close", "day_ret", "volatility")] == [1, 0, 0]
     assert_same_rows(panel.toArrow(), PanelFlow.open(spark, folder).panel.toArrow())
+
+
+def test_busy_and_quiet_stocks_give_the_same_corrected_panel(odd):
+    sizes = odd.frame("named_trades").groupby("stock_id").size()
+    flow = PanelFlow(odd.data, PanelConfig(corrected=True, max_group_rows=int(sizes.median())))
+    assert 0 < len(flow.trade_buckets.busy) < len(sizes)
+    assert_same_rows(flow.panel.toArrow(), odd.expected["daily_panel_corrected"])
