@@ -114,3 +114,8 @@ def test_busy_and_quiet_stocks_give_the_same_corrected_panel(odd):
     flow = PanelFlow(odd.data, PanelConfig(corrected=True, max_group_rows=int(sizes.median())))
     assert 0 < len(flow.trade_buckets.busy) < len(sizes)
     assert_same_rows(flow.panel.toArrow(), odd.expected["daily_panel_corrected"])
+
+
+def test_the_panel_moves_each_trade_once_and_no_computed_value(spark, folder):
+    panel = PanelFlow.open(spark, folder).panel
+    assert [shuffles_of(panel, name) for name in ("close", "day_ret", "volatility")] == [1, 0, 0]
