@@ -119,3 +119,9 @@ def test_busy_and_quiet_stocks_give_the_same_corrected_panel(odd):
 def test_the_panel_moves_each_trade_once_and_no_computed_value(spark, folder):
     panel = PanelFlow.open(spark, folder).panel
     assert [shuffles_of(panel, name) for name in ("close", "day_ret", "volatility")] == [1, 0, 0]
+
+
+@pytest.mark.parametrize("corrected", [False, True])
+def test_stock_days_are_made_where_their_windows_run(spark, folder, corrected):
+    days = PanelFlow.open(spark, folder, PanelConfig(corrected=corrected)).latest_panel
+    assert [shuffles_of(days, name) for name in ("close", "day_ret")] == [1, 0]
