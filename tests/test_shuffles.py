@@ -12,6 +12,7 @@ from factorloom.jobs.prepare import prepare_tables
 from factorloom.jobs.refresh import StoredPanel
 from factorloom.operators.buckets import Buckets
 from factorloom.quality.reconcile import compare_panels, reconcile
+from factorloom.research.flow import ResearchFlow
 from factorloom.session import settings_applied
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
 from tests import made_up
@@ -125,3 +126,7 @@ def test_the_panel_moves_each_trade_once_and_no_computed_value(spark, folder):
 def test_stock_days_are_made_where_their_windows_run(spark, folder, corrected):
     days = PanelFlow.open(spark, folder, PanelConfig(corrected=corrected)).latest_panel
     assert [shuffles_of(days, name) for name in ("close", "day_ret")] == [1, 0]
+
+
+def test_market_values_move_once_on_their_way_to_the_value_portfolios(spark, folder):
+    assert shuffles_of(ResearchFlow.open(spark, folder).value_portfolios, "total_cap_k") == 1
