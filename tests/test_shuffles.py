@@ -10,11 +10,13 @@ from factorloom.jobs.backfill import Backfill
 from factorloom.jobs.build import store_panel
 from factorloom.jobs.prepare import prepare_tables
 from factorloom.jobs.refresh import StoredPanel
+from factorloom.jobs.upserts import upsert_trades
 from factorloom.operators.buckets import Buckets
 from factorloom.quality.reconcile import compare_panels, reconcile
 from factorloom.research.flow import ResearchFlow
 from factorloom.session import settings_applied
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
+from factorloom.sources.store import TableStore
 from tests import made_up
 from tests.compare import assert_same_rows
 from tests.probes import frames_written, shuffles_of
@@ -130,3 +132,11 @@ def test_stock_days_are_made_where_their_windows_run(spark, folder, corrected):
 
 def test_market_values_move_once_on_their_way_to_the_value_portfolios(spark, folder):
     assert shuffles_of(ResearchFlow.open(spark, folder).value_portfolios, "total_cap_k") == 1
+
+
+def test_an_upsert_writes_the_winners_where_it_picks_them(spark, folder, tmp_path):
+    trades = MarketData.from_tables(spark, folder)[DAILY_TRADES]
+    with frames_written() as frames:
+        newest = upsert_trades(TableStore(spark, str(tmp_path)), trades)
+    assert [shuffles_of(frame, "stock_id") for frame in frames] == [1]
+    assert_same_rows(newest.toArrow(), trades.select(newest.columns).toArrow())
