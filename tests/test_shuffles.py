@@ -14,6 +14,7 @@ from factorloom.jobs.upserts import upsert_trades
 from factorloom.operators.buckets import Buckets
 from factorloom.quality.reconcile import compare_panels, reconcile
 from factorloom.research.flow import ResearchFlow
+from factorloom.research.monthly import to_month_ends
 from factorloom.session import settings_applied
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
 from factorloom.sources.store import TableStore
@@ -140,3 +141,8 @@ def test_an_upsert_writes_the_winners_where_it_picks_them(spark, folder, tmp_pat
         newest = upsert_trades(TableStore(spark, str(tmp_path)), trades)
     assert [shuffles_of(frame, "stock_id") for frame in frames] == [1]
     assert_same_rows(newest.toArrow(), trades.select(newest.columns).toArrow())
+
+
+def test_month_ends_are_reduced_where_their_days_lie(spark, folder):
+    months = to_month_ends(PanelFlow.open(spark, folder).latest_panel)
+    assert [shuffles_of(months, name) for name in ("close", "day_ret", "volatility")] == [1, 0, 0]
