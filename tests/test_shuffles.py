@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factorloom import MarketData, PanelConfig, PanelFlow
 from factorloom.jobs.backfill import Backfill
+from factorloom.jobs.block_matrix import BlockMatrix
 from factorloom.jobs.build import store_panel
 from factorloom.jobs.prepare import prepare_tables
 from factorloom.jobs.refresh import StoredPanel
@@ -146,3 +147,11 @@ def test_an_upsert_writes_the_winners_where_it_picks_them(spark, folder, tmp_pat
 def test_month_ends_are_reduced_where_their_days_lie(spark, folder):
     months = to_month_ends(PanelFlow.open(spark, folder).latest_panel)
     assert [shuffles_of(months, name) for name in ("close", "day_ret", "volatility")] == [1, 0, 0]
+
+
+def test_a_task_takes_only_a_few_blocks_of_a_wide_matrix(spark, tmp_path):
+    days = spark.range(6_400).selectExpr("id AS stock_id", "DATE '2020-01-02' AS trade_date")
+    cells = BlockMatrix.write(days, F.col("stock_id"), str(tmp_path / "matrix")).cells()
+    cells = cells.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert sorted(cells.stock_id) == sorted(cells.value) == list(range(6_400))
+    assert cells.groupby("task").block_no.nunique().max() <= 12
