@@ -19,6 +19,7 @@ from factorloom.research.monthly import to_month_ends
 from factorloom.session import settings_applied
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
 from factorloom.sources.store import TableStore
+from factorloom.streaming.trades import TradeIngest, ValuationRatios
 from tests import made_up
 from tests.compare import assert_same_rows
 from tests.probes import frames_written, shuffles_of
@@ -155,3 +156,12 @@ def test_a_task_takes_only_a_few_blocks_of_a_wide_matrix(spark, tmp_path):
     cells = cells.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert sorted(cells.stock_id) == sorted(cells.value) == list(range(6_400))
     assert cells.groupby("task").block_no.nunique().max() <= 12
+
+
+@pytest.mark.parametrize("kind", [ValuationRatios, TradeIngest])
+def test_a_batch_is_not_shuffled_again_to_be_written(spark, folder, tmp_path, kind):
+    job = kind(spark, MarketData.from_tables(spark, folder), str(tmp_path))
+    with frames_written() as frames:
+        job.process(job.stream(), 0)
+    assert frames and not any(shuffles_of(frame, "part") for frame in frames)
+    assert job.result().count() == 8 * len(DAYS)
