@@ -29,7 +29,10 @@ DAYS = made_up.weekdays("2019-12-01", "2020-01-31")
 
 @pytest.fixture(autouse=True)
 def nothing_counts_as_small(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "999"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.debug.maxToStringFields": "999",
+    }
     with settings_applied(spark, settings):
         yield
 
@@ -47,7 +50,8 @@ def folder(tmp_path_factory):
 
 
 def test_further_columns_move_once_and_may_be_named_like_helpers(spark, folder, tmp_path):
-    data, names = MarketData.from_tables(spark, folder), ["Traded", "day_ret", "report", "further_11"]
+    data = MarketData.from_tables(spark, folder)
+    names = ["Traded", "day_ret", "report", "further_11"]
     trades = data[DAILY_TRADES].withColumns({name: F.col("stock_id") + 1 for name in names})
     flow = PanelFlow(MarketData(lambda table: trades if table == DAILY_TRADES else data[table]))
     with frames_written() as frames:
