@@ -323,3 +323,16 @@ def test_a_year_of_noise_beside_one_with_peers_is_not_searched_exactly(spark):
         best = enumerate(np.argsort(-scores)[:, 1:6])
         close |= {(first + a, first + b) for a, row in best for b in row if scores[a, b] >= 0.3}
     assert len(close & set(zip(found.id, found.peer_id))) >= 0.9 * len(close)
+
+
+def test_a_market_of_a_few_tiles_is_searched_exactly_with_ties_by_id(spark):
+    rng, n, width = np.random.default_rng(11), 2_600, 16
+    values = rng.choice([-1.0, 1.0], size=(n, width))
+    peers, comparisons = search_among(spark, values, Search(width, tile_rows=1_300, exact_tiles=2))
+    found = peers.toArrow().to_pandas().sort_values(["id", "peer_rank"])
+
+    scores = values @ values.T / width
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    assert found.peer_id.tolist() == best.ravel().tolist() and comparisons < 0.8 * n**2
+    assert found.similarity.tolist() == np.take_along_axis(scores, best, 1).ravel().tolist()

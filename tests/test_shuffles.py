@@ -12,6 +12,7 @@ from factorloom.jobs.build import store_panel
 from factorloom.jobs.prepare import prepare_tables
 from factorloom.jobs.refresh import StoredPanel
 from factorloom.jobs.upserts import upsert_trades
+from factorloom.models.stock_years import return_peers
 from factorloom.operators.buckets import Buckets
 from factorloom.quality.reconcile import compare_panels, reconcile
 from factorloom.research.flow import ResearchFlow
@@ -169,3 +170,16 @@ def test_a_batch_is_not_shuffled_again_to_be_written(spark, folder, tmp_path, ki
         job.process(job.stream(), 0)
     assert frames and not any(shuffles_of(frame, "part") for frame in frames)
     assert job.result().count() == 8 * len(DAYS)
+
+
+def test_the_vectors_of_thousands_of_stocks_move_once_to_find_their_peers(spark):
+    returns = spark.range(1_500 * 120).selectExpr(
+        "id DIV 120 AS stock_id",
+        "date_add(DATE '2020-01-01', int(id % 120)) AS trade_date",
+        "hash(id) / 1e11 + hash(id DIV 720, id % 120) / 1e11 AS ret",
+    )
+    market = returns.groupBy("trade_date").agg(F.avg("ret").alias("equal_ret"))
+    with frames_written() as frames:
+        peers = return_peers(returns, market).toArrow().to_pandas()
+    assert sum(shuffles_of(frame, "unit") for frame in frames) == 1
+    assert len(peers) == 5 * 1_500 and (peers.stock_id // 6 == peers.peer_id // 6).mean() > 0.95
