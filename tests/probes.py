@@ -68,3 +68,9 @@ def frames_written() -> Iterator[list[DataFrame]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", recorded)
         yield frames
+
+
+def shuffle_keys(df: DataFrame) -> set[str]:
+    """The columns by which any of the shuffles planned for a frame deals its rows out."""
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"hashpartitioning\(.*", text))))

@@ -23,7 +23,7 @@ from factorloom.sources.store import TableStore
 from factorloom.streaming.trades import TradeIngest, ValuationRatios
 from tests import made_up
 from tests.compare import assert_same_rows
-from tests.probes import frames_written, shuffles_of
+from tests.probes import frames_written, shuffle_keys, shuffles_of
 
 DAYS = made_up.weekdays("2019-12-01", "2020-01-31")
 
@@ -183,3 +183,8 @@ def test_the_vectors_of_thousands_of_stocks_move_once_to_find_their_peers(spark)
         peers = return_peers(returns, market).toArrow().to_pandas()
     assert sum(shuffles_of(frame, "unit") for frame in frames) == 1
     assert len(peers) == 5 * 1_500 and (peers.stock_id // 6 == peers.peer_id // 6).mean() > 0.95
+
+
+def test_reports_are_copied_into_their_views_only_after_they_have_moved(odd):
+    keys = shuffle_keys(PanelFlow(odd.data, PanelConfig(corrected=True)).published)
+    assert "stock_id" in keys and "viewer" not in keys
