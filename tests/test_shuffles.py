@@ -16,7 +16,8 @@ from factorloom.models.stock_years import return_peers
 from factorloom.operators.buckets import Buckets
 from factorloom.quality.reconcile import compare_panels, reconcile
 from factorloom.research.flow import ResearchFlow
-from factorloom.research.monthly import to_month_ends
+from factorloom.research.monthly import to_month_ends, with_their_days
+from factorloom.research.queries import portfolio_backtest
 from factorloom.session import settings_applied
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
 from factorloom.sources.store import TableStore
@@ -188,3 +189,23 @@ def test_the_vectors_of_thousands_of_stocks_move_once_to_find_their_peers(spark)
 def test_reports_are_copied_into_their_views_only_after_they_have_moved(odd):
     keys = shuffle_keys(PanelFlow(odd.data, PanelConfig(corrected=True)).published)
     assert "stock_id" in keys and "viewer" not in keys
+
+
+def test_the_backtest_moves_no_daily_return_after_pairing_it_with_its_holding(spark, folder):
+    days = portfolio_backtest(spark, folder)
+    assert [shuffles_of(days, name) for name in ("ret", "days")] == [0, 0]
+    assert days.where("gross_ret > 0").select("trade_date").distinct().count() == 23
+
+
+def test_a_month_lies_in_few_tasks_and_keeps_all_its_days(spark):
+    rows = spark.range(600).selectExpr(
+        "id DIV 6 AS stock_id", "make_date(2020, 1 + id % 6, 1) AS month_start", "id"
+    )
+    days = rows.where("id % 2 = 0").withColumn("day", F.explode(F.lit([1, 2, 3])))
+    paired = with_their_days(rows.where("id >= 6"), days, tasks=64).selectExpr(
+        "month_start", "rows[0].id AS id", "days.id AS owners", "spark_partition_id() AS task"
+    )
+    found = paired.toArrow().to_pandas()
+    assert sorted(found.id) == list(range(6, 600))
+    assert [list(ids) for ids in found.owners] == [[] if i % 2 else [i] * 3 for i in found.id]
+    assert found.groupby("month_start").task.nunique().max() == 2
