@@ -12,6 +12,7 @@ from factorloom.jobs.build import store_panel
 from factorloom.jobs.prepare import prepare_tables
 from factorloom.jobs.refresh import StoredPanel
 from factorloom.jobs.upserts import upsert_trades
+from factorloom.models.queries import characteristic_risk_model
 from factorloom.models.stock_years import return_peers
 from factorloom.operators.buckets import Buckets
 from factorloom.quality.reconcile import compare_panels, reconcile
@@ -209,3 +210,9 @@ def test_a_month_lies_in_few_tasks_and_keeps_all_its_days(spark):
     assert sorted(found.id) == list(range(6, 600))
     assert [list(ids) for ids in found.owners] == [[] if i % 2 else [i] * 3 for i in found.id]
     assert found.groupby("month_start").task.nunique().max() == 2
+
+
+def test_the_risk_model_takes_its_residuals_from_the_pairs_that_it_fitted(spark, folder):
+    risks = characteristic_risk_model(spark, folder)
+    assert [shuffles_of(risks, name) for name in ("ret", "days", "part")] == [0, 0, 1]
+    assert sorted(row.n_days for row in risks.collect()) == [0] * 8 + [23] * 8
