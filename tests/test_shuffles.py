@@ -21,6 +21,7 @@ from factorloom.research.monthly import to_month_ends, with_their_days
 from factorloom.research.queries import portfolio_backtest
 from factorloom.session import settings_applied
 from factorloom.sources.schemas import DAILY_TRADES, MARKET_CALENDAR
+from factorloom.sources.scratch import stored
 from factorloom.sources.store import TableStore
 from factorloom.streaming.trades import TradeIngest, ValuationRatios
 from tests import made_up
@@ -216,3 +217,13 @@ def test_the_risk_model_takes_its_residuals_from_the_pairs_that_it_fitted(spark,
     risks = characteristic_risk_model(spark, folder)
     assert [shuffles_of(risks, name) for name in ("ret", "days", "part")] == [0, 0, 1]
     assert sorted(row.n_days for row in risks.collect()) == [0] * 8 + [23] * 8
+
+
+def test_a_batch_moves_once_to_lose_its_copies_and_known_versions(spark, folder, tmp_path):
+    job = TradeIngest(spark, MarketData.from_tables(spark, folder), str(tmp_path))
+    rows = job.stream()
+    job.process(rows.where("stock_id < 3"), 0)
+    with TableStore(spark, str(tmp_path / "tables")).update() as update:
+        unseen = job.unseen_versions(update, ["accepted"], stored(rows.union(rows)))
+    assert shuffles_of(unseen, "close") == 1
+    assert_same_rows(unseen.toArrow(), rows.where("stock_id >= 3").toArrow())
