@@ -12,6 +12,7 @@ import pytest
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from factorloom.session import settings_applied
 from factorloom.sources.files import arrow_can_open
 
 
@@ -36,6 +37,14 @@ def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+@contextmanager
+def files_weighed(spark: SparkSession, each: str, per_task: str) -> Iterator[None]:
+    """Count every small file as ``each`` in size, and fill tasks with them up to ``per_task``."""
+    sizes = {"openCostInBytes": each, "maxPartitionBytes": per_task, "minPartitionNum": "1"}
+    with settings_applied(spark, {f"spark.sql.files.{key}": size for key, size in sizes.items()}):
+        yield
+
+
 def steps_above(df: DataFrame, scanned: str) -> list[list[str]]:
     """For each scan whose name holds ``scanned``, the operators that its rows pass through."""
 

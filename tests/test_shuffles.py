@@ -26,7 +26,7 @@ from factorloom.sources.store import TableStore
 from factorloom.streaming.trades import TradeIngest, ValuationRatios
 from tests import made_up
 from tests.compare import assert_same_rows
-from tests.probes import frames_written, shuffle_keys, shuffles_of
+from tests.probes import files_weighed, frames_written, shuffle_keys, shuffles_of
 
 DAYS = made_up.weekdays("2019-12-01", "2020-01-31")
 
@@ -71,6 +71,19 @@ def test_the_corrected_panel_is_stored_where_it_is_computed(spark, folder, tmp_p
     assert [shuffles_of(frames[-1], name) for name in ("close", "volatility")] == [1, 0]
 
 
+@pytest.mark.parametrize("each, per_task", [("64m", "1g"), ("1m", "1m")])
+def test_a_task_reads_no_more_trades_than_it_can_hold(spark, folder, tmp_path, each, per_task):
+    data, files = MarketData.from_tables(spark, folder), str(tmp_path / "trades")
+    data[DAILY_TRADES].repartition(4).write.parquet(files)
+    trades = spark.read.parquet(files).withColumn("reader", F.spark_partition_id())
+    flow = PanelFlow(MarketData(lambda table: trades if table == DAILY_TRADES else data[table]))
+    with files_weighed(spark, each, per_task):
+        panel = store_panel(flow, str(tmp_path / "panel"))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == per_task
+    assert panel.select("reader").distinct().count() == 4
+    assert_same_rows(panel.drop("reader").toArrow(), PanelFlow(data).panel.toArrow())
+
+
 def test_large_panels_are_reconciled_span_by_span(spark, tmp_path):
     old = spark.range(90).selectExpr(
         "id % 4 AS stock_id",
